@@ -1,6 +1,5 @@
 """Estimates, projections and predictions."""
 
-from musterbook.models.classifier import area_under_roc
 from musterbook.models.estimates import approx_people_held, approx_stay_percentiles
 from musterbook.models.forecast import population_forecast
 from musterbook.models.long_stays import long_stay_model
@@ -10,7 +9,6 @@ from musterbook.models.writeups import writeup_model
 __all__ = [
     "approx_people_held",
     "approx_stay_percentiles",
-    "area_under_roc",
     "custody_mix_projection",
     "long_stay_model",
     "population_forecast",

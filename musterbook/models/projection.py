@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.dates import DateLike
-from musterbook.operators import count_per_key
 from musterbook.plans.attributes import custody_levels
 from musterbook.plans.reviews import custody_level_transitions
 from musterbook.sources import PERSON, Source, open_records
@@ -17,13 +16,15 @@ def custody_mix_projection(
 ) -> DataFrame:
     """The expected people per custody level after each of the next classification reviews.
 
-    People start at their level on ``as_of`` and move as past reviews moved them; a level that
-    nobody ever left keeps its people. The history is first reduced to the transition matrix,
-    whose size depends only on the table of level codes, and the steps are taken on that.
+    People start at their level on ``as_of``, the first by name if they have several, and move as
+    past reviews moved them; a level that nobody ever left keeps its people. The history is first
+    reduced to the transition matrix, whose size depends only on the table of level codes, and the
+    steps are taken on that.
     """
     records = open_records(spark, source)
-    classified = custody_levels(spark, records, as_of).dropna()
-    current = classified.groupBy(PERSON).agg(F.min("custody_level").alias("level"))
+    classified = custody_levels(spark, records, as_of).dropna().toDF(PERSON, "level")
+    is_lowest = F.col("level") == F.min("level").over(Window.partitionBy(PERSON))
+    current = classified.select("level", is_lowest.cast("int").alias("people"))
     ends = F.array(
         F.struct(F.col("from_level").alias("level"), F.lit(False).alias("inward")),
         F.struct(F.col("to_level").alias("level"), F.lit(True).alias("inward")),
@@ -31,7 +32,7 @@ def custody_mix_projection(
     levels = (
         custody_level_transitions(spark, records)
         .select(F.inline(ends), F.struct("from_level", "share").alias("flow"))
-        .unionByName(count_per_key(current, ["level"], "people"), allowMissingColumns=True)
+        .unionByName(current, allowMissingColumns=True)
         .groupBy("level")
         .agg(
             F.coalesce(F.sum("people").cast("double"), F.lit(0.0)).alias("people"),

@@ -18,6 +18,7 @@ from musterbook.operators.joins import (
     restrict_to,
 )
 from musterbook.operators.ordering import number_rows
+from musterbook.operators.overlaps import overlay_histories
 from musterbook.operators.picks import (
     first_per_key,
     latest_version_rows,
@@ -30,7 +31,6 @@ from musterbook.operators.range_joins import (
     count_events_within,
     events_since,
     intersect_spans,
-    join_in_force,
     join_within,
 )
 from musterbook.operators.snapshots import (
@@ -83,7 +83,6 @@ __all__ = [
     "for_each_date",
     "intersect_spans",
     "join_active_at",
-    "join_in_force",
     "join_null_safe",
     "join_salted",
     "join_within",
@@ -93,6 +92,7 @@ __all__ = [
     "max_per_key",
     "merge_spans",
     "number_rows",
+    "overlay_histories",
     "partition_max",
     "pick_preferred",
     "repeat_rows",

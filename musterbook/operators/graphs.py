@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.storage import materialize
 
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Batches = Iterator[pa.RecordBatch]
 
 # About how many edges a task holds in memory at a time.
@@ -30,7 +36,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     while not passes or not edges.isEmpty():
         lots = [F.xxhash64(end, F.lit(len(passes))).alias(f"lot_{end}") for end in "ab"]
         elected = edges.select("a", "b", *lots).mapInArrow(
-            _election(edges_per_chunk), "node long, leader long, lot long"
+            partial(_elect_by_chunk, edges_per_chunk), "node long, leader long, lot long"
         )
         leaders = materialize(elected.groupBy("node").agg(F.min_by("leader", "lot").alias("leader")))
         passes.append(leaders)
@@ -49,32 +55,29 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return components.toDF("node", "component")
 
 
-def _election(edges_per_chunk: int) -> Callable[[Batches], Batches]:
-    """The task of one pass. It is a closure so that executors need not have this package."""
-
-    def elect(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        a, b, lot_a, lot_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
-        nodes, seen_at, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
-        lots = np.append(lot_a, lot_b)[seen_at]
-        by_lot = np.argsort(lots)
-        ends = np.argsort(by_lot)[ends].reshape(2, -1)
-        nodes, lots = nodes[by_lot], lots[by_lot]
-        root = np.arange(len(nodes))
-        while np.any(ends[0] != ends[1]):
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while np.any(root[root] != root):
-                root = root[root]
-            ends = root[ends]
-        return pa.record_batch([nodes, nodes[root], lots[root]], names=["node", "leader", "lot"])
+def _elect_by_chunk(edges_per_chunk: int, batches: Batches) -> Batches:
+    chunk: list[pa.RecordBatch] = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(len(part) for part in chunk) >= edges_per_chunk:
+            yield _elect(pa.concat_batches(chunk))
+            chunk = []
+    if chunk:
+        yield _elect(pa.concat_batches(chunk))
 
-    def elect_by_chunk(batches: Batches) -> Batches:
-        chunk: list[pa.RecordBatch] = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(len(part) for part in chunk) >= edges_per_chunk:
-                yield elect(chunk)
-                chunk = []
-        if chunk:
-            yield elect(chunk)
 
-    return elect_by_chunk
+def _elect(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """For each node of these edges, the node with the lowest lot that they connect it to."""
+    a, b, lot_a, lot_b = (column.to_numpy() for column in edges.columns)
+    nodes, seen_at, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
+    lots = np.append(lot_a, lot_b)[seen_at]
+    by_lot = np.argsort(lots)
+    ends = np.argsort(by_lot)[ends].reshape(2, -1)
+    nodes, lots = nodes[by_lot], lots[by_lot]
+    root = np.arange(len(nodes))
+    while np.any(ends[0] != ends[1]):
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while np.any(root[root] != root):
+            root = root[root]
+        ends = root[ends]
+    return pa.record_batch([nodes, nodes[root], lots[root]], names=["node", "leader", "lot"])

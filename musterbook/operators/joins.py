@@ -16,6 +16,10 @@ from musterbook.session import shuffle_partitions
 # The most copies of one row that a task of repeat_rows produces in one go.
 COPIES_PER_CHUNK = 4096
 
+# join_salted splits a key into parts of about this many rows, and splits at most this many keys.
+ROWS_PER_SALT = 500
+MAX_SALTED_KEYS = 10_000
+
 
 def decode(df: DataFrame, *lookups: tuple[DataFrame, str]) -> DataFrame:
     """Inner-join a chain of code tables, each given with its code column.
@@ -65,22 +69,32 @@ def join_salted(
     """An inner or left join that spreads a key with many ``right`` rows over many tasks.
 
     Spark can't split the right side of a left join by itself, nor a key whose inputs are small
-    but whose output is large. Each right row gets a salt from its values, and a left row is
-    repeated only for the salts that its key really has, so ordinary keys aren't multiplied.
+    but whose output is large. The right rows of the heaviest keys get a salt from their values,
+    and only the left rows of those keys are repeated per salt. The list of these keys has a fixed
+    bound and is broadcast; all other keys are joined as they are.
     """
-    salts = shuffle_partitions(right.sparkSession)
-    salted = right.withColumn("_salt", F.pmod(F.xxhash64(*right.columns), F.lit(salts)))
-    return (
-        left.join(salted.select(*keys, "_salt").distinct(), list(keys), how)
-        .join(salted, [*keys, "_salt"], how)
-        .drop("_salt")
+    on = list(keys)
+    heaviest = F.broadcast(
+        right.groupBy(*on)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), *on)
+        .limit(MAX_SALTED_KEYS)
+    )
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * shuffle_partitions(left.sparkSession)))
+    repeated = left.join(heaviest, on, "left").select(
+        *left.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    divided = right.join(heaviest, on, "left").select(
+        *right.columns, F.pmod(F.xxhash64(*right.columns), salts).alias("_salt")
     )
+    return repeated.join(divided, [*on, "_salt"], how).drop("_salt")
 
 
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     """Turn a count back into rows: each row ``copies`` times, without that column.
 
-    Large counts are cut into chunks that different tasks expand. The number of partitions is
+    Large counts are cut into chunks that are dealt out to the tasks. The number of partitions is
     fixed, or Spark would merge them by their size before the expansion.
     """
     count = F.col(copies).cast("long")
@@ -88,7 +102,7 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     chunks = df.where(count > 0).withColumn("_offset", F.explode(offsets))
     size = F.least(count - F.col("_offset"), F.lit(COPIES_PER_CHUNK)).cast("int")
     return (
-        chunks.repartition(shuffle_partitions(df.sparkSession), *chunks.columns)
+        chunks.repartition(shuffle_partitions(df.sparkSession))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
         .drop(copies, "_offset", "_copy")
     )

@@ -22,11 +22,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*df.columns)
 
 
-def pick_preferred(
-    df: DataFrame, keys: Sequence[str], prefer: Column, order: Sequence[Column | str]
-) -> DataFrame:
-    """Exactly one row per key: rows where ``prefer`` is true come first, then ``order`` decides."""
-    return first_per_key(df, keys, [~prefer.eqNullSafe(True), *order])
+def pick_preferred(df: DataFrame, keys: Sequence[str], prefer: Column, order: Column) -> DataFrame:
+    """Exactly one row per key: rows where ``prefer`` is true first, then the lowest ``order``.
+
+    ``order`` must not be null; use a struct for several terms or for nullable ones. With only
+    numbers, dates and booleans involved, Spark hashes the rows instead of sorting them.
+    """
+
+    def chosen(name: str) -> Column:
+        among_preferred = F.min_by(name, F.when(prefer, order))
+        return F.when(F.bool_or(prefer), among_preferred).otherwise(F.min_by(name, order))
+
+    values = [chosen(name).alias(name) for name in df.columns if name not in keys]
+    return df.groupBy(*keys).agg(*values).select(*df.columns)
 
 
 def latest_with_ties(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -9,17 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions import date_literal, latest_first
+from musterbook.functions import date_literal
 from musterbook.operators.joins import join_salted
 from musterbook.operators.spans import START, STOP, span_covers
 
 # A block has 2 ** BLOCK_BITS days. Longer blocks copy spans less often but compare more of them.
-BLOCK_BITS = 7
+BLOCK_BITS = 9
 
 _BLOCK = "_block"
 
@@ -63,64 +62,6 @@ def intersect_spans(
     )
 
 
-def join_in_force(
-    rows: DataFrame, keys: Sequence[str], day: str, horizon: date, **histories: DataFrame
-) -> DataFrame:
-    """Give each distinct row the value of every history that is in force on its own ``day``.
-
-    A history holds spans with a column of the same name as its argument. Among the spans that
-    cover the day, the latest start wins and then the lowest value, null first. The result has
-    that value in ``<name>`` and that start in ``<name>_since``, both null without such a span.
-
-    Few rows should lie after ``horizon``. All later days share one block, so that a placeholder
-    end centuries ahead isn't copied into thousands of blocks.
-    """
-    ranked = (
-        spans.select(
-            *keys,
-            START,
-            STOP,
-            F.struct(
-                latest_first(START), F.col(name).alias("value"), F.col(START).alias("since")
-            ).alias(name),
-        )
-        for name, spans in histories.items()
-    )
-    winners = [F.min(name).alias(name) for name in histories]
-    first_day = F.date_from_unix_date(F.shiftleft(_BLOCK, BLOCK_BITS))
-    bounded = F.col(_BLOCK) < _block_of(date_literal(horizon))
-    # Cut to the block, the spans with equal ends collapse to their winner. This bounds the spans
-    # that a row can meet by a constant, even if thousands were never closed.
-    pieces = (
-        _in_every_block(
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked), horizon
-        )
-        .groupBy(
-            *(F.col(name).alias(f"_span{name}") for name in (*keys, _BLOCK)),
-            F.greatest(START, first_day).alias("_start"),
-            F.least(STOP, F.when(bounded, F.date_add(first_day, 2**BLOCK_BITS))).alias("_stop"),
-        )
-        .agg(*winners)
-    )
-    covering = [
-        *(F.col(key) == F.col(f"_span{key}") for key in keys),
-        F.col(_BLOCK) == F.col(f"_span{_BLOCK}"),
-        F.col("_start") <= F.col(day),
-        F.col(day) < F.col("_stop"),
-    ]
-    found = (
-        rows.withColumn(_BLOCK, _block_of(day, horizon))
-        .join(pieces, covering, "left")
-        .groupBy(*rows.columns, _BLOCK)
-        .agg(*winners)
-    )
-    return found.select(
-        *rows.columns,
-        *(F.col(name)["value"].alias(name) for name in histories),
-        *(F.col(name)["since"].alias(f"{name}_since") for name in histories),
-    )
-
-
 def count_events_within(
     spans: DataFrame, events: DataFrame, keys: Sequence[str], day: str, weight: str
 ) -> DataFrame:
@@ -160,11 +101,10 @@ def count_events_within(
     )
 
 
-def _block_of(day: Column | str, horizon: date | None = None) -> Column:
-    limited = day if horizon is None else F.least(day, date_literal(horizon))
-    return F.shiftright(F.unix_date(limited), BLOCK_BITS)
+def _block_of(day: Column | str) -> Column:
+    return F.shiftright(F.unix_date(day), BLOCK_BITS)
 
 
-def _in_every_block(spans: DataFrame, horizon: date | None = None) -> DataFrame:
-    blocks = F.sequence(_block_of(START, horizon), _block_of(F.date_sub(STOP, 1), horizon))
+def _in_every_block(spans: DataFrame) -> DataFrame:
+    blocks = F.sequence(_block_of(START), _block_of(F.date_sub(STOP, 1)))
     return spans.withColumn(_BLOCK, F.explode(blocks))

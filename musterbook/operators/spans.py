@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,16 +57,19 @@ def mark_runs(
     detail: Sequence[str] = (),
     amounts: Sequence[str] = (),
     gap: int = 0,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """One span per key, ``detail`` and start, with the first day of its unbroken ``run``.
 
-    A span continues a run if at most ``gap`` uncovered days lie before it. With -1, it has to
-    share a day with the run. ``detail`` should name only columns with few values. The ``amounts``
-    of spans that are reduced to one are added up.
+    A span continues a run if at most ``gap`` uncovered days lie before it. The ``amounts`` of spans
+    that are reduced to one are added up. ``partition_by`` can name a part of the keys, to leave the
+    rows ready for a join on it; the other keys and ``detail`` should then have few values.
     """
     longest = spans.groupBy(*keys, *detail, START).agg(
         F.max(STOP).alias(STOP), *(F.sum(name).alias(name) for name in amounts)
     )
+    if partition_by:
+        longest = longest.repartition(*partition_by)
     in_order = Window.partitionBy(*keys).orderBy(START, *detail)
     reach = F.max(STOP).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening_day = F.when(F.datediff(START, reach) <= gap, None).otherwise(F.col(START))
@@ -81,9 +83,11 @@ def summarize_runs(marked: DataFrame, keys: Sequence[str], *aggregates: Column)
     return by_run.withColumnRenamed(RUN, START)
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int = 0) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Join the overlapping and back-to-back spans of each key into maximal runs."""
-    return summarize_runs(mark_runs(spans, keys, gap=gap), keys)
+    return summarize_runs(mark_runs(spans, keys, partition_by=partition_by), keys)
 
 
 def span_edges(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,17 +99,16 @@ def span_edges(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spans.select(*keys, F.inline(edges))
 
 
-def count_cover(keys: Sequence[str], **layers: DataFrame) -> DataFrame:
-    """Cut each key's time at every edge, and count per layer the spans that cover each piece.
+def count_cover(spans: DataFrame, keys: Sequence[str], **counted: Column) -> DataFrame:
+    """Cut each key's time at every edge, and count the spans that cover each piece.
 
-    The pieces run without gaps from the key's first start to its last stop.
+    Each keyword names a count and gives the condition for a span to be in it. The pieces run
+    without gaps from the key's first start to its last stop.
     """
-    edges = reduce(
-        DataFrame.union,
-        (span_edges(spans, keys).withColumn("_layer", F.lit(n)) for n, spans in layers.items()),
-    )
-    steps = edges.groupBy(*keys, F.col("day").alias(START)).agg(
-        *(F.sum(F.when(F.col("_layer") == n, F.col("step")).otherwise(0)).alias(n) for n in layers)
+    steps = (
+        span_edges(spans.withColumns(counted), [*keys, *counted])
+        .groupBy(*keys, F.col("day").alias(START))
+        .agg(*(F.sum(F.when(F.col(n), F.col("step")).otherwise(0)).alias(n) for n in counted))
     )
     in_order = Window.partitionBy(*keys).orderBy(START)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -113,25 +116,30 @@ def count_cover(keys: Sequence[str], **layers: DataFrame) -> DataFrame:
         *keys,
         START,
         F.lead(START).over(in_order).alias(STOP),
-        *(F.sum(name).over(so_far).alias(name) for name in layers),
+        *(F.sum(name).over(so_far).alias(name) for name in counted),
     ).dropna(subset=STOP)
 
 
 def subtract_spans(spans: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The maximal runs of days that ``spans`` cover and ``removed`` don't."""
-    pieces = count_cover(keys, _kept=spans, _removed=removed)
+    both = spans.select(*keys, START, STOP, F.lit(True).alias("_keep")).union(
+        removed.select(*keys, START, STOP, F.lit(False))
+    )
+    pieces = count_cover(both, keys, _kept=F.col("_keep"), _removed=~F.col("_keep"))
     return merge_spans(pieces.where((F.col("_kept") > 0) & (F.col("_removed") == 0)), keys)
 
 
 def split_by_period(spans: DataFrame, unit: Literal["month", "year"], name: str) -> DataFrame:
     """Cut spans at the boundaries of months or years; ``name`` holds the period's first day."""
     months = {"month": 1, "year": 12}[unit]
-    first, last = F.trunc(START, unit), F.trunc(F.date_sub(STOP, 1), unit)
-    months_apart = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    last = F.date_sub(STOP, 1)
+    months_apart = (F.year(last) - F.year(name)) * 12 + F.month(last) - F.month(name)
     return (
-        spans.withColumn(name, F.explode(F.sequence(F.lit(0), months_apart, F.lit(months))))
-        .withColumn(name, F.add_months(first, F.col(name)))
+        spans.withColumn(name, F.trunc(START, unit))
+        .withColumn("_later", F.explode(F.sequence(F.lit(0), months_apart, F.lit(months))))
+        .withColumn(name, F.add_months(name, "_later"))
         .withColumns(
             {START: F.greatest(START, name), STOP: F.least(STOP, F.add_months(name, months))}
         )
+        .drop("_later")
     )

@@ -18,6 +18,7 @@ from musterbook.plans.audits import (
     history_snapshot,
     interval_audit,
     orphan_key_audit,
+    report_row_inflation,
     roster_exclusions,
     superseded_release_dates,
 )
@@ -28,6 +29,7 @@ from musterbook.plans.discipline import (
     repeat_writeups,
     top_writeups_per_facility,
     writeup_rates,
+    writeups_hidden_by_transfer,
 )
 from musterbook.plans.housing import bed_coverage_gaps, bed_occupancy, double_booked_beds
 from musterbook.plans.movements import (
@@ -54,7 +56,9 @@ from musterbook.plans.report import institutional_report, institutional_report_n
 from musterbook.plans.reviews import (
     custody_level_transitions,
     furlough_worklist,
+    overdue_classifications,
     parole_date_revisions,
+    parole_dates_by_type,
 )
 from musterbook.plans.rosters import (
     birth_dates,
@@ -106,14 +110,17 @@ __all__ = [
     "month_end_population",
     "orphan_key_audit",
     "outcomes_by_race",
+    "overdue_classifications",
     "parole_date_revisions",
     "parole_dates",
+    "parole_dates_by_type",
     "person_timeline",
     "population_by_facility",
     "prolonged_segregation",
     "release_dates",
     "release_outlook",
     "repeat_writeups",
+    "report_row_inflation",
     "return_to_custody_rates",
     "roster",
     "roster_changes",
@@ -129,4 +136,5 @@ __all__ = [
     "wage_ceiling",
     "writeup_counts",
     "writeup_rates",
+    "writeups_hidden_by_transfer",
 ]

@@ -29,7 +29,7 @@ from musterbook.operators import (
     max_per_key,
 )
 from musterbook.plans.history import daily_filings, in_force, of_people
-from musterbook.plans.rosters import PERSON_ON_DATE, current_stays_on, only_reportable, roster_on
+from musterbook.plans.rosters import PERSON_ON_DATE, current_stays_on, held_people, roster_on
 from musterbook.sources import PERSON, Records, Source, open_records
 
 CALCULATION = "parole_elig_tracking_id"
@@ -115,7 +115,12 @@ def current_jobs(spark: SparkSession, source: Source, as_of: DateLike | None = N
     Ties go to the lowest slot and then to the lowest other values, so reruns agree.
     """
     records = open_records(spark, source)
-    jobs = jobs_on(records, [records.report_date(as_of)])
+    jobs = decode(
+        in_force(records, "wrk_prog_assign", [records.report_date(as_of)]),
+        (records["wrk_assign_slot"], "wrk_slot_id"),
+        (records["pos_loc_cd"], "pos_loc_cd"),
+        (records["job_title"], "job_title_cd"),
+    )
     return first_per_key(
         jobs.select(PERSON, "wrk_slot_id", "wrk_prog_strt_dt", *JOB_DETAILS),
         [PERSON],
@@ -128,9 +133,8 @@ def employment_flags(
 ) -> DataFrame:
     """Whether each held person is ``employed`` on ``as_of``: Yes or No."""
     records = open_records(spark, source)
-    dates = [records.report_date(as_of)]
-    held = only_reportable(records, current_stays_on(records, dates).select(PERSON).distinct())
-    flagged = flag_exists(held, jobs_on(records, dates), [PERSON], "employed")
+    day = records.report_date(as_of)
+    flagged = flag_exists(held_people(records, day), jobs_on(records, [day]), [PERSON], "employed")
     return flagged.withColumn("employed", flag_label(F.col("employed")))
 
 
@@ -209,12 +213,13 @@ def custody_levels_on(records: Records, dates: Sequence[date]) -> DataFrame:
 
 def jobs_on(records: Records, dates: Sequence[date]) -> DataFrame:
     """The assignments in force on each date whose slot, workplace and title are all known."""
-    posts = decode(
-        records["wrk_assign_slot"],
-        (records["pos_loc_cd"], "pos_loc_cd"),
-        (records["job_title"], "job_title_cd"),
+    complete_slots = (
+        records["wrk_assign_slot"]
+        .join(records["pos_loc_cd"], "pos_loc_cd", "left_semi")
+        .join(records["job_title"], "job_title_cd", "left_semi")
     )
-    return decode(in_force(records, "wrk_prog_assign", dates), (posts, "wrk_slot_id"))
+    assignments = in_force(records, "wrk_prog_assign", dates)
+    return assignments.join(complete_slots, "wrk_slot_id", "left_semi")
 
 
 def writeups_on(
@@ -229,7 +234,7 @@ def writeups_on(
     since_arrival = current_stays.withColumns(
         {START: F.col("assgn_dt"), STOP: F.date_add(AS_OF, 1)}
     )
-    pieces = count_cover(PERSON_ON_DATE, begun=since_arrival).withColumn(
+    pieces = count_cover(since_arrival, PERSON_ON_DATE, begun=F.lit(True)).withColumn(
         "stays", F.max("begun").over(Window.partitionBy(*PERSON_ON_DATE))
     )
     filings = daily_filings(filter_dates(records["dcpln_case"], "filing_dt", last=max(dates)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.dates import DateLike
-from musterbook.functions import date_literal, days_between, first_that_applies, matches
+from musterbook.functions import days_between, first_that_applies, matches
 from musterbook.operators import (
     START,
     STOP,
@@ -19,16 +20,26 @@ from musterbook.operators import (
     close_intervals,
     count_distinct_linked,
     count_per_key,
+    covered_spans,
     duplicate_keys,
+    enrich,
     flag_exists,
     partition_max,
 )
-from musterbook.plans.attributes import scheduled_releases
+from musterbook.plans.attributes import (
+    beds_on,
+    custody_levels_on,
+    scheduled_releases,
+    segregation_on,
+)
 from musterbook.plans.codes import FACILITY_TYPE, STANDARD_LABELS, Labels
 from musterbook.plans.history import LOCATION, in_force, of_people
 from musterbook.plans.rosters import (
     PREFERRED_BIRTH_DATE_TYPE,
     chosen_birth_dates,
+    current_stays_on,
+    held_people,
+    legal_statuses_on,
     roster,
     with_birth_record,
 )
@@ -44,6 +55,8 @@ class Link(NamedTuple):
     key: str
 
 
+_AUDITED_TABLES = [*INTERVAL_TABLES, "ofndr"]
+
 _PERSON_CHILDREN = [table for table in SCHEMAS if table != "ofndr" and PERSON in SCHEMAS[table]]
 
 LINKS = [
@@ -73,7 +86,7 @@ def history_snapshot(
     records = open_records(spark, source)
     active = _interval_rows(records, records.report_date(as_of)).drop("rest")
     marked = active.withColumn("was_open", F.col("end_dt").isNull())
-    return close_intervals(marked, "end_dt", records.today)
+    return _with_table_name(close_intervals(marked, "end_dt", records.today))
 
 
 def duplicate_records(
@@ -82,11 +95,42 @@ def duplicate_records(
     """People with more than one record in force in a table, which multiplies their report rows."""
     records = open_records(spark, source)
     people = records["ofndr"].select(
-        F.lit("ofndr").alias("source_table"), PERSON, _as_one_value(["race_cd", "sex"]).alias("rest")
+        F.lit(_AUDITED_TABLES.index("ofndr")).alias("table"),
+        PERSON,
+        F.col("race_cd").alias("code"),
+        F.col("sex").alias("rest"),
     )
     active = _interval_rows(records, records.report_date(as_of))
     considered = active.unionByName(people, allowMissingColumns=True)
-    return duplicate_keys(of_people(considered), ["source_table", PERSON])
+    return _with_table_name(duplicate_keys(of_people(considered), ["table", PERSON]))
+
+
+def report_row_inflation(
+    spark: SparkSession, source: Source, as_of: DateLike | None = None
+) -> DataFrame:
+    """The people who get more than one combination in the report, and which records cause it.
+
+    The report in its established form has the square of ``combinations`` as rows. These are only
+    counted here, so this check is cheap even where the report would be enormous.
+    """
+    records = open_records(spark, source)
+    day = records.report_date(as_of)
+    factors = {
+        "stays": current_stays_on(records, [day]),
+        "person_records": records["ofndr"].distinct(),
+        "legal_statuses": legal_statuses_on(records, [day]),
+        "segregation_types": segregation_on(records, [day]),
+        "beds": beds_on(records, [day]),
+        "custody_levels": custody_levels_on(records, [day]),
+    }
+    counts = (count_per_key(rows, [PERSON], name) for name, rows in factors.items())
+    combinations = math.prod(F.greatest(name, F.lit(1)) for name in factors)
+    return (
+        enrich(held_people(records, day), counts, [PERSON])
+        .fillna(0)
+        .withColumn("combinations", combinations)
+        .where(F.col("combinations") > 1)
+    )
 
 
 def superseded_release_dates(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,7 +147,7 @@ def interval_audit(spark: SparkSession, source: Source) -> DataFrame:
     records = open_records(spark, source)
     rows = _interval_rows(records)
     start, end, copies = F.col("start_dt"), F.col("end_dt"), F.col("copies")
-    counts = {
+    faults = {
         "row_count": copies,
         "no_person": F.when(F.col(PERSON).isNull(), copies),
         "no_start": F.when(start.isNull(), copies),
@@ -112,32 +156,16 @@ def interval_audit(spark: SparkSession, source: Source) -> DataFrame:
         "zero_length": F.when(end == start, copies),
         "surplus_copies": copies - 1,
     }
-    stop = F.least(end, date_literal(records.today))
-    can_overlap = F.col(PERSON).isNotNull() & (start < stop)
-    # Rows that can't overlap are gathered under a null start, which sorts before all others.
-    by_start = (
-        count_per_key(rows, rows.columns, "copies")
-        .groupBy("source_table", PERSON, F.when(can_overlap, start).alias(START))
-        .agg(
-            F.max(F.when(can_overlap, stop)).alias(STOP),
-            *(F.sum(count).alias(name) for name, count in counts.items()),
-        )
-    )
-    in_order = Window.partitionBy("source_table", PERSON).orderBy(START)
-    overlaps = F.col(START).isNotNull() & (
-        (F.col("row_count") > 1)
-        | (F.max(STOP).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > F.col(START))
-        | (F.lead(START).over(in_order) < F.col(STOP))
-    )
-    every_table = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(INTERVAL_TABLES))).alias("source_table")
-    )
+    every_table = spark.range(len(INTERVAL_TABLES), numPartitions=1).toDF("table")
     return (
-        by_start.withColumn("overlapping_rows", F.when(overlaps, F.col("row_count")))
+        count_per_key(rows, rows.columns, "copies")
+        .select("table", *(count.alias(name) for name, count in faults.items()))
+        .unionByName(_overlapping_rows(rows, records.today), allowMissingColumns=True)
         .unionByName(every_table, allowMissingColumns=True)
-        .groupBy("source_table")
-        .agg(*(F.sum(name).alias(name) for name in (*counts, "overlapping_rows")))
+        .groupBy("table")
+        .agg(*(F.sum(name).alias(name) for name in (*faults, "overlapping_rows")))
         .fillna(0)
+        .transform(_with_table_name)
     )
 
 
@@ -270,6 +298,28 @@ def defaulted_code_audit(
     )
 
 
+def _overlapping_rows(rows: DataFrame, today: date) -> DataFrame:
+    """How many of a person's rows with the same start share a day with another of their rows."""
+    by_start = (
+        covered_spans(of_people(rows), "start_dt", "end_dt", today)
+        .groupBy("table", PERSON, START)
+        .agg(F.max(STOP).alias(STOP), F.count("*").alias("rows"))
+    )
+    in_order = Window.partitionBy(PERSON, "table").orderBy(START)
+    overlaps = (
+        (F.col("rows") > 1)
+        | (F.max(STOP).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > F.col(START))
+        | (F.lead(START).over(in_order) < F.col(STOP))
+    )
+    return by_start.select("table", F.when(overlaps, F.col("rows")).alias("overlapping_rows"))
+
+
+def _with_table_name(rows: DataFrame) -> DataFrame:
+    """Replace the number under which a table travels through the shuffles by its name."""
+    name = F.lit(_AUDITED_TABLES)[F.col("table")]
+    return rows.withColumn("table", name).withColumnRenamed("table", "source_table")
+
+
 def _interval_rows(records: Records, as_of: date | None = None) -> DataFrame:
     """The interval tables in one layout, whole or as of a date; other columns are in ``rest``."""
     tables = []
@@ -280,7 +330,7 @@ def _interval_rows(records: Records, as_of: date | None = None) -> DataFrame:
         others = [name for name in SCHEMAS[table] if name not in (PERSON, code, start, end)]
         tables.append(
             rows.select(
-                F.lit(table).alias("source_table"),
+                F.lit(_AUDITED_TABLES.index(table)).alias("table"),
                 PERSON,
                 F.col(code).cast("string").alias("code"),
                 F.col(start).alias("start_dt"),

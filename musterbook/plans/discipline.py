@@ -18,18 +18,21 @@ from musterbook.operators import (
     START,
     STOP,
     close_intervals,
+    count_month_to_date,
     count_per_key,
+    enrich,
     events_since,
-    join_in_force,
     join_within,
     merge_spans,
+    overlay_histories,
     repeat_rows,
     span_days,
     split_by_period,
     top_with_ties,
 )
+from musterbook.plans.attributes import writeups_on
 from musterbook.plans.history import LOCATION, daily_filings, of_people, stay_spans
-from musterbook.plans.rosters import label_roster
+from musterbook.plans.rosters import current_stays_on, held_people, label_roster
 from musterbook.sources import INTERVAL_TABLES, PERSON, Records, Source, open_records
 
 
@@ -55,16 +58,22 @@ def filings_in_context(spark: SparkSession, source: Source) -> DataFrame:
     Where records overlap, the one that started last applies, so no filing is multiplied.
     """
     records = open_records(spark, source)
-    in_context = join_in_force(
-        count_per_key(records["dcpln_case"], [PERSON, "filing_dt"], "filings"),
-        [PERSON],
-        "filing_dt",
-        records.today,
-        body_loc_cd=_recorded_spans(records, "ofndr_loc_hist"),
-        base_cstdy_lvl_cd=_recorded_spans(records, "ofndr_clfn"),
-    ).withColumnRenamed("body_loc_cd_since", "assgn_dt")
-    columns = [PERSON, "filing_dt", LOCATION, "assgn_dt", "base_cstdy_lvl_cd", "filings"]
-    return repeat_rows(in_context.select(*columns), "filings")
+    filings, day = records["dcpln_case"], F.col("filing_dt")
+    histories = {
+        "filings": daily_filings(filings).withColumns({START: day, STOP: F.date_add(day, 1)}),
+        LOCATION: _recorded_spans(records, "ofndr_loc_hist"),
+        "base_cstdy_lvl_cd": _recorded_spans(records, "ofndr_clfn"),
+    }
+    in_context = overlay_histories(PERSON, histories).select(
+        PERSON,
+        F.col(START).alias("filing_dt"),
+        LOCATION,
+        F.col(f"{LOCATION}_since").alias("assgn_dt"),
+        "base_cstdy_lvl_cd",
+        "filings",
+    )
+    incomplete = filings.where(F.col(PERSON).isNull() | day.isNull())
+    return repeat_rows(in_context, "filings").unionByName(incomplete, allowMissingColumns=True)
 
 
 def writeup_rates(spark: SparkSession, source: Source) -> DataFrame:
@@ -115,6 +124,23 @@ def repeat_writeups(spark: SparkSession, source: Source, at_least: int = 3) -> D
     ).where(F.col("filings_30d") >= at_least)
 
 
+def writeups_hidden_by_transfer(
+    spark: SparkSession, source: Source, as_of: DateLike | None = None
+) -> DataFrame:
+    """Held people with filings this month that the report leaves out because they moved since."""
+    records = open_records(spark, source)
+    day = records.report_date(as_of)
+    filed = count_month_to_date(records["dcpln_case"], [PERSON], "filing_dt", day, "filed")
+    counts = writeups_on(records, [day], current_stays_on(records, [day]), per_stay=False)
+    reported = counts.select(PERSON, F.col("writeups_month").alias("reported"))
+    return (
+        enrich(held_people(records, day).join(filed, PERSON), [reported], [PERSON])
+        .fillna({"reported": 0})
+        .withColumn("hidden", F.col("filed") - F.col("reported"))
+        .where(F.col("hidden") > 0)
+    )
+
+
 def _recorded_spans(records: Records, table: str) -> DataFrame:
     """The spans of an interval table as recorded: open ones end today, planned ends stay."""
     code, start, end = INTERVAL_TABLES[table]

@@ -50,7 +50,7 @@ def double_booked_beds(spark: SparkSession, source: Source) -> DataFrame:
     """Every period in which a bed was assigned to several people, with the most at once."""
     assignments = person_spans(open_records(spark, source), "dio_ofndr_bed")
     occupancy = merge_spans(assignments.where(F.col(BED).isNotNull()), [BED, PERSON])
-    crowded = count_cover([BED], people=occupancy).where(F.col("people") > 1)
+    crowded = count_cover(occupancy, [BED], people=F.lit(True)).where(F.col("people") > 1)
     runs = summarize_runs(
         mark_runs(crowded, [BED], detail=["people"]), [BED], F.max("people").alias("peak_people")
     )

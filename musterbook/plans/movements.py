@@ -13,12 +13,11 @@ from musterbook.operators import (
     START,
     STOP,
     count_per_key,
-    join_in_force,
     mark_runs,
     merge_spans,
+    overlay_histories,
     span_covers,
     span_days,
-    span_edges,
     summarize_runs,
 )
 from musterbook.plans.codes import LEGAL_STATUS
@@ -218,17 +217,9 @@ def person_timeline(spark: SparkSession, source: Source) -> DataFrame:
         "lgl_stat_cd": person_spans(records, "ofndr_lgl_stat"),
         "base_cstdy_lvl_cd": person_spans(records, "ofndr_clfn"),
     }
-    locations, statuses, levels = (span_edges(spans, [PERSON]) for spans in histories.values())
-    turning_days = locations.union(statuses).union(levels).select(PERSON, "day").distinct()
-    states = join_in_force(turning_days, [PERSON], "day", records.today, **histories)
-    state = F.when(F.col(LOCATION).isNotNull(), F.struct(*histories))
-    in_order = Window.partitionBy(PERSON).orderBy("day")
-    return (
-        states.withColumn("unchanged", state.eqNullSafe(F.lag(state).over(in_order)))
-        .where(~F.col("unchanged"))
-        .withColumn("valid_to", F.lead("day").over(in_order))
-        .dropna(subset=LOCATION)
-        .select(PERSON, F.col("day").alias("valid_from"), "valid_to", *histories)
+    timeline = overlay_histories(PERSON, histories, by_value=True)
+    return timeline.select(
+        PERSON, F.col(START).alias("valid_from"), F.col(STOP).alias("valid_to"), *histories
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from musterbook.operators import (
     enrich,
     filter_dates,
     flag_exists,
-    intersect_spans,
     max_per_key,
     merge_spans,
     span_covers,
@@ -235,15 +236,44 @@ def _by_legal_status(records: Records, spans: DataFrame, place: str) -> DataFram
 
     The resulting spans don't overlap within a person, place and status. A day with several
     statuses appears under each, and a day with none under the default label.
+
+    Both sides of the join are merged first. That bounds them by the calendar and leaves them
+    partitioned by person, so neither the join nor counting people afterwards shuffles again.
     """
-    labels = [*LEGAL_STATUS.rules, LEGAL_STATUS.default]
+    statuses = _status_timelines(records).toDF("holder", "status_start", "status_stop", "labels")
+    overlap = [
+        F.col(PERSON) == F.col("holder"),
+        F.col(START) < F.col("status_stop"),
+        F.col("status_start") < F.col(STOP),
+    ]
+    return (
+        merge_spans(spans, [PERSON, place], partition_by=[PERSON])
+        .join(statuses, overlap, "left")
+        .select(
+            PERSON,
+            place,
+            F.greatest(START, "status_start").alias(START),
+            F.least(STOP, "status_stop").alias(STOP),
+            F.explode_outer("labels").alias("legal_status"),
+        )
+        .fillna({"legal_status": LEGAL_STATUS.default})
+    )
+
+
+def _status_timelines(records: Records) -> DataFrame:
+    """All of time cut into spans for each person with a status, with the labels in force."""
     statuses = person_spans(records, "ofndr_lgl_stat")
-    label = LEGAL_STATUS.label(F.col("lgl_stat_cd"))
-    presence = merge_spans(spans, [PERSON, place])
-    layers = {f"status_{n}": statuses.where(label == text) for n, text in enumerate(labels)}
-    pieces = count_cover([PERSON], held=presence, **layers).where(F.col("held") > 0)
-    recorded = F.array_compact(
-        F.array(*(F.when(F.col(layer) > 0, text) for layer, text in zip(layers, labels)))
-    )
-    labelled = pieces.select(PERSON, START, STOP, F.explode_outer(recorded).alias("legal_status"))
-    return intersect_spans(presence, labelled.fillna(LEGAL_STATUS.default), [PERSON])
+    recorded = F.struct(START, STOP, LEGAL_STATUS.label(F.col("lgl_stat_cd")).alias("label"))
+    all_time = F.struct(
+        date_literal(date.min).alias(START),
+        date_literal(date.max).alias(STOP),
+        F.lit(None).alias("label"),
+    )
+    labels = {f"has_{name}": label for name, label in STATUS_COLUMNS.items()}
+    pieces = count_cover(
+        statuses.select(PERSON, F.inline(F.array(recorded, all_time))),
+        [PERSON],
+        **{count: F.col("label") == label for count, label in labels.items()},
+    )
+    in_force = [F.array_repeat(F.lit(text), F.sign(n).cast("int")) for n, text in labels.items()]
+    return pieces.select(PERSON, START, STOP, F.concat(*in_force))

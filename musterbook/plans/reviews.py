@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.dates import DateLike
-from musterbook.functions import date_literal, days_between
-from musterbook.operators import decode, number_rows, restrict_to
+from musterbook.functions import date_literal, days_between, first_that_applies
+from musterbook.operators import (
+    close_intervals,
+    decode,
+    join_active_at,
+    latest_version_rows,
+    max_per_key,
+    number_rows,
+)
 from musterbook.plans.attributes import (
     CALCULATION,
     custody_titles,
     furlough_dates,
+    is_qualifying_parole_date,
     parole_calculations,
 )
 from musterbook.plans.history import of_people
-from musterbook.plans.rosters import current_stays_on, only_reportable
+from musterbook.plans.rosters import held_people
 from musterbook.sources import PERSON, Source, open_records
 
 
@@ -25,9 +33,8 @@ def furlough_worklist(
     """All held people with a furlough date ahead in one numbered queue, the nearest date first."""
     records = open_records(spark, source)
     day = records.report_date(as_of)
-    eligible = furlough_dates(spark, records, day)
-    held = restrict_to(eligible, current_stays_on(records, [day]), [PERSON])
-    queue = number_rows(only_reportable(records, held), ["furlough_date", PERSON], "position")
+    eligible = furlough_dates(spark, records, day).join(held_people(records, day), PERSON)
+    queue = number_rows(eligible, ["furlough_date", PERSON], "position")
     days_ahead = days_between(date_literal(day), "furlough_date").alias("days_ahead")
     return queue.select("position", PERSON, "furlough_date", days_ahead)
 
@@ -89,3 +96,47 @@ def custody_level_transitions(spark: SparkSession, source: Source) -> DataFrame:
         (transitions / F.sum(transitions).over(Window.partitionBy("from_level"))).alias("share"),
         (F.col("days") / transitions).alias("mean_days"),
     )
+
+
+def parole_dates_by_type(spark: SparkSession, source: Source) -> DataFrame:
+    """The latest date of each type and status in every person's current parole calculation.
+
+    The report shows only the latest of these, even where it is withdrawn or of another type than
+    the one that makes the calculation count (``qualifies``).
+    """
+    records = open_records(spark, source)
+    kind = ["parole_elig_date_type_cd", "parole_elig_date_stat_cd"]
+    by_kind = max_per_key(
+        records["parole_eligibility_dates"], [CALCULATION, *kind], "parole_elig_date", "latest_date"
+    ).withColumn("qualifies", is_qualifying_parole_date().eqNullSafe(True))
+    tracked = of_people(records["parole_eligibility_tracking"]).distinct().join(by_kind, CALCULATION)
+    current = latest_version_rows(tracked, [PERSON], CALCULATION, F.col("qualifies"))
+    return current.select(PERSON, *by_kind.columns)
+
+
+def overdue_classifications(
+    spark: SparkSession, source: Source, as_of: DateLike | None = None, valid_days: int = 365
+) -> DataFrame:
+    """Held people with no classification in force, or whose newest is over ``valid_days`` old."""
+    records = open_records(spark, source)
+    day = records.report_date(as_of)
+    held = held_people(records, day)
+    periods = records["ofndr_clfn"].select(PERSON, "effective_date", "end_dt")
+    # Per start only the latest end matters, which bounds a person's rows by the calendar.
+    longest = max_per_key(
+        close_intervals(periods, "end_dt", records.today),
+        [PERSON, "effective_date"],
+        "end_dt",
+        "end_dt",
+        where=F.col("end_dt") > date_literal(day),
+    )
+    classified = join_active_at(
+        held, longest, [PERSON], "effective_date", "end_dt", day, records.today
+    )
+    days_old = days_between("classified_on", date_literal(day))
+    reason = first_that_applies({"missing": days_old.isNull(), "outdated": days_old > valid_days})
+    return (
+        max_per_key(classified, [PERSON], "effective_date", "classified_on")
+        .withColumns({"days_old": days_old, "reason": reason})
+        .dropna(subset="reason")
+    )

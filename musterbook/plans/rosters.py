@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from musterbook.dates import DateLike
 from musterbook.functions import age_years, period_label
-from musterbook.operators import AS_OF, count_per_key, decode, pick_preferred, restrict_to
+from musterbook.operators import (
+    AS_OF,
+    active_at,
+    count_per_key,
+    decode,
+    pick_preferred,
+    restrict_to,
+)
 from musterbook.plans.codes import STANDARD_LABELS, Labels, age_group
-from musterbook.plans.history import LOCATION, facilities, in_force, of_people
+from musterbook.plans.history import LOCATION, facilities, in_force, of_people, stays
 from musterbook.sources import PERSON, Records, Source, open_records
 
 PERSON_ON_DATE = [AS_OF, PERSON]
@@ -76,16 +83,19 @@ def facility_labels(
 def cohort_history(spark: SparkSession, source: Source, as_of: DateLike | None = None) -> DataFrame:
     """The whole location history of the people on the roster, however many they are."""
     records = open_records(spark, source)
-    held = current_stays_on(records, [records.report_date(as_of)])
-    return restrict_to(records["ofndr_loc_hist"], only_reportable(records, held), [PERSON])
+    held = held_people(records, records.report_date(as_of))
+    return restrict_to(records["ofndr_loc_hist"], held, [PERSON])
 
 
 def chosen_birth_dates(records: Records) -> DataFrame:
     """The rows of ``birth_dates``. Each name is cut to one date first, so the join can't grow."""
-    preferred = F.col("dob_typ_cd") == PREFERRED_BIRTH_DATE_TYPE
-    by_name = pick_preferred(records["ofndr_dob"], ["name_id"], preferred, ["dob"])
+    is_preferred = F.col("dob_typ_cd") == PREFERRED_BIRTH_DATE_TYPE
+    recorded = records["ofndr_dob"].select("name_id", "dob", is_preferred.alias("preferred"))
+    null_then_earliest = F.coalesce(F.unix_date("dob"), F.lit(-(2**31)))
+    by_name = pick_preferred(recorded, ["name_id"], F.col("preferred"), null_then_earliest)
     candidates = of_people(records["ofndr_name"]).join(by_name, "name_id")
-    return pick_preferred(candidates, [PERSON], preferred, ["name_id", "dob"]).select(PERSON, "dob")
+    chosen = pick_preferred(candidates, [PERSON], F.col("preferred"), F.col("name_id"))
+    return chosen.select(PERSON, "dob")
 
 
 def with_birth_record(records: Records) -> DataFrame:
@@ -99,6 +109,12 @@ def only_reportable(records: Records, rows: DataFrame) -> DataFrame:
     return restrict_to(known, with_birth_record(records), [PERSON])
 
 
+def held_people(records: Records, day: date) -> DataFrame:
+    """The distinct people on the roster of a date, without the work of describing them."""
+    current = active_at(stays(records), "assgn_dt", "end_dt", day, records.today)
+    return only_reportable(records, current.select(PERSON).distinct())
+
+
 def current_stays_on(
     records: Records, dates: Sequence[date], labels: Labels | None = None
 ) -> DataFrame:
@@ -114,17 +130,22 @@ def current_stays_on(
     return decode(located, (names, LOCATION)).drop(LOCATION, "end_dt").distinct()
 
 
+def legal_statuses_on(records: Records, dates: Sequence[date]) -> DataFrame:
+    """The distinct raw legal status codes of each person on each date."""
+    statuses = in_force(records, "ofndr_lgl_stat", dates)
+    return statuses.select(*PERSON_ON_DATE, "lgl_stat_cd").distinct()
+
+
 def roster_on(records: Records, dates: Sequence[date], current_stays: DataFrame) -> DataFrame:
     """Combine current stays with race, sex, birth date and legal status.
 
     Every side is distinct before it is joined. Copies therefore never multiply, and the result
     is distinct without a further shuffle.
     """
-    statuses = in_force(records, "ofndr_lgl_stat", dates).select(*PERSON_ON_DATE, "lgl_stat_cd")
     return (
         current_stays.join(chosen_birth_dates(records), PERSON)
         .join(records["ofndr"].distinct(), PERSON)
-        .join(statuses.distinct(), PERSON_ON_DATE, "left")
+        .join(legal_statuses_on(records, dates), PERSON_ON_DATE, "left")
     )
 
 

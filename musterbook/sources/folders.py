@@ -48,7 +48,7 @@ class Extract:
         @cache
         def open_file(name: str) -> DataFrame | None:
             path = f"{self.folder}/{name}.parquet"
-            return spark.read.parquet(path) if files.exists(spark, path) else None
+            return files.read_parquet(spark, path) if files.exists(spark, path) else None
 
         def read(table: str) -> DataFrame:
             if (rows := open_file(table)) is not None:

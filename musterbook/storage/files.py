@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from io import BytesIO
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+_FOOTER_BYTES = 16_384
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -14,6 +21,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _read_rest(stream: Any) -> bytes:
+    """Read to the end in small pieces; a larger reply from the JVM stalls on its socket."""
+    return b"".join(iter(lambda: bytes(stream.readNBytes(4096)), b""))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -31,21 +43,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
+    with closing(file_system.open(location)) as stream:
+        return _read_rest(stream).decode()
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Open Parquet data with the schema that it was stored with.
+
+    To learn that schema Spark starts a job. For a single file, reading its footer is enough.
+    """
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isDirectory():
+        return spark.read.parquet(path)
+    with closing(file_system.open(location)) as stream:
+        stream.seek(max(status.getLen() - _FOOTER_BYTES, 0))
+        tail = BytesIO(_read_rest(stream))
     try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        schema = from_arrow_schema(pq.read_schema(tail), prefer_timestamp_ntz=True)
+    except (pa.ArrowException, TypeError):
+        # The footer is longer than usual or has a rare type.
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a small UTF-8 file, creating its folder if needed."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:

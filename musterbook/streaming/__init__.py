@@ -3,7 +3,6 @@
 from musterbook.streaming.feeds import read_feed
 from musterbook.streaming.filings import (
     read_bursts,
-    read_written_up_stays,
     track_filing_runs,
     track_monthly_writeups,
     track_writeups_in_stay,
@@ -18,7 +17,6 @@ __all__ = [
     "ingest_stays",
     "read_bursts",
     "read_feed",
-    "read_written_up_stays",
     "track_facility_census",
     "track_filing_runs",
     "track_latest_location",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from musterbook.sources import declared_schema
-from musterbook.storage import StoredTable
+from musterbook.storage import StoredTable, files
 
 
 def read_feed(
@@ -51,20 +51,21 @@ def keep_current(
     delivers again after a stop is recognised by that. The query runs at the interval ``every``,
     such as ``"5 minutes"``; without one it takes what has arrived and ends.
     """
+    checkpoint = f"{table.path}/checkpoint"
+    if table.progress is not None and not files.exists(updates.sparkSession, checkpoint):
+        raise RuntimeError(f"{table.path} has rows but no checkpoint; rebuild it in a new place")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_reached(batch_id):
-            apply(batch, batch_id)
-        elif table.progress == batch_id:
+        if table.has_reached(batch_id):
             # The batch still has to be computed, or Spark wouldn't store its state.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"{table.path} is ahead of its checkpoint; rebuild it in a new place")
+            apply(batch, batch_id)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         updates.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(apply_once)
         .trigger(**trigger)
         .start()

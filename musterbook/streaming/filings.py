@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, LongType, StructType
 from musterbook.dates import DateLike, to_date
 from musterbook.functions import date_literal, month_start
 from musterbook.operators import START, STOP, count_events_within, mark_runs, summarize_runs
-from musterbook.plans.history import daily_filings, of_people
+from musterbook.plans.history import of_people
 from musterbook.sources import PERSON
 from musterbook.storage import StoredTable
 from musterbook.streaming.feeds import keep_current
@@ -72,39 +72,38 @@ def read_bursts(spark: SparkSession, path: str, at_least: int = 3) -> DataFrame:
 def track_writeups_in_stay(
     locations: DataFrame, filings: DataFrame, path: str, today: DateLike, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the number and last date of the filings within each distinct location record.
+    """Keep the number and last date of the filings within each location record that has any.
 
-    An open record ends ``today``. Either feed may be any time behind the other, so both are
-    remembered: the records in the table itself, and the filings as daily counts beside it. A batch
-    recounts only the people in it and writes only the records whose count changed.
+    An open record ends ``today``. Either feed may be any time behind the other, so what has
+    arrived is logged beside the table. A batch recounts only its own location records and the
+    earlier ones around its filings.
     """
     spark, record = locations.sparkSession, locations.columns
     bounds = {START: F.col("assgn_dt"), STOP: F.coalesce("end_dt", date_literal(to_date(today)))}
-    schema = StructType(list(locations.schema)).add("writeups", "long").add("last_filing_dt", "date")
+    both = of_people(locations.unionByName(filings, allowMissingColumns=True))
+    schema = StructType([*locations.schema]).add("writeups", "long").add("last_filing_dt", "date")
     table = StoredTable(spark, path, schema, key=record)
-    filed = StoredTable(spark, f"{path}/filings", daily_filings(filings).schema)
+    log = StoredTable(spark, f"{path}/received", both.schema)
+
+    def around(rows: DataFrame, filed: DataFrame) -> DataFrame:
+        """The location records that reach into the time from a person's first filing to the last."""
+        extent = (
+            filed.dropna(subset="filing_dt")
+            .groupBy(PERSON)
+            .agg(F.min("filing_dt").alias("first"), F.max("filing_dt").alias("last"))
+        )
+        reaches = (bounds[START] <= F.col("last")) & (F.col("first") < bounds[STOP])
+        spans = rows.where(bounds[START] < bounds[STOP])
+        return spans.join(extent, PERSON).where(reaches).select(*record)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not filed.has_reached(batch_id):
-            filed.append(daily_filings(batch), batch_id)
-        people = batch.select(PERSON).distinct()
-        arrived = batch.where(bounds[START] < bounds[STOP]).select(*record)
-        spans = (
-            table.read(among=people)
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy(*record)
-            .agg(F.max("writeups").alias("stored"))
-            .withColumns(bounds)
-        )
-        counted = count_events_within(spans, filed.read(people), [PERSON], "filing_dt", "filings")
-        changed = counted.where(~F.col("filings").eqNullSafe(F.col("stored")))
-        names = {"filings": "writeups", "filing_dt": "last_filing_dt"}
-        table.upsert(changed.withColumnsRenamed(names), batch_id)
+        if not log.has_reached(batch_id):
+            log.append(batch, batch_id)
+        received = log.read()
+        spans = around(received, batch).union(around(batch, received)).distinct().withColumns(bounds)
+        filed = received.withColumn("writeups", F.lit(1))
+        counted = count_events_within(spans, filed, [PERSON], "filing_dt", "writeups")
+        matched = counted.where(F.col("writeups") > 0)
+        table.upsert(matched.withColumnRenamed("filing_dt", "last_filing_dt"), batch_id)
 
-    both = of_people(locations.unionByName(filings, allowMissingColumns=True))
     return keep_current(both, table, apply, every)
-
-
-def read_written_up_stays(spark: SparkSession, path: str) -> DataFrame:
-    """The records kept by ``track_writeups_in_stay`` that have at least one filing."""
-    return StoredTable(spark, path).read().where(F.col("writeups") > 0)
