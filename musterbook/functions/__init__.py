@@ -13,15 +13,7 @@ from musterbook.functions.dates import (
     previous_month_end,
     year_of,
 )
-from musterbook.functions.labels import (
-    Prefix,
-    Rules,
-    band,
-    first_that_applies,
-    flag_label,
-    matches,
-    recode,
-)
+from musterbook.functions.labels import Prefix, Rules, band, first_that_applies, flag_label, recode
 from musterbook.functions.text import join_text, title_case, trim_whitespace
 
 __all__ = [
@@ -37,7 +29,6 @@ __all__ = [
     "flag_label",
     "join_text",
     "latest_first",
-    "matches",
     "month_start",
     "parse_date",
     "period_label",

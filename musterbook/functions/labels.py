@@ -19,7 +19,7 @@ class Prefix:
 Rules = Mapping[str, Sequence[str | Prefix]]
 
 
-def matches(code: Column, patterns: Sequence[str | Prefix]) -> Column:
+def _matches(code: Column, patterns: Sequence[str | Prefix]) -> Column:
     """Whether a code is one of the given codes or has one of the prefixes; null for null."""
     found = code.isin([pattern for pattern in patterns if not isinstance(pattern, Prefix)])
     for pattern in patterns:
@@ -31,7 +31,7 @@ def matches(code: Column, patterns: Sequence[str | Prefix]) -> Column:
 def recode(code: Column, rules: Rules, default: Column | str | None) -> Column:
     """The first label in ``rules`` whose codes match; null and unlisted codes take ``default``."""
     return first_that_applies(
-        {label: matches(code, patterns) for label, patterns in rules.items()}, default
+        {label: _matches(code, patterns) for label, patterns in rules.items()}, default
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 from musterbook.dates import DateLike, month_end, month_ends, to_date
 from musterbook.functions import date_literal
 from musterbook.operators import AS_OF
-from musterbook.plans.rosters import labelled_roster_on
+from musterbook.plans.rosters import residents_on
 from musterbook.sources import PERSON, Source, open_records
 from musterbook.storage import StoredTable, fresh_folder, materialize
 
@@ -50,7 +50,7 @@ def roster_history_merge(
     if table.progress is not None:
         first_month = month_end(to_date(table.progress), 1)
     days = month_ends(month_end(last, -5) if first_month is None else to_date(first_month), last)
-    rosters = labelled_roster_on(records, days).select(AS_OF, PERSON, "body_loc_desc", "lgl_stat_cd")
+    rosters = residents_on(records, days).select(AS_OF, PERSON, "facility", "lgl_stat_cd")
     states = materialize(rosters.toDF(AS_OF, *STATE))
     for day in days:
         merge_roster(table, states.where(F.col(AS_OF) == date_literal(day)), day)

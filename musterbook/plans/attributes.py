@@ -29,7 +29,12 @@ from musterbook.operators import (
     max_per_key,
 )
 from musterbook.plans.history import daily_filings, in_force, of_people
-from musterbook.plans.rosters import PERSON_ON_DATE, current_stays_on, held_people, roster_on
+from musterbook.plans.rosters import (
+    PERSON_ON_DATE,
+    current_stays_on,
+    held_people,
+    with_person_codes,
+)
 from musterbook.sources import PERSON, Records, Source, open_records
 
 CALCULATION = "parole_elig_tracking_id"
@@ -104,7 +109,11 @@ def writeup_counts(spark: SparkSession, source: Source, as_of: DateLike | None =
     records = open_records(spark, source)
     dates = [records.report_date(as_of)]
     stays = current_stays_on(records, dates)
-    held = count_per_key(roster_on(records, dates, stays), PERSON_ON_DATE, "rows")
+    held = (
+        with_person_codes(records, dates, count_per_key(stays, PERSON_ON_DATE, "rows"))
+        .groupBy(*PERSON_ON_DATE)
+        .agg(F.sum("rows").alias("rows"))
+    )
     counts = held.join(writeups_on(records, dates, stays), PERSON_ON_DATE, "left")
     return counts.withColumns(writeups_per_row("rows")).select(PERSON, *WRITEUP_COLUMNS).fillna(0)
 

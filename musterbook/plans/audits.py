@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.dates import DateLike
-from musterbook.functions import days_between, first_that_applies, matches
+from musterbook.functions import days_between, first_that_applies
 from musterbook.operators import (
     START,
     STOP,
@@ -32,7 +32,7 @@ from musterbook.plans.attributes import (
     scheduled_releases,
     segregation_on,
 )
-from musterbook.plans.codes import FACILITY_TYPE, STANDARD_LABELS, Labels
+from musterbook.plans.codes import FACILITY_TYPE, LEGAL_STATUS, RACE, SEX
 from musterbook.plans.history import LOCATION, in_force, of_people
 from musterbook.plans.rosters import (
     PREFERRED_BIRTH_DATE_TYPE,
@@ -40,7 +40,7 @@ from musterbook.plans.rosters import (
     current_stays_on,
     held_people,
     legal_statuses_on,
-    roster,
+    residents_on,
     with_birth_record,
 )
 from musterbook.sources import INTERVAL_TABLES, PERSON, SCHEMAS, Records, Source, open_records
@@ -271,26 +271,21 @@ def birth_date_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def defaulted_code_audit(
-    spark: SparkSession,
-    source: Source,
-    as_of: DateLike | None = None,
-    labels: Labels = STANDARD_LABELS,
+    spark: SparkSession, source: Source, as_of: DateLike | None = None
 ) -> DataFrame:
     """The missing and unlisted codes that the report shows under a default label."""
-    maps = {"sex": labels.sex, "lgl_stat_cd": labels.legal_status, "race_cd": labels.race}
+    records = open_records(spark, source)
     fields = [
         F.struct(
             F.lit(name).alias("field"),
-            F.col(name).alias("raw_code"),
+            F.col("raw")[name].alias("raw_code"),
             F.lit(code_map.default).alias("default_label"),
-            matches(F.col(name), [code for codes in code_map.rules.values() for code in codes])
-            .eqNullSafe(True)
-            .alias("listed"),
+            code_map.lists(F.col("raw")[name]).alias("listed"),
         )
-        for name, code_map in maps.items()
+        for name, code_map in {"sex": SEX, "lgl_stat_cd": LEGAL_STATUS, "race_cd": RACE}.items()
     ]
     return (
-        roster(spark, source, as_of)
+        residents_on(records, [records.report_date(as_of)])
         .select(PERSON, F.inline(F.array(*fields)))
         .where(~F.col("listed"))
         .groupBy("field", "raw_code", "default_label")

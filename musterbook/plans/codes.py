@@ -41,6 +41,10 @@ class CodeMap:
         """The label of a code, which is matched exactly."""
         return recode(code, self.rules, self.default)
 
+    def lists(self, code: Column) -> Column:
+        """Whether a code has a rule, as opposed to falling to the default."""
+        return recode(code, self.rules, None).isNotNull()
+
 
 # Report labels and the codes that they stand for.
 SEX = CodeMap({"Female": ["F"], "Male": ["M"]}, default="Transgender")

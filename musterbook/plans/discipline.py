@@ -32,7 +32,7 @@ from musterbook.operators import (
 )
 from musterbook.plans.attributes import writeups_on
 from musterbook.plans.history import LOCATION, daily_filings, of_people, stay_spans
-from musterbook.plans.rosters import current_stays_on, held_people, label_roster
+from musterbook.plans.rosters import current_stays_on, held_people, residents_on
 from musterbook.sources import INTERVAL_TABLES, PERSON, Records, Source, open_records
 
 
@@ -98,14 +98,10 @@ def top_writeups_per_facility(
     """The people with the most filings in their current stay at each facility, keeping ties."""
     records = open_records(spark, source)
     day = records.report_date(as_of)
-    arrivals = (
-        label_roster(spark, records, day)
-        .groupBy(F.col("body_loc_desc").alias("facility"), PERSON)
-        .agg(F.min("assgn_dt").alias("arrived"))
-    )
+    arrivals = residents_on(records, [day]).select("facility", PERSON, "first_arrival").distinct()
     filings = daily_filings(records["dcpln_case"])
     counts = (
-        events_since(arrivals, filings, [PERSON], "arrived", "filing_dt", day)
+        events_since(arrivals, filings, [PERSON], "first_arrival", "filing_dt", day)
         .groupBy("facility", PERSON)
         .agg(F.sum("filings").alias("writeups"))
     )

@@ -22,7 +22,7 @@ from musterbook.operators import (
 )
 from musterbook.plans.codes import LEGAL_STATUS
 from musterbook.plans.history import LOCATION, person_spans, stay_spans, stays
-from musterbook.plans.rosters import roster
+from musterbook.plans.rosters import residents_on
 from musterbook.sources import HISTORY_START, PERSON, Records, Source, open_records
 
 TIME_HELD_EDGES = [30, 90, 365]
@@ -51,13 +51,12 @@ def unsentenced_time_held(
     """How long each unsentenced person has been held without a break on ``as_of``."""
     records = open_records(spark, source)
     day = records.report_date(as_of)
-    status = F.col("lgl_stat_cd")
     unsentenced = (
-        roster(spark, records, day)
+        residents_on(records, [day])
         .groupBy(PERSON)
         .agg(
-            F.bool_and(LEGAL_STATUS.label(status) == LEGAL_STATUS.default).alias("unsentenced"),
-            F.bool_and(status.isNull()).alias("status_missing"),
+            F.bool_and(F.col("lgl_stat_cd") == LEGAL_STATUS.default).alias("unsentenced"),
+            F.bool_and(F.col("raw.lgl_stat_cd").isNull()).alias("status_missing"),
         )
         .where("unsentenced")
     )

@@ -30,7 +30,7 @@ from musterbook.operators import (
 from musterbook.plans.attributes import jobs_on, parole_dates, release_dates, segregation_on
 from musterbook.plans.codes import LEGAL_STATUS, STANDARD_LABELS
 from musterbook.plans.history import LOCATION, facilities, of_people, person_spans, stay_spans
-from musterbook.plans.rosters import label_roster, labelled_roster_on, only_reportable
+from musterbook.plans.rosters import only_reportable, residents_on
 from musterbook.sources import HISTORY_START, PERSON, Records, Source, open_records
 
 STATUS_COLUMNS = {
@@ -53,10 +53,10 @@ def population_by_facility(
 
     Someone with conflicting records counts under each facility and status, but once in any count.
     """
-    held = label_roster(spark, source, as_of).withColumn(
-        "is_total", F.explode(F.lit([False, True]))
-    )
-    facility = F.when(~F.col("is_total"), F.col("body_loc_desc")).alias("facility")
+    records = open_records(spark, source)
+    residents = residents_on(records, [records.report_date(as_of)])
+    held = residents.withColumn("is_total", F.explode(F.lit([False, True])))
+    facility = F.when(~F.col("is_total"), F.col("facility")).alias("facility")
     by_person = held.groupBy("is_total", facility, PERSON).agg(
         *(F.bool_or(F.col("lgl_stat_cd") == label).alias(n) for n, label in STATUS_COLUMNS.items())
     )
@@ -72,9 +72,10 @@ def demographic_breakdown(
     spark: SparkSession, source: Source, as_of: DateLike | None = None
 ) -> DataFrame:
     """The held people by sex, race group and age band, with every subtotal under ``All``."""
+    records = open_records(spark, source)
     groups = ["sex", "race_type", "age_group"]
     cells = (
-        label_roster(spark, source, as_of)
+        residents_on(records, [records.report_date(as_of)])
         .cube(*groups)
         .agg(F.count_distinct(PERSON).alias("people"))
         .fillna("All")
@@ -166,9 +167,9 @@ def roster_changes(
     records = open_records(spark, source)
     new_day = records.report_date(as_of)
     old_day = month_end(new_day, -1) if since is None else to_date(since)
-    latest = F.struct(latest_first("assgn_dt"), F.col("body_loc_desc").alias("facility"))
+    latest = F.struct(latest_first("last_arrival"), "facility")
     both = (
-        labelled_roster_on(records, [old_day, new_day])
+        residents_on(records, [old_day, new_day])
         .groupBy(PERSON)
         .agg(
             F.min(F.when(F.col(AS_OF) == date_literal(old_day), latest)).alias("old"),
@@ -196,9 +197,9 @@ def outcomes_by_race(
     records = open_records(spark, source)
     day = records.report_date(as_of)
     people = (
-        label_roster(spark, records, day)
+        residents_on(records, [day])
         .groupBy(PERSON, "race_type")
-        .agg(F.min("assgn_dt").alias("arrived"))
+        .agg(F.min("first_arrival").alias("arrived"))
     )
     filings = filter_dates(records["dcpln_case"], "filing_dt", last=day)
     people = enrich(people, [max_per_key(filings, [PERSON], "filing_dt", "last_filing")], [PERSON])
@@ -219,11 +220,11 @@ def release_outlook(
     """Each facility's people by time left to release, and how many are eligible for parole."""
     records = open_records(spark, source)
     day = records.report_date(as_of)
-    held = label_roster(spark, records, day).select(PERSON, "body_loc_desc").distinct()
+    held = residents_on(records, [day]).select(PERSON, "facility").distinct()
     dated = enrich(held, [release_dates(spark, records), parole_dates(spark, records)], [PERSON])
     days_left = days_between(date_literal(day), "release")
     return dated.groupBy(
-        F.col("body_loc_desc").alias("facility"),
+        "facility",
         band(days_left, RELEASE_EDGES, RELEASE_HORIZONS, null_label="no_date").alias("horizon"),
     ).agg(
         F.count("*").alias("people"),

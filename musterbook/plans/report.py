@@ -14,7 +14,7 @@ from musterbook.functions import flag_label
 from musterbook.operators import AS_OF, count_per_key, enrich, flag_exists, join_salted, repeat_rows
 from musterbook.plans import attributes
 from musterbook.plans.codes import STANDARD_LABELS, Labels
-from musterbook.plans.rosters import PERSON_ON_DATE, current_stays_on, labelled_roster_on
+from musterbook.plans.rosters import PERSON_ON_DATE, current_stays_on, roster_on
 from musterbook.sources import PERSON, Records, Source, open_records
 from musterbook.storage import export_by_group, materialize
 
@@ -92,7 +92,7 @@ def report_on(
     """
     stays = current_stays_on(records, dates, labels)
     rows = enrich(
-        labelled_roster_on(records, dates, labels),
+        roster_on(records, dates, labels),
         [
             attributes.release_dates(spark, records),
             attributes.parole_dates(spark, records),

@@ -19,6 +19,7 @@ from musterbook.operators import (
     active_at,
     count_per_key,
     decode,
+    join_salted,
     pick_preferred,
     restrict_to,
 )
@@ -49,8 +50,7 @@ def roster(spark: SparkSession, source: Source, as_of: DateLike | None = None) -
     legal statuses and conflicting person records give a person several rows.
     """
     records = open_records(spark, source)
-    dates = [records.report_date(as_of)]
-    return roster_on(records, dates, current_stays_on(records, dates)).select(*ROSTER_COLUMNS)
+    return roster_on(records, [records.report_date(as_of)]).select(*ROSTER_COLUMNS)
 
 
 def label_roster(
@@ -59,10 +59,12 @@ def label_roster(
     as_of: DateLike | None = None,
     labels: Labels = STANDARD_LABELS,
 ) -> DataFrame:
-    """The roster with labels in place of codes, and with age, age band, race group and month."""
+    """The roster with labels in place of codes, and with age, age band, race group and month.
+
+    Rows that become equal through their labels aren't merged.
+    """
     records = open_records(spark, source)
-    dates = [records.report_date(as_of)]
-    return labelled_roster_on(records, dates, labels).select(*LABELLED_COLUMNS)
+    return roster_on(records, [records.report_date(as_of)], labels).select(*LABELLED_COLUMNS)
 
 
 def facility_labels(
@@ -118,16 +120,8 @@ def held_people(records: Records, day: date) -> DataFrame:
 def current_stays_on(
     records: Records, dates: Sequence[date], labels: Labels | None = None
 ) -> DataFrame:
-    """The distinct raw facility names and arrival dates of each person on each date.
-
-    With ``labels``, the rows also carry their ``facility``. It is worked out on the few rows of
-    the code table, where the costly title-casing doesn't matter.
-    """
-    names = facilities(records)
-    if labels is not None:
-        names = names.withColumn("facility", labels.facility(F.col("body_loc_desc")))
-    located = in_force(records, "ofndr_loc_hist", dates)
-    return decode(located, (names, LOCATION)).drop(LOCATION, "end_dt").distinct()
+    """Each person's distinct raw facility names and arrival dates, with ``labels`` also labelled."""
+    return _located_on(records, dates, labels).drop(LOCATION, "end_dt").distinct()
 
 
 def legal_statuses_on(records: Records, dates: Sequence[date]) -> DataFrame:
@@ -136,32 +130,59 @@ def legal_statuses_on(records: Records, dates: Sequence[date]) -> DataFrame:
     return statuses.select(*PERSON_ON_DATE, "lgl_stat_cd").distinct()
 
 
-def roster_on(records: Records, dates: Sequence[date], current_stays: DataFrame) -> DataFrame:
-    """Combine current stays with race, sex, birth date and legal status.
+def with_person_codes(records: Records, dates: Sequence[date], held: DataFrame) -> DataFrame:
+    """Combine dated rows of people with their birth date, race, sex and legal status.
 
-    Every side is distinct before it is joined. Copies therefore never multiply, and the result
-    is distinct without a further shuffle.
+    People without a birth or person record drop out. Every side is distinct before it is joined,
+    so copies never multiply.
     """
     return (
-        current_stays.join(chosen_birth_dates(records), PERSON)
+        held.join(chosen_birth_dates(records), PERSON)
         .join(records["ofndr"].distinct(), PERSON)
         .join(legal_statuses_on(records, dates), PERSON_ON_DATE, "left")
     )
 
 
-def labelled_roster_on(
-    records: Records, dates: Sequence[date], labels: Labels = STANDARD_LABELS
-) -> DataFrame:
-    """The rows of ``label_roster`` for each date. Rows whose labels are equal aren't merged."""
-    raw = roster_on(records, dates, current_stays_on(records, dates, labels))
-    labelled = raw.withColumns(
+def roster_on(records: Records, dates: Sequence[date], labels: Labels | None = None) -> DataFrame:
+    """The rows of ``roster`` for each date, or with ``labels`` those of ``label_roster``."""
+    current = current_stays_on(records, dates, labels)
+    people = with_person_codes(records, dates, current.select(*PERSON_ON_DATE).distinct())
+    if labels is None:
+        return join_salted(people, current, PERSON_ON_DATE)
+    renamed = current.drop("body_loc_desc").withColumnRenamed("facility", "body_loc_desc")
+    return join_salted(_labelled(people, labels), renamed, PERSON_ON_DATE)
+
+
+def residents_on(records: Records, dates: Sequence[date]) -> DataFrame:
+    """The labelled roster for counting: a person's stays at one ``facility`` are condensed to one.
+
+    That stay has the ``first_arrival`` and the ``last_arrival``. The raw codes are in ``raw``.
+    """
+    by_facility = (
+        _located_on(records, dates, STANDARD_LABELS)
+        .groupBy(*PERSON_ON_DATE, "facility")
+        .agg(F.min("assgn_dt").alias("first_arrival"), F.max("assgn_dt").alias("last_arrival"))
+    )
+    coded = with_person_codes(records, dates, by_facility)
+    raw = F.struct("sex", "lgl_stat_cd", "race_cd")
+    return _labelled(coded.withColumn("raw", raw), STANDARD_LABELS)
+
+
+def _located_on(records: Records, dates: Sequence[date], labels: Labels | None) -> DataFrame:
+    """The stays in force with their facility's name. The costly label is made on the code table."""
+    names = facilities(records)
+    if labels is not None:
+        names = names.withColumn("facility", labels.facility(F.col("body_loc_desc")))
+    return decode(in_force(records, "ofndr_loc_hist", dates), (names, LOCATION))
+
+
+def _labelled(people: DataFrame, labels: Labels) -> DataFrame:
+    return people.withColumns(
         {
-            "body_loc_desc": F.col("facility"),
             "sex": labels.sex.label(F.col("sex")),
             "lgl_stat_cd": labels.legal_status.label(F.col("lgl_stat_cd")),
             "race_type": labels.race.label(F.col("race_cd")),
             "age": age_years("dob", AS_OF),
             "date": period_label(AS_OF, "month"),
         }
-    )
-    return labelled.withColumn("age_group", age_group(F.col("age"))).drop("facility")
+    ).withColumn("age_group", age_group(F.col("age")))

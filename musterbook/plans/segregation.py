@@ -53,7 +53,7 @@ def segregation_days_by_type(spark: SparkSession, source: Source) -> DataFrame:
     records = open_records(spark, source)
     episodes = person_spans(records, "ad_seg")
     identified = episodes.where(F.col(EPISODE).isNotNull())
-    typed = intersect_spans(identified, _type_spans(records, identified), [EPISODE])
+    typed = intersect_spans(_type_spans(records, identified), identified, [EPISODE], salted=True)
     spans = typed.unionByName(episodes.where(F.col(EPISODE).isNull()), allowMissingColumns=True)
     return (
         split_by_period(merge_spans(spans, [PERSON, "seg_type"]), "year", "year")
@@ -97,6 +97,5 @@ def _type_spans(records: Records, episodes: DataFrame) -> DataFrame:
         F.sum("step").over(in_order).alias("under_way"),
         F.last(newly_set, ignorenulls=True).over(in_order).alias("types"),
     )
-    return pieces.where(F.col("under_way") > 0).select(
-        EPISODE, START, STOP, F.explode_outer("types").alias("seg_type")
-    )
+    typed = pieces.where(F.col("under_way") > 0).withColumn("seg_type", F.explode_outer("types"))
+    return merge_spans(typed, [EPISODE, "seg_type"])
