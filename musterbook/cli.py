@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook import jobs, models, plans
+from musterbook import jobs, models, plans, streaming
 from musterbook.dates import to_date
 from musterbook.session import build_session
-from musterbook.sources import Catalog, Database, Extract, Landed, Source, read_query, read_table
+from musterbook.sources import Catalog, Database, Extract, Landed, read_query, read_table
+from musterbook.sources.records import Connector
 from musterbook.storage import EXPORT_FORMATS
 
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, models) for name in package.__all__
 }
 
+FEED_JOBS = ["stays", "census", "latest-location", "monthly-writeups", "bursts", "stay-writeups"]
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A wrong source or date ends it with a message instead of a traceback."""
@@ -30,53 +33,61 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("musterbook").setLevel(logging.INFO)
     try:
-        source = _source(options)
-        options.command(build_session(), source, options)
+        options.command(build_session(), options)
     except ValueError as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The commands and their options."""
-    parser = argparse.ArgumentParser("musterbook", description="Custody reporting on Spark.")
+    parser = ArgumentParser("musterbook", description="Custody reporting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable[..., None], *groups: Callable[..., None]):
+    def command(name: str, action: Callable, *option_groups: Callable) -> ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(command=action)
-        for add_options in (_source_options, *groups):
+        for add_options in option_groups:
             add_options(subparser)
         return subparser
 
-    report = command("report", _report, _export_options)
+    report = command("report", _report, _source_options, _export_options)
     report.add_argument("--as-of", type=to_date, help="default: the end of the previous month")
 
-    command("backfill", _backfill, _export_options, _month_options)
-
-    history = command("history", _history, _month_options)
-    history.add_argument("root", help="where the history is stored")
-
-    land = command("land", _land)
-    land.add_argument("root", help="where the copies are stored")
-    land.add_argument("--resume", action="store_true", help="skip tables already copied")
-
-    repair = command("repair", _repair)
-    repair.add_argument("root", help="where the cleaned and quarantined rows are stored")
+    command("backfill", _backfill, _source_options, _export_options, _month_options)
 
-    run = command("run", _run, _result_options)
+    run = command("run", _run, _source_options, _result_options)
     run.add_argument("analysis", choices=sorted(ANALYSES), metavar="ANALYSIS", help="%(choices)s")
     run.add_argument("--as-of", type=to_date, help="for the analyses that have a report date")
 
-    table = command("table", _table, _result_options)
+    table = command("table", _table, _source_options, _result_options)
     table.add_argument("name", help="the source table")
 
-    sql = command("sql", _sql, _result_options)
+    sql = command("sql", _sql, _source_options, _result_options)
     sql.add_argument("statement", help="Spark SQL with :name markers")
     sql.add_argument("--value", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"))
+
+    land = command("land", _land, _source_options, _root_option)
+    land.add_argument("--resume", action="store_true", help="skip tables already copied")
+
+    command("repair", _repair, _source_options, _root_option)
+
+    command("history", _history, _source_options, _root_option, _month_options)
+
+    filings = command("load-filings", _load_filings, _root_option)
+    filings.add_argument("lines", help="the text file or folder")
+    filings.add_argument("--delimiter", default=",")
+
+    assignments = command("assignments", _assignments, _root_option)
+    assignments.add_argument("batch", help="the Parquet file or folder of edited assignments")
+
+    follow = command("follow", _follow, _source_options, _root_option)
+    follow.add_argument("job", choices=FEED_JOBS)
+    follow.add_argument("feeds", help="a folder with a folder of arriving files per source table")
+    follow.add_argument("--every", help="such as '5 minutes'; default: catch up and end")
     return parser
 
 
-def _source_options(parser: argparse.ArgumentParser) -> None:
+def _source_options(parser: ArgumentParser) -> None:
     kind = parser.add_mutually_exclusive_group(required=True)
     kind.add_argument("--extract", metavar="FOLDER", help="read a folder of Parquet extracts")
     kind.add_argument("--landed", metavar="ROOT", help="read the copies made by the land command")
@@ -86,24 +97,28 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--today", type=to_date, help="the day on which the source was current")
 
 
-def _export_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("root", help="the folder that holds the month folders")
+def _root_option(parser: ArgumentParser) -> None:
+    parser.add_argument("root", help="the folder that the job writes to")
+
+
+def _export_options(parser: ArgumentParser) -> None:
+    _root_option(parser)
     parser.add_argument("--format", choices=EXPORT_FORMATS, default="parquet")
     parser.add_argument(
         "--no-fan-out", dest="fan_out", action="store_false", help="don't multiply rows and counts"
     )
 
 
-def _month_options(parser: argparse.ArgumentParser) -> None:
+def _month_options(parser: ArgumentParser) -> None:
     parser.add_argument("--first-month", type=to_date, help="any day of the first month")
     parser.add_argument("--last-month", type=to_date, help="any day of the last month")
 
 
-def _result_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", help="a new folder for the result; default: show the first rows")
+def _result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the result; default: show some rows")
 
 
-def _source(options: argparse.Namespace) -> Source:
+def _source(options: Namespace) -> Connector:
     today = options.today or date.today()
     if options.database:
         properties = json.loads(options.properties.read_text()) if options.properties else {}
@@ -115,56 +130,93 @@ def _source(options: argparse.Namespace) -> Source:
     return Extract(options.extract, today) if options.extract else Landed(options.landed, today)
 
 
-def _report(spark: SparkSession, source: Source, options: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
     """Export the institutional report, one output per facility."""
     form = {"fan_out": options.fan_out, "file_format": options.format}
-    jobs.export_report(spark, source, options.root, options.as_of, **form)
+    jobs.export_report(spark, _source(options), options.root, options.as_of, **form)
 
 
-def _backfill(spark: SparkSession, source: Source, options: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Export the month-end reports of a range of months, skipping complete ones."""
     form = {"fan_out": options.fan_out, "file_format": options.format}
     months = (options.first_month, options.last_month)
-    jobs.report_backfill(spark, source, options.root, *months, **form)
+    jobs.report_backfill(spark, _source(options), options.root, *months, **form)
 
 
-def _history(spark: SparkSession, source: Source, options: argparse.Namespace) -> None:
-    """Merge the month-end rosters into a stored history."""
-    jobs.roster_history_merge(spark, source, options.root, options.first_month, options.last_month)
-
-
-def _land(spark: SparkSession, source: Source, options: argparse.Namespace) -> None:
-    """Copy all source tables for later reports, and show their profile."""
-    profile = jobs.land_source_tables(spark, source, options.root, resume=options.resume)
-    profile.orderBy("source_table", "column_name").show(100, truncate=False)
-
-
-def _repair(spark: SparkSession, source: Source, options: argparse.Namespace) -> None:
-    """Store a location history without overlaps."""
-    jobs.repair_stay_history(spark, source, options.root)
-
-
-def _run(spark: SparkSession, source: Source, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, options: Namespace) -> None:
     """Run an analysis."""
     analysis = ANALYSES[options.analysis]
     dated = {} if options.as_of is None else {"as_of": options.as_of}
     if dated and "as_of" not in inspect.signature(analysis).parameters:
         raise ValueError(f"{options.analysis} has no report date")
-    _deliver(analysis(spark, source, **dated), options)
+    _deliver(analysis(spark, _source(options), **dated), options)
 
 
-def _table(spark: SparkSession, source: Source, options: argparse.Namespace) -> None:
+def _table(spark: SparkSession, options: Namespace) -> None:
     """Read one source table."""
-    _deliver(read_table(spark, source, options.name), options)
+    _deliver(read_table(spark, _source(options), options.name), options)
 
 
-def _sql(spark: SparkSession, source: Source, options: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run your own SQL over the source tables."""
-    _deliver(read_query(spark, source, options.statement, dict(options.value)), options)
+    _deliver(read_query(spark, _source(options), options.statement, dict(options.value)), options)
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+def _land(spark: SparkSession, options: Namespace) -> None:
+    """Copy all source tables for later reports, and show their profile."""
+    profile = jobs.land_source_tables(spark, _source(options), options.root, resume=options.resume)
+    profile.orderBy("source_table", "column_name").show(100, truncate=False)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Store a location history without overlaps."""
+    jobs.repair_stay_history(spark, _source(options), options.root)
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Merge the month-end rosters into a stored history."""
+    months = (options.first_month, options.last_month)
+    jobs.roster_history_merge(spark, _source(options), options.root, *months)
+
+
+def _load_filings(spark: SparkSession, options: Namespace) -> None:
+    """Load filings from delimited text, and show how many lines have each status."""
+    lines = jobs.load_filing_extract(spark, options.lines, options.root, options.delimiter)
+    lines.groupBy("status").count().show()
+
+
+def _assignments(spark: SparkSession, options: Namespace) -> None:
+    """Apply a batch of edits to the stored job assignments."""
+    jobs.upsert_work_assignments(spark.read.parquet(options.batch), options.batch, options.root)
+
+
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Keep a stored table current from feeds of records."""
+    source, path, every = _source(options), f"{options.root}/{options.job}", options.every
+
+    def feed(table: str) -> DataFrame:
+        return streaming.read_feed(spark, f"{options.feeds}/{table}", table)
+
+    match options.job:
+        case "stays":
+            rejected = f"{path}-quarantine"
+            query = streaming.ingest_stays(feed("ofndr_loc_hist"), source, path, rejected, every)
+        case "census":
+            query = streaming.track_facility_census(feed("ofndr_loc_hist"), source, path, every)
+        case "latest-location":
+            query = streaming.track_latest_location(feed("ofndr_loc_hist"), path, every)
+        case "monthly-writeups":
+            query = streaming.track_monthly_writeups(feed("dcpln_case"), path, every)
+        case "bursts":
+            query = streaming.track_filing_runs(feed("dcpln_case"), path, every)
+        case "stay-writeups":
+            feeds = (feed("ofndr_loc_hist"), feed("dcpln_case"))
+            query = streaming.track_writeups_in_stay(*feeds, path, source.today, every)
+    query.awaitTermination()

@@ -22,14 +22,14 @@ def upsert_work_assignments(batch: DataFrame, batch_name: str, root: str) -> Sto
     """Apply a batch of assignment records to the table ``<root>/assignments``, and return it.
 
     Only assignments that are new or get a newer version are written. Rows with a null in their
-    key go to ``<root>/quarantine`` under ``batch_name``. Batches may come in any order, and
-    applying one again, also after a stop, changes neither table.
+    key go to ``<root>/assignments-quarantine`` under ``batch_name``. Batches may come in any order,
+    and applying one again, also after a stop, changes neither table.
     """
     spark = batch.sparkSession
     rows = conform(batch, "wrk_prog_assign")
     reason = first_that_applies({f"no_{name}": F.col(name).isNull() for name in ASSIGNMENT_KEY})
     rejected = rows.withColumns({"reason": reason, "batch": F.lit(batch_name)})
-    quarantine = StoredTable(spark, f"{root}/quarantine", rejected.schema, key=["batch"])
+    quarantine = StoredTable(spark, f"{root}/assignments-quarantine", rejected.schema, ["batch"])
     quarantine.upsert(rejected.dropna(subset="reason"))
 
     table = StoredTable(spark, f"{root}/assignments", rows.schema, key=ASSIGNMENT_KEY)

@@ -15,17 +15,17 @@ from musterbook.storage import StoredTable, fresh_folder
 def repair_stay_history(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """Write and return a location history without overlaps.
 
-    The cleaned rows go to ``<root>/stays`` and all others to ``<root>/quarantine`` with a
-    ``reason``. The job fails unless the two add up to the input.
+    The cleaned rows go to ``<root>/repaired`` and all others to ``<root>/repaired-quarantine``
+    with a ``reason``. The job fails unless the two add up to the input.
     """
     history = open_records(spark, source)["ofndr_loc_hist"]
-    root = root or fresh_folder(spark, "repaired")
+    root = root or fresh_folder(spark, "stay-history")
     cleaned = without_overlaps(history)
-    stays = StoredTable(spark, f"{root}/stays", cleaned.schema)
+    stays = StoredTable(spark, f"{root}/repaired", cleaned.schema)
     stays.overwrite(cleaned)
     kept = stays.read()
     others = _not_kept(history, kept)
-    quarantine = StoredTable(spark, f"{root}/quarantine", others.schema)
+    quarantine = StoredTable(spark, f"{root}/repaired-quarantine", others.schema)
     quarantine.overwrite(others, expected_rows=history.count() - kept.count())
     return kept
 

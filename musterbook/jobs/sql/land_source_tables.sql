@@ -18,7 +18,8 @@ WITH source_columns(source_table, column_name) AS (
     UNION ALL SELECT 'wrk_prog_assign', column_name FROM (DESCRIBE SELECT * FROM wrk_prog_assign)
     UNION ALL SELECT 'body_loc_cd', column_name FROM (DESCRIBE SELECT * FROM body_loc_cd)
     UNION ALL SELECT 'ad_seg_typ_cd', column_name FROM (DESCRIBE SELECT * FROM ad_seg_typ_cd)
-    UNION ALL SELECT 'clfn_cstdy_lvl_cd', column_name FROM (DESCRIBE SELECT * FROM clfn_cstdy_lvl_cd)
+    UNION ALL SELECT 'clfn_cstdy_lvl_cd', column_name
+        FROM (DESCRIBE SELECT * FROM clfn_cstdy_lvl_cd)
     UNION ALL SELECT 'wrk_assign_slot', column_name FROM (DESCRIBE SELECT * FROM wrk_assign_slot)
     UNION ALL SELECT 'pos_loc_cd', column_name FROM (DESCRIBE SELECT * FROM pos_loc_cd)
     UNION ALL SELECT 'job_title', column_name FROM (DESCRIBE SELECT * FROM job_title)

@@ -20,12 +20,12 @@ def load_filing_extract(
     """Load lines of person number and filing date, and set the bad ones aside.
 
     The accepted lines become the typed table ``<root>/filings``. The others go to
-    ``<root>/quarantine`` with their text and status. Returns every line with its ``status``.
+    ``<root>/filings-quarantine`` with their text. Returns every line with its ``status``.
     """
     lines = materialize(check_filing_lines(spark.read.text(path), delimiter))
     accepted = lines.where(F.col("status") == ACCEPTED).select(PERSON, "filing_dt")
     rejected = lines.where(F.col("status") != ACCEPTED).drop("filing_dt")
-    StoredTable(spark, f"{root}/quarantine", rejected.schema).overwrite(rejected)
+    StoredTable(spark, f"{root}/filings-quarantine", rejected.schema).overwrite(rejected)
     StoredTable(spark, f"{root}/filings", accepted.schema).overwrite(accepted)
     return lines.drop("line")
 

@@ -46,7 +46,8 @@ def fit_and_score(
         outputCol="features",
     )
     solver = LogisticRegression(weightCol="weight", regParam=PENALTY / examples)
-    model = solver.fit(encoder.transform(combinations.withColumn("label", F.col(label).cast("int"))))
+    labelled = combinations.withColumn("label", F.col(label).cast("int"))
+    model = solver.fit(encoder.transform(labelled))
     scored = model.transform(encoder.transform(cases))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))
 

@@ -52,8 +52,8 @@ def population_forecast(
     anniversaries = [-12 * years for years in range(1, YEARS_OF_HISTORY + 1)]
     before = sum(people[start] for start in anniversaries)
     after = sum(F.when(people[s] > 0, people[ahead + s]).otherwise(0) for s in anniversaries)
-    pooled = Window.partitionBy("ahead")
-    growth = (F.sum(after).over(pooled) + PRIOR_PEOPLE) / (F.sum(before).over(pooled) + PRIOR_PEOPLE)
+    all_before, all_after = (F.sum(n).over(Window.partitionBy("ahead")) for n in (before, after))
+    growth = (all_after + PRIOR_PEOPLE) / (all_before + PRIOR_PEOPLE)
     forecasts = materialize(
         series.select(
             LOCATION,

@@ -33,7 +33,7 @@ def long_stay_model(spark: SparkSession, source: Source, year: int | None = None
     known = filter_dates(cases, "assgn_dt", last=first - timedelta(LONG_STAY_DAYS + 2))
     scored = fit_and_score(known, filter_dates(cases, "assgn_dt", first), FEATURES, "is_long")
     result = scored.select(PERSON, LOCATION, "assgn_dt", "is_long", "probability")
-    log.info("long stays of %d: area under the ROC curve %s", year, area_under_roc(result, "is_long"))
+    log.info("long stays: area under the ROC curve %s", area_under_roc(result, "is_long"))
     return result
 
 

@@ -14,6 +14,7 @@ from musterbook.operators.joins import (
     flag_exists,
     join_null_safe,
     join_salted,
+    join_summary,
     repeat_rows,
     restrict_to,
 )
@@ -85,6 +86,7 @@ __all__ = [
     "join_active_at",
     "join_null_safe",
     "join_salted",
+    "join_summary",
     "join_within",
     "latest_version_rows",
     "latest_with_ties",

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.operators.joins import join_summary
 from musterbook.operators.snapshots import filter_dates
 
 
@@ -60,13 +61,13 @@ def count_distinct_linked(
     # Wrapped in a struct, a null owner joins like any other.
     linked = links.select(F.struct(owner).alias("_owner"), group)
     largest = (
-        linked.join(sizes, group)
+        join_summary(linked, sizes, [group])
         .groupBy("_owner")
         .agg(F.max(F.struct("_size", F.col(group).alias("_largest"), *flags)).alias("_top"))
         .select("_owner", "_top.*")
     )
     elsewhere = (
-        linked.join(largest.select("_owner", "_largest"), "_owner")
+        join_summary(linked, largest.select("_owner", "_largest"), ["_owner"])
         .where(F.col(group) != F.col("_largest"))
         .join(members, group)
         .groupBy("_owner", "_largest", member)

@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         elected = edges.select("a", "b", *lots).mapInArrow(
             partial(_elect_by_chunk, edges_per_chunk), "node long, leader long, lot long"
         )
-        leaders = materialize(elected.groupBy("node").agg(F.min_by("leader", "lot").alias("leader")))
+        luckiest = F.min_by("leader", "lot").alias("leader")
+        leaders = materialize(elected.groupBy("node").agg(luckiest))
         passes.append(leaders)
         edges = materialize(
             edges.join(leaders.toDF("a", "x"), "a")

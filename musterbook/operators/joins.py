@@ -1,6 +1,6 @@
 """Equi-joins for assembling wide tables.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its measured size allows it and
+No input is ever forced into a broadcast. Spark broadcasts a side when its size allows it and
 shuffles it otherwise.
 """
 
@@ -42,16 +42,29 @@ def enrich(base: DataFrame, tables: Iterable[DataFrame], keys: Sequence[str]) ->
     return base
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same keys, so that Spark can split a key with many rows.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and would skip the
+    shuffle of the summary because it is already partitioned by the keys. Passing these through an
+    expression that changes nothing brings that small shuffle back.
+    """
+    unpartitioned = summary.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(unpartitioned, list(keys), how)
+
+
 def restrict_to(df: DataFrame, cohort: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``cohort``, each as often as it was in ``df``."""
     members = cohort.select(*keys).distinct()
-    return df.join(members, list(keys), "left_semi").select(*df.columns)
+    return join_summary(df, members, keys, "left_semi").select(*df.columns)
 
 
 def flag_exists(base: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a never-null column that says whether the row's key occurs in ``other``."""
     found = other.select(*keys).distinct().withColumn(name, F.lit(True))
-    return base.join(found, list(keys), "left").withColumn(name, F.col(name).isNotNull())
+    return join_summary(base, found, keys, "left").withColumn(name, F.col(name).isNotNull())
 
 
 def join_null_safe(
@@ -81,7 +94,8 @@ def join_salted(
         .orderBy(F.desc("_salts"), *on)
         .limit(MAX_SALTED_KEYS)
     )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * shuffle_partitions(left.sparkSession)))
+    enough_for_all_tasks = 4 * shuffle_partitions(left.sparkSession)
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(enough_for_all_tasks))
     repeated = left.join(heaviest, on, "left").select(
         *left.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )

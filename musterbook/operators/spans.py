@@ -55,19 +55,17 @@ def mark_runs(
     spans: DataFrame,
     keys: Sequence[str],
     detail: Sequence[str] = (),
-    amounts: Sequence[str] = (),
+    carried: Sequence[Column] = (),
     gap: int = 0,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """One span per key, ``detail`` and start, with the first day of its unbroken ``run``.
 
-    A span continues a run if at most ``gap`` uncovered days lie before it. The ``amounts`` of spans
-    that are reduced to one are added up. ``partition_by`` can name a part of the keys, to leave the
-    rows ready for a join on it; the other keys and ``detail`` should then have few values.
+    A span continues a run if at most ``gap`` uncovered days lie before it. ``carried`` are
+    aggregates over the spans that are reduced to one. ``partition_by`` can name a part of the keys,
+    to leave the rows ready for a join on it. The other keys and ``detail`` should have few values.
     """
-    longest = spans.groupBy(*keys, *detail, START).agg(
-        F.max(STOP).alias(STOP), *(F.sum(name).alias(name) for name in amounts)
-    )
+    longest = spans.groupBy(*keys, *detail, START).agg(F.max(STOP).alias(STOP), *carried)
     if partition_by:
         longest = longest.repartition(*partition_by)
     in_order = Window.partitionBy(*keys).orderBy(START, *detail)
@@ -91,7 +89,7 @@ def merge_spans(
 
 
 def span_edges(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Two rows per span: a ``step`` of +1 on the ``day`` it starts and of -1 on the day it stops."""
+    """Two rows per span: a ``step`` of +1 on the ``day`` it starts and of -1 when it stops."""
     edges = F.array(
         F.struct(F.col(START).alias("day"), F.lit(1).alias("step")),
         F.struct(F.col(STOP).alias("day"), F.lit(-1).alias("step")),

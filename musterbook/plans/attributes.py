@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.dates import DateLike
@@ -24,17 +24,13 @@ from musterbook.operators import (
     first_per_key,
     flag_exists,
     for_each_date,
+    join_summary,
     join_within,
     latest_with_ties,
     max_per_key,
 )
 from musterbook.plans.history import daily_filings, in_force, of_people
-from musterbook.plans.rosters import (
-    PERSON_ON_DATE,
-    current_stays_on,
-    held_people,
-    with_person_codes,
-)
+from musterbook.plans.rosters import PERSON_ON_DATE, current_stays_on, held_people, people_on
 from musterbook.sources import PERSON, Records, Source, open_records
 
 CALCULATION = "parole_elig_tracking_id"
@@ -109,13 +105,10 @@ def writeup_counts(spark: SparkSession, source: Source, as_of: DateLike | None =
     records = open_records(spark, source)
     dates = [records.report_date(as_of)]
     stays = current_stays_on(records, dates)
-    held = (
-        with_person_codes(records, dates, count_per_key(stays, PERSON_ON_DATE, "rows"))
-        .groupBy(*PERSON_ON_DATE)
-        .agg(F.sum("rows").alias("rows"))
-    )
+    held = count_per_key(people_on(records, dates, stays), PERSON_ON_DATE, "rows_per_stay")
     counts = held.join(writeups_on(records, dates, stays), PERSON_ON_DATE, "left")
-    return counts.withColumns(writeups_per_row("rows")).select(PERSON, *WRITEUP_COLUMNS).fillna(0)
+    per_row = ((F.col(name) * F.col("rows_per_stay")).alias(name) for name in WRITEUP_COLUMNS)
+    return counts.select(PERSON, *per_row).fillna(0)
 
 
 def current_jobs(spark: SparkSession, source: Source, as_of: DateLike | None = None) -> DataFrame:
@@ -194,8 +187,8 @@ def parole_calculations(records: Records) -> DataFrame:
         )
         .where("qualifies")
     )
-    tracked = of_people(records["parole_eligibility_tracking"]).join(qualifying, CALCULATION)
-    return tracked.select(PERSON, CALCULATION, "parole_date")
+    tracked = of_people(records["parole_eligibility_tracking"])
+    return join_summary(tracked, qualifying, [CALCULATION]).drop("qualifies")
 
 
 def furloughs_on(records: Records, dates: Sequence[date]) -> DataFrame:
@@ -234,7 +227,7 @@ def jobs_on(records: Records, dates: Sequence[date]) -> DataFrame:
 def writeups_on(
     records: Records, dates: Sequence[date], current_stays: DataFrame, per_stay: bool = True
 ) -> DataFrame:
-    """The filings from a person's arrival through each date, and their number of ``stays``.
+    """The filings from a person's arrival through each date, in all and in that date's month.
 
     With ``per_stay``, a filing counts once for every current stay that had begun by its date.
     Stays and filings aren't paired for that: the time is cut into pieces that know how many stays
@@ -243,9 +236,7 @@ def writeups_on(
     since_arrival = current_stays.withColumns(
         {START: F.col("assgn_dt"), STOP: F.date_add(AS_OF, 1)}
     )
-    pieces = count_cover(since_arrival, PERSON_ON_DATE, begun=F.lit(True)).withColumn(
-        "stays", F.max("begun").over(Window.partitionBy(*PERSON_ON_DATE))
-    )
+    pieces = count_cover(since_arrival, PERSON_ON_DATE, begun=F.lit(True))
     filings = daily_filings(filter_dates(records["dcpln_case"], "filing_dt", last=max(dates)))
     weight = F.col("filings") * F.col("begun") if per_stay else F.col("filings")
     this_month = F.col("filing_dt") >= month_start(AS_OF)
@@ -253,16 +244,7 @@ def writeups_on(
         join_within(filings, pieces, [PERSON], "filing_dt")
         .groupBy(*PERSON_ON_DATE)
         .agg(
-            F.max("stays").alias("stays"),
             F.sum(weight).alias("writeups"),
             F.sum(F.when(this_month, weight)).alias("writeups_month"),
         )
     )
-
-
-def writeups_per_row(rows: str) -> dict[str, Column]:
-    """Scale the counts of ``writeups_on`` from once per stay to once per row.
-
-    A person's rows are all combinations of their records, so every stay has equally many.
-    """
-    return {name: F.col(name) * F.expr(f"{rows} DIV stays") for name in WRITEUP_COLUMNS}

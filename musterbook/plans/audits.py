@@ -24,6 +24,7 @@ from musterbook.operators import (
     duplicate_keys,
     enrich,
     flag_exists,
+    join_summary,
     partition_max,
 )
 from musterbook.plans.attributes import (
@@ -220,9 +221,9 @@ def roster_exclusions(
         .groupBy(LOCATION)
         .agg(F.bool_or(F.col("loc_typ_cd").eqNullSafe(FACILITY_TYPE)).alias("in_facility"))
     )
+    located = in_force(records, "ofndr_loc_hist", [records.report_date(as_of)])
     people = (
-        in_force(records, "ofndr_loc_hist", [records.report_date(as_of)])
-        .join(locations, LOCATION, "left")
+        join_summary(located, locations, [LOCATION], "left")
         .groupBy(PERSON)
         .agg(
             F.bool_or("in_facility").alias("in_facility"),
@@ -257,7 +258,7 @@ def birth_date_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         F.min("dob").alias("earliest_dob"), F.max("dob").alias("latest_dob")
     )
     extremes = (
-        names.join(by_name, "name_id")
+        join_summary(names, by_name, ["name_id"])
         .groupBy(PERSON)
         .agg(F.min("earliest_dob").alias("earliest_dob"), F.max("latest_dob").alias("latest_dob"))
         .withColumn("spread_days", days_between("earliest_dob", "latest_dob"))

@@ -21,6 +21,7 @@ from musterbook.operators import (
     decode,
     filter_dates,
     intersect_spans,
+    join_summary,
     merge_spans,
     span_days,
 )
@@ -65,8 +66,8 @@ def cellmate_networks(
         F.min(PERSON).alias("network_id"), F.count("*").alias("network_size")
     )
     return (
-        members.join(count_per_key(ends, [PERSON], "cellmates"), PERSON)
-        .join(networks, "component")
+        join_summary(members, networks, ["component"])
+        .join(count_per_key(ends, [PERSON], "cellmates"), PERSON)
         .select(PERSON, "network_id", "network_size", "cellmates")
     )
 
@@ -120,8 +121,8 @@ def cell_spans(records: Records, since: date | None, until: date) -> DataFrame:
 
 def _meetings(presence: DataFrame) -> DataFrame:
     """The spans in which two people shared a cell. Only people close in time are compared."""
-    one = presence.withColumnRenamed(PERSON, "person_a")
-    other = presence.withColumnRenamed(PERSON, "person_b")
+    spans = materialize(presence)
+    one, other = (spans.withColumnRenamed(PERSON, name) for name in ("person_a", "person_b"))
     return intersect_spans(one, other, CELL, salted=True).where("person_a < person_b")
 
 

@@ -22,10 +22,10 @@ from musterbook.operators import (
     count_per_key,
     enrich,
     events_since,
-    join_within,
     merge_spans,
     overlay_histories,
     repeat_rows,
+    span_covers,
     span_days,
     split_by_period,
     top_with_ties,
@@ -80,14 +80,19 @@ def writeup_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each facility's filings per thousand bed days in each year."""
     records = open_records(spark, source)
     presence = merge_spans(stay_spans(records), [PERSON, LOCATION])
-    days = split_by_period(presence, "year", "year").select(
-        LOCATION, year_of("year").alias("year"), span_days().alias("days"), F.lit(0).alias("filings")
-    )
-    filings = join_within(daily_filings(records["dcpln_case"]), presence, [PERSON], "filing_dt")
+    filings = daily_filings(records["dcpln_case"]).withColumnRenamed(PERSON, "accused")
+    during = [
+        F.col("accused") == F.col(PERSON),
+        F.trunc("filing_dt", "year") == F.col("year"),
+        span_covers(F.col("filing_dt")),
+    ]
     return (
-        days.union(filings.select(LOCATION, year_of("filing_dt"), F.lit(0), "filings"))
-        .groupBy(LOCATION, "year")
-        .agg(F.sum("days").alias("bed_days"), F.sum("filings").alias("filings"))
+        split_by_period(presence, "year", "year")
+        .join(filings, during, "left")
+        .groupBy(PERSON, LOCATION, "year", START, STOP)
+        .agg(F.coalesce(F.sum("filings"), F.lit(0)).alias("filings"))
+        .groupBy(LOCATION, year_of("year").alias("year"))
+        .agg(F.sum(span_days()).alias("bed_days"), F.sum("filings").alias("filings"))
         .withColumn("per_1000_days", F.col("filings") * 1000 / F.col("bed_days"))
     )
 

@@ -21,6 +21,7 @@ from musterbook.operators import (
 )
 from musterbook.plans.history import in_force, person_spans, stay_spans
 from musterbook.sources import PERSON, Source, open_records
+from musterbook.storage import materialize
 
 BED = "bed_id"
 
@@ -32,7 +33,7 @@ def bed_occupancy(spark: SparkSession, source: Source, as_of: DateLike | None =
     section = F.trim("p_house_sctn_name").alias("section")
     beds = records["dio_bed"].where(known).select(section, BED).distinct()
     assigned = in_force(records, "dio_ofndr_bed", [records.report_date(as_of)]).where(known)
-    occupants = assigned.select(BED, PERSON).distinct().withColumn("people", F.lit(True))
+    occupants = materialize(assigned.select(BED, PERSON, F.lit(True).alias("people")).distinct())
     capacity = (
         flag_exists(beds, occupants, [BED], "occupied")
         .groupBy("section")
@@ -51,10 +52,9 @@ def double_booked_beds(spark: SparkSession, source: Source) -> DataFrame:
     assignments = person_spans(open_records(spark, source), "dio_ofndr_bed")
     occupancy = merge_spans(assignments.where(F.col(BED).isNotNull()), [BED, PERSON])
     crowded = count_cover(occupancy, [BED], people=F.lit(True)).where(F.col("people") > 1)
-    runs = summarize_runs(
-        mark_runs(crowded, [BED], detail=["people"]), [BED], F.max("people").alias("peak_people")
-    )
-    return runs.withColumnsRenamed({START: "run_start", STOP: "run_end"})
+    peak = F.max("people").alias("people")
+    runs = summarize_runs(mark_runs(crowded, [BED], carried=[peak]), [BED], peak)
+    return runs.withColumnsRenamed({START: "run_start", STOP: "run_end", "people": "peak_people"})
 
 
 def bed_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from musterbook.dates import DateLike, to_date
 from musterbook.functions import band, date_literal, days_between, month_start, year_of
 from musterbook.operators import (
+    RUN,
     START,
     STOP,
     count_per_key,
@@ -32,10 +33,19 @@ RETURN_HORIZONS = (365, 730, 1095)
 
 
 def custody_spells(spark: SparkSession, source: Source) -> DataFrame:
-    """Each person's unbroken spells in custody; a transfer continues a spell, a free day ends it."""
+    """Each person's unbroken spells in custody; only a day outside all facilities ends one."""
     records = open_records(spark, source)
-    marked = mark_runs(stay_spans(records), [PERSON], detail=[LOCATION])
-    return summarize_runs(marked, [PERSON], F.count_distinct(LOCATION).alias("locations")).select(
+    # A set of locations is kept as bits, 64 codes to a word, so a day's stays shrink to a few rows.
+    coded = stay_spans(records).selectExpr(
+        "*", f"shiftright({LOCATION}, 6) AS word", f"shiftleft(1L, int({LOCATION} & 63)) AS bits"
+    )
+    bits = F.bit_or("bits").alias("bits")
+    by_word = (
+        mark_runs(coded, [PERSON], detail=["word"], carried=[bits])
+        .groupBy(PERSON, RUN, "word")
+        .agg(F.max(STOP).alias(STOP), bits)
+    )
+    return summarize_runs(by_word, [PERSON], F.sum(F.bit_count("bits")).alias("locations")).select(
         PERSON,
         F.col(START).alias("spell_start"),
         F.col(STOP).alias("spell_end"),

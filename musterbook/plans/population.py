@@ -106,8 +106,8 @@ def month_end_population(
     )
     located = decode(of_people(records["ofndr_loc_hist"]), (labels, LOCATION))
     spans = covered_spans(located, "assgn_dt", "end_dt", until, since)
-    spans = only_reportable(records, spans.where(span_covers(F.last_day(START))))
-    months = split_by_period(_by_legal_status(records, spans, "facility"), "month", "month")
+    by_status = _by_legal_status(records, spans.where(span_covers(F.last_day(START))), "facility")
+    months = split_by_period(only_reportable(records, by_status), "month", "month")
     at_month_end = months.withColumn(AS_OF, F.last_day("month")).where(span_covers(F.col(AS_OF)))
     return count_per_key(at_month_end, [AS_OF, "facility", "legal_status"], "people")
 

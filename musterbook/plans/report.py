@@ -14,7 +14,7 @@ from musterbook.functions import flag_label
 from musterbook.operators import AS_OF, count_per_key, enrich, flag_exists, join_salted, repeat_rows
 from musterbook.plans import attributes
 from musterbook.plans.codes import STANDARD_LABELS, Labels
-from musterbook.plans.rosters import PERSON_ON_DATE, current_stays_on, roster_on
+from musterbook.plans.rosters import PERSON_ON_DATE, current_stays_on, people_on, with_labels
 from musterbook.sources import PERSON, Records, Source, open_records
 from musterbook.storage import export_by_group, materialize
 
@@ -88,11 +88,12 @@ def report_on(
 ) -> DataFrame:
     """The report for each of the dates, with its ``as_of``, from one pass over the source.
 
-    Equal rows travel as one row with a number of ``copies`` and are only spelled out at the end.
+    Stays and beds come last, because only of those can one person have very many. Equal rows
+    travel as one row with a number of ``copies`` and are spelled out at the end.
     """
     stays = current_stays_on(records, dates, labels)
     rows = enrich(
-        roster_on(records, dates, labels),
+        with_labels(people_on(records, dates, stays), labels),
         [
             attributes.release_dates(spark, records),
             attributes.parole_dates(spark, records),
@@ -104,6 +105,7 @@ def report_on(
         PERSON_ON_DATE,
     )
     rows = flag_exists(rows, attributes.jobs_on(records, dates), PERSON_ON_DATE, "employed")
+    rows = join_salted(rows, stays, PERSON_ON_DATE)
     beds = attributes.beds_on(records, dates)
     rows = join_salted(rows, count_per_key(beds, beds.columns, "copies"), PERSON_ON_DATE, "left")
     rows = rows.fillna({"copies": 1})
@@ -118,8 +120,9 @@ def report_on(
 def _fanned_out(rows: DataFrame) -> DataFrame:
     """Multiply the copies and write-ups of a person who has several rows.
 
-    The window holds at most the square root of the rows that the person ends up with.
+    The write-ups were counted once per stay, and every stay has equally many of the rows. The
+    window holds at most the square root of the rows that the person ends up with.
     """
     counted = rows.withColumn("rows", F.sum("copies").over(Window.partitionBy(*PERSON_ON_DATE)))
-    copies = F.col("copies") * F.col("rows")
-    return counted.withColumns({"copies": copies, **attributes.writeups_per_row("rows")})
+    writeups = {name: F.col(name) * F.expr("rows DIV stays") for name in attributes.WRITEUP_COLUMNS}
+    return counted.withColumns({"copies": F.col("copies") * F.col("rows"), **writeups})

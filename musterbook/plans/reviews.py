@@ -11,6 +11,7 @@ from musterbook.operators import (
     close_intervals,
     decode,
     join_active_at,
+    join_summary,
     latest_version_rows,
     max_per_key,
     number_rows,
@@ -54,17 +55,14 @@ def parole_date_revisions(spark: SparkSession, source: Source) -> DataFrame:
     extent = numbered.groupBy(PERSON).agg(
         F.min(position).alias("first"), F.max(position).alias("last")
     )
-    return (
-        numbered.join(previous, [PERSON, "position"], "left")
-        .join(extent, PERSON)
-        .select(
-            PERSON,
-            CALCULATION,
-            (position - F.col("first") + 1).alias("revision"),
-            "parole_date",
-            days_between("previous_date", "parole_date").alias("shift_days"),
-            (position == F.col("last")).alias("is_current"),
-        )
+    paired = numbered.join(previous, [PERSON, "position"], "left")
+    return join_summary(paired, extent, [PERSON]).select(
+        PERSON,
+        CALCULATION,
+        (position - F.col("first") + 1).alias("revision"),
+        "parole_date",
+        days_between("previous_date", "parole_date").alias("shift_days"),
+        (position == F.col("last")).alias("is_current"),
     )
 
 
@@ -109,8 +107,9 @@ def parole_dates_by_type(spark: SparkSession, source: Source) -> DataFrame:
     by_kind = max_per_key(
         records["parole_eligibility_dates"], [CALCULATION, *kind], "parole_elig_date", "latest_date"
     ).withColumn("qualifies", is_qualifying_parole_date().eqNullSafe(True))
-    tracked = of_people(records["parole_eligibility_tracking"]).distinct().join(by_kind, CALCULATION)
-    current = latest_version_rows(tracked, [PERSON], CALCULATION, F.col("qualifies"))
+    tracked = of_people(records["parole_eligibility_tracking"]).distinct()
+    dated = tracked.join(by_kind, CALCULATION)
+    current = latest_version_rows(dated, [PERSON], CALCULATION, F.col("qualifies"))
     return current.select(PERSON, *by_kind.columns)
 
 

@@ -20,6 +20,7 @@ from musterbook.operators import (
     count_per_key,
     decode,
     join_salted,
+    join_summary,
     pick_preferred,
     restrict_to,
 )
@@ -50,7 +51,10 @@ def roster(spark: SparkSession, source: Source, as_of: DateLike | None = None) -
     legal statuses and conflicting person records give a person several rows.
     """
     records = open_records(spark, source)
-    return roster_on(records, [records.report_date(as_of)]).select(*ROSTER_COLUMNS)
+    dates = [records.report_date(as_of)]
+    current = current_stays_on(records, dates)
+    people = people_on(records, dates, current)
+    return join_salted(people, current, PERSON_ON_DATE).select(*ROSTER_COLUMNS)
 
 
 def label_roster(
@@ -64,7 +68,10 @@ def label_roster(
     Rows that become equal through their labels aren't merged.
     """
     records = open_records(spark, source)
-    return roster_on(records, [records.report_date(as_of)], labels).select(*LABELLED_COLUMNS)
+    dates = [records.report_date(as_of)]
+    current = current_stays_on(records, dates, labels)
+    people = with_labels(people_on(records, dates, current), labels)
+    return join_salted(people, current, PERSON_ON_DATE).select(*LABELLED_COLUMNS)
 
 
 def facility_labels(
@@ -95,7 +102,7 @@ def chosen_birth_dates(records: Records) -> DataFrame:
     recorded = records["ofndr_dob"].select("name_id", "dob", is_preferred.alias("preferred"))
     null_then_earliest = F.coalesce(F.unix_date("dob"), F.lit(-(2**31)))
     by_name = pick_preferred(recorded, ["name_id"], F.col("preferred"), null_then_earliest)
-    candidates = of_people(records["ofndr_name"]).join(by_name, "name_id")
+    candidates = join_summary(of_people(records["ofndr_name"]), by_name, ["name_id"])
     chosen = pick_preferred(candidates, [PERSON], F.col("preferred"), F.col("name_id"))
     return chosen.select(PERSON, "dob")
 
@@ -106,9 +113,10 @@ def with_birth_record(records: Records) -> DataFrame:
 
 
 def only_reportable(records: Records, rows: DataFrame) -> DataFrame:
-    """The rows of those people who have the person and birth records that a roster needs."""
-    known = restrict_to(rows, records["ofndr"], [PERSON])
-    return restrict_to(known, with_birth_record(records), [PERSON])
+    """Of rows already reduced per person, those with the person and birth records of a roster."""
+    for needed in (records["ofndr"], with_birth_record(records)):
+        rows = rows.join(needed.select(PERSON).distinct(), PERSON, "left_semi")
+    return rows
 
 
 def held_people(records: Records, day: date) -> DataFrame:
@@ -120,8 +128,11 @@ def held_people(records: Records, day: date) -> DataFrame:
 def current_stays_on(
     records: Records, dates: Sequence[date], labels: Labels | None = None
 ) -> DataFrame:
-    """Each person's distinct raw facility names and arrival dates, with ``labels`` also labelled."""
-    return _located_on(records, dates, labels).drop(LOCATION, "end_dt").distinct()
+    """Each person's distinct raw facility names and arrival dates; ``labels`` then renames them."""
+    distinct = _located_on(records, dates, labels).drop(LOCATION, "end_dt").distinct()
+    if labels is None:
+        return distinct
+    return distinct.drop("body_loc_desc").withColumnRenamed("facility", "body_loc_desc")
 
 
 def legal_statuses_on(records: Records, dates: Sequence[date]) -> DataFrame:
@@ -143,14 +154,25 @@ def with_person_codes(records: Records, dates: Sequence[date], held: DataFrame)
     )
 
 
-def roster_on(records: Records, dates: Sequence[date], labels: Labels | None = None) -> DataFrame:
-    """The rows of ``roster`` for each date, or with ``labels`` those of ``label_roster``."""
-    current = current_stays_on(records, dates, labels)
-    people = with_person_codes(records, dates, current.select(*PERSON_ON_DATE).distinct())
-    if labels is None:
-        return join_salted(people, current, PERSON_ON_DATE)
-    renamed = current.drop("body_loc_desc").withColumnRenamed("facility", "body_loc_desc")
-    return join_salted(_labelled(people, labels), renamed, PERSON_ON_DATE)
+def people_on(records: Records, dates: Sequence[date], current_stays: DataFrame) -> DataFrame:
+    """Each held person once per combination of their codes, with their number of ``stays``."""
+    # The filter drops nothing. It stops Spark from pruning the count, after which it would read
+    # the location history a second time instead of reusing the shuffle of the stays.
+    held = count_per_key(current_stays, PERSON_ON_DATE, "stays").where(F.col("stays") > 0)
+    return with_person_codes(records, dates, held)
+
+
+def with_labels(people: DataFrame, labels: Labels) -> DataFrame:
+    """Turn the codes of ``with_person_codes`` into labels, and add age, age band and month."""
+    return people.withColumns(
+        {
+            "sex": labels.sex.label(F.col("sex")),
+            "lgl_stat_cd": labels.legal_status.label(F.col("lgl_stat_cd")),
+            "race_type": labels.race.label(F.col("race_cd")),
+            "age": age_years("dob", AS_OF),
+            "date": period_label(AS_OF, "month"),
+        }
+    ).withColumn("age_group", age_group(F.col("age")))
 
 
 def residents_on(records: Records, dates: Sequence[date]) -> DataFrame:
@@ -165,7 +187,7 @@ def residents_on(records: Records, dates: Sequence[date]) -> DataFrame:
     )
     coded = with_person_codes(records, dates, by_facility)
     raw = F.struct("sex", "lgl_stat_cd", "race_cd")
-    return _labelled(coded.withColumn("raw", raw), STANDARD_LABELS)
+    return with_labels(coded.withColumn("raw", raw), STANDARD_LABELS)
 
 
 def _located_on(records: Records, dates: Sequence[date], labels: Labels | None) -> DataFrame:
@@ -174,15 +196,3 @@ def _located_on(records: Records, dates: Sequence[date], labels: Labels | None)
     if labels is not None:
         names = names.withColumn("facility", labels.facility(F.col("body_loc_desc")))
     return decode(in_force(records, "ofndr_loc_hist", dates), (names, LOCATION))
-
-
-def _labelled(people: DataFrame, labels: Labels) -> DataFrame:
-    return people.withColumns(
-        {
-            "sex": labels.sex.label(F.col("sex")),
-            "lgl_stat_cd": labels.legal_status.label(F.col("lgl_stat_cd")),
-            "race_type": labels.race.label(F.col("race_cd")),
-            "age": age_years("dob", AS_OF),
-            "date": period_label(AS_OF, "month"),
-        }
-    ).withColumn("age_group", age_group(F.col("age")))

@@ -1,7 +1,8 @@
 SELECT month,
        count(*) FILTER (spell_start <= month - 1 AND month - 1 < spell_end) AS opening,
        count(*) FILTER (spell_start BETWEEN month AND last_day(month)) AS admissions,
-       count(*) FILTER (spell_start BETWEEN month AND last_day(month) AND n = 1) AS first_admissions,
+       count(*) FILTER (spell_start BETWEEN month AND last_day(month) AND n = 1)
+           AS first_admissions,
        count(*) FILTER (spell_end BETWEEN month AND last_day(month)) AS discharges,
        count(*) FILTER (spell_start <= last_day(month) AND last_day(month) < spell_end) AS closing
 FROM (SELECT unnest(generate_series(DATE '2012-01-01', {as_of}, INTERVAL 1 MONTH))::DATE AS month)

@@ -15,8 +15,8 @@ from musterbook.storage import files
 
 Progress = int | str | None
 
-# A keyed table is rewritten as one folder once this many changes have piled up on it.
-MAX_PENDING_CHANGES = 24
+# A table that has grown to this many folders gets its newest ones merged.
+MAX_FOLDERS = 16
 
 _REMOVED = "_removed"
 _AGE = "_age"
@@ -60,6 +60,8 @@ class StoredTable:
             self.version = int(entries[-1])
             self.schema = StructType.fromJson(entry["schema"])
             self.key = entry["key"]
+            if schema is not None and (schema.names, list(key)) != (self.schema.names, self.key):
+                raise ValueError(f"{path} holds a table with other columns or another key")
             self.progress = entry["progress"]
             self._folders = entry["folders"]
         elif schema is None:
@@ -78,10 +80,7 @@ class StoredTable:
         if not self._folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        if self.key and len(self._folders) > 1:
-            rows = self._newest_versions(among)
-        else:
-            rows = self._scan(self._folders, among)
+        rows = self._newest_versions(self._folders, among)
         return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
 
     def overwrite(
@@ -99,7 +98,7 @@ class StoredTable:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert")
-        self._publish([*self._folders, self._write(self._conformed(rows))], progress)
+        self._add(self._conformed(rows), progress)
 
     def upsert(
         self, rows: DataFrame, progress: Progress = None, removed: DataFrame | None = None
@@ -107,23 +106,31 @@ class StoredTable:
         """Replace all stored rows of every key in ``rows`` or ``removed`` by those in ``rows``."""
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append or overwrite")
-        if len(self._folders) > MAX_PENDING_CHANGES:
-            self.compact()
         changes = self._conformed(rows)
         if removed is not None:
             marks = removed.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._publish([*self._folders, self._write(changes)], progress)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one folder, which makes reading a plain scan again."""
-        self.overwrite(self.read())
+        self._add(changes, progress)
 
     def unused_folders(self) -> list[str]:
         """Folders left by older versions and stopped writes, for a retention job to clear."""
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in self._folders]
 
+    def _add(self, rows: DataFrame, progress: Progress) -> None:
+        if len(self._folders) >= MAX_FOLDERS:
+            self._merge_newest_folders()
+        self._publish([*self._folders, self._write(rows)], progress)
+
+    def _merge_newest_folders(self) -> None:
+        """Leave out the old folders that outweigh all later ones, so a row is seldom rewritten."""
+        sizes = [files.size_of(self.spark, f"{self.path}/data/{name}") for name in self._folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        merged = self._write(self._newest_versions(self._folders[kept:]))
+        self._publish([*self._folders[:kept], merged], None)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(rows[field.name].cast(field.dataType) for field in self.schema))
 
@@ -137,10 +144,13 @@ class StoredTable:
         same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in among.columns]
         return rows.join(wanted, same, "left_semi")
 
-    def _newest_versions(self, among: DataFrame | None) -> DataFrame:
+    def _newest_versions(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        """Each key's rows, or the mark of its removal, from the last folder that has it."""
+        if not self.key or len(folders) == 1:
+            return self._scan(folders, among)
         *newer, oldest = [
             self._scan([folder], among).withColumn(_AGE, F.lit(age))
-            for age, folder in enumerate(reversed(self._folders))
+            for age, folder in enumerate(reversed(folders))
         ]
         changes = reduce(DataFrame.union, newer)
         newest = changes.groupBy(*(F.col(name).alias(f"_changed_{name}") for name in self.key)).agg(

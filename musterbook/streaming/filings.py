@@ -12,7 +12,14 @@ from pyspark.sql.types import DateType, LongType, StructType
 
 from musterbook.dates import DateLike, to_date
 from musterbook.functions import date_literal, month_start
-from musterbook.operators import START, STOP, count_events_within, mark_runs, summarize_runs
+from musterbook.operators import (
+    START,
+    STOP,
+    count_events_within,
+    join_summary,
+    mark_runs,
+    summarize_runs,
+)
 from musterbook.plans.history import of_people
 from musterbook.sources import PERSON
 from musterbook.storage import StoredTable
@@ -55,8 +62,9 @@ def track_filing_runs(feed: DataFrame, path: str, every: str | None = None) -> S
             .union(batch.select(PERSON, "filing_dt", "filing_dt", F.lit(1)))
             .withColumns({START: F.col("first_filing_dt"), STOP: F.date_add("last_filing_dt", 1)})
         )
-        marked = mark_runs(spans, [PERSON], amounts=["filings"], gap=MAX_DAYS_APART - 1)
-        runs = summarize_runs(marked, [PERSON], F.sum("filings").alias("filings")).withColumns(
+        filings = F.sum("filings").alias("filings")
+        marked = mark_runs(spans, [PERSON], carried=[filings], gap=MAX_DAYS_APART - 1)
+        runs = summarize_runs(marked, [PERSON], filings).withColumns(
             {"first_filing_dt": F.col(START), "last_filing_dt": F.date_sub(STOP, 1)}
         )
         table.upsert(runs, batch_id)
@@ -86,7 +94,7 @@ def track_writeups_in_stay(
     log = StoredTable(spark, f"{path}/received", both.schema)
 
     def around(rows: DataFrame, filed: DataFrame) -> DataFrame:
-        """The location records that reach into the time from a person's first filing to the last."""
+        """The location records that overlap the time from the person's first to last filing."""
         extent = (
             filed.dropna(subset="filing_dt")
             .groupBy(PERSON)
@@ -94,13 +102,14 @@ def track_writeups_in_stay(
         )
         reaches = (bounds[START] <= F.col("last")) & (F.col("first") < bounds[STOP])
         spans = rows.where(bounds[START] < bounds[STOP])
-        return spans.join(extent, PERSON).where(reaches).select(*record)
+        return join_summary(spans, extent, [PERSON]).where(reaches).select(*record)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not log.has_reached(batch_id):
             log.append(batch, batch_id)
         received = log.read()
-        spans = around(received, batch).union(around(batch, received)).distinct().withColumns(bounds)
+        affected = around(received, batch).union(around(batch, received))
+        spans = affected.distinct().withColumns(bounds)
         filed = received.withColumn("writeups", F.lit(1))
         counted = count_events_within(spans, filed, [PERSON], "filing_dt", "writeups")
         matched = counted.where(F.col("writeups") > 0)

@@ -33,7 +33,7 @@ def ingest_stays(
     """Append each valid location record to a table once, however often and late it comes.
 
     ``source`` supplies the location codes. Rejected records are kept at ``quarantine_path`` with
-    their ``reason`` and the number of ``copies`` received. A record is judged when it first comes.
+    their ``reason`` and the number of ``copies`` received.
     """
     spark = feed.sparkSession
     locations = open_records(spark, source)["body_loc_cd"]

@@ -55,6 +55,8 @@ CODE_TABLES: Tables = {
         (7, "HALFWAY HOUSE", "c"),
         (8, "UNTYPED", None),
         (10, "fairbanks cc", "C"),
+        (-1, "LOCKUP", "C"),
+        (2**40 + 1, "WORK CAMP", "C"),
         (None, "NO CODE", "C"),
     ],
     "ad_seg_typ_cd": [("A", "ADMIN "), ("B", " ADMIN"), ("P", "PROTECTIVE\t"), ("N", None)],
@@ -95,7 +97,7 @@ CHOICES = {
     "ad_seg_id": range(70),
     "bed_id": range(50),
     "parole_elig_tracking_id": range(70),
-    "body_loc_cd": range(1, 10),
+    "body_loc_cd": [*range(1, 10), -1, 2**40 + 1],
     "wrk_slot_id": range(1, 6),
     "race_cd": [*"KAPBHWUSM", "w", " "],
     "sex": ["F", "M", "M", "m", "M "],

@@ -99,10 +99,12 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def stopping_at(function: str, path: str = "", call: int = 1, after: bool = False) -> Iterator[None]:
+def stopping_at(
+    function: str, path: str = "", call: int = 1, after: bool = False
+) -> Iterator[None]:
     """Kill the job in a block at a small-file operation, and check that it does get that far.
 
-    The stop comes before, or ``after``, the given ``call`` among those whose path contains ``path``.
+    The stop comes before, or ``after``, the given ``call`` among those for ``path``.
     """
     original, calls = getattr(files, function), count(1)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from musterbook import cli
+from musterbook.storage import StoredTable
 from tests.extracts import write_extract
 from tests.seven_people import TABLES
 from tests.support import day, rows_of
@@ -36,6 +39,23 @@ def test_own_sql_is_shown(source, capsys):
     assert "FIELD OFFICE" in shown and "PALMER" not in shown
 
 
+@pytest.mark.parametrize("job", cli.FEED_JOBS)
+def test_every_feed_job_fills_its_table(spark, source, tmp_path, job):
+    for table in ("ofndr_loc_hist", "dcpln_case"):
+        (tmp_path / "feeds" / table).mkdir(parents=True)
+        shutil.copy(tmp_path / "extract" / f"{table}.parquet", tmp_path / "feeds" / table)
+    cli.main(["follow", str(tmp_path), job, str(tmp_path / "feeds"), *source])
+    assert not StoredTable(spark, str(tmp_path / job)).read().isEmpty()
+
+
+def test_batches_of_filings_and_assignments(spark, source, tmp_path):
+    (tmp_path / "lines.txt").write_text("1,3/8/2022\n")
+    cli.main(["load-filings", str(tmp_path), str(tmp_path / "lines.txt")])
+    cli.main(["assignments", str(tmp_path), str(tmp_path / "extract" / "wrk_prog_assign.parquet")])
+    assert rows_of(StoredTable(spark, str(tmp_path / "filings")).read()) == [(1, day("2022-03-08"))]
+    assert StoredTable(spark, str(tmp_path / "assignments")).read().count() == 4
+
+
 @pytest.mark.parametrize(
     "arguments, message",
     [

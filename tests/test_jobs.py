@@ -83,14 +83,14 @@ def test_bad_lines_are_set_aside_with_their_text(spark, tmp_path):
         (2, day("2022-03-07")),
         (3, day("2022-03-08")),
     ]
-    quarantined = {line: status for *_, status, line in stored(spark, tmp_path / "quarantine")}
+    quarantined = {row[-1]: row[-2] for row in stored(spark, tmp_path / "filings-quarantine")}
     assert quarantined == {line: status for line, status in statuses.items() if status != "ok"}
 
 
 def test_a_repair_accounts_for_every_row_and_is_stable(spark, messy_extract, tmp_path):
     history = read_table(spark, messy_extract, "ofndr_loc_hist")
     kept = jobs.repair_stay_history(spark, messy_extract, str(tmp_path))
-    quarantined = stored(spark, tmp_path / "quarantine")
+    quarantined = stored(spark, tmp_path / "repaired-quarantine")
     originals = rows_of(kept, "ofndr_num", "body_loc_cd", "assgn_dt", "recorded_end_dt")
     assert Counter(originals + [row[:4] for row in quarantined]) == Counter(rows_of(history))
     faults = {"no_person", "no_location", "no_start", "reversed", "zero_length"}
@@ -147,7 +147,7 @@ def test_the_newest_assignment_wins_in_any_order_of_batches(spark, tmp_path, ord
         batch = frame(spark, declared_schema("wrk_prog_assign"), batches[name] * 2)
         table = jobs.upsert_work_assignments(batch, name, str(tmp_path))
     assert rows_of(table.read(), "wrk_slot_id", "end_dt") == [(1, None), (2, day("2022-03-02"))]
-    reasons = Counter(row[-2:] for row in stored(spark, tmp_path / "quarantine"))
+    reasons = Counter(row[-2:] for row in stored(spark, tmp_path / "assignments-quarantine"))
     assert reasons == {("no_wrk_slot_id", "a"): 2, ("no_ofndr_num", "b"): 2}
 
 

@@ -167,7 +167,8 @@ def test_a_salted_join_equals_a_plain_one_even_for_keys_left_unsalted(spark, mon
 def test_repeat_rows_spreads_a_large_count_over_tasks(spark):
     counts = {"none": 0, "null": None, None: 1, "edge": joins.COPIES_PER_CHUNK, "many": 100_001}
     repeated = operators.repeat_rows(frame(spark, "name string, n bigint", counts.items()), "n")
-    assert dict(repeated.groupBy("name").count().collect()) == {k: n for k, n in counts.items() if n}
+    expected = {name: count for name, count in counts.items() if count}
+    assert dict(repeated.groupBy("name").count().collect()) == expected
     by_task = repeated.groupBy(F.spark_partition_id()).count()
     assert by_task.agg(F.max("count")).first()[0] < 50_000
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from musterbook import plans
+from musterbook import operators, plans
 from tests.support import LIKE_A_CLUSTER, settings
 
 # These two resolve overlapping records with NumPy.
@@ -15,6 +15,20 @@ WITH_ARROW = {"filings_in_context", "person_timeline"}
 # These compute as they are called, so what they return is little more than a scan.
 EAGER = {"cellmate_networks", "contact_tracing", "furlough_worklist", "parole_date_revisions"}
 
+EAGER_TO_SPLIT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
+
+SPLITTABLE_JOINS = {
+    "restrict_to": lambda rows: operators.restrict_to(rows, rows, ["key"]),
+    "flag_exists": lambda rows: operators.flag_exists(rows, rows, ["key"], "found"),
+    "partition_max": lambda rows: operators.partition_max(rows, ["key"], "id", "highest"),
+}
+
 
 @pytest.fixture
 def plan_of(spark, messy_extract, capsys):
@@ -51,3 +65,13 @@ def test_the_report_pushes_dates_and_columns_down_to_the_scans(plan_of):
 
 def test_a_top_list_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*10, Partial", plan_of("top_writeups_per_facility"))
+
+
+@pytest.mark.parametrize("join", SPLITTABLE_JOINS)
+def test_spark_splits_a_key_that_holds_a_third_of_the_rows(spark, capsys, join):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    with settings(spark, EAGER_TO_SPLIT):
+        joined = SPLITTABLE_JOINS[join](rows)
+        assert len(joined.collect()) == 30_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

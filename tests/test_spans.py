@@ -104,7 +104,9 @@ def test_count_cover(spark):
     assert by_day == cover([span for span in spans if span[1] == "a"])
 
 
-@pytest.mark.parametrize("unit, first_day", [("month", {"day": 1}), ("year", {"month": 1, "day": 1})])
+@pytest.mark.parametrize(
+    "unit, first_day", [("month", {"day": 1}), ("year", {"month": 1, "day": 1})]
+)
 def test_split_by_period(spark, unit, first_day):
     spans = random_spans(5)
     pieces = operators.split_by_period(frame(spark, SPANS, spans), unit, "period").drop("value")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -84,13 +85,23 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, table):
     assert before.count() == 4
 
 
-def test_piled_up_changes_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
-    for value in "5678":
-        table.upsert(frame(spark, PAIRS, [("a", value)]))
-    assert rows_of(table.read()) == [(None, "1"), ("a", "8"), ("b", "1")]
-    assert len(table.unused_folders()) == 3
-    assert table.progress == 0
+def test_small_changes_are_merged_without_rewriting_a_large_base(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table.overwrite(spark.range(9000).selectExpr("string(id) AS name", "md5(string(id)) AS value"))
+    base = set(table.read().inputFiles())
+    table.upsert(frame(spark, PAIRS, []), removed=frame(spark, "name string", [("2",)]))
+    for value in "abc":
+        table.upsert(frame(spark, PAIRS, [("1", value)]))
+    assert rows_of(table.read().where("name IN ('1', '2')")) == [("1", "c")]
+    assert table.read().count() == 8999 and table.progress == 0
+    current = set(table.read().inputFiles())
+    assert base < current and len({Path(file).parent for file in current}) == 3
+    assert len(table.unused_folders()) == 5
+
+
+def test_a_path_that_holds_another_table_is_refused(spark, table):
+    with pytest.raises(ValueError, match="other columns or another key"):
+        StoredTable(spark, table.path, spark.range(1).schema, key=["name"])
 
 
 def test_a_change_that_stops_or_miscounts_is_never_seen(spark, table):
@@ -110,12 +121,13 @@ def test_a_writer_with_an_outdated_view_fails(spark, table):
         table.upsert(rows)
 
 
-def test_appending_and_upserting_exclude_each_other(spark, table, tmp_path):
+def test_appending_and_upserting_exclude_each_other(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     rows = frame(spark, PAIRS, [("a", "1")])
     plain = StoredTable(spark, str(tmp_path / "plain"), rows.schema)
-    plain.append(rows)
-    plain.append(rows)
-    assert rows_of(plain.read()) == [("a", "1")] * 2
+    for _ in range(4):
+        plain.append(rows)
+    assert rows_of(plain.read()) == [("a", "1")] * 4
     with pytest.raises(ValueError, match="has no key"):
         plain.upsert(rows)
     with pytest.raises(ValueError, match="has a key"):
