@@ -60,7 +60,7 @@ def merge_late_records(
 
 
 def _people_concerned(records: Records, late: Mapping[str, DataFrame]) -> DataFrame:
-    people = [records["ofndr"].select(PERSON).limit(0)]
+    people = [records["ofndr"].select(PERSON).where(F.lit(False))]
     for name, given in late.items():
         rows = conform(given, name)
         if name in _LEADS_TO_PEOPLE:

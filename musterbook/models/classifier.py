@@ -55,10 +55,10 @@ def fit_and_score(
 def area_under_roc(scored: DataFrame, label: str) -> float | None:
     """The chance that a true case has a higher ``probability`` than a false one; ties count half.
 
-    Probabilities are compared to four decimals, which bounds the histogram that is collected.
+    Probabilities are compared to three decimals, which bounds the histogram that is collected.
     There is no area unless both outcomes occur.
     """
-    histogram = scored.groupBy(F.round("probability", 4)).agg(
+    histogram = scored.groupBy(F.round("probability", 3)).agg(
         F.count_if(F.col(label)), F.count_if(~F.col(label))
     )
     wins = trues = falses = 0

@@ -22,7 +22,9 @@ def max_per_key(
 
 def count_per_key(df: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
     """The number of rows of each key."""
-    return df.groupBy(*keys).agg(F.count("*").alias(name))
+    # The filter drops nothing. It keeps Spark from pruning the count in one use of the result but
+    # not in another, after which the two would no longer share their scan and shuffle.
+    return df.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 0)
 
 
 def count_month_to_date(

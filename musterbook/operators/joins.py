@@ -7,6 +7,7 @@ shuffles it otherwise.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from musterbook.session import shuffle_partitions
 # The most copies of one row that a task of repeat_rows produces in one go.
 COPIES_PER_CHUNK = 4096
 
-# join_salted splits a key into parts of about this many rows, and splits at most this many keys.
+# join_salted splits a key into parts of about this many rows.
 ROWS_PER_SALT = 500
-MAX_SALTED_KEYS = 10_000
+
+# Its table of heavy keys has at most this many slots, whatever the data.
+SALT_SLOTS = 2**17
 
 
 def decode(df: DataFrame, *lookups: tuple[DataFrame, str]) -> DataFrame:
@@ -77,32 +80,39 @@ def join_null_safe(
 
 
 def join_salted(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads a key with many ``right`` rows over many tasks.
+    """A join that spreads a key with many ``right`` rows over many tasks.
 
     Spark can't split the right side of a left join by itself, nor a key whose inputs are small
-    but whose output is large. The right rows of the heaviest keys get a salt from their values,
-    and only the left rows of those keys are repeated per salt. The list of these keys has a fixed
-    bound and is broadcast; all other keys are joined as they are.
+    but whose output is large. The right rows of a heavy key get a salt from their values, and its
+    left rows are repeated per salt. The heavy keys are broadcast in a table of fixed size; one
+    that loses its slot to a heavier key is joined like an ordinary key.
     """
     on = list(keys)
-    heaviest = F.broadcast(
+    heavy = F.broadcast(
         right.groupBy(*on)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *on)
-        .limit(MAX_SALTED_KEYS)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .groupBy(F.pmod(F.xxhash64(*on), SALT_SLOTS))
+        .agg(F.max(F.struct("_parts", *on)).alias("_heaviest"))
+        .select("_heaviest.*")
     )
     enough_for_all_tasks = 4 * shuffle_partitions(left.sparkSession)
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(enough_for_all_tasks))
-    repeated = left.join(heaviest, on, "left").select(
-        *left.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    salts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(enough_for_all_tasks))
+    repeated = left.join(heavy, on, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    divided = right.join(heaviest, on, "left").select(
-        *right.columns, F.pmod(F.xxhash64(*right.columns), salts).alias("_salt")
+    divided = right.join(heavy, on, "left").select(
+        *right.columns,
+        F.pmod(F.xxhash64(*right.columns), salts).alias("_salt"),
+        F.lit(True).alias("_matched"),
+    )
+    return (
+        repeated.join(divided, [*on, "_salt"], how)
+        .where(F.col("_matched") | F.col("_parts").isNull())
+        .drop("_parts", "_salt", "_matched")
     )
-    return repeated.join(divided, [*on, "_salt"], how).drop("_salt")
 
 
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:

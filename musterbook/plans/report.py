@@ -92,7 +92,7 @@ def report_on(
     travel as one row with a number of ``copies`` and are spelled out at the end.
     """
     stays = current_stays_on(records, dates, labels)
-    rows = enrich(
+    people = enrich(
         with_labels(people_on(records, dates, stays), labels),
         [
             attributes.release_dates(spark, records),
@@ -104,25 +104,29 @@ def report_on(
         ],
         PERSON_ON_DATE,
     )
-    rows = flag_exists(rows, attributes.jobs_on(records, dates), PERSON_ON_DATE, "employed")
-    rows = join_salted(rows, stays, PERSON_ON_DATE)
-    beds = attributes.beds_on(records, dates)
-    rows = join_salted(rows, count_per_key(beds, beds.columns, "copies"), PERSON_ON_DATE, "left")
-    rows = rows.fillna({"copies": 1})
-    if fan_out:
-        rows = _fanned_out(rows)
-    finished = rows.fillna({"ad_seg": "", "writeups": 0, "writeups_month": 0}).withColumn(
-        "employed", flag_label(F.col("employed"))
+    people = flag_exists(people, attributes.jobs_on(records, dates), PERSON_ON_DATE, "employed")
+    assigned = attributes.beds_on(records, dates)
+    beds = count_per_key(assigned, assigned.columns, "bed_copies")
+    people = _fanned_out(people, beds) if fan_out else people.withColumn("copies", F.lit(1))
+    rows = join_salted(join_salted(people, stays, PERSON_ON_DATE), beds, PERSON_ON_DATE, "left")
+    finished = rows.fillna({"ad_seg": "", "writeups": 0, "writeups_month": 0}).withColumns(
+        {
+            "employed": flag_label(F.col("employed")),
+            "copies": F.col("copies") * F.coalesce("bed_copies", F.lit(1)),
+        }
     )
     return repeat_rows(finished.select(AS_OF, *REPORT_SCHEMA.names, "copies"), "copies")
 
 
-def _fanned_out(rows: DataFrame) -> DataFrame:
-    """Multiply the copies and write-ups of a person who has several rows.
+def _fanned_out(people: DataFrame, beds: DataFrame) -> DataFrame:
+    """Set ``copies`` to the number of combinations that each person is going to have.
 
-    The write-ups were counted once per stay, and every stay has equally many of the rows. The
-    window holds at most the square root of the rows that the person ends up with.
+    The write-ups were counted once per stay, and are scaled to once per combination.
     """
-    counted = rows.withColumn("rows", F.sum("copies").over(Window.partitionBy(*PERSON_ON_DATE)))
-    writeups = {name: F.col(name) * F.expr("rows DIV stays") for name in attributes.WRITEUP_COLUMNS}
-    return counted.withColumns({"copies": F.col("copies") * F.col("rows"), **writeups})
+    bed_counts = beds.groupBy(*PERSON_ON_DATE).agg(F.sum("bed_copies").alias("beds"))
+    so_far = F.count("*").over(Window.partitionBy(*PERSON_ON_DATE))
+    counted = people.join(bed_counts, PERSON_ON_DATE, "left").withColumn(
+        "per_stay", so_far * F.coalesce("beds", F.lit(1))
+    )
+    writeups = {name: F.col(name) * F.col("per_stay") for name in attributes.WRITEUP_COLUMNS}
+    return counted.withColumns({"copies": F.col("stays") * F.col("per_stay"), **writeups})

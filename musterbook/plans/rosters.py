@@ -156,10 +156,7 @@ def with_person_codes(records: Records, dates: Sequence[date], held: DataFrame)
 
 def people_on(records: Records, dates: Sequence[date], current_stays: DataFrame) -> DataFrame:
     """Each held person once per combination of their codes, with their number of ``stays``."""
-    # The filter drops nothing. It stops Spark from pruning the count, after which it would read
-    # the location history a second time instead of reusing the shuffle of the stays.
-    held = count_per_key(current_stays, PERSON_ON_DATE, "stays").where(F.col("stays") > 0)
-    return with_person_codes(records, dates, held)
+    return with_person_codes(records, dates, count_per_key(current_stays, PERSON_ON_DATE, "stays"))
 
 
 def with_labels(people: DataFrame, labels: Labels) -> DataFrame:

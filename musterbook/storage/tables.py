@@ -79,7 +79,7 @@ class StoredTable:
         """
         if not self._folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).select(*nulls).where(F.lit(False))
         rows = self._newest_versions(self._folders, among)
         return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
 

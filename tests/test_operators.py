@@ -150,13 +150,16 @@ def test_joins_that_filter_flag_decode_or_enrich(spark, versions):
         operators.enrich(base, [names], ["other"])
 
 
+@pytest.mark.parametrize("slots", [1, 1000])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one_even_for_keys_left_unsalted(spark, monkeypatch, how):
+def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how, slots):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)
-    left = frame(spark, "id bigint, a bigint", [(1, 1), (1, 1), (2, 2), (3, 3), (4, 4), (None, 5)])
+    monkeypatch.setattr(joins, "SALT_SLOTS", slots)
+    left = frame(spark, "id int, a bigint", [(1, 1), (1, 1), (2, 2), (3, 3), (4, 4), (None, 5)])
     sizes = {1: 40, 2: 9, 3: 1, None: 20}
-    right = frame(spark, "id bigint, b bigint", [(k, n) for k in sizes for n in range(sizes[k])])
+    # The rows of key 2 are all equal, so most of its salts find no partner.
+    rows = [(key, 0 if key == 2 else n) for key, size in sizes.items() for n in range(size)]
+    right = frame(spark, "id bigint, b bigint", rows)
     with settings(spark, LIKE_A_CLUSTER):
         salted = operators.join_salted(left, right, ["id"], how)
         assert rows_of(salted) == rows_of(left.join(right, "id", how))

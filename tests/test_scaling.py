@@ -43,14 +43,14 @@ def plan_of(spark, messy_extract, capsys):
 @pytest.mark.parametrize("name", sorted(set(plans.__all__) - EAGER))
 def test_no_step_needs_all_rows_in_one_place(plan_of, name):
     plan = plan_of(name)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|GlobalLimit|TakeOrdered", plan)
     assert ("MapInArrow" in plan) == (name in WITH_ARROW)
     lines = plan.splitlines()
     for line, below in zip(lines, lines[1:]):
         if "SinglePartition" in line:
             assert "partial_" in below
-    # With automatic broadcasts off, only the bounded lists of salted keys remain.
-    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=10000")
+    # With automatic broadcasts off, only the fixed-size tables of heavy keys remain.
+    assert plan.count("BroadcastExchange") == plan.count("functions=[max(struct(_parts")
 
 
 def test_the_report_pushes_dates_and_columns_down_to_the_scans(plan_of):
