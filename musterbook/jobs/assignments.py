@@ -30,18 +30,22 @@ def upsert_work_assignments(batch: DataFrame, batch_name: str, root: str) -> Sto
     reason = first_that_applies({f"no_{name}": F.col(name).isNull() for name in ASSIGNMENT_KEY})
     rejected = rows.withColumns({"reason": reason, "batch": F.lit(batch_name)})
     quarantine = StoredTable(spark, f"{root}/assignments-quarantine", rejected.schema, ["batch"])
-    quarantine.upsert(rejected.dropna(subset="reason"))
+    quarantine.upsert(rejected.where(reason.isNotNull()))
 
-    table = StoredTable(spark, f"{root}/assignments", rows.schema, key=ASSIGNMENT_KEY)
+    table = StoredTable(spark, f"{root}/assignments", rows.schema, ASSIGNMENT_KEY)
     edits = rows.where(reason.isNull())
-    stored = table.read(among=edits.select(*ASSIGNMENT_KEY).distinct())
-    version = F.struct(*_PRECEDENCE)
-    table.upsert(
+    table.upsert(_newer_than(table.read(among=edits.select(*ASSIGNMENT_KEY).distinct()), edits))
+    return table
+
+
+def _newer_than(stored: DataFrame, edits: DataFrame) -> DataFrame:
+    """The best edit of each assignment, unless its stored version is at least as good."""
+    version = F.struct(*_PRECEDENCE).alias("version")
+    return (
         edits.withColumn("is_stored", F.lit(False))
         .union(stored.withColumn("is_stored", F.lit(True)))
         .groupBy(*ASSIGNMENT_KEY)
-        .agg(F.max(F.struct(version.alias("version"), "is_stored")).alias("winner"))
+        .agg(F.max(F.struct(version, "is_stored")).alias("winner"))
         .where(~F.col("winner.is_stored"))
         .select(*ASSIGNMENT_KEY, "winner.version.*")
     )
-    return table

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators import count_per_key
 from musterbook.session import run_concurrently
-from musterbook.sources import SCHEMAS, Landed, Source, open_records
+from musterbook.sources import INTERVAL_TABLES, SCHEMAS, Landed, Source, open_records
 from musterbook.storage import StoredTable, fresh_folder
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def land_source_tables(
         rows = tables[name]
         copy = StoredTable(spark, f"{root}/{name}", rows.schema)
         if not (resume and copy.progress == taken_on):
-            copy.overwrite(rows, progress=taken_on, expected_rows=rows.count())
+            copy.overwrite(_laid_out(rows, name), taken_on, expected_rows=rows.count())
 
     run_concurrently(spark, land, tables)
     log.info("landed %d source tables in %s", len(tables), root)
@@ -66,13 +66,18 @@ def profile_source(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _laid_out(rows: DataFrame, table: str) -> DataFrame:
+    """Order each file of an interval table by end, so that a snapshot skips the ended rows."""
+    if table not in INTERVAL_TABLES:
+        return rows
+    return rows.sortWithinPartitions(INTERVAL_TABLES[table].end)
+
+
 def _cells(rows: DataFrame, table: str) -> DataFrame:
     """One narrow row per value: the ``position`` of its column, and a ``number`` or a ``text``."""
     cells = []
     for name, kind in SCHEMAS[table].items():
-        number = {"bigint": name, "int": name, "date": f"unix_date({name})"}.get(kind)
-        cells.append(
-            f"named_struct('position', {_COLUMNS.index((table, name))}, "
-            f"'number', bigint({number or 'NULL'}), 'text', string({'NULL' if number else name}))"
-        )
-    return rows.selectExpr(f"inline(array({', '.join(cells)}))")
+        as_number = {"bigint": name, "int": name, "date": f"unix_date({name})"}
+        number, text = (as_number[kind], "NULL") if kind in as_number else ("NULL", name)
+        cells.append(f"({_COLUMNS.index((table, name))}, bigint({number}), string({text}))")
+    return rows.selectExpr(f"inline(array({', '.join(cells)})) AS (position, number, text)")

@@ -69,12 +69,8 @@ def _with_whole_keys(key: str, batches: Batches) -> Batches:
 
 
 def _overlay(key: str, names: list[str], by_value: bool, spans: pa.RecordBatch) -> pa.RecordBatch:
-    """The result for whole keys, whose spans are in order of rising precedence."""
-    days = np.concatenate([spans[edge].cast(pa.int32()).to_numpy() for edge in (START, STOP)])
-    # Each key gets its own stretch of one long time line, which is cut at every edge.
-    moments = (np.tile(_numbered(spans[key]), 2) << 32) + days
-    _, edge_of_cut, cut_of_edge = np.unique(moments, return_index=True, return_inverse=True)
-    cuts, (first, after) = pa.array(days[edge_of_cut], pa.date32()), cut_of_edge.reshape(2, -1)
+    """The result for whole keys. Their spans come in rising precedence, so the highest row wins."""
+    cuts, first, after = _time_line(key, spans)
     layers = spans["_layer"].to_numpy()
     winners = {
         name: highest_covering(np.flatnonzero(layers == layer), first, after, len(cuts))
@@ -82,6 +78,9 @@ def _overlay(key: str, names: list[str], by_value: bool, spans: pa.RecordBatch)
     }
     rows = {name: pa.array(winner, mask=winner < 0) for name, winner in winners.items()}
     values = {name: spans[name].take(row) for name, row in rows.items()}
+
+    # A result runs from one change of state to the next. Nothing covers a key's last cut, so a
+    # result never runs on into the next key.
     covered = winners[names[0]] >= 0
     states = map(_numbered, values.values()) if by_value else winners.values()
     changes = np.flatnonzero(np.diff(np.stack([covered, *states]), prepend=-1).any(axis=0))
@@ -98,6 +97,15 @@ def _overlay(key: str, names: list[str], by_value: bool, spans: pa.RecordBatch)
     )
 
 
+def _time_line(key: str, spans: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The days on which a span starts or stops, key after key, and each span's two positions."""
+    days = np.concatenate([spans[edge].cast(pa.int32()).to_numpy() for edge in (START, STOP)])
+    key_and_day = (np.tile(_numbered(spans[key]), 2) << 32) + days
+    _, seen_at, positions = np.unique(key_and_day, return_index=True, return_inverse=True)
+    first, after = positions.reshape(2, -1)
+    return pa.array(days[seen_at], pa.date32()), first, after
+
+
 def highest_covering(
     rows: np.ndarray, first: np.ndarray, after: np.ndarray, size: int
 ) -> np.ndarray:

@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.dates import ONE_DAY, DateLike, month_end, to_date
-from musterbook.functions import band, date_literal, days_between, first_that_applies, latest_first
+from musterbook.functions import (
+    band,
+    date_literal,
+    days_between,
+    first_that_applies,
+    latest_first,
+    month_start,
+)
 from musterbook.operators import (
     AS_OF,
     START,
     STOP,
     count_cover,
-    count_per_key,
     covered_spans,
     decode,
     enrich,
@@ -96,7 +102,7 @@ def month_end_population(
     """The report's head count by facility and legal status on every month end before today.
 
     No roster is built per month. Each person's time is merged into spans that don't overlap
-    within a facility and status, so their month ends can simply be counted where they arise.
+    within a facility and status, and the head count is a running total of their edges.
     """
     records = open_records(spark, source)
     since = month_end(to_date(first_month))
@@ -107,9 +113,14 @@ def month_end_population(
     located = decode(of_people(records["ofndr_loc_hist"]), (labels, LOCATION))
     spans = covered_spans(located, "assgn_dt", "end_dt", until, since)
     by_status = _by_legal_status(records, spans.where(span_covers(F.last_day(START))), "facility")
-    months = split_by_period(only_reportable(records, by_status), "month", "month")
-    at_month_end = months.withColumn(AS_OF, F.last_day("month")).where(span_covers(F.col(AS_OF)))
-    return count_per_key(at_month_end, [AS_OF, "facility", "legal_status"], "people")
+    # Rounded down to months, a span covers exactly the months whose last day it covered.
+    rounded = only_reportable(records, by_status).withColumns(
+        {START: month_start(START), STOP: month_start(STOP)}
+    )
+    groups = ["facility", "legal_status"]
+    counts = count_cover(rounded.where(F.col(START) < F.col(STOP)), groups, people=F.lit(True))
+    months = split_by_period(counts.where(F.col("people") > 0), "month", "month")
+    return months.select(F.last_day("month").alias(AS_OF), *groups, "people")
 
 
 def daily_population(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from musterbook.dates import DateLike
 from musterbook.functions import date_literal, days_between, first_that_applies
 from musterbook.operators import (
-    close_intervals,
     decode,
     join_active_at,
     join_summary,
@@ -25,7 +24,7 @@ from musterbook.plans.attributes import (
 )
 from musterbook.plans.history import of_people
 from musterbook.plans.rosters import held_people
-from musterbook.sources import PERSON, Source, open_records
+from musterbook.sources import INTERVAL_TABLES, PERSON, Source, open_records
 
 
 def furlough_worklist(
@@ -120,22 +119,13 @@ def overdue_classifications(
     records = open_records(spark, source)
     day = records.report_date(as_of)
     held = held_people(records, day)
-    periods = records["ofndr_clfn"].select(PERSON, "effective_date", "end_dt")
-    # Per start only the latest end matters, which bounds a person's rows by the calendar.
-    longest = max_per_key(
-        close_intervals(periods, "end_dt", records.today),
-        [PERSON, "effective_date"],
-        "end_dt",
-        "end_dt",
-        where=F.col("end_dt") > date_literal(day),
-    )
-    classified = join_active_at(
-        held, longest, [PERSON], "effective_date", "end_dt", day, records.today
-    )
+    _, start, end = INTERVAL_TABLES["ofndr_clfn"]
+    periods = records["ofndr_clfn"].select(PERSON, start, end).distinct()
+    classified = join_active_at(held, periods, [PERSON], start, end, day, records.today)
     days_old = days_between("classified_on", date_literal(day))
     reason = first_that_applies({"missing": days_old.isNull(), "outdated": days_old > valid_days})
     return (
-        max_per_key(classified, [PERSON], "effective_date", "classified_on")
+        max_per_key(classified, [PERSON], start, "classified_on")
         .withColumns({"days_old": days_old, "reason": reason})
         .dropna(subset="reason")
     )

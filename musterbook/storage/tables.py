@@ -74,8 +74,8 @@ class StoredTable:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that agree with one of its rows.
 
-        ``among`` holds some or all key columns. It is applied before old versions are weeded out,
-        so looking up a small batch in a large table shuffles only the matches.
+        If the table has a key, ``among`` may hold only key columns. It is applied before old
+        versions are weeded out, so looking up a small batch shuffles only the matches.
         """
         if not self._folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]

@@ -83,8 +83,8 @@ def track_writeups_in_stay(
     """Keep the number and last date of the filings within each location record that has any.
 
     An open record ends ``today``. Either feed may be any time behind the other, so what has
-    arrived is logged beside the table. A batch recounts only its own location records and the
-    earlier ones around its filings.
+    arrived is logged beside the table. A batch looks up only its own people there, and recounts its
+    location records and the earlier ones around its filings.
     """
     spark, record = locations.sparkSession, locations.columns
     bounds = {START: F.col("assgn_dt"), STOP: F.coalesce("end_dt", date_literal(to_date(today)))}
@@ -107,7 +107,7 @@ def track_writeups_in_stay(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not log.has_reached(batch_id):
             log.append(batch, batch_id)
-        received = log.read()
+        received = log.read(among=batch.select(PERSON).distinct())
         affected = around(received, batch).union(around(batch, received))
         spans = affected.distinct().withColumns(bounds)
         filed = received.withColumn("writeups", F.lit(1))

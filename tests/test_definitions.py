@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 
 import pytest
 
 from musterbook import jobs, models, plans, sources
+from musterbook.operators import joins
 from tests.support import (
     DEFINITIONS,
     LIKE_A_CLUSTER,
@@ -24,6 +27,15 @@ DEFINED = {
 }
 
 
+@contextmanager
+def like_large_data(spark) -> Iterator[None]:
+    """Shuffle every join, salt every key with a few rows and cut all copies into chunks."""
+    with settings(spark, LIKE_A_CLUSTER), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "ROWS_PER_SALT", 2)
+        patch.setattr(joins, "COPIES_PER_CHUNK", 3)
+        yield
+
+
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
 def kind(request) -> str:
     return request.param
@@ -42,7 +54,8 @@ def results(spark, kind, extract) -> dict[str, Future]:
         actual = collected(DEFINED[name](spark, extract))
         return actual, run_sql(extract, DEFINITIONS.statement(name))
 
-    with settings(spark, LIKE_A_CLUSTER if kind == "messy" else {}), ThreadPoolExecutor(6) as pool:
+    conditions = like_large_data(spark) if kind == "messy" else nullcontext()
+    with conditions, ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compute, name) for name in DEFINED}
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from musterbook import CodeMap, Labels, institutional_report
+from musterbook import CodeMap, Labels, institutional_report, plans
 from musterbook.plans.codes import SEX
 from musterbook.plans.report import REPORT_SCHEMA
+from musterbook.sources import open_records
 from musterbook.storage import read_month_folder, shared_folder
 from tests.seven_people import TABLES
 from tests.support import day, defined_rows, records_of, rows_of
@@ -67,6 +69,14 @@ def test_a_date_in_the_middle_of_a_month(spark, messy_extract):
     assert rows_of(institutional_report(spark, messy_extract, "2021-10-15")) == expected
 
 
+@pytest.mark.parametrize("plan", [plans.birth_dates, plans.current_jobs, plans.segregation_status])
+def test_ties_do_not_depend_on_the_order_of_the_input(spark, messy_extract, plan):
+    shuffled = open_records(spark, messy_extract).transform(
+        lambda _, rows: rows.orderBy(F.xxhash64(*rows.columns)).repartition(3)
+    )
+    assert rows_of(plan(spark, shuffled)) == defined_rows(messy_extract, plan.__name__)
+
+
 def test_an_invalid_date_is_rejected_before_anything_is_read(spark):
     with pytest.raises(ValueError, match="not a calendar date"):
         institutional_report(spark, "/no/such/folder", "2022-02-30")
