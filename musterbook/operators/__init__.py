@@ -7,6 +7,7 @@ from musterbook.operators.aggregates import (
     duplicate_keys,
     max_per_key,
 )
+from musterbook.operators.crowds import CROWD, count_met, crowd_edges, crowd_number
 from musterbook.operators.graphs import connected_components
 from musterbook.operators.joins import (
     decode,
@@ -61,6 +62,7 @@ from musterbook.operators.spans import (
 
 __all__ = [
     "AS_OF",
+    "CROWD",
     "RUN",
     "START",
     "STOP",
@@ -71,9 +73,12 @@ __all__ = [
     "count_cover",
     "count_distinct_linked",
     "count_events_within",
+    "count_met",
     "count_month_to_date",
     "count_per_key",
     "covered_spans",
+    "crowd_edges",
+    "crowd_number",
     "decode",
     "duplicate_keys",
     "enrich",

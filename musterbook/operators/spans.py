@@ -61,9 +61,10 @@ def mark_runs(
 ) -> DataFrame:
     """One span per key, ``detail`` and start, with the first day of its unbroken ``run``.
 
-    A span continues a run if at most ``gap`` uncovered days lie before it. ``carried`` are
-    aggregates over the spans that are reduced to one. ``partition_by`` can name a part of the keys,
-    to leave the rows ready for a join on it. The other keys and ``detail`` should have few values.
+    A span continues a run if at most ``gap`` uncovered days lie before it; with -1 it has to share
+    a day with the run. ``carried`` are aggregates over the spans that are reduced to one.
+    ``partition_by`` can name a part of the keys, to leave the rows ready for a join on it. The
+    other keys and ``detail`` should have few values.
     """
     longest = spans.groupBy(*keys, *detail, START).agg(F.max(STOP).alias(STOP), *carried)
     if partition_by:

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from musterbook.dates import ONE_DAY, DateLike, month_end, to_date
 from musterbook.functions import date_literal
 from musterbook.operators import (
+    CROWD,
     START,
     STOP,
     connected_components,
-    count_per_key,
+    count_met,
     covered_spans,
+    crowd_edges,
+    crowd_number,
     decode,
     filter_dates,
     intersect_spans,
@@ -31,16 +34,16 @@ from musterbook.sources import PERSON, Records, Source, open_records
 from musterbook.storage import materialize
 
 CELL = ["section", "cell"]
+PAIR = ["person_a", "person_b"]
 
 
 def cellmate_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Every two people who were ever in the same cell on the same day, and for how many days."""
     records = open_records(spark, source)
-    pair = ["person_a", "person_b"]
-    together = _meetings(cell_spans(records, None, records.today))
+    together = _meetings(materialize(cell_spans(records, None, records.today)))
     return (
-        merge_spans(together, pair)
-        .groupBy(*pair)
+        merge_spans(together, PAIR)
+        .groupBy(*PAIR)
         .agg(
             F.sum(span_days()).alias("shared_days"),
             F.min(START).alias("first_day"),
@@ -59,15 +62,14 @@ def cellmate_networks(
     records = open_records(spark, source)
     last = records.report_date(as_of)
     presence = cell_spans(records, month_end(last, -months) + ONE_DAY, last + ONE_DAY)
-    links = materialize(_meetings(presence).select("person_a", "person_b").distinct())
-    ends = links.select(F.explode(F.array("person_a", "person_b")).alias(PERSON))
-    members = connected_components(links).withColumnRenamed("node", PERSON)
+    edges, counts = _links(materialize(presence))
+    members = connected_components(edges).withColumnRenamed("node", PERSON)
     networks = members.groupBy("component").agg(
         F.min(PERSON).alias("network_id"), F.count("*").alias("network_size")
     )
     return (
         join_summary(members, networks, ["component"])
-        .join(count_per_key(ends, [PERSON], "cellmates"), PERSON)
+        .join(counts.groupBy(PERSON).agg(F.sum("cellmates").alias("cellmates")), PERSON)
         .select(PERSON, "network_id", "network_size", "cellmates")
     )
 
@@ -121,11 +123,32 @@ def cell_spans(records: Records, since: date | None, until: date) -> DataFrame:
 
 def _meetings(presence: DataFrame) -> DataFrame:
     """The spans in which two people shared a cell. Only people close in time are compared."""
-    spans = materialize(presence)
-    one, other = (spans.withColumnRenamed(PERSON, name) for name in ("person_a", "person_b"))
+    one, other = (presence.withColumnRenamed(PERSON, name) for name in PAIR)
     return intersect_spans(one, other, CELL, salted=True).where("person_a < person_b")
 
 
+def _links(presence: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges that connect all cellmates, and rows whose ``cellmates`` add up to each person's.
+
+    The pairs of ordinary cells are listed. Those of a crowded dormitory are only counted.
+    """
+    ends = [F.explode(F.array(*PAIR)).alias(PERSON), F.lit(1).alias("cellmates")]
+    number = crowd_number(presence, CELL)
+    ordinary = presence if number is None else presence.where(number.isNull())
+    pairs = materialize(_meetings(ordinary).select(*PAIR).distinct())
+    if number is None:
+        return pairs, pairs.select(*ends)
+    crowds = presence.select(PERSON, number.alias(CROWD), START, STOP).dropna()
+    also_in_crowd = (
+        pairs.join(crowds.toDF("person_a", CROWD, "start_a", "stop_a"), "person_a")
+        .join(crowds.toDF("person_b", CROWD, "start_b", "stop_b"), ["person_b", CROWD])
+        .where("start_a < stop_b AND start_b < stop_a")
+    )
+    only_in_cells = pairs.join(also_in_crowd, PAIR, "left_anti").select(*ends)
+    counts = count_met(crowds, PERSON, "cellmates").union(only_in_cells)
+    return pairs.union(crowd_edges(crowds, PERSON)), counts
+
+
 def _exposures(presence: DataFrame, carriers: DataFrame) -> DataFrame:
     """The days on which people meet one of the carriers, as ``reached_on``.
 

@@ -1,4 +1,4 @@
-"""Properties of the physical plans that matter on large data."""
+"""What matters on large and lopsided data: the physical plans, and the paths for hot keys."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ import re
 import pytest
 
 from musterbook import operators, plans
-from tests.support import LIKE_A_CLUSTER, settings
+from musterbook.operators import crowds
+from musterbook.plans.cellmates import CELL, cell_spans
+from musterbook.sources import open_records
+from tests.extracts import write_extract
+from tests.support import LIKE_A_CLUSTER, defined_rows, rows_of, settings
 
 # These two resolve overlapping records with NumPy.
 WITH_ARROW = {"filings_in_context", "person_timeline"}
@@ -75,3 +79,24 @@ def test_spark_splits_a_key_that_holds_a_third_of_the_rows(spark, capsys, join):
         assert len(joined.collect()) == 30_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("beds", [1, 3])
+def test_networks_are_exact_when_dormitories_hold_a_third_of_all_rows(
+    spark, sample_extract, tmp_path, monkeypatch, beds
+):
+    monkeypatch.setattr(crowds, "CROWD_SPANS", 100)
+    records = open_records(spark, sample_extract)
+    recent = rows_of(records["dio_ofndr_bed"].where("strt_dt >= '2021-07-01'"))
+    tables = {
+        "dio_bed": [*rows_of(records["dio_bed"]), *((-n, "DORM", str(n)) for n in range(beds))],
+        "dio_ofndr_bed": [
+            (person, bed if n % 3 else -(n // 3 % beds), *dates)
+            for n, (person, bed, *dates) in enumerate(recent)
+        ],
+    }
+    extract = write_extract(tmp_path, tables)
+    presence = cell_spans(open_records(spark, extract), None, records.today)
+    assert operators.crowd_number(presence, CELL) is not None
+    expected = defined_rows(extract, "cellmate_networks")
+    assert rows_of(plans.cellmate_networks(spark, extract)) == expected

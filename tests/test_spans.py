@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from musterbook import operators
+from musterbook.operators import crowds
 from musterbook.operators.overlaps import highest_covering
 from tests.support import LIKE_A_CLUSTER, day, frame, in_order, rows_of, settings
 
@@ -189,3 +190,31 @@ def test_highest_covering_equals_painting_the_ranges_in_order(ranges):
         painted[start : start + length] = row
     rows = np.arange(len(ranges))
     assert highest_covering(rows, first, first + lengths, 81).tolist() == painted.tolist()
+
+
+@pytest.mark.parametrize("spans_per_tile", [4, 1000])
+def test_crowds_are_counted_and_connected_without_pairs(spark, monkeypatch, spans_per_tile):
+    monkeypatch.setattr(crowds, "SPANS_PER_TILE", spans_per_tile)
+    rng = random.Random(13)
+    days = {
+        ((rng.randrange(150), rng.randrange(2)), FIRST_DAY + timedelta(rng.randrange(200)))
+        for _ in range(150)
+    }
+    days |= {(key, d + timedelta(n)) for key, d in sorted(days)[::9] for n in range(11)}
+    spans = [(*key, *edges) for key, *edges in runs_of(dict.fromkeys(days, ()))]
+    meetings = {(a[0], b[0]) for a, d in days for b, e in days if (a[1], d) == (b[1], e)}
+    df = frame(spark, "id bigint, crowd int, start date, stop date", spans)
+
+    expected = {member: n - 1 for member, n in Counter(a for a, _ in meetings).items()}
+    assert dict(rows_of(operators.count_met(df, "id", "n"))) == expected
+    edges = rows_of(operators.crowd_edges(df, "id"))
+    assert len(edges) < len(spans)
+    assert groups_of(edges) == groups_of((a, b) for a, b in meetings if a != b)
+
+
+def groups_of(edges) -> set[frozenset]:
+    groups: set[frozenset] = set()
+    for edge in edges:
+        touched = {group for group in groups if not group.isdisjoint(edge)}
+        groups = groups - touched | {frozenset(edge).union(*touched)}
+    return groups
