@@ -73,6 +73,14 @@ def build_parser() -> ArgumentParser:
 
     command("history", _history, _source_options, _root_option, _month_options)
 
+    store = command("store-report", _store_report, _source_options, _root_option)
+    store.add_argument("--as-of", type=to_date, help="default: the end of the previous month")
+
+    late = command("merge-late", _merge_late, _source_options, _root_option)
+    late.add_argument(
+        "--late", nargs=2, action="append", required=True, metavar=("TABLE", "PARQUET_PATH")
+    )
+
     filings = command("load-filings", _load_filings, _root_option)
     filings.add_argument("lines", help="the text file or folder")
     filings.add_argument("--delimiter", default=",")
@@ -186,6 +194,17 @@ def _history(spark: SparkSession, options: Namespace) -> None:
     jobs.roster_history_merge(spark, _source(options), options.root, *months)
 
 
+def _store_report(spark: SparkSession, options: Namespace) -> None:
+    """Store the report as a table that can take late records."""
+    jobs.store_report(spark, _source(options), options.root, options.as_of)
+
+
+def _merge_late(spark: SparkSession, options: Namespace) -> None:
+    """Update a stored report for the people with late records, and show who changed."""
+    late = {table: spark.read.parquet(path) for table, path in options.late}
+    jobs.merge_late_records(spark, _source(options), options.root, late).show()
+
+
 def _load_filings(spark: SparkSession, options: Namespace) -> None:
     """Load filings from delimited text, and show how many lines have each status."""
     lines = jobs.load_filing_extract(spark, options.lines, options.root, options.delimiter)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from musterbook.dates import DateLike, month_end, month_ends, month_folder, to_date
 from musterbook.functions import date_literal
 from musterbook.operators import AS_OF
+from musterbook.plans.codes import STANDARD_LABELS, Labels
 from musterbook.plans.report import FACILITY_COLUMN, REPORT_SCHEMA, institutional_report, report_on
 from musterbook.session import run_concurrently
 from musterbook.sources import PERSON, Source, open_records
@@ -34,6 +35,7 @@ def export_report(
     as_of: DateLike | None = None,
     *,
     fan_out: bool = True,
+    labels: Labels = STANDARD_LABELS,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Build the report, by default last month's, and write one output per facility.
@@ -45,7 +47,7 @@ def export_report(
     records = open_records(spark, source)
     day = records.report_date(as_of)
     root = root or fresh_folder(spark, "reports")
-    report = institutional_report(spark, records, day, fan_out=fan_out)
+    report = institutional_report(spark, records, day, fan_out=fan_out, labels=labels)
     export_by_group(report, FACILITY_COLUMN, root, day, file_format)
     log.info("exported the report of %s to %s", day, root)
     return (
@@ -79,6 +81,7 @@ def report_backfill(
     *,
     months_per_run: int = 6,
     fan_out: bool = True,
+    labels: Labels = STANDARD_LABELS,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Export the month-end reports of a range of months, by default of the last twelve.
@@ -91,8 +94,8 @@ def report_backfill(
     last = records.report_date(last_month)
     days = month_ends(month_end(last, -11) if first_month is None else to_date(first_month), last)
     root = root or fresh_folder(spark, "reports")
-    options = {"at_most": months_per_run, "fan_out": fan_out, "file_format": file_format}
-    while done := export_missing(spark, records, root, days, **options):
+    form = {"fan_out": fan_out, "labels": labels, "file_format": file_format}
+    while done := export_missing(spark, records, root, days, at_most=months_per_run, **form):
         log.info("exported the reports of %s to %s", ", ".join(map(str, done)), root)
     return reduce(DataFrame.union, (_read_date(spark, root, day, file_format) for day in days))
 
@@ -105,6 +108,7 @@ def export_missing(
     *,
     at_most: int,
     fan_out: bool = True,
+    labels: Labels = STANDARD_LABELS,
     file_format: str = "parquet",
 ) -> list[date]:
     """Export the first few of the dates that aren't complete under ``root``, and return them.
@@ -116,7 +120,7 @@ def export_missing(
     missing = [day for day in days if not is_exported(spark, root, day)][:at_most]
     if not missing:
         return []
-    reports = report_on(spark, open_records(spark, source), missing, fan_out)
+    reports = report_on(spark, open_records(spark, source), missing, fan_out, labels)
     # Sorted by date, the staged files let each export skip the other dates' rows.
     staged = materialize(reports.sortWithinPartitions(AS_OF))
 

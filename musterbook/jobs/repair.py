@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from musterbook.plans.history import LOCATION
 from musterbook.sources import PERSON, Source, open_records
 from musterbook.storage import StoredTable, fresh_folder
 
+log = logging.getLogger(__name__)
+
 
 def repair_stay_history(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """Write and return a location history without overlaps.
@@ -26,7 +30,9 @@ def repair_stay_history(spark: SparkSession, source: Source, root: str | None =
     kept = stays.read()
     others = _not_kept(history, kept)
     quarantine = StoredTable(spark, f"{root}/repaired-quarantine", others.schema)
-    quarantine.overwrite(others, expected_rows=history.count() - kept.count())
+    set_aside = history.count() - kept.count()
+    quarantine.overwrite(others, expected_rows=set_aside)
+    log.info("stored the repaired history in %s and set %d rows aside", root, set_aside)
     return kept
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from musterbook.plans.rosters import residents_on
 from musterbook.sources import PERSON, Source, open_records
 from musterbook.storage import StoredTable, fresh_folder, materialize
 
+log = logging.getLogger(__name__)
+
 STATE = [PERSON, "facility", "legal_status"]
 
 HISTORY_SCHEMA = (
@@ -54,6 +57,7 @@ def roster_history_merge(
     states = materialize(rosters.toDF(AS_OF, *STATE))
     for day in days:
         merge_roster(table, states.where(F.col(AS_OF) == date_literal(day)), day)
+        log.info("merged the roster of %s into %s", day, root)
     return table.read()
 
 

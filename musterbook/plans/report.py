@@ -124,9 +124,9 @@ def _fanned_out(people: DataFrame, beds: DataFrame) -> DataFrame:
     The write-ups were counted once per stay, and are scaled to once per combination.
     """
     bed_counts = beds.groupBy(*PERSON_ON_DATE).agg(F.sum("bed_copies").alias("beds"))
-    so_far = F.count("*").over(Window.partitionBy(*PERSON_ON_DATE))
+    code_combinations = F.count("*").over(Window.partitionBy(*PERSON_ON_DATE))
     counted = people.join(bed_counts, PERSON_ON_DATE, "left").withColumn(
-        "per_stay", so_far * F.coalesce("beds", F.lit(1))
+        "per_stay", code_combinations * F.coalesce("beds", F.lit(1))
     )
     writeups = {name: F.col(name) * F.col("per_stay") for name in attributes.WRITEUP_COLUMNS}
     return counted.withColumns({"copies": F.col("stays") * F.col("per_stay"), **writeups})
