@@ -6,12 +6,19 @@ from musterbook.storage.exports import (
     is_exported,
     read_month_folder,
 )
-from musterbook.storage.scratch import fresh_folder, materialize, shared_folder
+from musterbook.storage.scratch import (
+    Scratch,
+    fresh_folder,
+    materialize,
+    shared_folder,
+    shuffles_released,
+)
 from musterbook.storage.tables import RowCountMismatch, StoredTable
 
 __all__ = [
     "EXPORT_FORMATS",
     "RowCountMismatch",
+    "Scratch",
     "StoredTable",
     "export_by_group",
     "fresh_folder",
@@ -19,4 +26,5 @@ __all__ = [
     "materialize",
     "read_month_folder",
     "shared_folder",
+    "shuffles_released",
 ]

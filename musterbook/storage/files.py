@@ -26,6 +26,12 @@ def _read_rest(stream: Any) -> bytes:
     return b"".join(iter(lambda: bytes(stream.readNBytes(4096)), b""))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -90,10 +96,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder under ``parent`` that goes away when the application ends."""
-    path = f"{parent}/{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent`` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._file_system, self._location = _locate(spark, f"{parent}/{uuid4().hex}")
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+        self.path: str = self._file_system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

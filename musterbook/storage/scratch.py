@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +42,72 @@ def materialize(df: DataFrame) -> DataFrame:
     true size of the rows. The files last until the application ends.
     """
     spark = df.sparkSession
-    folder = files.make_temporary_folder(spark, f"{shared_folder(spark)}/intermediate")
+    folder = _temporary_folder(spark).path
     df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in a block as soon as that action ends.
+
+    Otherwise they stay until the next garbage collection, and a job of many steps needs the disk
+    space of all its shuffles at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+class Scratch:
+    """Intermediate tables that are needed only within one ``with`` block and go away at its end.
+
+    Only folders that this object made are removed. Use ``materialize`` for a result that must
+    outlast the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._tables: dict[DataFrame, tuple[files.TemporaryFolder, str | None]] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.clear()
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and return a scan of the result."""
+        folder = _temporary_folder(self._spark)
+        df.write.mode("append").parquet(folder.path, compression="zstd")
+        scan = self._spark.read.schema(df.schema).parquet(folder.path)
+        self._tables[scan] = (folder, None)
+        return scan
+
+    def sorted_table(self, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like ``table``, in one sorted file per bucket; two such tables join without a shuffle."""
+        folder, name = _temporary_folder(self._spark), f"musterbook_scratch_{uuid4().hex}"
+        writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=folder.path, compression="zstd")
+        scan = self._spark.table(name)
+        self._tables[scan] = (folder, name)
+        return scan
+
+    def discard(self, *scans: DataFrame) -> None:
+        """Remove some of these tables early."""
+        for scan in scans:
+            folder, name = self._tables.pop(scan)
+            if name:
+                self._spark.sql(f"DROP TABLE {name}")
+            folder.remove()
+
+    def clear(self) -> None:
+        """Remove all of these tables."""
+        self.discard(*self._tables)
+
+
+def _temporary_folder(spark: SparkSession) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, f"{shared_folder(spark)}/intermediate")
