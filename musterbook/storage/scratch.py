@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -79,10 +79,10 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.clear()
 
-    def table(self, df: DataFrame) -> DataFrame:
+    def table(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``df`` once and return a scan of the result."""
         folder = _temporary_folder(self._spark)
-        df.write.mode("append").parquet(folder.path, compression="zstd")
+        df.write.parquet(folder.path, "append", partition_by, compression="zstd")
         scan = self._spark.read.schema(df.schema).parquet(folder.path)
         self._tables[scan] = (folder, None)
         return scan
@@ -104,9 +104,9 @@ class Scratch:
                 self._spark.sql(f"DROP TABLE {name}")
             folder.remove()
 
-    def clear(self) -> None:
-        """Remove all of these tables."""
-        self.discard(*self._tables)
+    def clear(self, keep: Iterable[DataFrame] = ()) -> None:
+        """Remove all of these tables but those in ``keep``."""
+        self.discard(*(self._tables.keys() - keep))
 
 
 def _temporary_folder(spark: SparkSession) -> files.TemporaryFolder:
