@@ -117,8 +117,9 @@ class LanguageIdentifier:
         ``lang_pred`` is the best learned language, the first by name on a tie, and
         ``cross_entropy`` its bits per symbol. ``score`` is the calibrated probability that the text
         is in that language and not in one never learned; below ``min_score`` it is ``rejected``.
-        A null text or one without a letter is ``und`` with score 0, and so is any text when no
-        language was learned. A text's result depends on that text alone.
+        A null text or one without a letter is ``und``, with score 0, and rejected. If no language
+        was learned, other texts are ``und`` too but aren't rejected. A text's result depends on
+        that text alone.
         """
         names = pa.array([*self.models, UNDETERMINED])
 
@@ -134,7 +135,7 @@ class LanguageIdentifier:
             return {
                 "lang_pred": names.take(best),
                 "score": score,
-                "rejected": np.isnan(lowest) | (score < min_score),
+                "rejected": (lengths == 0) | ((score < min_score) & bool(self.models)),
                 "cross_entropy": pa.array(lowest, from_pandas=True),
             }
 

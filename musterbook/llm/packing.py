@@ -41,13 +41,13 @@ class PackingCosts:
 
     A cut between documents is free. A sentence is cut only if it is longer than
     ``inside_sentence``, at multiples of that. A sequence whose length is a power of two needs no
-    padding, but costs ``short_sequence``.
+    padding, but costs ``short_sequence``, because it must be trained on in a batch of its own kind.
     """
 
     length: int = 4096
     between_sentences: int = 32
     inside_sentence: int = 128
-    short_sequence: int = 32
+    short_sequence: int = 1024
 
 
 def pack_documents(

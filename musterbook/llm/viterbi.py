@@ -39,10 +39,10 @@ class Viterbi:
     def split(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For words given as code points: the piece that ends at each character, or -1."""
         endings = self._lattice(points, offsets)
-        inside_piece = np.zeros(len(points), bool)
+        inside_piece, reaches_back = np.zeros((2, len(points)), bool)
         for back in range(len(endings) - 1, 0, -1):
-            inside_piece = np.roll(inside_piece, 1)
-            inside_piece[np.flatnonzero(endings[back] >= 0) - back + 1] = True
+            reaches_back |= endings[back] >= 0
+            inside_piece[np.flatnonzero(reaches_back) - back + 1] = True
 
         # Words fall apart wherever no piece spans two characters. The longest parts come first, so
         # that parts of equal length advance side by side and drop out together.
