@@ -111,12 +111,14 @@ class LanguageIdentifier:
     calibration: Calibration
     alphabet: np.ndarray
 
-    def identify(self, text: Column | str, min_score: float = 0.1) -> Column:
+    def identify(self, text: Column | str, min_score: float = 1 / 3) -> Column:
         """A struct of ``lang_pred``, ``score``, ``rejected`` and ``cross_entropy`` per whole text.
 
         ``lang_pred`` is the best learned language, the first by name on a tie, and
         ``cross_entropy`` its bits per symbol. ``score`` is the calibrated probability that the text
         is in that language and not in one never learned; below ``min_score`` it is ``rejected``.
+        The default takes losing a good text to be twice as bad as keeping a foreign one.
+
         A null text or one without a letter is ``und``, with score 0, and rejected. If no language
         was learned, other texts are ``und`` too but aren't rejected. A text's result depends on
         that text alone.

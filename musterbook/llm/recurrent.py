@@ -111,10 +111,13 @@ def _unroll(
 
 
 class Adam:
-    """The Adam optimizer. It changes ``weights`` in place, those in ``slow`` by a share only."""
+    """The Adam optimizer, with a rate that falls to zero over the planned ``steps``.
 
-    def __init__(self, weights: Weights, rate: float, slow: Mapping[str, float]) -> None:
-        self._weights, self._steps = weights, 0
+    It changes ``weights`` in place, those in ``slow`` by a share of the rate only.
+    """
+
+    def __init__(self, weights: Weights, steps: int, rate: float, slow: Mapping[str, float]):
+        self._weights, self._planned, self._steps = weights, steps, 0
         self._rates = {name: rate * slow.get(name, 1) for name in weights}
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
@@ -122,9 +125,10 @@ class Adam:
     def step(self, gradient: Weights) -> None:
         """Move the weights against one gradient."""
         self._steps += 1
-        unbias = (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        scale = (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        scale *= 1 - self._steps / (self._planned + 1)
         for name, values in gradient.items():
             mean, square = self._means[name], self._squares[name]
             mean += 0.1 * (values - mean)
             square += 0.001 * (values**2 - square)
-            self._weights[name] -= self._rates[name] * unbias * mean / (np.sqrt(square) + 1e-8)
+            self._weights[name] -= self._rates[name] * scale * mean / (np.sqrt(square) + 1e-8)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.rows import ROW_KEY, row_key
 from musterbook.llm.suffix_index import SuffixIndex, sample_suffixes
-from musterbook.llm.texts import Texts, list_array, mix, occurs_twice, ranges, run_hashes
+from musterbook.llm.texts import Texts, list_array, occurs_twice, ranges, run_hashes
 from musterbook.operators import join_summary, restrict_to
 from musterbook.session import shuffle_partitions
 from musterbook.storage import Scratch, materialize, shuffles_released

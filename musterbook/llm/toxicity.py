@@ -32,8 +32,10 @@ BUCKET_BITS = 20
 
 _WINDOWS_PER_PASS = 512
 _WINDOWS_PER_STEP = 64
-_STEPS_PER_ROUND = 60
+_STEPS_PER_EPOCH = 60
 _WORD_DROPOUT = 0.25
+# Some labels are wrong, so an epoch leaves out this share of toxic texts: the most harmless-looking.
+_DOUBTED_SHARE = 0.08
 
 # ASCII punctuation separates words, as white space does.
 _SPACED = np.array([c if c > 127 or chr(c).isalnum() else 0x20 for c in range(256)], np.uint8)
@@ -92,12 +94,12 @@ class ToxicityModel:
     rows: np.ndarray
 
     @classmethod
-    def train(cls, texts: pa.Array, targets: np.ndarray, rounds: int = 4) -> ToxicityModel:
+    def train(cls, texts: pa.Array, targets: np.ndarray, epochs: int = 4) -> ToxicityModel:
         """Learn from texts in memory. The same texts always give the same model.
 
-        A label says that some window is toxic, not which. Every round therefore trains on the
-        worst window of each text, as the round before judged it, and on random clean windows. The
-        first round goes by the evidence of single features, which also seeds their embeddings.
+        A label says that some window is toxic, not which. Every epoch therefore trains on the
+        worst window of each text, as the epoch before judged it, and on random clean windows. The
+        first epoch goes by the evidence of single features, which also seeds their embeddings.
         """
         random = np.random.default_rng(0)
         weights = initial_weights(2 * EMBEDDING, HIDDEN, random)
@@ -113,16 +115,20 @@ class ToxicityModel:
         embedding = random.normal(0, 0.01, (len(buckets) + 1, EMBEDDING))
         embedding[0], embedding[1:, 0] = 0, evidence
         weights["embedding"] = embedding.astype(np.float32)
-        model, optimizer = cls(weights, rows), Adam(weights, rate=0.02, slow={"embedding": 0.05})
+        model = cls(weights, rows)
+        optimizer = Adam(weights, epochs * _STEPS_PER_EPOCH, rate=0.02, slow={"embedding": 0.05})
 
         seeds = model._word_vectors(windows.features, windows.feature_offsets)[:, ::EMBEDDING]
         scores = seeds.sum(axis=1)[windows.words].max(axis=1)
         clean = np.flatnonzero(targets[owners_of(windows.offsets)] == 0)
-        for finished in range(rounds):
-            worst = windows.best(model._logits(windows) if finished else scores)
-            pools = [worst[targets == 1]] * 2 + [worst[targets == 0], clean]
-            wanted = np.repeat(np.float32([1, 1, 0, 0]), _WINDOWS_PER_STEP // 4)
-            for _ in range(_STEPS_PER_ROUND):
+        wanted = np.repeat(np.float32([1, 1, 0, 0]), _WINDOWS_PER_STEP // 4)
+        for finished in range(epochs):
+            scores = model._logits(windows) if finished else scores
+            worst = windows.best(scores)
+            toxic = worst[targets == 1]
+            toxic = toxic[np.argsort(scores[toxic])[int(_DOUBTED_SHARE * len(toxic)) :]]
+            pools = [toxic, toxic, worst[targets == 0], clean]
+            for _ in range(_STEPS_PER_EPOCH):
                 drawn = np.concatenate([random.choice(p, _WINDOWS_PER_STEP // 4) for p in pools])
                 optimizer.step(model._gradient(windows, drawn, wanted, random))
         return model
