@@ -11,14 +11,11 @@ from musterbook.dates import DateLike, month_end, to_date
 from musterbook.functions import date_literal
 from musterbook.plans.history import LOCATION
 from musterbook.plans.population import daily_population
-from musterbook.sources import Source, open_records
+from musterbook.sources import HISTORY_START, Source, open_records
 from musterbook.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# How many earlier years show what happens in the months after the cut-off's.
-YEARS_OF_HISTORY = 4
-
 # The growth is estimated as if this many more people had been seen with no change at all, so that
 # chance movements in a very small system aren't carried forward.
 PRIOR_PEOPLE = 1000
@@ -30,30 +27,37 @@ def population_forecast(
     """Forecast each facility's head count for the month ends after the month of ``cutoff``.
 
     The model has one growth factor per month ahead, for season and trend together. It is the
-    Poisson maximum-likelihood fit to all facilities over the same months of earlier years, and
-    uses nothing after the cut-off. By default the forecast ends on the report date, so that it can
-    be set beside the ``actual`` counts; those are null for month ends that are still to come.
+    Poisson maximum-likelihood fit to all facilities over the same months of every earlier year,
+    where the n-th year of the history has weight n. It uses nothing after the cut-off. By default
+    the forecast ends on the report date, so that it can be set beside the ``actual`` counts; those
+    are null for month ends that are still to come.
     """
     records = open_records(spark, source)
     origin = month_end(records.report_date(), -months) if cutoff is None else to_date(cutoff)
     origin = month_end(origin)
     if not 1 <= months <= 12 or origin >= records.today:
         raise ValueError("a forecast needs a cut-off month that has ended and 1 to 12 months ahead")
+    years = ((origin.year - HISTORY_START.year) * 12 + origin.month - HISTORY_START.month) // 12
+    if years < 1:
+        raise ValueError(f"a forecast needs a year of history before its cut-off, {origin}")
     month = F.months_between("day", date_literal(origin)).cast("int")
     # The map of a facility has an entry per month end, counted from the cut-off.
     series = (
-        daily_population(spark, records, month_end(origin, -12 * YEARS_OF_HISTORY))
+        daily_population(spark, records)
         .where((F.col("day") == F.last_day("day")) & (month <= months))
         .groupBy(LOCATION)
         .agg(F.map_from_entries(F.collect_list(F.struct(month, "people"))).alias("people"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
     )
     people, ahead = F.col("people"), F.col("ahead")
-    anniversaries = [-12 * years for years in range(1, YEARS_OF_HISTORY + 1)]
-    before = sum(people[start] for start in anniversaries)
-    after = sum(F.when(people[s] > 0, people[ahead + s]).otherwise(0) for s in anniversaries)
+    weights = {-12 * ago: years + 1 - ago for ago in range(1, years + 1)}
+    before = sum(weight * people[start] for start, weight in weights.items())
+    after = sum(
+        weight * F.when(people[start] > 0, people[ahead + start]).otherwise(0)
+        for start, weight in weights.items()
+    )
     all_before, all_after = (F.sum(n).over(Window.partitionBy("ahead")) for n in (before, after))
-    growth = (all_after + PRIOR_PEOPLE) / (all_before + PRIOR_PEOPLE)
+    growth = (all_after + years * PRIOR_PEOPLE) / (all_before + years * PRIOR_PEOPLE)
     forecasts = materialize(
         series.select(
             LOCATION,

@@ -41,20 +41,24 @@ def arrival_cases(records: Records) -> DataFrame:
     """One row per person, facility and day of arrival, with ``is_long`` and the ``FEATURES``.
 
     The features look only at stays that began on earlier days, and treat an end after the day of
-    arrival as not yet known.
+    arrival as not yet known. The windows see one row per person and day, however many stays began.
     """
     arrivals = max_per_key(stay_spans(records), [PERSON, LOCATION, START], STOP, STOP)
     by_day = Window.partitionBy(PERSON).orderBy(F.unix_date(START))
     earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
     decided = by_day.rangeBetween(Window.unboundedPreceding, -LONG_STAY_DAYS - 1)
     is_long = span_days() > LONG_STAY_DAYS
-    described = arrivals.withColumns(
-        {
-            "previous": F.max(F.struct(START, STOP)).over(earlier),
-            "earlier_stays": F.count("*").over(earlier),
-            "earlier_long_share": F.avg(is_long.cast("int")).over(decided),
-        }
+    days = arrivals.groupBy(PERSON, START).agg(
+        F.max(STOP).alias(STOP), F.count("*").alias("stays"), F.count_if(is_long).alias("long")
     )
+    pasts = days.select(
+        PERSON,
+        START,
+        F.max(F.struct(START, STOP)).over(earlier).alias("previous"),
+        F.coalesce(F.sum("stays").over(earlier), F.lit(0)).alias("earlier_stays"),
+        (F.sum("long").over(decided) / F.sum("stays").over(decided)).alias("earlier_long_share"),
+    )
+    described = arrivals.join(pasts, [PERSON, START])
     left_on = F.when(F.col("previous").isNotNull(), F.least(F.col("previous")[STOP], START))
     previous_length = F.datediff(left_on, F.col("previous")[START])
     return described.select(

@@ -17,13 +17,12 @@ from musterbook.functions import latest_first
 from musterbook.models.classifier import area_under_roc, fit_and_score, level_of
 from musterbook.operators import AS_OF, active_on, filter_dates, first_per_key
 from musterbook.plans.history import LOCATION, daily_filings, stays
-from musterbook.sources import PERSON, Records, Source, open_records
+from musterbook.sources import HISTORY_START, PERSON, Records, Source, open_records
 from musterbook.storage import materialize
 
 log = logging.getLogger(__name__)
 
 HORIZON = timedelta(days=90)
-TRAINING_PERIODS = 8
 
 FEATURES = [LOCATION, "time_in_stay", "recent_filings", "filings_that_year", "older_filings"]
 
@@ -31,12 +30,14 @@ FEATURES = [LOCATION, "time_in_stay", "recent_filings", "filings_that_year", "ol
 def writeup_model(spark: SparkSession, source: Source, cutoff: DateLike | None = None) -> DataFrame:
     """The ``probability`` that each person held on ``cutoff`` is written up in the next 90 days.
 
-    The model learns from the 90-day periods that had ended by the cut-off. By default the period
-    that it predicts ends on the report date, so that ``written_up`` shows what happened.
+    The model learns from every 90-day period of the history that had ended by the cut-off. By
+    default the period that it predicts ends on the report date, so that ``written_up`` shows what
+    happened.
     """
     records = open_records(spark, source)
     day = records.report_date() - HORIZON if cutoff is None else to_date(cutoff)
-    days = [day - HORIZON * period for period in range(TRAINING_PERIODS + 1)]
+    periods = max((day - HISTORY_START) // HORIZON, 0)
+    days = [day - HORIZON * period for period in range(periods + 1)]
     cases = materialize(held_cases(records, days))
     known = filter_dates(cases, AS_OF, last=day - HORIZON)
     scored = fit_and_score(known, filter_dates(cases, AS_OF, day), FEATURES, "written_up")

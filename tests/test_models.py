@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from musterbook import models
 from musterbook.dates import ONE_DAY
 from musterbook.models.classifier import area_under_roc, fit_and_score
-from musterbook.sources import open_records
+from musterbook.sources import declared_schema, open_records
 from tests.support import day, defined_rows, frame, rows_of
 
 
@@ -81,6 +81,16 @@ def test_the_forecast_uses_nothing_after_the_cutoff(spark, sample_extract):
     assert forecasts[0] == forecasts[1]
 
 
+@pytest.mark.parametrize("model", [models.population_forecast, models.writeup_model])
+def test_the_models_learn_from_the_earliest_years_too(spark, data_folder, model):
+    early = [(-n, 101, "2013-10-15", "2014-04-01") for n in range(1, 200)]
+    added = frame(spark, declared_schema("ofndr_loc_hist"), early)
+    records = open_records(spark, f"{data_folder}/sf0.001")
+    fuller = records.transform(lambda name, df: df.union(added) if name == "ofndr_loc_hist" else df)
+    before, after = (sum(row[-1] for row in rows_of(model(spark, r))) for r in (records, fuller))
+    assert abs(after - before) > 0.001 * before
+
+
 def test_long_stays_are_predicted_from_what_is_known_on_arrival(spark, sample_extract):
     outcomes = defaultdict(bool)
     for person, code, start, end in defined_rows(sample_extract, "stays"):
