@@ -1,4 +1,4 @@
-"""Plain SQL definitions of the results, for DuckDB over the files of the standard extract.
+"""Plain SQL definitions of the results, for DuckDB over the files of an extract.
 
 Each package keeps them in its ``sql`` folder, under the name of the function that they define.
 They are written for clarity, often day by day and pair by pair, and share no logic with the Spark
@@ -13,8 +13,8 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-from musterbook.dates import month_end
-from musterbook.sources import PACKED_FILES, SCHEMAS, STANDARD_EXTRACT_DATE
+from musterbook.dates import DateLike, month_end, to_date
+from musterbook.sources import PACKED_FILES, SCHEMAS
 
 _PLACEHOLDER = re.compile(r"\{(\w+)(?:: ([^}]+))?\}")
 
@@ -28,7 +28,8 @@ _UNPACKED_TABLES = ",\n".join(
 class Definitions:
     """The ``.sql`` files of this package and of any further folders of the same layout."""
 
-    def __init__(self, *folders: Path) -> None:
+    def __init__(self, today: DateLike, *folders: Path) -> None:
+        self._today = to_date(today)
         roots = (Path(__file__).parent, *folders)
         self._files = {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")}
 
@@ -36,13 +37,13 @@ class Definitions:
         return name in self._files
 
     def statement(self, name: str, as_of: str | None = None) -> str:
-        """One self-contained statement, by default for the standard extract's report date."""
-        day = f"DATE '{as_of or month_end(STANDARD_EXTRACT_DATE, -1)}'"
+        """One self-contained statement, by default for the end of the month before today."""
+        day = f"DATE '{as_of or month_end(self._today, -1)}'"
         return f"WITH {_UNPACKED_TABLES}\nSELECT * FROM {self._expand(name, day)}"
 
     def _expand(self, name: str, as_of: str) -> str:
         if name == "today":
-            return f"DATE '{STANDARD_EXTRACT_DATE}'"
+            return f"DATE '{self._today}'"
         if name == "as_of":
             return as_of
         text = self._files[name].read_text(encoding="utf-8")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions import first_that_applies
+from musterbook.operators import count_per_key
 from musterbook.sources import PERSON, SCHEMAS, conform
-from musterbook.storage import StoredTable
+from musterbook.storage import Buckets, StoredTable
 
 ASSIGNMENT_KEY = [PERSON, "wrk_slot_id", "wrk_prog_strt_dt"]
 
@@ -18,21 +19,25 @@ _PRECEDENCE = [
 ]
 
 
-def upsert_work_assignments(batch: DataFrame, batch_name: str, root: str) -> StoredTable:
+def upsert_work_assignments(
+    batch: DataFrame, batch_name: str, root: str, buckets: Buckets = Buckets(PERSON)
+) -> StoredTable:
     """Apply a batch of assignment records to the table ``<root>/assignments``, and return it.
 
     Only assignments that are new or get a newer version are written. Rows with a null in their
-    key go to ``<root>/assignments-quarantine`` under ``batch_name``. Batches may come in any order,
-    and applying one again, also after a stop, changes neither table.
+    key go to ``<root>/assignments-quarantine``, with ``batch_name`` and their number of ``copies``;
+    another batch of that name adds to them. Batches may come in any order, and applying one again,
+    also after a stop, changes neither table.
     """
     spark = batch.sparkSession
     rows = conform(batch, "wrk_prog_assign")
     reason = first_that_applies({f"no_{name}": F.col(name).isNull() for name in ASSIGNMENT_KEY})
-    rejected = rows.withColumns({"reason": reason, "batch": F.lit(batch_name)})
-    quarantine = StoredTable(spark, f"{root}/assignments-quarantine", rejected.schema, ["batch"])
-    quarantine.upsert(rejected.where(reason.isNotNull()))
+    faulty = rows.where(reason.isNotNull()).withColumn("batch", F.lit(batch_name))
+    rejected = count_per_key(faulty, faulty.columns, "copies").withColumn("reason", reason)
+    path = f"{root}/assignments"
+    StoredTable(spark, f"{path}-quarantine", rejected.schema, faulty.columns).upsert(rejected)
 
-    table = StoredTable(spark, f"{root}/assignments", rows.schema, ASSIGNMENT_KEY)
+    table = StoredTable(spark, path, rows.schema, ASSIGNMENT_KEY, buckets)
     edits = rows.where(reason.isNull())
     table.upsert(_newer_than(table.read(among=edits.select(*ASSIGNMENT_KEY).distinct()), edits))
     return table

@@ -11,7 +11,7 @@ from musterbook.functions import first_that_applies, latest_first
 from musterbook.operators import first_per_key, repeat_rows
 from musterbook.plans.history import LOCATION
 from musterbook.sources import PERSON, Source, open_records
-from musterbook.storage import StoredTable, fresh_folder
+from musterbook.storage import Scratch, StoredTable, fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -20,20 +20,21 @@ def repair_stay_history(spark: SparkSession, source: Source, root: str | None =
     """Write and return a location history without overlaps.
 
     The cleaned rows go to ``<root>/repaired`` and all others to ``<root>/repaired-quarantine``
-    with a ``reason``. The job fails unless the two add up to the input.
+    with a ``reason``. Unless the two add up to the input, the job fails and publishes neither.
     """
     history = open_records(spark, source)["ofndr_loc_hist"]
     root = root or fresh_folder(spark, "stay-history")
-    cleaned = without_overlaps(history)
-    stays = StoredTable(spark, f"{root}/repaired", cleaned.schema)
-    stays.overwrite(cleaned)
-    kept = stays.read()
-    others = _not_kept(history, kept)
-    quarantine = StoredTable(spark, f"{root}/repaired-quarantine", others.schema)
-    set_aside = history.count() - kept.count()
-    quarantine.overwrite(others, expected_rows=set_aside)
+    with Scratch(spark) as scratch:
+        cleaned = scratch.table(without_overlaps(history))
+        others = _not_kept(history, cleaned)
+        kept = cleaned.count()
+        set_aside = history.count() - kept
+        quarantine = StoredTable(spark, f"{root}/repaired-quarantine", others.schema)
+        quarantine.overwrite(others, expected_rows=set_aside)
+        stays = StoredTable(spark, f"{root}/repaired", cleaned.schema)
+        stays.overwrite(cleaned, expected_rows=kept)
     log.info("stored the repaired history in %s and set %d rows aside", root, set_aside)
-    return kept
+    return stays.read()
 
 
 def without_overlaps(history: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Where the source tables come from, and their declared shapes."""
 
-from musterbook.sources.access import placements, read_query, read_table, work_assignments
+from musterbook.sources.access import (
+    orders_by_nation,
+    placements,
+    read_query,
+    read_table,
+    work_assignments,
+)
 from musterbook.sources.database import Database
 from musterbook.sources.folders import PACKED_FILES, Catalog, Extract, Landed
-from musterbook.sources.records import (
-    HISTORY_START,
-    STANDARD_EXTRACT_DATE,
-    Records,
-    Source,
-    open_records,
-)
+from musterbook.sources.records import HISTORY_START, TODAY_VARIABLE, Records, Source, open_records
 from musterbook.sources.schemas import (
     INTERVAL_TABLES,
     PERSON,
@@ -25,7 +25,7 @@ __all__ = [
     "PACKED_FILES",
     "PERSON",
     "SCHEMAS",
-    "STANDARD_EXTRACT_DATE",
+    "TODAY_VARIABLE",
     "Catalog",
     "Database",
     "Extract",
@@ -36,6 +36,7 @@ __all__ = [
     "conform",
     "declared_schema",
     "open_records",
+    "orders_by_nation",
     "placements",
     "read_query",
     "read_table",

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, suppress
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.dates import ONE_DAY, DateLike, month_end, to_date
-from musterbook.sources.records import Source, open_records
-from musterbook.sources.schemas import SCHEMAS
+from musterbook.sources.records import Records, Source, open_records
+from musterbook.sources.schemas import SCHEMAS, MissingTable
 
 PLACEMENTS_STATEMENT = """
     SELECT h.ofndr_num, h.body_loc_cd, l.body_loc_desc, h.assgn_dt, h.end_dt
@@ -20,6 +21,15 @@ PLACEMENTS_STATEMENT = """
     WHERE l.loc_typ_cd = :location_type AND h.assgn_dt BETWEEN :first_day AND :last_day
 """
 
+ORDERS_STATEMENT = """
+    SELECT n_name, o_orderstatus, count(*) AS order_count, count(DISTINCT o_custkey) AS customers,
+        count_if(o_orderpriority = :urgent) AS urgent_orders
+    FROM orders
+    LEFT JOIN customer ON c_custkey = o_custkey
+    LEFT JOIN nation ON n_nationkey = c_nationkey
+    GROUP BY n_name, o_orderstatus
+"""
+
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read a source table by name, with its declared columns and all its rows unchanged."""
@@ -34,20 +44,59 @@ def read_query(
 ) -> DataFrame:
     """Run Spark SQL over the source tables, binding ``:name`` or ``?`` markers to ``values``.
 
-    Values are never spliced into the text, so they can't alter the statement. The source tables
-    that the statement names become temporary views of the session, replacing earlier ones.
+    The statement can use any table of the source and any of its columns, declared or not. Values
+    are never spliced into the text, so they can't alter it. Names that the source lacks are left
+    to the session's own views and tables, which stay as they are.
     """
     records = open_records(spark, source)
-    for table in SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())):
-        records[table].createOrReplaceTempView(table)
     arguments = list(values) if isinstance(values, Sequence) else dict(values or {})
+    with ExitStack() as views:
+        for word in set(re.findall(r"[^\W\d]\w*", statement.lower())):
+            if word in SCHEMAS or spark.catalog.tableExists(f"`{word}`"):
+                with suppress(MissingTable):
+                    views.enter_context(_as_view(records.with_all_columns(word), word))
+        while True:
+            try:
+                return spark.sql(statement, args=arguments)
+            except AnalysisException as error:
+                name = _unknown_table(error)
+            views.enter_context(_as_view(_open_in_either_case(records, name), name))
+
+
+def _unknown_table(error: AnalysisException) -> str:
+    """The table that Spark couldn't find. Any other error is raised."""
+    details = error.getMessageParameters()
+    if error.getCondition() == "UNBOUND_SQL_PARAMETER":
+        raise ValueError(f"no value was given for the SQL parameter {details['name']}") from None
+    if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+        raise error
+    return details["relationName"].strip("`")
+
+
+def _open_in_either_case(records: Records, name: str) -> DataFrame:
+    with suppress(MissingTable):
+        return records.with_all_columns(name.lower())
+    return records.with_all_columns(name)
+
+
+@contextmanager
+def _as_view(rows: DataFrame, name: str) -> Iterator[None]:
+    """Make rows a temporary view within a block, and then put back any view that they replaced."""
+    spark, quoted = rows.sparkSession, f"`{name}`"
+    earlier = spark.table(quoted) if spark.catalog.tableExists(quoted) else None
+    was_view = earlier is not None and spark.catalog.getTable(quoted).isTemporary
+    rows.createOrReplaceTempView(quoted)
     try:
-        return spark.sql(statement, args=arguments)
-    except AnalysisException as error:
-        if error.getCondition() != "UNBOUND_SQL_PARAMETER":
-            raise
-        name = error.getMessageParameters()["name"]
-        raise ValueError(f"no value was given for the SQL parameter {name}") from None
+        yield
+    finally:
+        spark.catalog.dropTempView(name)
+        if was_view:
+            earlier.createTempView(quoted)
+
+
+def orders_by_nation(spark: SparkSession, source: Source, urgent: str = "1-URGENT") -> DataFrame:
+    """Orders, customers and urgent orders by nation and status, from undeclared tables."""
+    return read_query(spark, source, ORDERS_STATEMENT, {"urgent": urgent})
 
 
 def work_assignments(spark: SparkSession, source: Source) -> DataFrame:

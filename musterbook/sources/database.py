@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
+from itertools import accumulate
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.dates import DateLike, to_date
-from musterbook.sources.schemas import INTERVAL_TABLES, SourceError
+from musterbook.dates import DateLike, month_end, to_date
+from musterbook.sources.schemas import INTERVAL_TABLES, MissingTable
 
 # The connection property that limits the wait for a login, and its units per second, for the
 # JDBC subprotocols that don't take loginTimeout in seconds.
@@ -83,7 +85,7 @@ class Database:
                 properties=self.connection_properties(),
             )
         except (Py4JJavaError, PySparkException) as error:
-            raise SourceError(f"source table {table} can't be read from the database") from error
+            raise MissingTable(f"source table {table} can't be read from the database") from error
 
     def _shares(self, spark: SparkSession, table: str) -> list[str] | None:
         """One SQL condition per connection, of which every row meets exactly one."""
@@ -103,10 +105,25 @@ class Database:
         return [f"{shares[0]} OR {column} IS NULL", *shares[1:]]
 
     def _date_cuts(self, spark: SparkSession, table: str, column: str) -> list[date]:
-        """Dates that cut the time from the table's first row until today into equal parts."""
-        query = f"(SELECT MIN({column}) AS first_day FROM {table}) bounds"
-        bounds = spark.read.jdbc(self.url, query, properties=self.connection_properties())
-        last = to_date(self.today)
-        first = min(to_date(bounds.first()[0] or last), last)
-        step = (last - first) / self.connections
-        return sorted({first + step * part for part in range(1, self.connections)})
+        """Dates that give each connection equally many rows; the database counts them by month."""
+        dated = (
+            f"SELECT {{fn YEAR({column})}} AS y, {{fn MONTH({column})}} AS m"
+            f" FROM {table} WHERE {column} IS NOT NULL"
+        )
+        query = f"(SELECT y, m, COUNT(*) AS n FROM ({dated}) dated GROUP BY y, m) monthly"
+        counts = spark.read.jdbc(self.url, query, properties=self.connection_properties())
+        months = {date(int(year), int(month), 1): int(n) for year, month, n in counts.collect()}
+        return even_cuts(months or {to_date(self.today).replace(day=1): 1}, self.connections)
+
+
+def even_cuts(rows_per_month: Mapping[date, int], parts: int) -> list[date]:
+    """The dates that divide rows into equal parts, if each month's rows are spread evenly."""
+    months = sorted(rows_per_month)
+    totals = list(accumulate(rows_per_month[month] for month in months))
+    cuts = []
+    for part in range(1, parts):
+        wanted = totals[-1] * part / parts
+        at = bisect_right(totals, wanted)
+        share = 1 - (totals[at] - wanted) / rows_per_month[months[at]]
+        cuts.append(months[at] + timedelta(int(share * month_end(months[at]).day)))
+    return cuts

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.dates import DateLike
-from musterbook.sources.schemas import SourceError
+from musterbook.sources.schemas import SCHEMAS, MissingTable, SourceError
 from musterbook.storage import StoredTable, files
 
 # An extract may pack related tables into one file, whose rec_type names each row's table.
@@ -48,7 +48,7 @@ class Extract:
         @cache
         def open_file(name: str) -> DataFrame | None:
             path = f"{self.folder}/{name}.parquet"
-            return files.read_parquet(spark, path) if files.exists(spark, path) else None
+            return spark.read.parquet(path) if files.exists(spark, path) else None
 
         def read(table: str) -> DataFrame:
             if (rows := open_file(table)) is not None:
@@ -56,10 +56,12 @@ class Extract:
             packed = _PACKED_IN.get(table)
             if packed is None or (rows := open_file(packed)) is None:
                 wanted = " or ".join(f"{name}.parquet" for name in (table, packed) if name)
-                raise SourceError(f"source table {table} is missing: no {wanted} in {self.folder}")
+                raise MissingTable(f"source table {table} is missing: no {wanted} in {self.folder}")
             if "rec_type" not in rows.columns:
                 raise SourceError(f"{packed}.parquet in {self.folder} lacks the column rec_type")
-            return rows.where(F.col("rec_type") == table)
+            foreign = {name for other in PACKED_FILES[packed] for name in SCHEMAS[other]}
+            own_rows = rows.where(F.col("rec_type") == table)
+            return own_rows.drop("rec_type", *foreign.difference(SCHEMAS[table]))
 
         return read
 
@@ -78,7 +80,7 @@ class Landed:
             try:
                 return StoredTable(spark, f"{self.root}/{table}").read()
             except FileNotFoundError:
-                raise SourceError(f"source table {table} is missing from {self.root}") from None
+                raise MissingTable(f"source table {table} is missing from {self.root}") from None
 
         return read
 
@@ -96,7 +98,7 @@ class Catalog:
         def read(table: str) -> DataFrame:
             name = f"{self.namespace}.{table}"
             if not spark.catalog.tableExists(name):
-                raise SourceError(f"source table {table} is missing from {self.namespace}")
+                raise MissingTable(f"source table {table} is missing from {self.namespace}")
             return spark.table(name)
 
         return read

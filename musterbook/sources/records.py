@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.dates import DateLike, month_end, to_date
 from musterbook.sources.folders import Extract
-from musterbook.sources.schemas import SourceError, conform, declared_columns
+from musterbook.sources.schemas import SCHEMAS, MissingTable, SourceError, conform, declared_columns
 
 # The day on which the database's history begins; series over time start here by default.
 HISTORY_START = date(2012, 1, 1)
 
-# The day on which the standard extract was taken. It applies only where a source is given as a
-# bare folder; name any other extract as Extract(folder, today).
-STANDARD_EXTRACT_DATE = date(2022, 4, 15)
+# The environment variable that says when an extract was taken, if it is given as a bare folder.
+TODAY_VARIABLE = "MUSTERBOOK_TODAY"
 
 
 class Connector(Protocol):
@@ -40,7 +39,8 @@ class Records:
 
     def __init__(self, read: Callable[[str], DataFrame], today: DateLike) -> None:
         self.today = to_date(today)
-        self._table = cache(lambda name: conform(read(name), name))
+        self._read = cache(read)
+        self._table = cache(lambda name: conform(self._read(name), name))
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame], today: DateLike) -> Records:
@@ -48,7 +48,7 @@ class Records:
 
         def read(name: str) -> DataFrame:
             if name not in tables:
-                raise SourceError(f"source table {name} is missing")
+                raise MissingTable(f"source table {name} is missing")
             return tables[name]
 
         return cls(read, today)
@@ -57,6 +57,17 @@ class Records:
         declared_columns(name)
         return self._table(name)
 
+    def with_all_columns(self, name: str) -> DataFrame:
+        """Any table of the source, declared or not, with every column that it has there."""
+        if not name.isidentifier():
+            raise SourceError(f"{name!r} can't be the name of a source table")
+        stored = self._read(name)
+        return conform(stored, name, keep_others=True) if name in SCHEMAS else stored
+
+    def current_on(self, today: DateLike) -> Records:
+        """The same tables, taken to be current on another day."""
+        return Records(self._read, today)
+
     def transform(self, change: Callable[[str, DataFrame], DataFrame]) -> Records:
         """The same records with ``change(name, rows)`` applied to each table."""
         return Records(lambda name: change(name, self[name]), self.today)
@@ -70,9 +81,15 @@ Source = Records | Connector | str | os.PathLike
 
 
 def open_records(spark: SparkSession, source: Source, today: DateLike | None = None) -> Records:
-    """Open a source; ``today`` overrides the date that it carries."""
+    """Open a source; ``today`` overrides the date that it carries.
+
+    A bare folder is an extract. It needs ``today``, or ``MUSTERBOOK_TODAY`` in the environment.
+    """
     if isinstance(source, Records):
-        return source if today is None else Records(source.__getitem__, today)
+        return source if today is None else source.current_on(today)
     if isinstance(source, (str, os.PathLike)):
-        source = Extract(os.fspath(source), STANDARD_EXTRACT_DATE)
+        today = today or os.environ.get(TODAY_VARIABLE)
+        if not today:
+            raise SourceError(f"{source} needs a date: use an Extract or set {TODAY_VARIABLE}")
+        source = Extract(os.fspath(source), today)
     return Records(source.reader(spark), source.today if today is None else today)

@@ -101,8 +101,8 @@ _READABLE_AS = {
     "bigint": _WHOLE_NUMBERS,
     "int": _WHOLE_NUMBERS,
     "decimal": _WHOLE_NUMBERS | {"decimal"},
-    "date": {"date", "timestamp_ntz"},
-    "string": {"string", "char", "varchar", "time", "timestamp_ntz"},
+    "date": {"date", "timestamp", "timestamp_ntz"},
+    "string": {"string", "char", "varchar", "time", "timestamp", "timestamp_ntz"},
 }
 
 
@@ -110,6 +110,10 @@ class SourceError(ValueError):
     """A source table is unknown, missing or not of the declared shape."""
 
 
+class MissingTable(SourceError):
+    """The source doesn't offer a table."""
+
+
 def declared_columns(table: str) -> dict[str, str]:
     """The column names and types of a source table."""
     if table not in SCHEMAS:
@@ -122,11 +126,12 @@ def declared_schema(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in declared_columns(table).items())
 
 
-def conform(stored: DataFrame, table: str) -> DataFrame:
-    """Give ``stored`` exactly the declared columns of ``table``, or say what is wrong with it.
+def conform(stored: DataFrame, table: str, keep_others: bool = False) -> DataFrame:
+    """Give ``stored`` the declared columns of ``table``, or say what is wrong with it.
 
     Handing the declared schema to a file reader isn't enough, because the reader fills a missing
-    column with nulls and the report would then be wrong without a sign.
+    column with nulls and the report would then be wrong without a sign. A timestamp with a time
+    zone counts as in UTC, whatever the session's zone.
     """
     declared = declared_columns(table)
     found = {name.lower(): kind for name, kind in stored.dtypes}
@@ -136,7 +141,15 @@ def conform(stored: DataFrame, table: str) -> DataFrame:
     for name, kind in declared.items():
         if not _is_readable_as(found[name], kind):
             raise SourceError(f"column {table}.{name} is {found[name]}, expected {kind}")
-    return stored.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in declared.items()))
+    values = {name: _in_utc(name) if found[name] == "timestamp" else name for name in declared}
+    casts = [f"CAST({values[name]} AS {kind}) {name}" for name, kind in declared.items()]
+    if keep_others and len(found) > len(declared):
+        casts.append(f"* EXCEPT ({', '.join(declared)})")
+    return stored.selectExpr(*casts)
+
+
+def _in_utc(column: str) -> str:
+    return f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01')"
 
 
 def _is_readable_as(found: str, declared: str) -> bool:

@@ -12,11 +12,13 @@ from musterbook.storage.scratch import (
     materialize,
     shared_folder,
     shuffles_released,
+    temporary_folder,
 )
-from musterbook.storage.tables import RowCountMismatch, StoredTable
+from musterbook.storage.tables import Buckets, RowCountMismatch, StoredTable
 
 __all__ = [
     "EXPORT_FORMATS",
+    "Buckets",
     "RowCountMismatch",
     "Scratch",
     "StoredTable",
@@ -27,4 +29,5 @@ __all__ = [
     "read_month_folder",
     "shared_folder",
     "shuffles_released",
+    "temporary_folder",
 ]

@@ -5,6 +5,9 @@ The layout is ``<root>/March-2022/as_of=2022-03-31/output=<name>/part-*``.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,32 +46,54 @@ def output_name(label: Column) -> Column:
 
 
 def export_by_group(
-    df: DataFrame, column: str, root: str, as_of: date, file_format: str = "parquet"
+    df: DataFrame,
+    column: str,
+    root: str,
+    as_of: date,
+    file_format: str = "parquet",
+    *,
+    settings: Mapping[str, object] | None = None,
+    is_grouped: bool = False,
 ) -> None:
     """Write one output with all columns for each non-null value of ``column``.
 
-    Outputs of the same date and value are replaced and all others are kept. Spark stages the new
-    files out of sight, so repeating a stopped export leaves no partial or doubled rows. A large
-    group is written by several tasks.
+    Outputs of the same date and value are replaced and all others are kept, so a date keeps its
+    format. Spark stages the new files out of sight, so repeating a stopped export leaves no partial
+    or doubled rows. A large group is written by several tasks. ``is_grouped`` says that the rows
+    are already dealt out by ``column``. The ``settings`` that shaped them are noted with them.
     """
     _check_format(file_format)
     spark, folder = df.sparkSession, _dated_folder(root, as_of)
-    files.write_text(spark, f"{folder}/{_STATUS_FILE}", "writing")
+    _require(_read_status(spark, folder), folder, {"format": file_format})
+    status = _described(file_format, settings)
+    files.write_text(spark, f"{folder}/{_STATUS_FILE}", json.dumps(status))
+    rows = df.where(F.col(column).isNotNull())
     (
-        df.where(F.col(column).isNotNull())
+        (rows if is_grouped else rows.hint("rebalance", column))
         .withColumn(_OUTPUT, output_name(F.col(column).cast("string")))
-        .hint("rebalance", _OUTPUT)
         .write.partitionBy(_OUTPUT)
         .options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS[file_format])
         .save(folder, format=file_format, mode="overwrite")
     )
-    files.write_text(spark, f"{folder}/{_STATUS_FILE}", _COMPLETE)
+    files.write_text(spark, f"{folder}/{_STATUS_FILE}", json.dumps({**status, _COMPLETE: True}))
 
 
-def is_exported(spark: SparkSession, root: str, as_of: date) -> bool:
-    """Whether the latest export for this date ran to its end."""
-    status = f"{_dated_folder(root, as_of)}/{_STATUS_FILE}"
-    return files.exists(spark, status) and files.read_text(spark, status) == _COMPLETE
+def is_exported(
+    spark: SparkSession,
+    root: str,
+    as_of: date,
+    file_format: str = "parquet",
+    settings: Mapping[str, object] | None = None,
+) -> bool:
+    """Whether the latest export for this date ran to its end.
+
+    If it did, but in another format or with other settings, that is an error.
+    """
+    folder = _dated_folder(root, as_of)
+    status = _read_status(spark, folder)
+    if _COMPLETE in status:
+        _require(status, folder, _described(file_format, settings))
+    return _COMPLETE in status
 
 
 def read_month_folder(
@@ -88,6 +113,27 @@ def _dated_folder(root: str, as_of: date) -> str:
     return f"{root}/{month_folder(as_of)}/as_of={as_of.isoformat()}"
 
 
+def _described(file_format: str, settings: Mapping[str, object] | None) -> dict[str, str]:
+    return {"format": file_format, **{name: str(value) for name, value in (settings or {}).items()}}
+
+
+def _read_status(spark: SparkSession, folder: str) -> dict[str, object]:
+    """What the latest export noted; nothing if there was none, or it stopped while noting."""
+    if files.exists(spark, f"{folder}/{_STATUS_FILE}"):
+        with suppress(json.JSONDecodeError):
+            return json.loads(files.read_text(spark, f"{folder}/{_STATUS_FILE}"))
+    return {}
+
+
+def _require(status: Mapping[str, object], folder: str, wanted: Mapping[str, str]) -> None:
+    for name, value in wanted.items():
+        if status and status.get(name) != value:
+            raise ValueError(
+                f"{folder} was exported with {name} {status.get(name)}, not {value};"
+                " use the same setting or another root"
+            )
+
+
 def _check_format(file_format: str) -> None:
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"unknown export format {file_format!r}; choose from {EXPORT_FORMATS}")

@@ -3,16 +3,10 @@
 from __future__ import annotations
 
 from contextlib import closing
-from io import BytesIO
 from typing import Any
 from uuid import uuid4
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
-
-_FOOTER_BYTES = 16_384
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -59,26 +53,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         return _read_rest(stream).decode()
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Open Parquet data with the schema that it was stored with.
-
-    To learn that schema Spark starts a job. For a single file, reading its footer is enough.
-    """
-    file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    if status.isDirectory():
-        return spark.read.parquet(path)
-    with closing(file_system.open(location)) as stream:
-        stream.seek(max(status.getLen() - _FOOTER_BYTES, 0))
-        tail = BytesIO(_read_rest(stream))
-    try:
-        schema = from_arrow_schema(pq.read_schema(tail), prefer_timestamp_ntz=True)
-    except (pa.ArrowException, TypeError):
-        # The footer is longer than usual or has a rare type.
-        return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a small UTF-8 file, creating its folder if needed."""
     file_system, location = _locate(spark, path)
@@ -96,13 +70,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder under ``parent`` that goes away when the application ends."""
+class NewFolder:
+    """A uniquely named folder under ``parent``; a ``temporary`` one ends with the application."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self._file_system, self._location = _locate(spark, f"{parent}/{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, temporary: bool = False) -> None:
+        self.name = uuid4().hex
+        self._file_system, self._location = _locate(spark, f"{parent}/{self.name}")
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        if temporary:
+            self._file_system.deleteOnExit(self._location)
         self.path: str = self._file_system.makeQualified(self._location).toString()
 
     def remove(self) -> None:

@@ -35,6 +35,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> files.NewFolder:
+    """A new folder in the shared folder that goes away when the application ends."""
+    return files.NewFolder(spark, f"{shared_folder(spark)}/intermediate", temporary=True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a temporary Parquet table and return a scan of that table.
 
@@ -42,7 +47,7 @@ def materialize(df: DataFrame) -> DataFrame:
     true size of the rows. The files last until the application ends.
     """
     spark = df.sparkSession
-    folder = _temporary_folder(spark).path
+    folder = temporary_folder(spark).path
     df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
@@ -71,7 +76,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._tables: dict[DataFrame, tuple[files.TemporaryFolder, str | None]] = {}
+        self._tables: dict[DataFrame, tuple[files.NewFolder, str | None]] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -81,7 +86,7 @@ class Scratch:
 
     def table(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``df`` once and return a scan of the result."""
-        folder = _temporary_folder(self._spark)
+        folder = temporary_folder(self._spark)
         df.write.parquet(folder.path, "append", partition_by, compression="zstd")
         scan = self._spark.read.schema(df.schema).parquet(folder.path)
         self._tables[scan] = (folder, None)
@@ -89,7 +94,7 @@ class Scratch:
 
     def sorted_table(self, df: DataFrame, key: str, buckets: int) -> DataFrame:
         """Like ``table``, in one sorted file per bucket; two such tables join without a shuffle."""
-        folder, name = _temporary_folder(self._spark), f"musterbook_scratch_{uuid4().hex}"
+        folder, name = temporary_folder(self._spark), f"musterbook_scratch_{uuid4().hex}"
         writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(name, "parquet", path=folder.path, compression="zstd")
         scan = self._spark.table(name)
@@ -107,7 +112,3 @@ class Scratch:
     def clear(self, keep: Iterable[DataFrame] = ()) -> None:
         """Remove all of these tables but those in ``keep``."""
         self.discard(*(self._tables.keys() - keep))
-
-
-def _temporary_folder(spark: SparkSession) -> files.TemporaryFolder:
-    return files.TemporaryFolder(spark, f"{shared_folder(spark)}/intermediate")

@@ -3,29 +3,38 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from uuid import uuid4
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from musterbook.storage import files
 
 Progress = int | str | None
+Selection = Callable[[DataFrame], DataFrame]
 
 # A table that has grown to this many folders gets its newest ones merged.
 MAX_FOLDERS = 16
 
 _REMOVED = "_removed"
 _AGE = "_age"
+_BUCKET = "key_bucket"
 
 
 class RowCountMismatch(RuntimeError):
     """Rows were lost or doubled on their way into a table."""
 
 
+class Buckets(NamedTuple):
+    """A division of a table's files by the hash of one column. Large tables want many."""
+
+    column: str
+    count: int = 16
+
+
 class StoredTable:
     """A table made of write-once Parquet folders and a log that names the current ones.
 
@@ -37,7 +46,7 @@ class StoredTable:
     A change can record how far its writer has come (``progress``), which lets a restarted job
     skip what is already applied. One job may write to a table at a time.
 
-    ``schema`` and ``key`` are needed only for a table that doesn't exist yet.
+    ``schema``, ``key`` and ``buckets`` are needed only for a table that doesn't exist yet.
     """
 
     def __init__(
@@ -46,14 +55,17 @@ class StoredTable:
         path: str,
         schema: StructType | None = None,
         key: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.buckets = buckets
         self.progress: Progress = None
         self.version = 0
         self._folders: list[str] = []
+        self._own_folders: dict[str, files.NewFolder] = {}
         entries = [name for name in files.list_names(spark, f"{path}/log") if name.isdigit()]
         if entries:
             entry = json.loads(files.read_text(spark, f"{path}/log/{entries[-1]}"))
@@ -62,6 +74,7 @@ class StoredTable:
             self.key = entry["key"]
             if schema is not None and (schema.names, list(key)) != (self.schema.names, self.key):
                 raise ValueError(f"{path} holds a table with other columns or another key")
+            self.buckets = Buckets(*entry["buckets"]) if entry.get("buckets") else None
             self.progress = entry["progress"]
             self._folders = entry["folders"]
         elif schema is None:
@@ -75,12 +88,13 @@ class StoredTable:
         """The current rows; with ``among``, only those that agree with one of its rows.
 
         If the table has a key, ``among`` may hold only key columns. It is applied before old
-        versions are weeded out, so looking up a small batch shuffles only the matches.
+        versions are weeded out, so looking up a small batch shuffles only the matches. If it holds
+        the column of the table's buckets, only the files of its own buckets are read.
         """
         if not self._folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
-        rows = self._newest_versions(self._folders, among)
+        rows = self._newest_versions(self._folders, self._selection(among))
         return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
 
     def overwrite(
@@ -89,7 +103,7 @@ class StoredTable:
         """Replace all rows. With ``expected_rows``, a copy of another size is never published."""
         folder = self._write(self._conformed(rows))
         if expected_rows is not None:
-            written = self._scan([folder]).count()
+            written = self._scan(folder).count()
             if written != expected_rows:
                 raise RowCountMismatch(f"{self.path}: wrote {written} of {expected_rows} rows")
         self._publish([folder], progress)
@@ -117,6 +131,11 @@ class StoredTable:
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in self._folders]
 
+    def remove_own_unused_folders(self) -> None:
+        """Erase the unused folders that this object wrote. DataFrames read earlier then fail."""
+        for name in self._own_folders.keys() - self._folders:
+            self._own_folders.pop(name).remove()
+
     def _add(self, rows: DataFrame, progress: Progress) -> None:
         if len(self._folders) >= MAX_FOLDERS:
             self._merge_newest_folders()
@@ -128,28 +147,40 @@ class StoredTable:
         kept = 0
         while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        merged = self._write(self._newest_versions(self._folders[kept:]))
+        merged = self._write(self._newest_versions(self._folders[kept:], self._selection(None)))
         self._publish([*self._folders[:kept], merged], None)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(rows[field.name].cast(field.dataType) for field in self.schema))
 
-    def _scan(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_REMOVED, BooleanType())])
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
+    def _bucket(self) -> Column:
+        column, count = self.buckets
+        return F.pmod(F.hash(F.col(column).cast(self.schema[column].dataType)), count)
+
+    def _scan(self, folder: str) -> DataFrame:
+        schema = StructType([*self.schema]).add(_REMOVED, "boolean")
+        if self.buckets:
+            schema.add(_BUCKET, "integer")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/data/{folder}")
+
+    def _selection(self, among: DataFrame | None) -> Selection:
+        """What narrows stored rows down to those that agree with a row of ``among``."""
         if among is None:
-            return rows
+            return lambda rows: rows
+        in_reach = F.lit(True)
+        if self.buckets and self.buckets.column in among.columns:
+            touched = among.select(self._bucket()).distinct().collect()
+            in_reach = F.col(_BUCKET).isin([bucket for (bucket,) in touched])
         wanted = among.toDF(*(f"_wanted_{name}" for name in among.columns))
         same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in among.columns]
-        return rows.join(wanted, same, "left_semi")
+        return lambda rows: rows.where(in_reach).join(wanted, same, "left_semi")
 
-    def _newest_versions(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    def _newest_versions(self, folders: Sequence[str], select: Selection) -> DataFrame:
         """Each key's rows, or the mark of its removal, from the last folder that has it."""
         if not self.key or len(folders) == 1:
-            return self._scan(folders, among)
+            return select(reduce(DataFrame.union, map(self._scan, folders)))
         *newer, oldest = [
-            self._scan([folder], among).withColumn(_AGE, F.lit(age))
+            select(self._scan(folder)).withColumn(_AGE, F.lit(age))
             for age, folder in enumerate(reversed(folders))
         ]
         changes = reduce(DataFrame.union, newer)
@@ -161,15 +192,19 @@ class StoredTable:
         return oldest.union(changes).join(newest, outdated, "left_anti")
 
     def _write(self, rows: DataFrame) -> str:
-        folder = uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return folder
+        folder = files.NewFolder(self.spark, f"{self.path}/data")
+        self._own_folders[folder.name] = folder
+        if self.buckets:
+            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        rows.write.parquet(folder.path, "append", _BUCKET if self.buckets else None)
+        return folder.name
 
     def _publish(self, folders: list[str], progress: Progress) -> None:
         progress = self.progress if progress is None else progress
         entry = {
             "schema": self.schema.jsonValue(),
             "key": self.key,
+            "buckets": self.buckets,
             "progress": progress,
             "folders": folders,
         }

@@ -5,7 +5,9 @@ Each job keeps a ``StoredTable`` at ``path`` and resumes from there when it is s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructType
@@ -22,7 +24,7 @@ from musterbook.operators import (
 )
 from musterbook.plans.history import of_people
 from musterbook.sources import PERSON
-from musterbook.storage import StoredTable
+from musterbook.storage import Buckets, Scratch, StoredTable
 from musterbook.streaming.feeds import keep_current
 
 # Filings belong to one run if neighbours are at most this many days apart.
@@ -48,13 +50,15 @@ def track_monthly_writeups(feed: DataFrame, path: str, every: str | None = None)
     return keep_current(counts, table, table.upsert, every)
 
 
-def track_filing_runs(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def track_filing_runs(
+    feed: DataFrame, path: str, every: str | None = None, buckets: Buckets = Buckets(PERSON)
+) -> StreamingQuery:
     """Keep each person's runs of filings in quick succession; ``read_bursts`` gives the long ones.
 
     Short runs are stored too, because a late filing can extend a run or join two. A batch
     replaces all runs of the people in it, so no outdated version remains.
     """
-    table = StoredTable(feed.sparkSession, path, RUN_SCHEMA, key=[PERSON])
+    table = StoredTable(feed.sparkSession, path, RUN_SCHEMA, [PERSON], buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spans = (
@@ -78,20 +82,24 @@ def read_bursts(spark: SparkSession, path: str, at_least: int = 3) -> DataFrame:
 
 
 def track_writeups_in_stay(
-    locations: DataFrame, filings: DataFrame, path: str, today: DateLike, every: str | None = None
+    locations: DataFrame,
+    filings: DataFrame,
+    path: str,
+    every: str | None = None,
+    buckets: Buckets = Buckets(PERSON),
 ) -> StreamingQuery:
     """Keep the number and last date of the filings within each location record that has any.
 
-    An open record ends ``today``. Either feed may be any time behind the other, so what has
-    arrived is logged beside the table. A batch looks up only its own people there, and recounts its
-    location records and the earlier ones around its filings.
+    An open record has no end here; ``read_writeups_in_stay`` ends it on a given day. Either feed
+    may be any time behind the other, so what has arrived is logged beside the table. A batch looks
+    up only its own people there, and recounts its location records and the earlier ones around its
+    filings.
     """
-    spark, record = locations.sparkSession, locations.columns
-    bounds = {START: F.col("assgn_dt"), STOP: F.coalesce("end_dt", date_literal(to_date(today)))}
+    spark, record, bounds = locations.sparkSession, locations.columns, _bounds(date.max)
     both = of_people(locations.unionByName(filings, allowMissingColumns=True))
     schema = StructType([*locations.schema]).add("writeups", "long").add("last_filing_dt", "date")
     table = StoredTable(spark, path, schema, key=record)
-    log = StoredTable(spark, f"{path}/received", both.schema)
+    log = StoredTable(spark, f"{path}/received", both.schema, buckets=buckets)
 
     def around(rows: DataFrame, filed: DataFrame) -> DataFrame:
         """The location records that overlap the time from the person's first to last filing."""
@@ -107,12 +115,34 @@ def track_writeups_in_stay(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not log.has_reached(batch_id):
             log.append(batch, batch_id)
-        received = log.read(among=batch.select(PERSON).distinct())
-        affected = around(received, batch).union(around(batch, received))
-        spans = affected.distinct().withColumns(bounds)
-        filed = received.withColumn("writeups", F.lit(1))
-        counted = count_events_within(spans, filed, [PERSON], "filing_dt", "writeups")
-        matched = counted.where(F.col("writeups") > 0)
-        table.upsert(matched.withColumnRenamed("filing_dt", "last_filing_dt"), batch_id)
+        with Scratch(spark) as scratch:
+            received = scratch.table(log.read(among=batch.select(PERSON).distinct()))
+            affected = around(received, batch).union(around(batch, received))
+            table.upsert(_with_writeups(affected.distinct(), received, date.max), batch_id)
 
     return keep_current(both, table, apply, every)
+
+
+def read_writeups_in_stay(spark: SparkSession, path: str, today: DateLike) -> DataFrame:
+    """The table kept by ``track_writeups_in_stay``, with its open records ending ``today``.
+
+    Only the few open records with a filing from that day on are counted again.
+    """
+    rows = StoredTable(spark, path).read()
+    overcounted = F.isnull("end_dt") & (F.col("last_filing_dt") >= date_literal(to_date(today)))
+    records = rows.where(overcounted).drop("writeups", "last_filing_dt")
+    filings = StoredTable(spark, f"{path}/received").read(among=records.select(PERSON).distinct())
+    return rows.where(~overcounted).union(_with_writeups(records, filings, to_date(today)))
+
+
+def _bounds(open_until: date) -> dict[str, Column]:
+    return {START: F.col("assgn_dt"), STOP: F.coalesce("end_dt", date_literal(open_until))}
+
+
+def _with_writeups(records: DataFrame, filings: DataFrame, open_until: date) -> DataFrame:
+    """The location records that have filings, with their number and last date."""
+    spans = records.withColumns(_bounds(open_until))
+    filed = filings.withColumn("writeups", F.lit(1))
+    counted = count_events_within(spans, filed, [PERSON], "filing_dt", "writeups")
+    last = F.col("filing_dt").alias("last_filing_dt")
+    return counted.where(F.col("writeups") > 0).select(*records.columns, "writeups", last)

@@ -5,11 +5,14 @@ Each job keeps a ``StoredTable`` at ``path`` and resumes from there when it is s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructType
 
+from musterbook.dates import DateLike, to_date
 from musterbook.functions import date_literal, first_that_applies, latest_first
 from musterbook.operators import covered_spans, first_per_key, flag_exists, span_edges
 from musterbook.plans.history import LOCATION, facilities, of_people
@@ -66,9 +69,9 @@ def track_facility_census(
 ) -> StreamingQuery:
     """Keep each facility's daily arrivals, departures and census; late records correct past days.
 
-    ``source`` supplies the location codes, and only days before its ``today`` count. For a feed
-    without an end, give it ``date.max``. The table has at most a row per facility and day, so
-    every batch rewrites it.
+    ``source`` supplies the location codes. Moves of all days are stored, planned ones too, so the
+    job can run for any length of time; ``read_census`` shows those that have happened. The table
+    has at most a row per facility and day, so every batch rewrites it.
     """
     spark = feed.sparkSession
     records = open_records(spark, source)
@@ -80,11 +83,9 @@ def track_facility_census(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spans = covered_spans(batch.where("is_new"), "assgn_dt", "end_dt", records.today)
-        moves = (
-            span_edges(spans, [LOCATION])
-            .where(F.col("day") < date_literal(records.today))
-            .select(LOCATION, "day", (step > 0).cast("long"), (step < 0).cast("long"))
+        spans = covered_spans(batch.where("is_new"), "assgn_dt", "end_dt", date.max)
+        moves = span_edges(spans, [LOCATION]).select(
+            LOCATION, "day", (step > 0).cast("long"), (step < 0).cast("long")
         )
         totals = (
             table.read()
@@ -98,6 +99,11 @@ def track_facility_census(
     return keep_current(count_copies(stays), table, apply, every)
 
 
+def read_census(spark: SparkSession, path: str, today: DateLike) -> DataFrame:
+    """The days before ``today`` in the table kept by ``track_facility_census``."""
+    return StoredTable(spark, path).read().where(F.col("day") < date_literal(to_date(today)))
+
+
 def track_latest_location(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep each person's location record with the latest start, whatever the order of arrival.
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from musterbook.session import build_session
-from tests.extracts import messy_tables, write_extract
+from musterbook.sources import TODAY_VARIABLE
+from tests.extracts import EXTRACT_DATE, messy_tables, write_extract
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -31,12 +32,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TODAY_VARIABLE, EXTRACT_DATE)
+        yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return os.environ["TEST_DATA_DIR"]
 
 

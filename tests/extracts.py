@@ -15,6 +15,9 @@ from musterbook.sources import INTERVAL_TABLES, PACKED_FILES, SCHEMAS
 
 Tables = Mapping[str, Sequence[tuple]]
 
+# The day on which the sample and the messy extract were taken.
+EXTRACT_DATE = "2022-04-15"
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -122,6 +125,19 @@ CHOICES = {
 }
 
 
+# Tables that the source holds without a declared schema: their columns, and some messy rows.
+UNDECLARED = {
+    "orders": {"o_custkey": "bigint", "o_orderstatus": "string", "o_orderpriority": "string"},
+    "customer": {"c_custkey": "bigint", "c_nationkey": "int"},
+    "nation": {"n_nationkey": "int", "n_name": "string"},
+}
+UNDECLARED_ROWS = {
+    "orders": [(1, "O", "1-URGENT"), (1, "O", "1-urgent"), (2, "O"), (9, "O"), (None, None)],
+    "customer": [(1, 1), (2, None)],
+    "nation": [(1, "PERU"), (None, "NOWHERE")],
+}
+
+
 def messy_tables(seed: int) -> Tables:
     """Few people with many records: overlaps, ties, copies, nulls, stray ids and odd dates."""
     rng = random.Random(seed)
@@ -142,7 +158,7 @@ def messy_tables(seed: int) -> Tables:
             row[end] = rng.choice([*ends, some_day(), some_day(), None, date.max])
         return tuple(None if rng.random() < 0.04 else value for value in row.values())
 
-    tables = dict(CODE_TABLES)
+    tables = {**CODE_TABLES, **UNDECLARED_ROWS}
     for table, count in ROW_COUNTS.items():
         rows = [some_row(table) for _ in range(count)]
         tables[table] = rows + rng.choices(rows, k=count // 10)
@@ -162,7 +178,8 @@ def arrow_table(types: Mapping[str, str], rows: Sequence[tuple]) -> pa.Table:
 
 def write_extract(folder: Path, tables: Tables) -> str:
     """Write the packed files of an extract; a table that isn't given is empty."""
-    stored = {name: arrow_table(types, tables.get(name, [])) for name, types in SCHEMAS.items()}
+    schemas = SCHEMAS | UNDECLARED
+    stored = {name: arrow_table(types, tables.get(name, [])) for name, types in schemas.items()}
     for packed, names in PACKED_FILES.items():
         parts = [(name, stored.pop(name)) for name in names]
         tagged = [

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.definitions import Definitions
 from musterbook.sources import Records, declared_schema
 from musterbook.storage import files
-from tests.extracts import Tables, arrow_table
+from tests.extracts import EXTRACT_DATE, Tables, arrow_table
 
-DEFINITIONS = Definitions()
+DEFINITIONS = Definitions(EXTRACT_DATE)
 
 # Makes small data take the paths of large data: shuffled joins, several partitions and batches.
 LIKE_A_CLUSTER = {
@@ -80,7 +80,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(columns, list(rows)))
 
 
-def records_of(spark: SparkSession, tables: Tables, today: str = "2022-04-15") -> Records:
+def records_of(spark: SparkSession, tables: Tables, today: str = EXTRACT_DATE) -> Records:
     """Source tables from rows; a table that isn't given is empty."""
     return Records(lambda name: frame(spark, declared_schema(name), tables.get(name, [])), today)
 

@@ -11,7 +11,8 @@ import pytest
 
 from musterbook import Catalog, Database, Extract, SourceError, read_query, read_table
 from musterbook.plans import institutional_report
-from musterbook.sources import SCHEMAS, open_records
+from musterbook.sources import SCHEMAS, TODAY_VARIABLE, open_records
+from musterbook.sources.database import even_cuts
 from tests.extracts import write_extract
 from tests.support import day, rows_of, settings
 
@@ -39,6 +40,13 @@ def test_an_empty_or_missing_database_table(spark, empty_extract):
         read_table(spark, Database(DATABASE_URL), "prsn_rlse")
 
 
+def test_stray_dates_do_not_unbalance_the_connections():
+    months = {day(f"2021-{month:02}-01"): 1000 for month in range(1, 13)}
+    months |= {day("1900-01-01"): 1, day("2199-12-01"): 1}
+    assert even_cuts(months, 4) == [day("2021-03-31"), day("2021-07-01"), day("2021-10-01")]
+    assert even_cuts({day("2021-04-01"): 10}, 2) == [day("2021-04-16")]
+
+
 def test_connections_time_out_after_ten_seconds_unless_told_otherwise():
     assert Database("jdbc:postgresql://db/x").connection_properties()["loginTimeout"] == "10"
     assert Database("jdbc:mysql://db/x").connection_properties()["connectTimeout"] == "10000"
@@ -66,10 +74,15 @@ def test_a_table_may_be_a_partitioned_folder_of_its_own(spark, messy_extract, tm
     assert rows_of(read_table(spark, tmp_path, "job_title")) == rows_of(rows)
 
 
-def test_a_file_with_a_long_footer(spark, tmp_path):
-    table = pa.table({"name_id": range(500), "ofndr_num": range(500)})
-    pq.write_table(table, tmp_path / "ofndr_name.parquet", row_group_size=1)
-    assert rows_of(read_table(spark, tmp_path, "ofndr_name")) == [(n, n) for n in range(500)]
+@pytest.mark.parametrize("file, rows_per_group", [("", 500), ("", 1), ("part-0.parquet", 500)])
+def test_old_timestamps_read_alike_in_any_layout(spark, tmp_path, file, rows_per_group):
+    table = pa.table({"ofndr_num": range(500), "filing_dt": [datetime(2022, 3, 1, 23)] * 500})
+    path = tmp_path / "dcpln_case.parquet" / file
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(table, path, rows_per_group, use_deprecated_int96_timestamps=True)
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+        rows = rows_of(read_table(spark, tmp_path, "dcpln_case"))
+    assert rows == [(n, day("2022-03-01")) for n in range(500)]
 
 
 def test_compatible_types_are_converted_and_other_columns_ignored(spark, tmp_path):
@@ -105,6 +118,31 @@ def test_the_default_report_date_is_the_end_of_the_month_before_today(spark):
     assert open_records(spark, "any", today="2022-01-31").report_date() == day("2021-12-31")
 
 
+def test_a_bare_folder_has_no_date_of_its_own(spark, monkeypatch):
+    monkeypatch.setenv(TODAY_VARIABLE, "2025-06-02")
+    assert open_records(spark, "any").report_date() == day("2025-05-31")
+    monkeypatch.delenv(TODAY_VARIABLE)
+    with pytest.raises(SourceError, match=TODAY_VARIABLE):
+        open_records(spark, "any")
+
+
+def test_sql_reaches_undeclared_tables_and_columns(spark, tmp_path):
+    names = {"ofndr_num": [1, 2], "name_id": [7, 8], "unit": ["a", "b"]}
+    pq.write_table(pa.table(names), tmp_path / "ofndr_name.parquet")
+    pq.write_table(pa.table({"unit": ["b"], "staff": [30]}), tmp_path / "units.parquet")
+    spark.range(3).createOrReplaceTempView("units")
+    statement = "WITH own AS (SELECT * FROM Units) SELECT * FROM ofndr_name JOIN own USING (unit)"
+    assert rows_of(read_query(spark, tmp_path, statement)) == [("b", 2, 8, 30)]
+    assert spark.table("units").count() == 3 and not spark.catalog.tableExists("ofndr_name")
+    with pytest.raises(SourceError, match="source table wings is missing"):
+        read_query(spark, tmp_path, "SELECT * FROM units JOIN wings USING (unit)")
+
+
+def test_sql_reaches_an_undeclared_table_of_a_database(spark):
+    spark.range(3, numPartitions=1).toDF("ID").write.jdbc(DATABASE_URL, "visits")
+    assert read_query(spark, Database(DATABASE_URL), "SELECT sum(id) FROM visits").first() == (3,)
+
+
 def test_bound_values_are_only_data(spark, messy_extract):
     named = "SELECT body_loc_cd FROM BODY_LOC_CD WHERE body_loc_desc LIKE :name"
     assert rows_of(read_query(spark, messy_extract, named, {"name": "O'DRANE%"})) == [(3,)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -146,3 +147,26 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_lookup_of_one_key_reads_only_its_bucket(spark, tmp_path, capsys):
+    rows = spark.range(200).withColumn("value", F.lit("old"))
+    table = storage.StoredTable(spark, str(tmp_path), rows.schema, ["id"], storage.Buckets("id"))
+    table.upsert(rows)
+    table.upsert(rows.where("id % 2 = 1").withColumn("value", F.lit("new")))
+    found = storage.StoredTable(spark, str(tmp_path)).read(among=frame(spark, "id int", [(7,)]))
+    found.explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert scans and all(re.search(r"PartitionFilters: .*key_bucket#\d+ = ", s) for s in scans)
+    assert rows_of(found) == [(7, "new")] and table.read().count() == 200
+
+
+def test_scratch_tables_go_away_and_sorted_ones_join_without_a_shuffle(spark, capsys):
+    with storage.Scratch(spark) as scratch:
+        left, right = (scratch.sorted_table(spark.range(n), "id", buckets=3) for n in (50, 20))
+        joined = left.join(right.hint("merge"), "id")
+        joined.explain()
+        assert "Exchange" not in capsys.readouterr().out and joined.count() == 20
+        written = left.inputFiles() + scratch.table(joined).inputFiles()
+    assert written and not any(storage.files.exists(spark, path) for path in written)
+    assert not spark.catalog.listTables(pattern="musterbook_scratch_*")

@@ -90,13 +90,22 @@ def test_a_late_stay_corrects_the_census_of_past_days(spark, locations, path):
     start().awaitTermination()
     locations.deliver(stay, (4, 1, march(1)), (5, 1, march(7), march(7)))
     run_with_stops(start)
-    assert rows_of(StoredTable(spark, path).read()) == [
+    assert rows_of(streaming.read_census(spark, path, "2022-04-15")) == [
         (1, march(1), 1, 0, 1),
         (1, march(5), 1, 0, 2),
         (1, march(9), 1, 1, 2),
     ]
 
 
+def test_the_census_keeps_the_moves_from_its_starting_day_on(spark, locations, path):
+    locations.deliver((1, 1, march(15), march(18)))
+    source = records_of(spark, LOCATIONS, today="2022-03-15")
+    streaming.track_facility_census(locations.stream, source, path).awaitTermination()
+    assert rows_of(streaming.read_census(spark, path, march(15))) == []
+    later = rows_of(streaming.read_census(spark, path, march(30)))
+    assert later == [(1, march(15), 1, 0, 1), (1, march(18), 0, 1, 0)]
+
+
 def test_an_older_location_never_replaces_a_newer_one(spark, locations, path):
     def start():
         return streaming.track_latest_location(locations.stream, path)
@@ -147,7 +156,7 @@ def test_a_late_filing_joins_two_bursts(spark, filings, path):
 def test_stays_and_filings_meet_whichever_comes_first(spark, locations, filings, path):
     def start():
         feeds = (locations.stream, filings.stream)
-        return streaming.track_writeups_in_stay(*feeds, path, today="2022-04-15")
+        return streaming.track_writeups_in_stay(*feeds, path)
 
     first, overlapping = (1, 1, march(1), march(9)), (1, None, march(5), None)
     late = (2, 1, march(1), None)
@@ -157,11 +166,13 @@ def test_stays_and_filings_meet_whichever_comes_first(spark, locations, filings,
     locations.deliver(first, late)
     filings.deliver((1, march(8)), (1, march(9)), (1, None))
     run_with_stops(start)
-    assert rows_of(StoredTable(spark, path).read()) == [
+    assert rows_of(streaming.read_writeups_in_stay(spark, path, "2022-04-15")) == [
         (*overlapping, 2, march(9)),
         (*first, 2, march(8)),
         (*late, 2, march(2)),
     ]
+    a_day_later = rows_of(streaming.read_writeups_in_stay(spark, path, "2022-04-16"))
+    assert a_day_later[-1] == (*late, 3, day("2022-04-15"))
 
 
 def test_a_job_refuses_a_table_that_another_checkpoint_has_filled(spark, filings, path):
