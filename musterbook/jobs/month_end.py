@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.dates import DateLike, month_end, month_ends, month_folder, to_date
 from musterbook.functions import date_literal
-from musterbook.operators import AS_OF
+from musterbook.operators import AS_OF, repeat_rows
 from musterbook.plans.codes import STANDARD_LABELS, Labels
-from musterbook.plans.report import FACILITY_COLUMN, REPORT_SCHEMA, institutional_report, report_on
+from musterbook.plans.report import (
+    FACILITY_COLUMN,
+    REPORT_SCHEMA,
+    report_on,
+    report_settings,
+    undated_facts,
+)
 from musterbook.session import run_concurrently
 from musterbook.sources import PERSON, Source, open_records
 from musterbook.storage import (
+    Scratch,
     export_by_group,
     fresh_folder,
     is_exported,
-    materialize,
     read_month_folder,
 )
 
@@ -47,8 +53,8 @@ def export_report(
     records = open_records(spark, source)
     day = records.report_date(as_of)
     root = root or fresh_folder(spark, "reports")
-    report = institutional_report(spark, records, day, fan_out=fan_out, labels=labels)
-    export_by_group(report, FACILITY_COLUMN, root, day, file_format)
+    report = report_on(spark, records, [day], fan_out, labels)
+    _export(report, root, day, file_format, report_settings(records, fan_out, labels))
     log.info("exported the report of %s to %s", day, root)
     return (
         _read_date(spark, root, day, file_format)
@@ -87,16 +93,19 @@ def report_backfill(
     """Export the month-end reports of a range of months, by default of the last twelve.
 
     The work stops after every ``months_per_run`` months and resumes from what it finds under
-    ``root``, exactly as it does when the job is started again after a failure. Returns all rows
-    as read back, with their ``as_of``.
+    ``root``, exactly as it does when the job is started again after a failure. A month that was
+    completed in another format or form, or with another ``today``, is an error. Returns all rows as
+    read back, with their ``as_of``.
     """
     records = open_records(spark, source)
     last = records.report_date(last_month)
     days = month_ends(month_end(last, -11) if first_month is None else to_date(first_month), last)
     root = root or fresh_folder(spark, "reports")
     form = {"fan_out": fan_out, "labels": labels, "file_format": file_format}
-    while done := export_missing(spark, records, root, days, at_most=months_per_run, **form):
-        log.info("exported the reports of %s to %s", ", ".join(map(str, done)), root)
+    with Scratch(spark) as scratch:
+        form["facts"] = cache(lambda: scratch.table(undated_facts(spark, records)))
+        while done := export_missing(spark, records, root, days, at_most=months_per_run, **form):
+            log.info("exported the reports of %s to %s", ", ".join(map(str, done)), root)
     return reduce(DataFrame.union, (_read_date(spark, root, day, file_format) for day in days))
 
 
@@ -110,28 +119,41 @@ def export_missing(
     fan_out: bool = True,
     labels: Labels = STANDARD_LABELS,
     file_format: str = "parquet",
+    facts: Callable[[], DataFrame] | None = None,
 ) -> list[date]:
     """Export the first few of the dates that aren't complete under ``root``, and return them.
 
     Their reports come from one pass over the source. A half-written date is written again.
+    ``facts`` lets several passes share one result of ``undated_facts``.
     """
     if at_most < 1:
         raise ValueError(f"at least one month must be exported per run, got {at_most}")
-    missing = [day for day in days if not is_exported(spark, root, day)][:at_most]
+    records = open_records(spark, source)
+    form = (file_format, report_settings(records, fan_out, labels))
+    missing = [day for day in days if not is_exported(spark, root, day, *form)][:at_most]
     if not missing:
         return []
-    reports = report_on(spark, open_records(spark, source), missing, fan_out, labels)
-    # Sorted by date, the staged files let each export skip the other dates' rows.
-    staged = materialize(reports.sortWithinPartitions(AS_OF))
+    reports = report_on(spark, records, missing, fan_out, labels, facts() if facts else None)
+    with Scratch(spark) as scratch:
+        staged = scratch.table(reports, partition_by=AS_OF)
 
-    def export(day: date) -> None:
-        rows = staged.where(F.col(AS_OF) == date_literal(day)).drop(AS_OF)
-        export_by_group(rows, FACILITY_COLUMN, root, day, file_format)
+        def export(day: date) -> None:
+            _export(staged.where(F.col(AS_OF) == date_literal(day)), root, day, *form)
 
-    run_concurrently(spark, export, missing)
+        run_concurrently(spark, export, missing)
     return missing
 
 
+def _export(
+    report: DataFrame, root: str, day: date, file_format: str, settings: Mapping[str, object]
+) -> None:
+    """One shuffle both spreads the copies of rows and sorts the rows into facilities."""
+    rows = repeat_rows(report.drop(AS_OF), "copies", grouped_by=FACILITY_COLUMN)
+    export_by_group(
+        rows, FACILITY_COLUMN, root, day, file_format, settings=settings, is_grouped=True
+    )
+
+
 def _read_date(spark: SparkSession, root: str, day: date, file_format: str) -> DataFrame:
     rows = read_month_folder(spark, root, day, REPORT_SCHEMA, file_format)
     return rows.where(F.col(AS_OF) == date_literal(day))

@@ -7,7 +7,7 @@ from musterbook.operators.aggregates import (
     duplicate_keys,
     max_per_key,
 )
-from musterbook.operators.crowds import CROWD, count_met, crowd_edges, crowd_number
+from musterbook.operators.crowds import count_met, meeting_edges
 from musterbook.operators.graphs import connected_components
 from musterbook.operators.joins import (
     decode,
@@ -62,7 +62,6 @@ from musterbook.operators.spans import (
 
 __all__ = [
     "AS_OF",
-    "CROWD",
     "RUN",
     "START",
     "STOP",
@@ -77,8 +76,6 @@ __all__ = [
     "count_month_to_date",
     "count_per_key",
     "covered_spans",
-    "crowd_edges",
-    "crowd_number",
     "decode",
     "duplicate_keys",
     "enrich",
@@ -97,6 +94,7 @@ __all__ = [
     "latest_with_ties",
     "mark_runs",
     "max_per_key",
+    "meeting_edges",
     "merge_spans",
     "number_rows",
     "overlay_histories",

@@ -1,4 +1,4 @@
-"""Who meets whom in groups so crowded that the pairs can't be listed.
+"""Who meets whom in groups of any size, without listing the pairs.
 
 Two members meet if they have spans in the same group that share a day. The spans of one member
 in one group must already be merged.
@@ -8,98 +8,122 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.operators.spans import RUN, START, STOP, mark_runs
+from musterbook.operators.batches import Batches, group_numbers, with_whole_groups
+from musterbook.operators.joins import join_summary
+from musterbook.operators.range_joins import intersect_spans
+from musterbook.operators.spans import RUN, START, STOP, mark_runs, merge_spans
+from musterbook.storage import materialize
 
-# The task function travels with the job, so executors need not have this package installed.
+# The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A group is a crowd if it has more than this many spans and more than this share of all spans.
-CROWD_SPANS = 500
-CROWD_SHARE = 0.02
+# About how many spans the members of one part have. A task holds one part at a time, as bits.
+SPANS_PER_PART = 2048
 
-# About how many spans of each side a task compares at a time.
-SPANS_PER_TILE = 16_384
 
-CROWD = "crowd"
-
-
-def crowd_number(spans: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression that numbers the crowded groups and is null for all others.
-
-    It is None if there is no crowd. Because of their share there are fewer than fifty to collect.
-    """
-    threshold = max(CROWD_SPANS, spans.count() * CROWD_SHARE)
-    crowded = spans.groupBy(*keys).count().where(F.col("count") > threshold).select(*keys)
-    group = F.struct(*keys)
-    numbers = [
-        F.when(group == F.struct(*map(F.lit, row)), number)
-        for number, row in enumerate(sorted(crowded.collect()))
-    ]
-    return F.coalesce(*numbers) if numbers else None
-
-
-def crowd_edges(spans: DataFrame, member: str) -> DataFrame:
+def meeting_edges(spans: DataFrame, member: str, group: str) -> DataFrame:
     """At most one edge per span, which together connect the same members as all meetings do.
 
-    Spans of a ``crowd`` that form a chain of overlaps are all tied to the chain's lowest member.
+    Spans of a group that form a chain of overlaps are all tied to the chain's lowest member.
     """
-    chains = mark_runs(spans, [CROWD], carried=[F.min(member).alias("_hub")], gap=-1)
-    hub = F.min("_hub").over(Window.partitionBy(CROWD, RUN))
-    tied = spans.join(chains.select(CROWD, START, hub.alias("_hub")), [CROWD, START])
+    chains = mark_runs(spans, [group], carried=[F.min(member).alias("_hub")], gap=-1)
+    hub = F.min("_hub").over(Window.partitionBy(group, RUN))
+    tied = spans.join(chains.select(group, START, hub.alias("_hub")), [group, START])
     return tied.where(F.col(member) != F.col("_hub")).select(member, "_hub")
 
 
-def count_met(spans: DataFrame, member: str, name: str) -> DataFrame:
-    """The exact number of different others that each member meets in any ``crowd``.
+def count_met(spans: DataFrame, member: str, group: str, name: str) -> DataFrame:
+    """The exact number of different others that each member meets in any group.
 
-    The members are dealt into parts, and a task takes one part against another as sets of bits.
-    That is a bit operation per pair, where a join would shuffle a row.
+    Members are dealt into parts by their largest group, so that those who meet mostly share a few
+    parts. A span visits only the parts that are in its group at its time, and learns there, as a
+    set of bits, which of their members it meets.
     """
-    parts = max(1, math.ceil(spans.count() / SPANS_PER_TILE))
-    # Each crowd gets its own stretch of one time line.
-    offset = F.shiftleft(F.col(CROWD).cast("long"), 32)
-    dealt = spans.select(
-        F.col(member).alias("member"),
-        *((offset + F.unix_date(edge)).alias(edge) for edge in (START, STOP)),
-        F.pmod(F.hash(member), parts).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("other"),
+    spans = spans.select(F.col(member).alias("member"), F.col(group).alias("group"), START, STOP)
+    parts = max(1, math.ceil(spans.count() / SPANS_PER_PART))
+    share = F.pmod(F.xxhash64("member"), F.ceil(F.col("count") / SPANS_PER_PART))
+    part = F.pmod(F.xxhash64("group", share), parts)
+    homes = (
+        join_summary(spans, spans.groupBy("group").count(), ["group"])
+        .groupBy("member")
+        .agg((F.max(F.col("count") * parts + part) % parts).alias("part"))
     )
+    residents = materialize(join_summary(spans, homes, ["member"]))
+    visits = intersect_spans(spans, merge_spans(residents, ["group", "part"]), ["group"])
     return (
-        dealt.groupBy("own", "other")
-        .cogroup(dealt.toDF(*dealt.columns).groupBy("other", "own"))
-        .applyInArrow(_count_in_tile, "member long, met long")
+        residents.withColumn("is_visit", F.lit(False))
+        .unionByName(visits.withColumn("is_visit", F.lit(True)))
+        .repartition("part")
+        .sortWithinPartitions("part", "is_visit", "member", "group")
+        .mapInArrow(_count_in_parts, "member long, met long")
         .groupBy(F.col("member").alias(member))
         .agg((F.sum("met") - 1).alias(name))
     )
 
 
-def _count_in_tile(mine: pa.Table, theirs: pa.Table) -> pa.Table:
-    """How many members of ``theirs`` each member of ``mine`` meets, itself included."""
-    edges = [side[edge].to_numpy() for side in (mine, theirs) for edge in (START, STOP)]
+def _count_in_parts(batches: Batches) -> Batches:
+    """How many members of a part each of its visitors meets, itself included."""
+    residents: list[pa.RecordBatch] = []
+    for batch in with_whole_groups(["part", "is_visit", "member"], batches):
+        firsts = np.flatnonzero(np.diff(group_numbers(batch, ["part", "is_visit"]), prepend=-1))
+        for rows in (batch[first:stop] for first, stop in pairwise([*firsts, len(batch)])):
+            if residents and residents[0]["part"][0] != rows["part"][0]:
+                residents = []
+            if rows["is_visit"][0].as_py():
+                yield _count_visits(rows, pa.concat_batches(residents))
+            else:
+                residents.append(rows)
+
+
+def _count_visits(visits: pa.RecordBatch, residents: pa.RecordBatch) -> pa.RecordBatch:
+    """Both sides are taken in slices, in case one member has very many spans."""
+    members, row = np.unique(visits["member"], return_inverse=True)
+    others, bit = np.unique(residents["member"], return_inverse=True)
+    residents = residents.append_column("bit", bit)
+    met = np.zeros((len(members), len(others) // 64 + 1), np.uint64)
+    step = 2 * SPANS_PER_PART
+    for first in range(0, len(visits), step):
+        some = visits.slice(first, step)
+        nearby = residents.filter(pc.is_in(residents["group"], some["group"]))
+        for offset in range(0, len(nearby), step):
+            found = _meetings(some, nearby.slice(offset, step), met.shape[1])
+            np.bitwise_or.at(met, row[first : first + step], found)
+    return pa.record_batch({"member": members, "met": np.bitwise_count(met).sum(1, np.int64)})
+
+
+def _meetings(mine: pa.RecordBatch, theirs: pa.RecordBatch, words: int) -> np.ndarray:
+    """For each span of ``mine``, the set of bits of the spans of ``theirs`` that it meets."""
+    # Each group gets its own stretch of one time line.
+    edges = [
+        (pc.index_in(side["group"], mine["group"]).to_numpy().astype(np.int64) << 32)
+        + side[edge].cast(pa.int32()).to_numpy()
+        for side in (mine, theirs)
+        for edge in (START, STOP)
+    ]
     cuts = np.unique(np.concatenate(edges))
     first, after, *their_edges = (np.searchsorted(cuts, edge) for edge in edges)
 
-    others, bit = np.unique(theirs["member"].to_numpy(), return_inverse=True)
-    present = np.zeros((len(cuts), len(others) // 64 + 1), np.uint64)
+    bit = theirs["bit"].to_numpy()
+    present = np.zeros((len(cuts), words), np.uint64)
     for position in their_edges:
         np.bitwise_xor.at(present, (position, bit // 64), 1 << (bit % 64).astype(np.uint64))
     present = np.bitwise_xor.accumulate(present)
 
     # Every span is the union of two windows whose width is a power of two. In each step, present
     # holds who is there at some time in the window of that width that begins at each cut.
-    members, row = np.unique(mine["member"].to_numpy(), return_inverse=True)
-    met = np.zeros((len(members), present.shape[1]), np.uint64)
+    met = np.zeros((len(mine), words), np.uint64)
     powers = np.log2(after - first).astype(int)
-    for power in range(powers.max(initial=0) + 1):
+    for power in range(powers.max() + 1):
         width, fits = 2**power, powers == power
-        np.bitwise_or.at(met, row[fits], present[first[fits]] | present[after[fits] - width])
+        met[fits] = present[first[fits]] | present[after[fits] - width]
         present[:-width] |= present[width:]
-    return pa.table({"member": members, "met": np.bitwise_count(met).sum(axis=1, dtype=np.int64)})
+    return met

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import partial
@@ -33,9 +34,10 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     edges = materialize(edges.toDF("a", "b"))
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
+    while (remaining := edges.count()) or not passes:
+        chunks = edges.coalesce(max(math.ceil(remaining / edges_per_chunk), 1))
         lots = [F.xxhash64(end, F.lit(len(passes))).alias(f"lot_{end}") for end in "ab"]
-        elected = edges.select("a", "b", *lots).mapInArrow(
+        elected = chunks.select("a", "b", *lots).mapInArrow(
             partial(_elect_by_chunk, edges_per_chunk), "node long, leader long, lot long"
         )
         luckiest = F.min_by("leader", "lot").alias("leader")

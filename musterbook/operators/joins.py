@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.session import shuffle_partitions
 
 # The most copies of one row that a task of repeat_rows produces in one go.
-COPIES_PER_CHUNK = 4096
+COPIES_PER_CHUNK = 256
 
 # join_salted splits a key into parts of about this many rows.
 ROWS_PER_SALT = 500
@@ -86,47 +86,53 @@ def join_salted(
 
     Spark can't split the right side of a left join by itself, nor a key whose inputs are small
     but whose output is large. The right rows of a heavy key get a salt from their values, and its
-    left rows are repeated per salt. The heavy keys are broadcast in a table of fixed size; one
-    that loses its slot to a heavier key is joined like an ordinary key.
+    left rows are repeated per salt. The numbers of salts are broadcast in a table of fixed size,
+    where all keys of a hash slot get as many as its heaviest needs.
     """
     on = list(keys)
-    heavy = F.broadcast(
-        right.groupBy(*on)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .groupBy(F.pmod(F.xxhash64(*on), SALT_SLOTS))
-        .agg(F.max(F.struct("_parts", *on)).alias("_heaviest"))
-        .select("_heaviest.*")
-    )
-    enough_for_all_tasks = 4 * shuffle_partitions(left.sparkSession)
-    salts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(enough_for_all_tasks))
-    repeated = left.join(heavy, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    divided = right.join(heavy, on, "left").select(
-        *right.columns,
-        F.pmod(F.xxhash64(*right.columns), salts).alias("_salt"),
-        F.lit(True).alias("_matched"),
+    typed_keys = [F.col(key).try_cast(right.schema[key].dataType) for key in on]
+    slot = F.pmod(F.xxhash64(*typed_keys), SALT_SLOTS)
+    enough_for_all_tasks = F.lit(4 * shuffle_partitions(left.sparkSession))
+    parts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), enough_for_all_tasks)
+    sizes = right.groupBy(*on).agg(parts.alias("_parts")).withColumn("_slot", slot)
+    most_parts = F.max("_parts").alias("_salts")
+    heavy = F.broadcast(sizes.where("_parts > 1").groupBy("_slot").agg(most_parts))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        placed = rows.withColumn("_slot", slot).join(heavy, "_slot", "left")
+        return placed.select(*rows.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    repeated = salted(left, F.explode(F.sequence(F.lit(0), salts - 1)))
+    divided = salted(right, F.pmod(F.xxhash64(*right.columns), salts))
+    if how == "inner":
+        return repeated.join(divided, [*on, "_salt"]).drop("_salt")
+    # Only the copy with salt 0 may stay without a match, so it must learn of matches elsewhere.
+    notices = sizes.join(heavy, "_slot").select(*on, F.lit(0).alias("_salt"))
+    offered = divided.withColumn("_is_row", F.lit(True)).unionByName(
+        notices.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
     return (
-        repeated.join(divided, [*on, "_salt"], how)
-        .where(F.col("_matched") | F.col("_parts").isNull())
-        .drop("_parts", "_salt", "_matched")
+        repeated.join(offered, [*on, "_salt"], "left")
+        .where(F.coalesce("_is_row", F.col("_salt") == 0))
+        .drop("_salt", "_is_row")
     )
 
 
-def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
+def repeat_rows(df: DataFrame, copies: str, grouped_by: str | None = None) -> DataFrame:
     """Turn a count back into rows: each row ``copies`` times, without that column.
 
     Large counts are cut into chunks that are dealt out to the tasks. The number of partitions is
-    fixed, or Spark would merge them by their size before the expansion.
+    fixed, or Spark would merge them by their size before the expansion. With ``grouped_by``, that
+    shuffle instead brings the rows of each value together, and Spark splits large groups.
     """
     count = F.col(copies).cast("long")
     offsets = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(COPIES_PER_CHUNK))
     chunks = df.where(count > 0).withColumn("_offset", F.explode(offsets))
+    if grouped_by is None:
+        chunks = chunks.repartition(shuffle_partitions(df.sparkSession))
+    else:
+        chunks = chunks.hint("rebalance", grouped_by)
     size = F.least(count - F.col("_offset"), F.lit(COPIES_PER_CHUNK)).cast("int")
-    return (
-        chunks.repartition(shuffle_partitions(df.sparkSession))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
-        .drop(copies, "_offset", "_copy")
-    )
+    spelled_out = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
+    return spelled_out.drop(copies, "_offset", "_copy")

@@ -8,25 +8,33 @@ Spark reduces, partitions and sorts the records, and NumPy picks the winners wit
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterbook.functions import date_literal
+from musterbook.operators.batches import group_numbers, value_numbers, with_whole_groups
+from musterbook.operators.range_joins import BLOCK_BITS, block_of
 from musterbook.operators.spans import START, STOP
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Batches = Iterator[pa.RecordBatch]
+_BLOCK = "_block"
+_SINCE = "_since"
 
 
 def overlay_histories(
-    key: str, histories: Mapping[str, DataFrame], by_value: bool = False
+    key: str,
+    histories: Mapping[str, DataFrame],
+    busy_period: tuple[date, date],
+    by_value: bool = False,
 ) -> DataFrame:
     """Cut the days that the first history covers wherever a different span comes into force.
 
@@ -36,40 +44,67 @@ def overlay_histories(
     none of its spans is in force. With ``by_value``, the days are only cut where a value changes,
     and ``<name>_since`` belongs to the first winner. Null keys equal each other.
 
-    A key is first reduced to one span per start and value, so what a task holds of it depends on
-    the calendar and the code lists, and not on its number of rows.
+    Time is divided into blocks, and each block of a key is resolved on its own; all days before or
+    after the ``busy_period`` go with its first or last block. Of the spans that cover the same days
+    of a block only the winner is shuffled, so the calendar bounds what a task holds of a key.
     """
-    layers = (
-        spans.groupBy(key, START, name).agg(F.max(STOP).alias(STOP), F.lit(n).alias("_layer"))
-        for n, (name, spans) in enumerate(histories.items())
-    )
+    lowest, highest = (block_of(date_literal(day)) for day in busy_period)
+
+    def block(day: Column | str) -> Column:
+        return F.least(F.greatest(block_of(day), lowest), highest)
+
+    def edge(number: Column) -> Column:
+        """The first day of a block, unless that would cut off the outermost days."""
+        inner = (lowest < number) & (number <= highest)
+        return F.when(inner, F.date_from_unix_date(F.shiftleft(number, BLOCK_BITS)))
+
+    def strongest(layer: int, name: str) -> DataFrame:
+        best = F.min(F.struct((-F.unix_date(START)).alias("age"), name)).alias("best")
+        first = F.greatest(START, edge(F.col(_BLOCK))).alias(START)
+        stop = F.least(STOP, edge(F.col(_BLOCK) + 1)).alias(STOP)
+        since = F.date_from_unix_date(-F.col("best.age")).alias(_SINCE)
+        return (
+            histories[name]
+            .withColumn(_BLOCK, F.explode(F.sequence(block(START), block(F.date_sub(STOP, 1)))))
+            .groupBy(key, _BLOCK, first, stop)
+            .agg(best)
+            .select(key, _BLOCK, START, STOP, since, f"best.{name}", F.lit(layer).alias("_layer"))
+        )
+
+    names = list(histories)
+    layers = (strongest(layer, name) for layer, name in enumerate(names))
     spans = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
-    since = [F.col(START).alias(f"{name}_since") for name in histories]
-    schema = spans.select(key, START, STOP, *histories, *since).schema.toNullable()
-    overlay = partial(_overlay, key, list(histories), by_value)
+    sinces = {f"{name}_since": F.col(START) for name in names}
+    schema = spans.select(key, START, STOP, *names).withColumns(sinces).schema.toNullable()
+    overlay, group = partial(_overlay, key, names, by_value), [key, _BLOCK]
+    pieces = (
+        spans.repartition(*group)
+        .sortWithinPartitions(*group, _SINCE, *(F.desc(name) for name in names))
+        .mapInArrow(lambda batches: map(overlay, with_whole_groups(group, batches)), schema)
+    )
+    at_edge = (F.col(START) == edge(block(START))) | (F.col(STOP) == edge(block(STOP)))
+    return _rejoined(pieces, key, F.struct(*names, *([] if by_value else sinces)), at_edge)
+
+
+def _rejoined(pieces: DataFrame, key: str, state: Column, at_edge: Column) -> DataFrame:
+    """Undo the cuts that only the blocks made. Just the pieces at their edges meet again by key."""
+    apart = F.when(at_edge, None).otherwise(F.col(START))
+    backwards = Window.partitionBy(key, "_apart").orderBy(F.desc(START))
+    head, tail = (F.struct(F.col(day).alias("day"), state.alias("state")) for day in (START, STOP))
+    is_last = ~tail.eqNullSafe(F.lag(head).over(backwards))
+    is_first = ~head.eqNullSafe(F.lead(tail).over(backwards))
+    later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spans.repartition(key)
-        .sortWithinPartitions(key, START, *(F.desc(name) for name in histories))
-        .mapInArrow(lambda batches: map(overlay, _with_whole_keys(key, batches)), schema)
+        pieces.withColumn("_apart", apart)
+        .withColumns({"_is_first": is_first, "_end": F.when(is_last, F.col(STOP))})
+        .withColumn(STOP, F.min("_end").over(later))
+        .where("_is_first")
+        .select(*pieces.columns)
     )
 
 
-def _with_whole_keys(key: str, batches: Batches) -> Batches:
-    """Recut sorted batches so that no key is divided between two."""
-    held_back: list[pa.RecordBatch] = []
-    for batch in batches:
-        groups = _numbered(batch[key])
-        complete = int(np.searchsorted(groups, groups[-1]))
-        if complete:
-            yield pa.concat_batches([*held_back, batch[:complete]])
-            held_back = []
-        held_back.append(batch[complete:])
-    if held_back:
-        yield pa.concat_batches(held_back)
-
-
 def _overlay(key: str, names: list[str], by_value: bool, spans: pa.RecordBatch) -> pa.RecordBatch:
-    """The result for whole keys. Their spans come in rising precedence, so the highest row wins."""
+    """The result for whole blocks. Spans come in rising precedence, so the highest row wins."""
     cuts, first, after = _time_line(key, spans)
     layers = spans["_layer"].to_numpy()
     winners = {
@@ -78,11 +113,12 @@ def _overlay(key: str, names: list[str], by_value: bool, spans: pa.RecordBatch)
     }
     rows = {name: pa.array(winner, mask=winner < 0) for name, winner in winners.items()}
     values = {name: spans[name].take(row) for name, row in rows.items()}
+    sinces = {f"{name}_since": spans[_SINCE].take(row) for name, row in rows.items()}
 
-    # A result runs from one change of state to the next. Nothing covers a key's last cut, so a
-    # result never runs on into the next key.
+    # A result runs from one change of state to the next. Nothing covers a block's last cut, so a
+    # result never runs on into the next block.
     covered = winners[names[0]] >= 0
-    states = map(_numbered, values.values()) if by_value else winners.values()
+    states = map(value_numbers, (values if by_value else values | sinces).values())
     changes = np.flatnonzero(np.diff(np.stack([covered, *states]), prepend=-1).any(axis=0))
     shown = covered[changes[:-1]]
     starts, stops = changes[:-1][shown], changes[1:][shown]
@@ -91,16 +127,15 @@ def _overlay(key: str, names: list[str], by_value: bool, spans: pa.RecordBatch)
             key: spans[key].take(winners[names[0]][starts]),
             START: cuts.take(starts),
             STOP: cuts.take(stops),
-            **{name: value.take(starts) for name, value in values.items()},
-            **{f"{name}_since": spans[START].take(row.take(starts)) for name, row in rows.items()},
+            **{name: column.take(starts) for name, column in (values | sinces).items()},
         }
     )
 
 
 def _time_line(key: str, spans: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The days on which a span starts or stops, key after key, and each span's two positions."""
+    """The days on which spans start or stop, block after block, and each span's two positions."""
     days = np.concatenate([spans[edge].cast(pa.int32()).to_numpy() for edge in (START, STOP)])
-    key_and_day = (np.tile(_numbered(spans[key]), 2) << 32) + days
+    key_and_day = (np.tile(group_numbers(spans, [key, _BLOCK]), 2) << 32) + days
     _, seen_at, positions = np.unique(key_and_day, return_index=True, return_inverse=True)
     first, after = positions.reshape(2, -1)
     return pa.array(days[seen_at], pa.date32()), first, after
@@ -122,8 +157,3 @@ def highest_covering(
         np.maximum.at(highest, first[fitting], fitting)
         np.maximum.at(highest, after[fitting] - width, fitting)
     return highest
-
-
-def _numbered(values: pa.Array) -> np.ndarray:
-    """Number the different values, null included, from 0 in the order in which they appear."""
-    return values.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)

@@ -26,7 +26,7 @@ _BLOCK = "_block"
 def join_within(rows: DataFrame, spans: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Pair each row with the spans of its key that cover its ``day``."""
     return (
-        rows.withColumn(_BLOCK, _block_of(day))
+        rows.withColumn(_BLOCK, block_of(day))
         .join(_in_every_block(spans), [*keys, _BLOCK])
         .where(span_covers(F.col(day)))
         .drop(_BLOCK)
@@ -57,7 +57,7 @@ def intersect_spans(
     return (
         (join_salted(mine, theirs, on) if salted else mine.join(theirs, on))
         .withColumns({START: F.greatest(START, "_start"), STOP: F.least(STOP, "_stop")})
-        .where((F.col(START) < F.col(STOP)) & (_block_of(START) == F.col(_BLOCK)))
+        .where((F.col(START) < F.col(STOP)) & (block_of(START) == F.col(_BLOCK)))
         .drop(_BLOCK, "_start", "_stop")
     )
 
@@ -101,10 +101,11 @@ def count_events_within(
     )
 
 
-def _block_of(day: Column | str) -> Column:
+def block_of(day: Column | str) -> Column:
+    """The number of the calendar block that a day lies in."""
     return F.shiftright(F.unix_date(day), BLOCK_BITS)
 
 
 def _in_every_block(spans: DataFrame) -> DataFrame:
-    blocks = F.sequence(_block_of(START), _block_of(F.date_sub(STOP, 1)))
+    blocks = F.sequence(block_of(START), block_of(F.date_sub(STOP, 1)))
     return spans.withColumn(_BLOCK, F.explode(blocks))

@@ -6,6 +6,7 @@ A cell is a trimmed, non-empty section name and cell id; a booking area without
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +14,23 @@ from pyspark.sql import functions as F
 from musterbook.dates import ONE_DAY, DateLike, month_end, to_date
 from musterbook.functions import date_literal
 from musterbook.operators import (
-    CROWD,
     START,
     STOP,
     connected_components,
     count_met,
     covered_spans,
-    crowd_edges,
-    crowd_number,
     decode,
     filter_dates,
     intersect_spans,
     join_summary,
+    meeting_edges,
     merge_spans,
     span_days,
 )
 from musterbook.plans.history import of_people
 from musterbook.plans.housing import BED
 from musterbook.sources import PERSON, Records, Source, open_records
-from musterbook.storage import materialize
+from musterbook.storage import Scratch, materialize, temporary_folder
 
 CELL = ["section", "cell"]
 PAIR = ["person_a", "person_b"]
@@ -62,14 +61,16 @@ def cellmate_networks(
     records = open_records(spark, source)
     last = records.report_date(as_of)
     presence = cell_spans(records, month_end(last, -months) + ONE_DAY, last + ONE_DAY)
-    edges, counts = _links(materialize(presence))
+    cell = F.to_json(F.array(*CELL)).alias("cell")
+    spans = materialize(presence.select(PERSON, cell, START, STOP))
+    edges = meeting_edges(spans, PERSON, "cell")
     members = connected_components(edges).withColumnRenamed("node", PERSON)
     networks = members.groupBy("component").agg(
         F.min(PERSON).alias("network_id"), F.count("*").alias("network_size")
     )
     return (
         join_summary(members, networks, ["component"])
-        .join(counts.groupBy(PERSON).agg(F.sum("cellmates").alias("cellmates")), PERSON)
+        .join(count_met(spans, PERSON, "cell", "cellmates"), PERSON)
         .select(PERSON, "network_id", "network_size", "cellmates")
     )
 
@@ -88,25 +89,33 @@ def contact_tracing(
     reached on the first day in a cell with someone who was reached on an earlier day.
 
     Each pass follows one more link from the people whose day has just improved, until none has.
+    It looks only at their cells and at later days, and writes only the improvements.
     """
     records = open_records(spark, source)
     last = records.report_date(as_of)
     first = month_end(last, -12) if exposed_on is None else to_date(exposed_on)
     if exposed is None:
         exposed = filter_dates(records["dio_ofndr_bed"], "strt_dt", first - timedelta(6), first)
-    presence = materialize(cell_spans(records, first + ONE_DAY, last + ONE_DAY))
     sources = of_people(exposed).select(PERSON, date_literal(first).alias("reached_on")).distinct()
-    reached = improved = materialize(sources)
-    while not improved.isEmpty():
-        known = reached.select(PERSON, "reached_on", F.col("reached_on").alias("before"))
-        reached = materialize(
-            known.unionByName(_exposures(presence, improved), allowMissingColumns=True)
-            .groupBy(PERSON)
-            .agg(F.min("reached_on").alias("reached_on"), F.min("before").alias("before"))
-        )
-        improved = reached.where(~F.col("reached_on").eqNullSafe(F.col("before")))
-    is_source = F.col("reached_on") == date_literal(first)
-    return reached.select(PERSON, "reached_on", is_source.alias("is_source"))
+    findings = temporary_folder(spark).path
+    reader = spark.read.schema(sources.schema).option("recursiveFileLookup", True)
+    with Scratch(spark) as scratch:
+        # Sorted by their end, the spans that are over can be skipped as the front moves on.
+        spans = cell_spans(records, first + ONE_DAY, last + ONE_DAY)
+        presence, improved = scratch.table(spans.sortWithinPartitions(STOP)), sources
+        for step in count():
+            improved.write.parquet(f"{findings}/{step}")
+            scratch.clear(keep=[presence])
+            carriers, reached = reader.parquet(f"{findings}/{step}"), reader.parquet(findings)
+            earliest = carriers.agg(F.min("reached_on")).first()[0]
+            if earliest is None:
+                break
+            still_there = filter_dates(presence, STOP, earliest + 2 * ONE_DAY)
+            met = _exposures(scratch, still_there, carriers)
+            no_better = [F.col(PERSON) == F.col("known"), F.col("reached_on") >= F.col("before")]
+            improved = met.join(reached.toDF("known", "before"), no_better, "left_anti")
+    earliest_days = reached.groupBy(PERSON).agg(F.min("reached_on").alias("reached_on"))
+    return earliest_days.withColumn("is_source", F.col("reached_on") == date_literal(first))
 
 
 def cell_spans(records: Records, since: date | None, until: date) -> DataFrame:
@@ -127,38 +136,16 @@ def _meetings(presence: DataFrame) -> DataFrame:
     return intersect_spans(one, other, CELL, salted=True).where("person_a < person_b")
 
 
-def _links(presence: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges that connect all cellmates, and rows whose ``cellmates`` add up to each person's.
-
-    The pairs of ordinary cells are listed. Those of a crowded dormitory are only counted.
-    """
-    ends = [F.explode(F.array(*PAIR)).alias(PERSON), F.lit(1).alias("cellmates")]
-    number = crowd_number(presence, CELL)
-    ordinary = presence if number is None else presence.where(number.isNull())
-    pairs = materialize(_meetings(ordinary).select(*PAIR).distinct())
-    if number is None:
-        return pairs, pairs.select(*ends)
-    crowds = presence.select(PERSON, number.alias(CROWD), START, STOP).dropna()
-    also_in_crowd = (
-        pairs.join(crowds.toDF("person_a", CROWD, "start_a", "stop_a"), "person_a")
-        .join(crowds.toDF("person_b", CROWD, "start_b", "stop_b"), ["person_b", CROWD])
-        .where("start_a < stop_b AND start_b < stop_a")
-    )
-    only_in_cells = pairs.join(also_in_crowd, PAIR, "left_anti").select(*ends)
-    counts = count_met(crowds, PERSON, "cellmates").union(only_in_cells)
-    return pairs.union(crowd_edges(crowds, PERSON)), counts
-
-
-def _exposures(presence: DataFrame, carriers: DataFrame) -> DataFrame:
-    """The days on which people meet one of the carriers, as ``reached_on``.
+def _exposures(scratch: Scratch, presence: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The first day on which each person meets one of the carriers, as ``reached_on``.
 
     People aren't paired. The carriers' time is first merged per cell, so the work stays linear
-    even in a crowded dormitory.
+    even in a crowded dormitory. Written down, its size lets Spark skip the other cells' shuffle.
     """
     contagious = (
         presence.join(carriers, PERSON)
         .withColumn(START, F.greatest(START, F.date_add("reached_on", 1)))
         .where(F.col(START) < F.col(STOP))
     )
-    met = intersect_spans(presence, merge_spans(contagious, CELL), CELL)
-    return met.select(PERSON, F.col(START).alias("reached_on"))
+    met = intersect_spans(presence, scratch.table(merge_spans(contagious, CELL)), CELL)
+    return met.groupBy(PERSON).agg(F.min(START).alias("reached_on"))

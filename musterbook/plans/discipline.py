@@ -33,7 +33,7 @@ from musterbook.operators import (
 from musterbook.plans.attributes import writeups_on
 from musterbook.plans.history import LOCATION, daily_filings, of_people, stay_spans
 from musterbook.plans.rosters import current_stays_on, held_people, residents_on
-from musterbook.sources import INTERVAL_TABLES, PERSON, Records, Source, open_records
+from musterbook.sources import HISTORY_START, INTERVAL_TABLES, PERSON, Records, Source, open_records
 
 
 def filing_calendar(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,7 +64,7 @@ def filings_in_context(spark: SparkSession, source: Source) -> DataFrame:
         LOCATION: _recorded_spans(records, "ofndr_loc_hist"),
         "base_cstdy_lvl_cd": _recorded_spans(records, "ofndr_clfn"),
     }
-    in_context = overlay_histories(PERSON, histories).select(
+    in_context = overlay_histories(PERSON, histories, (HISTORY_START, records.today)).select(
         PERSON,
         F.col(START).alias("filing_dt"),
         LOCATION,

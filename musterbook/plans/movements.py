@@ -89,31 +89,35 @@ def admissions_and_discharges(
 ) -> DataFrame:
     """The system's opening count, admissions, discharges and closing count for every month.
 
-    The four are counted independently of each other, so their agreement is a real check.
+    The four are counted independently of each other, so their agreement is a real check. The
+    current month can be the last, as far as it has come; ongoing spells are no discharges.
     """
     records = open_records(spark, source)
+    if records.report_date(last_month).replace(day=1) > records.today:
+        raise ValueError(f"the month of {last_month} hasn't begun on {records.today}")
     first = date_literal(to_date(first_month).replace(day=1))
     last = date_literal(records.report_date(last_month).replace(day=1))
     monthly = F.expr("INTERVAL 1 MONTH")
     is_first = F.lag(START).over(Window.partitionBy(PERSON).orderBy(START)).isNull()
+    months = [month_start(START).alias("admitted"), month_start(STOP).alias("ended")]
     cohorts = count_per_key(
         spells(records).withColumn("is_first", is_first),
-        [month_start(START).alias("admitted"), month_start(STOP).alias("discharged"), "is_first"],
+        [*months, "is_first", is_ongoing(records).alias("ongoing")],
         "spells",
     )
-    month, admitted, discharged = F.col("month"), F.col("admitted"), F.col("discharged")
+    month, admitted, ended = F.col("month"), F.col("admitted"), F.col("ended")
     counted_if = {
         "opening": admitted < month,
         "admissions": admitted == month,
         "first_admissions": (admitted == month) & F.col("is_first"),
-        "discharges": discharged == month,
-        "closing": discharged > month,
+        "discharges": (ended == month) & ~F.col("ongoing"),
+        "closing": (ended > month) | F.col("ongoing"),
     }
     calendar = spark.range(1, numPartitions=1).select(
         F.explode(F.sequence(first, last, monthly)).alias("month")
     )
     return (
-        cohorts.withColumn("month", F.explode(F.sequence(admitted, discharged, monthly)))
+        cohorts.withColumn("month", F.explode(F.sequence(admitted, ended, monthly)))
         .where(month.between(first, last))
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy("month")
@@ -226,7 +230,7 @@ def person_timeline(spark: SparkSession, source: Source) -> DataFrame:
         "lgl_stat_cd": person_spans(records, "ofndr_lgl_stat"),
         "base_cstdy_lvl_cd": person_spans(records, "ofndr_clfn"),
     }
-    timeline = overlay_histories(PERSON, histories, by_value=True)
+    timeline = overlay_histories(PERSON, histories, (HISTORY_START, records.today), by_value=True)
     return timeline.select(
         PERSON, F.col(START).alias("valid_from"), F.col(STOP).alias("valid_to"), *histories
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -163,8 +161,10 @@ def bed_days_by_legal_status(spark: SparkSession, source: Source) -> DataFrame:
     spans = _by_legal_status(records, stay_spans(records), LOCATION)
     return (
         split_by_period(spans, "month", "month")
+        .groupBy(PERSON, "year", LOCATION, "month", "legal_status")
+        .agg(F.sum(span_days()).alias("bed_days"))
         .groupBy(LOCATION, "month", "legal_status")
-        .agg(F.sum(span_days()).alias("bed_days"), F.count_distinct(PERSON).alias("people"))
+        .agg(F.sum("bed_days").alias("bed_days"), F.count("*").alias("people"))
     )
 
 
@@ -249,20 +249,25 @@ def _by_legal_status(records: Records, spans: DataFrame, place: str) -> DataFram
     The resulting spans don't overlap within a person, place and status. A day with several
     statuses appears under each, and a day with none under the default label.
 
-    Both sides of the join are merged first. That bounds them by the calendar and leaves them
-    partitioned by person, so neither the join nor counting people afterwards shuffles again.
+    Both sides are cut into years and merged within them. That bounds each side of the join by the
+    days of a year, spreads a busy person over tasks, and leaves both sides partitioned for it.
     """
-    statuses = _status_timelines(records).toDF("holder", "status_start", "status_stop", "labels")
+    statuses = _status_timelines(records).toDF(
+        "holder", "status_year", "status_start", "status_stop", "labels"
+    )
     overlap = [
         F.col(PERSON) == F.col("holder"),
+        F.col("year") == F.col("status_year"),
         F.col(START) < F.col("status_stop"),
         F.col("status_start") < F.col(STOP),
     ]
+    yearly = split_by_period(spans, "year", "year")
     return (
-        merge_spans(spans, [PERSON, place], partition_by=[PERSON])
+        merge_spans(yearly, [PERSON, "year", place], partition_by=[PERSON, "year"])
         .join(statuses, overlap, "left")
         .select(
             PERSON,
+            "year",
             place,
             F.greatest(START, "status_start").alias(START),
             F.least(STOP, "status_stop").alias(STOP),
@@ -273,19 +278,17 @@ def _by_legal_status(records: Records, spans: DataFrame, place: str) -> DataFram
 
 
 def _status_timelines(records: Records) -> DataFrame:
-    """All of time cut into spans for each person with a status, with the labels in force."""
-    statuses = person_spans(records, "ofndr_lgl_stat")
+    """Each year in which a person has a status, cut into spans with the labels in force."""
+    statuses = split_by_period(person_spans(records, "ofndr_lgl_stat"), "year", "year")
     recorded = F.struct(START, STOP, LEGAL_STATUS.label(F.col("lgl_stat_cd")).alias("label"))
-    all_time = F.struct(
-        date_literal(date.min).alias(START),
-        date_literal(date.max).alias(STOP),
-        F.lit(None).alias("label"),
+    whole_year = F.struct(
+        F.col("year").alias(START), F.add_months("year", 12).alias(STOP), F.lit(None).alias("label")
     )
     labels = {f"has_{name}": label for name, label in STATUS_COLUMNS.items()}
     pieces = count_cover(
-        statuses.select(PERSON, F.inline(F.array(recorded, all_time))),
-        [PERSON],
+        statuses.select(PERSON, "year", F.inline(F.array(recorded, whole_year))),
+        [PERSON, "year"],
         **{count: F.col("label") == label for count, label in labels.items()},
     )
     in_force = [F.array_repeat(F.lit(text), F.sign(n).cast("int")) for n, text in labels.items()]
-    return pieces.select(PERSON, START, STOP, F.concat(*in_force))
+    return pieces.select(PERSON, "year", START, STOP, F.concat(*in_force))

@@ -11,10 +11,24 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from musterbook.dates import DateLike
 from musterbook.functions import flag_label
-from musterbook.operators import AS_OF, count_per_key, enrich, flag_exists, join_salted, repeat_rows
+from musterbook.operators import (
+    AS_OF,
+    count_per_key,
+    enrich,
+    flag_exists,
+    join_salted,
+    join_summary,
+    repeat_rows,
+)
 from musterbook.plans import attributes
 from musterbook.plans.codes import STANDARD_LABELS, Labels
-from musterbook.plans.rosters import PERSON_ON_DATE, current_stays_on, people_on, with_labels
+from musterbook.plans.rosters import (
+    PERSON_ON_DATE,
+    chosen_birth_dates,
+    current_stays_on,
+    people_on,
+    with_labels,
+)
 from musterbook.sources import PERSON, Records, Source, open_records
 from musterbook.storage import export_by_group, materialize
 
@@ -65,10 +79,11 @@ def institutional_report(
     """
     records = open_records(spark, source, today)
     day = records.report_date(as_of)
-    report = report_on(spark, records, [day], fan_out, labels).drop(AS_OF)
+    report = repeat_rows(report_on(spark, records, [day], fan_out, labels).drop(AS_OF), "copies")
     if export_to is not None:
         report = materialize(report)
-        export_by_group(report, FACILITY_COLUMN, export_to, day)
+        settings = report_settings(records, fan_out, labels)
+        export_by_group(report, FACILITY_COLUMN, export_to, day, settings=settings)
     return report
 
 
@@ -79,24 +94,36 @@ def institutional_report_no_fan_out(
     return institutional_report(spark, source, as_of, fan_out=False)
 
 
+def report_settings(records: Records, fan_out: bool, labels: Labels) -> dict[str, object]:
+    """What shapes a report besides its date and the records; an export notes it."""
+    return {"fan_out": fan_out, "labels": labels, "today": records.today}
+
+
+def undated_facts(spark: SparkSession, records: Records) -> DataFrame:
+    """Each person's birth, release and parole dates, which are the same in every report."""
+    dates = [attributes.release_dates(spark, records), attributes.parole_dates(spark, records)]
+    return enrich(chosen_birth_dates(records), dates, [PERSON])
+
+
 def report_on(
     spark: SparkSession,
     records: Records,
     dates: Sequence[date],
     fan_out: bool = True,
     labels: Labels = STANDARD_LABELS,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """The report for each of the dates, with its ``as_of``, from one pass over the source.
 
-    Stays and beds come last, because only of those can one person have very many. Equal rows
-    travel as one row with a number of ``copies`` and are spelled out at the end.
+    Equal rows are one row with a number of ``copies``. Only of stays and beds can one person have
+    very many, so those are combined while they are narrow and meet the other columns once, last.
+    ``facts`` are the ``undated_facts``, if they have been computed already.
     """
+    facts = undated_facts(spark, records) if facts is None else facts
     stays = current_stays_on(records, dates, labels)
     people = enrich(
-        with_labels(people_on(records, dates, stays), labels),
+        with_labels(people_on(records, dates, stays, facts), labels),
         [
-            attributes.release_dates(spark, records),
-            attributes.parole_dates(spark, records),
             attributes.furloughs_on(records, dates),
             attributes.writeups_on(records, dates, stays, per_stay=fan_out),
             attributes.segregation_on(records, dates),
@@ -108,14 +135,14 @@ def report_on(
     assigned = attributes.beds_on(records, dates)
     beds = count_per_key(assigned, assigned.columns, "bed_copies")
     people = _fanned_out(people, beds) if fan_out else people.withColumn("copies", F.lit(1))
-    rows = join_salted(join_salted(people, stays, PERSON_ON_DATE), beds, PERSON_ON_DATE, "left")
+    rows = join_summary(join_salted(stays, beds, PERSON_ON_DATE, "left"), people, PERSON_ON_DATE)
     finished = rows.fillna({"ad_seg": "", "writeups": 0, "writeups_month": 0}).withColumns(
         {
             "employed": flag_label(F.col("employed")),
             "copies": F.col("copies") * F.coalesce("bed_copies", F.lit(1)),
         }
     )
-    return repeat_rows(finished.select(AS_OF, *REPORT_SCHEMA.names, "copies"), "copies")
+    return finished.select(AS_OF, *REPORT_SCHEMA.names, "copies")
 
 
 def _fanned_out(people: DataFrame, beds: DataFrame) -> DataFrame:

@@ -141,22 +141,30 @@ def legal_statuses_on(records: Records, dates: Sequence[date]) -> DataFrame:
     return statuses.select(*PERSON_ON_DATE, "lgl_stat_cd").distinct()
 
 
-def with_person_codes(records: Records, dates: Sequence[date], held: DataFrame) -> DataFrame:
+def with_person_codes(
+    records: Records, dates: Sequence[date], held: DataFrame, births: DataFrame | None = None
+) -> DataFrame:
     """Combine dated rows of people with their birth date, race, sex and legal status.
 
     People without a birth or person record drop out. Every side is distinct before it is joined,
-    so copies never multiply.
+    so copies never multiply. ``births`` can stand in for ``chosen_birth_dates``.
     """
     return (
-        held.join(chosen_birth_dates(records), PERSON)
+        held.join(chosen_birth_dates(records) if births is None else births, PERSON)
         .join(records["ofndr"].distinct(), PERSON)
         .join(legal_statuses_on(records, dates), PERSON_ON_DATE, "left")
     )
 
 
-def people_on(records: Records, dates: Sequence[date], current_stays: DataFrame) -> DataFrame:
+def people_on(
+    records: Records,
+    dates: Sequence[date],
+    current_stays: DataFrame,
+    births: DataFrame | None = None,
+) -> DataFrame:
     """Each held person once per combination of their codes, with their number of ``stays``."""
-    return with_person_codes(records, dates, count_per_key(current_stays, PERSON_ON_DATE, "stays"))
+    held = count_per_key(current_stays, PERSON_ON_DATE, "stays")
+    return with_person_codes(records, dates, held, births)
 
 
 def with_labels(people: DataFrame, labels: Labels) -> DataFrame:

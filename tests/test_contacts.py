@@ -1,7 +1,9 @@
-"""Contact tracing on a chain worked out by hand."""
+"""Contact tracing on chains worked out by hand."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from musterbook import plans
 from tests.support import day, frame, records_of, rows_of
 
@@ -35,3 +37,18 @@ def test_an_exposure_follows_the_order_of_time(spark):
         (6, day("2022-03-04"), False),
         (7, day("2022-03-10"), False),
     ]
+
+
+def test_a_chain_of_fifty_contacts_is_followed_to_its_end(spark):
+    days = [day("2022-01-01") + timedelta(n) for n in range(52)]
+    tables = {
+        "dio_bed": [(bed, "ASH", str(bed)) for bed in range(1, 51)],
+        "dio_ofndr_bed": [
+            (person, n, days[n], days[n + 1]) for n in range(1, 51) for person in (n - 1, n)
+        ],
+    }
+    records, exposed = records_of(spark, tables), frame(spark, "ofndr_num bigint", [(0,)])
+    traced = plans.contact_tracing(spark, records, days[0], exposed=exposed)
+    assert rows_of(traced) == [(n, days[n], n == 0) for n in range(51)]
+    networks = rows_of(plans.cellmate_networks(spark, records))
+    assert networks == [(n, 0, 51, 1 if n in (0, 50) else 2) for n in range(51)]

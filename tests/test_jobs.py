@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from musterbook import Landed, jobs, plans
+from musterbook import Labels, Landed, jobs, plans
 from musterbook.sources import SCHEMAS, declared_schema, read_table
-from musterbook.storage import StoredTable
+from musterbook.storage import RowCountMismatch, StoredTable
 from tests.seven_people import TABLES
 from tests.support import day, defined_rows, frame, records_of, rows_of, stopping_at
 
@@ -49,6 +49,22 @@ def test_a_backfill_keeps_complete_months_and_replaces_a_half_written_one(
     assert complete <= data_files(tmp_path) and not half_written & data_files(tmp_path)
 
 
+def test_a_backfill_does_not_take_another_kind_of_export_for_its_own(spark, tmp_path):
+    records, month = records_of(spark, TABLES), (str(tmp_path), "2022-03-01", "2022-03-31")
+    jobs.export_report(spark, records, str(tmp_path))
+    written = data_files(tmp_path)
+    assert jobs.report_backfill(spark, records, *month).count() == 10
+    for setting, source, form in [
+        ("fan_out", records, {"fan_out": False}),
+        ("format", records, {"file_format": "csv"}),
+        ("labels", records, {"labels": Labels(facilities={})}),
+        ("today", records.current_on("2022-04-16"), {}),
+    ]:
+        with pytest.raises(ValueError, match=f"was exported with {setting}"):
+            jobs.report_backfill(spark, source, *month, **form)
+    assert data_files(tmp_path) == written
+
+
 def test_landing_resumes_and_its_copies_serve_as_a_source(spark, messy_extract, tmp_path):
     root = str(tmp_path)
     with stopping_at("publish_text", call=5):
@@ -101,6 +117,14 @@ def test_a_repair_accounts_for_every_row_and_is_stable(spark, messy_extract, tmp
     assert rows_of(again, *history.columns) == repaired
 
 
+def test_a_repair_that_does_not_add_up_publishes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs.repair, "repeat_rows", lambda rows, _: rows.limit(0))
+    records = records_of(spark, {"ofndr_loc_hist": [(1, 1, "2022-01-01")] * 2})
+    with pytest.raises(RowCountMismatch):
+        jobs.repair_stay_history(spark, records, str(tmp_path))
+    assert not list(tmp_path.glob("*/log/*"))
+
+
 def test_late_records_change_only_the_people_they_concern(spark, tmp_path):
     path = str(tmp_path)
     before = rows_of(jobs.store_report(spark, records_of(spark, TABLES), path).read())
@@ -147,8 +171,15 @@ def test_the_newest_assignment_wins_in_any_order_of_batches(spark, tmp_path, ord
         batch = frame(spark, declared_schema("wrk_prog_assign"), batches[name] * 2)
         table = jobs.upsert_work_assignments(batch, name, str(tmp_path))
     assert rows_of(table.read(), "wrk_slot_id", "end_dt") == [(1, None), (2, day("2022-03-02"))]
-    reasons = Counter(row[-2:] for row in stored(spark, tmp_path / "assignments-quarantine"))
-    assert reasons == {("no_wrk_slot_id", "a"): 2, ("no_ofndr_num", "b"): 2}
+    rejected = [row[-3:] for row in stored(spark, tmp_path / "assignments-quarantine")]
+    assert rejected == [("b", 2, "no_ofndr_num"), ("a", 2, "no_wrk_slot_id")]
+
+
+def test_two_batches_of_one_name_both_keep_their_rejects(spark, tmp_path):
+    for person in (1, 2):
+        batch = frame(spark, declared_schema("wrk_prog_assign"), [(person, None)])
+        jobs.upsert_work_assignments(batch, "latest", str(tmp_path))
+    assert [row[0] for row in stored(spark, tmp_path / "assignments-quarantine")] == [1, 2]
 
 
 def test_the_roster_history_resumes_after_its_last_complete_month(spark, messy_extract, tmp_path):

@@ -156,8 +156,9 @@ def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how, slots):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(joins, "SALT_SLOTS", slots)
     left = frame(spark, "id int, a bigint", [(1, 1), (1, 1), (2, 2), (3, 3), (4, 4), (None, 5)])
-    sizes = {1: 40, 2: 9, 3: 1, None: 20}
-    # The rows of key 2 are all equal, so most of its salts find no partner.
+    sizes = {1: 40, 2: 9, 3: 1, None: 20, 7: 90}
+    # The rows of key 2 are all equal, so most of its salts find no partner. With one slot, key 1
+    # has to share it with the heavier key 7.
     rows = [(key, 0 if key == 2 else n) for key, size in sizes.items() for n in range(size)]
     right = frame(spark, "id bigint, b bigint", rows)
     with settings(spark, LIKE_A_CLUSTER):

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from musterbook import operators, plans
 from musterbook.operators import crowds
-from musterbook.plans.cellmates import CELL, cell_spans
 from musterbook.sources import open_records
 from tests.extracts import write_extract
 from tests.support import LIKE_A_CLUSTER, defined_rows, rows_of, settings
@@ -53,8 +54,9 @@ def test_no_step_needs_all_rows_in_one_place(plan_of, name):
     for line, below in zip(lines, lines[1:]):
         if "SinglePartition" in line:
             assert "partial_" in below
-    # With automatic broadcasts off, only the fixed-size tables of heavy keys remain.
-    assert plan.count("BroadcastExchange") == plan.count("functions=[max(struct(_parts")
+        # With automatic broadcasts off, only the fixed-size tables of salts remain.
+        if "BroadcastExchange" in line:
+            assert "HashAggregate(keys=[_slot#" in below
 
 
 def test_the_report_pushes_dates_and_columns_down_to_the_scans(plan_of):
@@ -81,22 +83,54 @@ def test_spark_splits_a_key_that_holds_a_third_of_the_rows(spark, capsys, join):
     assert "skew=true" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("beds", [1, 3])
-def test_networks_are_exact_when_dormitories_hold_a_third_of_all_rows(
-    spark, sample_extract, tmp_path, monkeypatch, beds
+@pytest.mark.parametrize("dormitories, one_row_in", [(1, 3), (3, 3), (100, 1)])
+def test_networks_are_exact_when_dormitories_hold_many_rows(
+    spark, sample_extract, tmp_path, monkeypatch, dormitories, one_row_in
 ):
-    monkeypatch.setattr(crowds, "CROWD_SPANS", 100)
+    monkeypatch.setattr(crowds, "SPANS_PER_PART", 100)
     records = open_records(spark, sample_extract)
     recent = rows_of(records["dio_ofndr_bed"].where("strt_dt >= '2021-07-01'"))
+    added_beds = [(-n, "DORM", str(n)) for n in range(dormitories)]
     tables = {
-        "dio_bed": [*rows_of(records["dio_bed"]), *((-n, "DORM", str(n)) for n in range(beds))],
+        "dio_bed": rows_of(records["dio_bed"]) + added_beds,
         "dio_ofndr_bed": [
-            (person, bed if n % 3 else -(n // 3 % beds), *dates)
+            (person, bed if n % one_row_in else -(n // one_row_in % dormitories), *dates)
             for n, (person, bed, *dates) in enumerate(recent)
         ],
     }
     extract = write_extract(tmp_path, tables)
-    presence = cell_spans(open_records(spark, extract), None, records.today)
-    assert operators.crowd_number(presence, CELL) is not None
     expected = defined_rows(extract, "cellmate_networks")
     assert rows_of(plans.cellmate_networks(spark, extract)) == expected
+
+
+@pytest.mark.parametrize("name", sorted(EAGER))
+def test_no_written_step_needs_all_rows_in_one_place(spark, plan_of, monkeypatch, name):
+    frame_type = type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda df: df.explain() or writer(df)))
+    plan = plan_of(name)
+    assert plan.count("Physical Plan") > 1
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", ["bed_days_by_legal_status", *sorted(WITH_ARROW)])
+def test_no_shuffle_brings_all_rows_of_a_person_together(plan_of, name):
+    shuffle_keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(name))
+    assert any(keys.startswith("ofndr_num") for keys in shuffle_keys)
+    assert not any(re.fullmatch(r"ofndr_num#\w+", keys) for keys in shuffle_keys)
+
+
+def test_a_person_with_a_third_of_the_rows_is_spread_over_tasks(spark, sample_extract, tmp_path):
+    records = open_records(spark, sample_extract)
+    tables = {"body_loc_cd": rows_of(records["body_loc_cd"])}
+    tables |= {"ofndr": [(1,)], "ofndr_name": [(1, 1)], "ofndr_dob": [(1,)]}
+    for name in ("ofndr_loc_hist", "ofndr_lgl_stat", "ofndr_clfn", "dcpln_case"):
+        rows = rows_of(records[name])[::10]
+        tables[name] = [row if n % 3 else (1, *row[1:]) for n, row in enumerate(rows)]
+    extract = write_extract(tmp_path, tables)
+    for name in ("bed_days_by_legal_status", "month_end_population", *WITH_ARROW):
+        assert rows_of(getattr(plans, name)(spark, extract)) == defined_rows(extract, name)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = plans.person_timeline(spark, extract).select("ofndr_num", F.spark_partition_id())
+        tasks = Counter(task for person, task in placed.collect() if person == 1)
+    assert max(tasks.values()) < tasks.total() / 2

@@ -175,7 +175,8 @@ def test_overlay_histories(spark, by_value):
     }
     x, y = map(winners, layers.values())
     states = {key: (*x[key], *y.get(key, (None, None))) for key in x}
-    overlaid = operators.overlay_histories("id", histories, by_value)
+    period = (FIRST_DAY + timedelta(200), FIRST_DAY + timedelta(1100))
+    overlaid = operators.overlay_histories("id", histories, period, by_value)
     shown = slice(None, None, 2 if by_value else 1)
     columns = ["x", "x_since", "y", "y_since"][shown]
     expected = runs_of({key: state[shown] for key, state in states.items()})
@@ -192,9 +193,9 @@ def test_highest_covering_equals_painting_the_ranges_in_order(ranges):
     assert highest_covering(rows, first, first + lengths, 81).tolist() == painted.tolist()
 
 
-@pytest.mark.parametrize("spans_per_tile", [4, 1000])
-def test_crowds_are_counted_and_connected_without_pairs(spark, monkeypatch, spans_per_tile):
-    monkeypatch.setattr(crowds, "SPANS_PER_TILE", spans_per_tile)
+@pytest.mark.parametrize("spans_per_part", [4, 1000])
+def test_crowds_are_counted_and_connected_without_pairs(spark, monkeypatch, spans_per_part):
+    monkeypatch.setattr(crowds, "SPANS_PER_PART", spans_per_part)
     rng = random.Random(13)
     days = {
         ((rng.randrange(150), rng.randrange(2)), FIRST_DAY + timedelta(rng.randrange(200)))
@@ -206,8 +207,8 @@ def test_crowds_are_counted_and_connected_without_pairs(spark, monkeypatch, span
     df = frame(spark, "id bigint, crowd int, start date, stop date", spans)
 
     expected = {member: n - 1 for member, n in Counter(a for a, _ in meetings).items()}
-    assert dict(rows_of(operators.count_met(df, "id", "n"))) == expected
-    edges = rows_of(operators.crowd_edges(df, "id"))
+    assert dict(rows_of(operators.count_met(df, "id", "crowd", "n"))) == expected
+    edges = rows_of(operators.meeting_edges(df, "id", "crowd"))
     assert len(edges) < len(spans)
     assert groups_of(edges) == groups_of((a, b) for a, b in meetings if a != b)
 
