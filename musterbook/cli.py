@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook import jobs, models, plans, streaming
 from musterbook.dates import to_date
+from musterbook.jobs.retention import PERSONAL_TABLES
 from musterbook.session import build_session
 from musterbook.sources import Catalog, Database, Extract, Landed, read_query, read_table
 from musterbook.sources.records import Connector
-from musterbook.storage import EXPORT_FORMATS
+from musterbook.storage import EXPORT_FORMATS, StoredTable
 
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, models) for name in package.__all__
@@ -88,6 +89,16 @@ def build_parser() -> ArgumentParser:
     assignments = command("assignments", _assignments, _root_option)
     assignments.add_argument("batch", help="the Parquet file or folder of edited assignments")
 
+    research = command("research", _research, _source_options, _root_option)
+    research.add_argument("--secret-file", type=Path, required=True, help="the key for pseudonyms")
+    research.add_argument("--min-group", type=int, default=5, help="mask rarer traits")
+
+    purge = command("purge", _purge, _root_option)
+    purge.add_argument("--cutoff", type=to_date, required=True, help="remove people gone before")
+
+    sync = command("sync", _sync, _source_options, _root_option)
+    sync.add_argument("--previous", metavar="FOLDER", help="the extract that was synced last")
+
     follow = command("follow", _follow, _source_options, _root_option)
     follow.add_argument("job", choices=FEED_JOBS)
     follow.add_argument("feeds", help="a folder with a folder of arriving files per source table")
@@ -216,6 +227,30 @@ def _assignments(spark: SparkSession, options: Namespace) -> None:
     jobs.upsert_work_assignments(spark.read.parquet(options.batch), options.batch, options.root)
 
 
+def _research(spark: SparkSession, options: Namespace) -> None:
+    """Store the custody spells under pseudonyms, for outside researchers."""
+    secret = options.secret_file.read_text().strip()
+    jobs.research_extract(spark, _source(options), secret, options.root, options.min_group)
+
+
+def _purge(spark: SparkSession, options: Namespace) -> None:
+    """Remove people who have long been gone from the landed tables, and show the counts."""
+    tables = {name: StoredTable(spark, f"{options.root}/{name}") for name in PERSONAL_TABLES}
+    jobs.purge_expired(tables, options.cutoff).show(truncate=False)
+
+
+def _sync(spark: SparkSession, options: Namespace) -> None:
+    """Store the history tables, or update them by what has changed since the previous extract."""
+    source = _source(options)
+    if options.previous is None:
+        jobs.store_histories(spark, source, options.root)
+        return
+    log_root = f"{options.root}/changes/{source.today}"
+    changes = jobs.log_changes(spark, Extract(options.previous, source.today), source, log_root)
+    jobs.apply_changes(spark, log_root, options.root)
+    changes.groupBy("source_table", "change").count().show()
+
+
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Keep a stored table current from feeds of records."""
     source, path, every = _source(options), f"{options.root}/{options.job}", options.every
@@ -237,5 +272,5 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
             query = streaming.track_filing_runs(feed("dcpln_case"), path, every)
         case "stay-writeups":
             feeds = (feed("ofndr_loc_hist"), feed("dcpln_case"))
-            query = streaming.track_writeups_in_stay(*feeds, path, source.today, every)
+            query = streaming.track_writeups_in_stay(*feeds, path, every)
     query.awaitTermination()

@@ -14,7 +14,7 @@ from musterbook.functions.dates import (
     year_of,
 )
 from musterbook.functions.labels import Prefix, Rules, band, first_that_applies, flag_label, recode
-from musterbook.functions.text import join_text, title_case, trim_whitespace
+from musterbook.functions.text import hmac_sha256, join_text, title_case, trim_whitespace
 
 __all__ = [
     "PERIOD_STYLES",
@@ -27,6 +27,7 @@ __all__ = [
     "days_between",
     "first_that_applies",
     "flag_label",
+    "hmac_sha256",
     "join_text",
     "latest_first",
     "month_start",

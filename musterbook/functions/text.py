@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -21,3 +22,12 @@ def title_case(text: Column | str) -> Column:
 def join_text(pieces: Iterable[Column | str], separator: str, null_text: str) -> Column:
     """Concatenate the pieces, writing ``null_text`` for a null one instead of skipping it."""
     return F.concat_ws(separator, *(F.coalesce(piece, F.lit(null_text)) for piece in pieces))
+
+
+def hmac_sha256(secret: str, message: Column) -> Column:
+    """The keyed hash of a text by RFC 2104, in lower-case hexadecimal; both count as UTF-8."""
+    key, block = secret.encode(), hashlib.sha256().block_size
+    key = (hashlib.sha256(key).digest() if len(key) > block else key).ljust(block, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)

@@ -1,6 +1,7 @@
 """Batch jobs that write exports and stored tables. All of them can be stopped and run again."""
 
 from musterbook.jobs.assignments import upsert_work_assignments
+from musterbook.jobs.extract_changes import apply_changes, log_changes, store_histories
 from musterbook.jobs.landing import land_source_tables, profile_source
 from musterbook.jobs.late_records import merge_late_records, store_report
 from musterbook.jobs.month_end import (
@@ -10,20 +11,30 @@ from musterbook.jobs.month_end import (
     summarize_exports,
 )
 from musterbook.jobs.repair import repair_stay_history
+from musterbook.jobs.research import research_extract, trial_research_extract
+from musterbook.jobs.retention import purge_copies, purge_expired, store_personal_tables
 from musterbook.jobs.roster_history import roster_history_merge
 from musterbook.jobs.text_extract import load_filing_extract
 
 __all__ = [
+    "apply_changes",
     "export_missing",
     "export_report",
     "land_source_tables",
     "load_filing_extract",
+    "log_changes",
     "merge_late_records",
     "profile_source",
+    "purge_copies",
+    "purge_expired",
     "repair_stay_history",
     "report_backfill",
+    "research_extract",
     "roster_history_merge",
+    "store_histories",
+    "store_personal_tables",
     "store_report",
     "summarize_exports",
+    "trial_research_extract",
     "upsert_work_assignments",
 ]

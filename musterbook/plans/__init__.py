@@ -52,6 +52,7 @@ from musterbook.plans.population import (
     release_outlook,
     roster_changes,
 )
+from musterbook.plans.releases import release_reconciliation
 from musterbook.plans.report import institutional_report, institutional_report_no_fan_out
 from musterbook.plans.reviews import (
     custody_level_transitions,
@@ -72,7 +73,7 @@ from musterbook.plans.segregation import (
     segregation_after_filing,
     segregation_days_by_type,
 )
-from musterbook.plans.work import wage_ceiling
+from musterbook.plans.work import wage_ceiling, work_program_matched_cohort
 
 __all__ = [
     "admissions_and_discharges",
@@ -119,6 +120,7 @@ __all__ = [
     "prolonged_segregation",
     "release_dates",
     "release_outlook",
+    "release_reconciliation",
     "repeat_writeups",
     "report_row_inflation",
     "return_to_custody_rates",
@@ -134,6 +136,7 @@ __all__ = [
     "transfer_matrix",
     "unsentenced_time_held",
     "wage_ceiling",
+    "work_program_matched_cohort",
     "writeup_counts",
     "writeup_rates",
     "writeups_hidden_by_transfer",

@@ -1,13 +1,31 @@
-"""Jobs and wages."""
+"""Jobs, wages, and whether work goes with fewer returns to custody."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.dates import DateLike
+from musterbook.functions import date_literal
+from musterbook.operators import START, STOP, join_summary, span_days
 from musterbook.plans.attributes import current_jobs
-from musterbook.sources import Source
+from musterbook.plans.history import of_people
+from musterbook.plans.movements import spells
+from musterbook.sources import PERSON, Records, Source, open_records
+from musterbook.storage import materialize
+
+log = logging.getLogger(__name__)
+
+# What a spell and its control must agree on, and what is shown of both.
+_STRATUM = ["year", "is_first"]
+_CONTROL_COLUMNS = {
+    PERSON: "control_num",
+    "spell_start": "control_start",
+    "days": "control_days",
+    "returned": "control_returned",
+}
 
 
 def wage_ceiling(spark: SparkSession, source: Source, as_of: DateLike | None = None) -> DataFrame:
@@ -26,3 +44,68 @@ def wage_ceiling(spark: SparkSession, source: Source, as_of: DateLike | None = N
             F.coalesce(F.sum(pay), F.lit(0)).cast("decimal(28,2)").alias("weekly_pay"),
         )
     )
+
+
+def work_program_matched_cohort(
+    spark: SparkSession, source: Source, horizon_days: int = 365
+) -> DataFrame:
+    """Pair each spell in which a job began with the most similar spell in which none did.
+
+    Only spells that ended more than ``horizon_days`` ago count, so that ``returned``, a new spell
+    within that time, is known. A control ended in the same year, is likewise a first spell or not,
+    and is the closest in length, within a fifth; ties go to the lowest person number, then the
+    earliest start. One control may serve many spells. The two return rates are logged.
+    """
+    cases = materialize(_observed_spells(open_records(spark, source), horizon_days))
+    length = [*_STRATUM, "days"]
+    # One control per length is enough, so the windows are bounded by the calendar.
+    control = F.when(~F.col("has_work"), F.struct(*_CONTROL_COLUMNS))
+    lengths = cases.groupBy(*length).agg(F.min(control).alias("control"))
+
+    def nearest(order: Column) -> Column:
+        found = F.last("control", True).over(Window.partitionBy(*_STRATUM).orderBy(order))
+        gap = F.abs(found["days"] - F.col("days"))
+        return F.when(5 * gap <= F.col("days"), F.struct(gap.alias("gap"), found.alias("control")))
+
+    best = F.least(nearest(F.asc("days")), nearest(F.desc("days")))["control"]
+    matches = lengths.select(*length, best.alias("control"))
+    pairs = join_summary(cases.where("has_work"), matches, length).select(
+        *_CONTROL_COLUMNS,
+        *(F.col("control")[own].alias(name) for own, name in _CONTROL_COLUMNS.items()),
+    )
+    is_matched = F.col("control_num").isNotNull()
+    outcome = pairs.agg(
+        F.avg(F.when(is_matched, F.col("returned").cast("int"))),
+        F.avg(F.col("control_returned").cast("int")),
+        F.count_if(~is_matched),
+    ).first()
+    log.info("return rate with work: %s; of the controls: %s; without a control: %d", *outcome)
+    return pairs
+
+
+def _observed_spells(records: Records, horizon_days: int) -> DataFrame:
+    """The spells whose outcome is known, with their stratum, ``returned`` and ``has_work``."""
+    job_starts = of_people(records["wrk_prog_assign"]).select(
+        PERSON, F.col("wrk_prog_strt_dt").alias(START), F.col("wrk_prog_strt_dt").alias("job")
+    )
+    backwards = Window.partitionBy(PERSON).orderBy(F.desc(START))
+    days_free = F.datediff(F.lag(START).over(backwards), STOP)
+    return (
+        spells(records)
+        .unionByName(job_starts.dropna(), allowMissingColumns=True)
+        .groupBy(PERSON, START)
+        .agg(F.max(STOP).alias(STOP), F.max("job").alias("job"))
+        .withColumn("next_job", F.min("job").over(backwards))
+        .where(F.col(STOP).isNotNull())
+        .select(
+            PERSON,
+            F.col(START).alias("spell_start"),
+            STOP,
+            span_days().alias("days"),
+            (days_free <= horizon_days).eqNullSafe(True).alias("returned"),
+            (F.col("next_job") < F.col(STOP)).eqNullSafe(True).alias("has_work"),
+            F.year(STOP).alias("year"),
+            F.lead(START).over(backwards).isNull().alias("is_first"),
+        )
+        .where(F.date_add(STOP, horizon_days) < date_literal(records.today))
+    )
