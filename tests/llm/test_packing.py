@@ -87,14 +87,15 @@ def test_an_empty_table_has_no_pieces(spark):
 def test_the_sample_corpus_is_packed_tightly_at_sentence_ends(spark, sample_extract):
     texts = sample_column(sample_extract, "documents", "text")
     ids = dict(zip(texts, whole_ids(tokenizer_file(), texts.values())))
-    full_stop = whole_ids(tokenizer_file(), ["."])[0][0]
+    vocabulary = Tokenizer.from_file(tokenizer_file()).get_vocab()
+    stops = {n for token, n in vocabulary.items() if token.endswith((".</w>", "!</w>", "?</w>"))}
     pieces, placed = in_sequence_order(packed_documents(spark, sample_extract), 4096), Counter()
     clean_ends = 0
     for piece in pieces:
         own = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
         assert (piece["start"], piece["ids_crc32"]) == (placed[piece["doc_id"]], zlib.crc32(own))
         placed[piece["doc_id"]] += piece["length"]
-        clean_ends += own[-1] in (2, full_stop)
+        clean_ends += own[-1] in {2, *stops}
     assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
     assert placed.total() > 0.99 * 4096 * len({piece["sequence_id"] for piece in pieces})
     assert clean_ends > 0.99 * len(pieces)
