@@ -150,8 +150,8 @@ class _Graph:
         """Those members that might still link to another component in their ``group``.
 
         A member has a ``size`` and a ``reach``: the largest size that it could be linked with. The
-        result adds its ``component``, and the group's number of ``members`` and smallest node, the
-        ``hub``.
+        result adds its ``component``, and the group's number of ``members`` and its ``hub``, the
+        node with the most reach.
         """
         members = self.with_component(members.select("group", "node", "size", "reach"))
         groups = (
@@ -161,7 +161,7 @@ class _Graph:
                 F.count("*").alias("members"),
                 F.min("size").alias("least_size"),
                 F.max("reach").alias("most_reach"),
-                F.min_by("node", "size").alias("hub"),
+                F.max_by("node", "reach").alias("hub"),
             )
             .where("mixed")
         )
@@ -192,7 +192,7 @@ def _settle_branches(graph: _Graph, branches: DataFrame) -> None:
     if not crowded.isEmpty():
         crowded_sets = restrict_to(graph.sets, crowded, ["node"])
         regrouped = graph.unsettled(_by_rare_shingles(crowded_sets, graph.min_percent))
-        # In texts built around one passage, whatever links at all links with the shortest.
+        # The hub has the least text of its own, so nearly all that links in a group links with it.
         hubs = graph.with_component(regrouped.select(F.col("hub").alias("node")).distinct())
         outside = regrouped.join(hubs.toDF("hub", "component"), ["hub", "component"], "left_anti")
         graph.compare(outside.withColumnRenamed("hub", "other"))
