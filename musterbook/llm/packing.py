@@ -143,13 +143,24 @@ class _Encoder:
         return self._tokenizer.encode(string, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[bytes]) -> Tokens:
-        ids, counts = [], []
-        for first in range(0, len(words), self._WORDS_PER_CALL):
-            part = [w.decode(errors="replace") for w in words[first : first + self._WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        """Words of a-z go straight to the model. The others are encoded together, as sentences."""
+        ids, owners, others, split = [], [], [], self._tokenizer.model.tokenize
+        for number, word in enumerate(words):
+            if word.isalpha() and word.islower():
+                ids += [token.id for token in split(word.decode())]
+                owners += [number] * (len(ids) - len(owners))
+            else:
+                others.append(number)
+        for first in range(0, len(others), self._WORDS_PER_CALL):
+            numbers = others[first : first + self._WORDS_PER_CALL]
+            strings = [words[number].decode(errors="replace") for number in numbers]
+            encoding = self._tokenizer.encode(" ".join(strings), add_special_tokens=False)
+            owner_of_character = np.repeat(numbers, [len(string) + 1 for string in strings])
             ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(part)))
-        return np.array(ids, np.int32), offsets_of(np.concatenate(counts))
+            owners += owner_of_character[[start for start, _ in encoding.offsets]].tolist()
+        owners = np.array(owners, np.intp)
+        in_order = np.array(ids, np.int32)[np.argsort(owners, kind="stable")]
+        return in_order, offsets_of(np.bincount(owners, minlength=len(words)))
 
 
 def _pack_shard(
