@@ -6,12 +6,14 @@ pieces is a batched Viterbi search over the words that a worker hasn't met befor
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -31,6 +33,7 @@ from musterbook.llm.word_cache import PerWorker, Tokens, WordCache
 # What stands for a space in pieces.
 SPACE = "▁"
 
+_CHUNK_BYTES = 2**20
 _IDS_PER_PASS = 2**17
 
 
@@ -81,16 +84,27 @@ class PieceModel:
 
         A character without a piece becomes its bytes, or the unknown id in a model without those.
         """
-        tools = PerWorker(
-            lambda: (SentencePieceProcessor(model_proto=self.definition), WordCache(self._split))
-        )
+        tokenize = self._tokenizer()
 
-        def encode_texts(texts: Texts) -> dict[str, pa.Array]:
-            model, cache = tools.get()
-            normalized = Texts.of([model.normalize(string) for string in texts.strings()])
-            return {"ids": list_array(*cache.tokenize(normalized, _words(normalized)))}
+        def as_lists(texts: Texts) -> dict[str, pa.Array]:
+            return {"ids": list_array(*tokenize(texts))}
+
+        return map_texts(text, as_lists, "ids array<int>", _CHUNK_BYTES)["ids"]
+
+    def encode_and_check(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` of ``encode``, and whether they decode to the text, ``round_trip``.
+
+        They don't where the model normalizes something away, or the text itself contains ``SPACE``.
+        """
+        tokenize = self._tokenizer()
 
-        return map_texts(text, encode_texts, "ids array<int>", chunk_bytes=2**21)["ids"]
+        def there_and_back(texts: Texts) -> dict[str, pa.Array]:
+            ids, offsets = tokenize(texts)
+            decoded = _spell(self.surfaces, self.loses_space, ids, offsets)
+            intact = pc.equal(decoded, pa.array(texts.strings(), pa.binary()))
+            return {"ids": list_array(ids, offsets), "round_trip": intact}
+
+        return map_texts(text, there_and_back, "ids array<int>, round_trip boolean", _CHUNK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of each array of ids; a null array is the empty text.
@@ -114,6 +128,18 @@ class PieceModel:
 
         return F.make_valid_utf8(F.arrow_udf(decode_lists, "binary")(ids).cast("string"))
 
+    def _tokenizer(self) -> Callable[[Texts], Tokens]:
+        tools = PerWorker(
+            lambda: (SentencePieceProcessor(model_proto=self.definition), WordCache(self._split))
+        )
+
+        def tokenize(texts: Texts) -> Tokens:
+            model, cache = tools.get()
+            normalized = Texts.of([model.normalize(string) for string in texts.strings()])
+            return cache.tokenize(normalized, _words(normalized))
+
+        return tokenize
+
     def _split(self, words: list[bytes]) -> Tokens:
         points, offsets = code_points([word.decode() for word in words])
         chosen = self.search.split(points, offsets)

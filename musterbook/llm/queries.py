@@ -49,12 +49,8 @@ def encoded_documents(
     """Each document's SentencePiece ``ids``, and whether decoding them gives its text back."""
     model = PieceModel.load(_tokenizer_file(tokenizer_dir, PIECE_MODEL))
     docs = read_corpus_table(spark, folder, "documents")
-    return docs.select("doc_id", "text", model.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (model.decode("ids") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = docs.select("doc_id", model.encode_and_check("text").alias("found"))
+    return encoded.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.*")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

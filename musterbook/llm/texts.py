@@ -183,9 +183,10 @@ def map_texts(
     Only the text crosses to Python, in Arrow batches, and nothing is shuffled.
     """
 
-    def apply(values: pa.Array) -> pa.Array:
-        results = [pa.record_batch(function(texts)) for _, texts in chunks_of(values, chunk_bytes)]
-        return pa.concat_batches(results).to_struct_array()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for _, texts in chunks_of(values, chunk_bytes):
+                yield pa.record_batch(function(texts)).to_struct_array()
 
     column = F.col(text) if isinstance(text, str) else text
     return F.arrow_udf(apply, fields)(column.cast("binary"))

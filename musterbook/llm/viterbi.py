@@ -15,6 +15,8 @@ import numpy as np
 from musterbook.llm.texts import GOLDEN, code_points, mix, owners_of, sum_per_item
 
 _MEMO_BITS = 20
+# A key without this many low bits says where among the sorted keys its search begins.
+_KEY_REST = 46
 
 
 class Viterbi:
@@ -30,9 +32,11 @@ class Viterbi:
         self._scores = np.array([*vocabulary.values(), min(vocabulary.values()) - 10])
         numbers = {piece[:stop]: -1 for piece in vocabulary for stop in range(1, len(piece))}
         numbers |= {piece: number for number, piece in enumerate(vocabulary)}
-        keys = _keys(list(numbers))
+        keys = np.append(_keys(list(numbers)), np.uint64(2**64 - 1))
         order = np.argsort(keys)
-        self._keys, self._numbers = keys[order], np.array([*numbers.values()], np.int32)[order]
+        self._keys, self._numbers = keys[order], np.array([*numbers.values(), -1], np.int32)[order]
+        leading_bits = np.arange(2 ** (64 - _KEY_REST), dtype=np.uint64) << _KEY_REST
+        self._directory = np.searchsorted(self._keys, leading_bits).astype(np.int32)
         self._merges = _Merges(vocabulary) if byte_pair else None
         self._memo: np.ndarray | None = None
 
@@ -78,7 +82,11 @@ class Viterbi:
 
     def _probe(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each key begins some piece, and the piece that it is, or -1."""
-        at = np.searchsorted(self._keys[:-1], keys)
+        at = self._directory.take((keys >> _KEY_REST).view(np.int64))
+        behind = np.flatnonzero(self._keys.take(at) < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._keys[at[behind]] < keys[behind]]
         known = self._keys[at] == keys
         return known, np.where(known, self._numbers[at], -1)
 
