@@ -27,7 +27,7 @@ from musterbook.llm.word_cache import PerWorker, Tokens, WordCache
 BLOCK_BYTES = 2**23
 
 # A token that ends a sentence or holds a line feed, which byte-level vocabularies spell "Ċ".
-_SENTENCE_END = re.compile(r"[.!?][\"')\]]*(</w>)?$|[\nĊ]")
+_SENTENCE_END = r"[.!?][\"')\]]*{word_end}$|[\nĊ]"
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
@@ -128,8 +128,10 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
-        self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_sentence[[i for token, i in vocabulary.items() if _SENTENCE_END.search(token)]] = True
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        sentence_end = re.compile(_SENTENCE_END.format(word_end=re.escape(word_end)))
+        closing = [number for token, number in vocabulary.items() if sentence_end.search(token)]
+        self.ends_sentence = np.isin(np.arange(max(vocabulary.values()) + 1), closing)
         by_word = self._encode_words(self._PROBE.encode().split())[0].tolist()
         self._cache = WordCache(self._encode_words) if by_word == self._whole(self._PROBE) else None
 
@@ -164,7 +166,10 @@ class _Encoder:
 
 
 def _pack_shard(
-    encoder: PerWorker[_Encoder], end_id: int, costs: PackingCosts, batches: Iterator[pa.RecordBatch]
+    encoder: PerWorker[_Encoder],
+    end_id: int,
+    costs: PackingCosts,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     packed = 0
     for block in rebatched(batches, "text", BLOCK_BYTES):
@@ -177,7 +182,8 @@ def _pack_shard(
         cuts = best_cuts(*_allowed_cuts(documents, ends_sentence, costs), costs)
 
         edges = np.union1d(cuts, documents)
-        document, sequence = (np.searchsorted(a, edges[:-1], "right") - 1 for a in (documents, cuts))
+        document = np.searchsorted(documents, edges[:-1], "right") - 1
+        sequence = np.searchsorted(cuts, edges[:-1], "right") - 1
         buffers = [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(stream)]
         yield pa.record_batch(
             {
