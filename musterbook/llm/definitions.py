@@ -67,7 +67,8 @@ WITH texts AS (
     SELECT *, lag(start + 400) OVER (PARTITION BY doc_id ORDER BY start) AS reached FROM repeated
     QUALIFY reached IS NULL OR reached < start
 ), kept AS (
-    SELECT doc_id, any_value(octet_length(bytes)) AS n_bytes, count(*) FILTER (is_window) AS n_spans,
+    SELECT doc_id, any_value(octet_length(bytes)) AS n_bytes,
+        count(*) FILTER (is_window) AS n_spans,
         unhex(string_agg(hex(bytes[coalesce(reached, 0) + 1 : start]), '' ORDER BY start)) AS rest
     FROM gaps JOIN texts USING (doc_id) GROUP BY doc_id
 )

@@ -28,6 +28,7 @@ from musterbook.llm.texts import (
     sum_per_item,
 )
 from musterbook.llm.training import Calibration
+from musterbook.operators import join_summary
 from musterbook.storage import Scratch
 
 UNDETERMINED = "und"
@@ -211,7 +212,10 @@ def _cross_entropies(
 
 
 def _count_ngrams(known: DataFrame, max_ngrams: int) -> pa.Table:
-    """The commonest 4-grams of each language: their ``count``, and that for the ``trial`` model."""
+    """The commonest 4-grams of each language: their ``count``, and that for the ``trial`` model.
+
+    They are put in narrow tiers by count, so a small histogram shows where a model is full.
+    """
     partial_counts = known.mapInArrow(
         partial(_count_batches, _alphabet()), "lang string, gram long, count long, trial long"
     )
@@ -302,6 +306,7 @@ def _calibrate(
             .agg(F.round(F.sum(F.expr("bits * length")) / F.sum("length"), 6).alias("usual"))
         )
         misfit = _misfit(F.greatest(F.expr("bits - usual"), F.lit(0)), F.col("length"))
-        histogram = examples.join(usual, "model").groupBy(F.round(misfit, 2), F.expr("lang = model"))
+        compared = join_summary(examples, usual, ["model"])
+        histogram = compared.groupBy(F.round(misfit, 2), F.expr("lang = model"))
         bins = [*sorted(histogram.count().collect()), (0, True, 1), (_SYMBOL_BITS, False, 1)]
         return dict(usual.collect()), Calibration.fit(*np.array(bins, float).T)

@@ -207,7 +207,7 @@ def _by_rare_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     because all that they share comes from there on. The commoner shingles of a set leave too few
     for a link and form no groups.
     """
-    uses = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("group"))
+    uses = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS group")
     shared = uses.groupBy("group").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
     return (
@@ -235,5 +235,5 @@ def _pairs_across_components(members: DataFrame) -> DataFrame:
         join_salted(outsiders, members, ["group"])
         .where("component = largest OR component < out.component")
         .where("size <= out.reach AND out.size <= reach")
-        .select(F.greatest("node", "out.node").alias("node"), F.least("node", "out.node").alias("other"))
+        .selectExpr("greatest(node, out.node) AS node", "least(node, out.node) AS other")
     )

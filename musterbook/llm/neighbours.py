@@ -53,7 +53,7 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     with shuffles_released(spark), Scratch(spark) as scratch:
         vectors, queries = scratch.table(_usable(vectors)), scratch.table(_usable(queries))
-        square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)
+        square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x**2)
         longest = F.max(F.size("embedding"))
         count, width, max_norm = vectors.agg(F.count("*"), longest, F.sqrt(F.max(square))).first()
         query_width = queries.agg(longest).first()[0]
@@ -193,7 +193,8 @@ def _best(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, width: int, k:
         scores += own.take(asker) * theirs.take(found)
     order = np.lexsort([ids[found], -scores, asker])
     top = order[np.arange(len(order)) - np.searchsorted(asker, asker) < k]
-    return pa.table({"query_id": query_ids[asker[top]], "vec_id": ids[found[top]], "score": scores[top]})
+    columns = [query_ids[asker[top]], ids[found[top]], scores[top]]
+    return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:

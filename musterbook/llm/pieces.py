@@ -92,7 +92,7 @@ class PieceModel:
         return map_texts(text, as_lists, "ids array<int>", _CHUNK_BYTES)["ids"]
 
     def encode_and_check(self, text: Column | str) -> Column:
-        """A struct of the ``ids`` of ``encode``, and whether they decode to the text, ``round_trip``.
+        """A struct of the ``ids``, and ``round_trip``: whether they decode to the very same text.
 
         They don't where the model normalizes something away, or the text itself contains ``SPACE``.
         """

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from musterbook.llm.texts import (
@@ -112,11 +111,12 @@ def fit_quality_model(
     texts, targets = labelled_sample(docs, labels, label, max_rows, max_bytes)
     weights, bias, unseen_margins = np.zeros(_NO_BUCKET + 1), 0.0, np.zeros(len(targets))
     if len(set(targets)) == 2:
-        features = _FeatureMatrix.of(texts)
+        sample = [_Features.of(*chunk) for chunk in chunks_of(texts)]
         folds = np.argsort(np.argsort(targets, kind="stable")) % _CALIBRATION_FOLDS
         for fold in range(_CALIBRATION_FOLDS):
-            solution = features.regress(targets, folds != fold, penalty)
-            unseen_margins[folds == fold] = features.margins(solution)[folds == fold]
+            solution = _regress(sample, targets, folds != fold, penalty)
+            margins = np.concatenate([part.margins(solution) for part in sample])
+            unseen_margins[folds == fold] = margins[folds == fold]
             weights[:-1] += solution[:-1] / _CALIBRATION_FOLDS
             bias += solution[-1] / _CALIBRATION_FOLDS
     return QualityModel(weights.astype(np.float32), bias, Calibration.fit(unseen_margins, targets))
@@ -185,44 +185,49 @@ def _share(offsets: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _FeatureMatrix:
-    """The sample's features, row by row. A solution has one weight per bucket, then the bias."""
+class _Features:
+    """The features of some ``rows`` of the sample, as a sparse matrix.
 
+    A solution has one weight per bucket, and then the bias.
+    """
+
+    rows: slice
     buckets: np.ndarray
     values: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, sample: pa.Array) -> _FeatureMatrix:
-        buckets, values, counts = [], [], []
-        for _, texts in chunks_of(sample):
-            words = texts.words()
-            cells, shares = [], []
-            for found, offsets in _ngram_buckets(texts, words, texts.hashes(words)):
-                rows = owners_of(offsets)[found != _NO_BUCKET]
-                cells.append(rows * _NO_BUCKET + found[found != _NO_BUCKET])
-                shares.append(_share(offsets)[rows])
-            filled, cell_of = np.unique(np.concatenate(cells), return_inverse=True)
-            buckets.append(filled % _NO_BUCKET)
-            values.append(np.bincount(cell_of, np.concatenate(shares)).astype(np.float32))
-            counts.append(np.bincount(filled // _NO_BUCKET, minlength=len(texts)))
-        offsets = offsets_of(np.concatenate(counts))
-        return cls(np.concatenate(buckets), np.concatenate(values), offsets)
+    def of(cls, rows: slice, texts: Texts) -> _Features:
+        words, cells, shares = texts.words(), [], []
+        for buckets, offsets in _ngram_buckets(texts, words, texts.hashes(words)):
+            owners = owners_of(offsets)[buckets != _NO_BUCKET]
+            cells.append(owners * _NO_BUCKET + buckets[buckets != _NO_BUCKET])
+            shares.append(_share(offsets)[owners])
+        filled, cell_of = np.unique(np.concatenate(cells), return_inverse=True)
+        values = np.bincount(cell_of, np.concatenate(shares)).astype(np.float32)
+        offsets = offsets_of(np.bincount(filled // _NO_BUCKET, minlength=len(texts)))
+        return cls(rows, (filled % _NO_BUCKET).astype(np.int32), values, offsets)
 
     def margins(self, solution: np.ndarray) -> np.ndarray:
-        terms = solution.astype(np.float32).take(self.buckets)
-        terms *= self.values
-        return sum_per_item(terms, self.offsets, np.float32) + solution[-1]
-
-    def regress(self, targets: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
-        """The ridge-penalized logistic regression on the ``used`` rows."""
-
-        def objective(solution: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, slopes = log_loss(self.margins(solution), targets, used / used.sum())
-            terms = np.repeat(slopes, np.diff(self.offsets))
-            terms *= self.values
-            weights = solution[:-1]
-            gradient = np.bincount(self.buckets, terms, _NO_BUCKET) + penalty * weights
-            return loss + penalty / 2 * (weights @ weights), np.append(gradient, slopes.sum())
-
-        return minimize(objective, np.zeros(_NO_BUCKET + 1), steps=25)
+        terms = solution.take(self.buckets) * self.values
+        return sum_per_item(terms, self.offsets, np.float64) + solution[-1]
+
+
+def _regress(
+    sample: list[_Features], targets: np.ndarray, used: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The ridge-penalized logistic regression on the ``used`` rows."""
+    shares = used / used.sum()
+
+    def objective(solution: np.ndarray) -> tuple[float, np.ndarray]:
+        gradient = np.append(penalty * solution[:-1], 0)
+        total = gradient @ solution / 2
+        for part in sample:
+            loss, slopes = log_loss(part.margins(solution), targets[part.rows], shares[part.rows])
+            terms = np.repeat(slopes, np.diff(part.offsets)) * part.values
+            np.add.at(gradient, part.buckets, terms)
+            gradient[-1] += slopes.sum()
+            total += loss
+        return total, gradient
+
+    return minimize(objective, np.zeros(_NO_BUCKET + 1), steps=25)

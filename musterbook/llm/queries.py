@@ -56,7 +56,7 @@ def encoded_documents(
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page, by ``URL_RULES`` and then by the reputation of its host.
 
-    A page whose path ends in a document's id, as ``/en/17.html`` does, takes that document's labels.
+    A page whose path ends in a document's id, like ``/en/17.html``, takes that document's labels.
     It is bad if the document is toxic or of low quality.
     """
     pages = read_corpus_table(spark, folder, "pages")
@@ -69,7 +69,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts, the verdict of the fixed rules, and that of the quality classifier."""
+    """Each document's counts, the verdict of the fixed rules, and that of the classifier."""
     docs = read_corpus_table(spark, folder, "documents")
     model = fit_quality_model(docs, read_corpus_table(spark, folder, "labels"))
     return docs.select("doc_id", model.assess("text").alias("found")).select("doc_id", "found.*")
@@ -77,7 +77,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when all repeats of 400 bytes go, and a digest of what it keeps."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
+    removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)")
     return find_repeats(read_corpus_table(spark, folder, "documents")).select(
         "doc_id",
         (F.length("kept") + removed).alias("n_bytes"),
@@ -89,9 +89,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of these documents lies in sequences of 4096 tokens, with its checksum."""
-    pieces = pack_documents(docs, _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER), END_OF_DOCUMENT)
+    tokenizer = _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pack_documents(docs, tokenizer, END_OF_DOCUMENT).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed_documents(

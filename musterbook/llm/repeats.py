@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) ->
 
 
 def _cut(docs: DataFrame, min_length: int, batches: int, whole_characters: bool) -> DataFrame:
-    """Each whole ``row`` with its ``spans`` and ``kept`` bytes. Only affected texts visit Python."""
+    """Each ``row`` with its ``spans`` and ``kept`` bytes. Only affected texts visit Python."""
     ranges_by_row = _repeated_ranges(docs.select(*row_key(), "text"), min_length, batches)
     text = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
     affected = F.col("ranges").isNotNull()
@@ -71,18 +71,19 @@ def _cut(docs: DataFrame, min_length: int, batches: int, whole_characters: bool)
         docs.select(*row_key(), F.struct("*").alias("row"))
         .join(ranges_by_row, ROW_KEY, "left")
         .withColumn("cut", outcome)
-        .select("row", "cut.spans", F.when(affected, F.col("cut.kept")).otherwise(text).alias("kept"))
+        .withColumn("kept", F.when(affected, F.col("cut.kept")).otherwise(text))
+        .select("row", "cut.spans", "kept")
     )
 
 
 def _repeated_ranges(texts: DataFrame, length: int, batches: int) -> DataFrame:
-    """For each row that has any, ``ranges`` that cover just its repeated bytes; they may overlap."""
+    """For each row with repeated bytes, ``ranges`` that cover just these; they may overlap."""
     spark = texts.sparkSession
     with shuffles_released(spark), Scratch(spark) as scratch:
         suffixes = sample_suffixes(texts, length).withColumn("batch", F.pmod("row_hash", batches))
         suffixes = scratch.table(suffixes, partition_by="batch")
         index = SuffixIndex(scratch, shuffle_partitions(spark))
-        found = [index.add(suffixes.where(F.col("batch") == n).drop("batch")) for n in range(batches)]
+        found = [index.add(suffixes.where(f"batch = {n}").drop("batch")) for n in range(batches)]
         scratch.clear(keep=found)
         matches = reduce(DataFrame.union, found)
 
@@ -163,7 +164,8 @@ def _window_lists(
     seed, parts, row_id, row_hash = (
         np.repeat(contexts[name].to_numpy(), counts) for name in ("seed", "parts", *ROW_KEY)
     )
-    fingerprint = run_hashes(pieces.data, length)[ranges(pieces.offsets[:-1], counts)].view(np.int64)
+    windows = ranges(pieces.offsets[:-1], counts)
+    fingerprint = run_hashes(pieces.data, length)[windows].view(np.int64)
     _, witnesses, kinds, copies = np.unique(
         fingerprint, return_index=True, return_inverse=True, return_counts=True
     )

@@ -2,8 +2,8 @@
 
 A full suffix array is several times the size of its text. For repeats of hundreds of bytes a sample
 of the suffixes is enough, if the sample depends on content alone: every window of ``length`` bytes
-elects the suffix within it whose first eight bytes hash lowest. Equal windows elect the same offset,
-so their suffixes agree on the first ``depth`` bytes and meet in suffix order. None is missed.
+elects the suffix within it whose first eight bytes hash lowest. Equal windows elect the same
+offset, so their suffixes agree on a quarter of that length and meet in suffix order.
 
 Each batch gets an array, sorted to that depth. It is merge-scanned against the existing levels and
 becomes a level itself. Levels of equally many batches merge like the digits of a binary counter, so
@@ -72,7 +72,7 @@ class SuffixIndex:
         return [level.batches for level in self._levels]
 
     def add(self, suffixes: DataFrame) -> DataFrame:
-        """Index a batch of ``sample_suffixes``, and return the suffixes that have just found a match.
+        """Index a batch of ``sample_suffixes``, and return those that have just found a match.
 
         These are the new ones that share their prefix with any other, and old ones that were alone
         until now; each suffix is returned once at most. ``seed`` stands for the prefix.
@@ -113,8 +113,8 @@ class SuffixIndex:
         """Merging waits for the next batch, so that the last batch pays for none."""
         while len(self._levels) > 1 and self._levels[-1].batches == self._levels[-2].batches:
             newer, older = self._levels.pop(), self._levels.pop()
-            both = older.array.alias("a").join(newer.array.alias("b").hint("merge"), "prefix", "full")
-            merged = both.select(
+            a, b = older.array.alias("a"), newer.array.alias("b").hint("merge")
+            merged = a.join(b, "prefix", "full").select(
                 "prefix",
                 F.expr("coalesce(a.copies, 0) + coalesce(b.copies, 0)").alias("copies"),
                 *(F.coalesce(f"a.{name}", f"b.{name}").alias(name) for name in _PLACE),

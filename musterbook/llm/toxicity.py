@@ -34,7 +34,7 @@ _WINDOWS_PER_PASS = 512
 _WINDOWS_PER_STEP = 64
 _STEPS_PER_EPOCH = 60
 _WORD_DROPOUT = 0.25
-# Some labels are wrong, so an epoch leaves out this share of toxic texts: the most harmless-looking.
+# Some labels are wrong, so an epoch leaves out this share of toxic texts: the mildest.
 _DOUBTED_SHARE = 0.08
 
 # ASCII punctuation separates words, as white space does.

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import join_summary
+from musterbook.operators import join_summary
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -39,8 +39,9 @@ def labelled_sample(
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
     )
+    sizes = texts.select("doc_id", "lot", F.octet_length("text").alias("size"))
     candidates = (
-        join_summary(texts.select("doc_id", "lot", F.octet_length("text").alias("size")), votes, ["doc_id"])
+        join_summary(sizes, votes, ["doc_id"])
         .groupBy("lot")
         .agg(F.max("size").alias("size"), F.round(F.avg("label")).alias("label"))
     )

@@ -78,7 +78,7 @@ def host_reputation(
     with Scratch(pages.sparkSession) as scratch:
         hosts = scratch.table(counted.withColumns(_ancestors(F.col("host"), compound_suffixes)))
         labelled, bad = (total or 0 for total in hosts.agg(*totals).first())
-        # A node's posterior is ``bad_mass`` of ``mass`` pages; that of the root has a uniform prior.
+        # A node's posterior is ``bad_mass`` of ``mass`` pages. The root's prior is uniform.
         root = {"bad_mass": F.lit(bad + 1.0), "mass": F.lit(labelled + 2.0)}
         nodes = _shrink(hosts.groupBy("suffix").agg(*totals).withColumns(root))
         for parent, level in zip(_LEVELS, _LEVELS[1:]):

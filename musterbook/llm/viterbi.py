@@ -120,7 +120,7 @@ class Viterbi:
         return answers & 1 == 1
 
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Run both pieces' merges by priority and see if one across their border ever comes first."""
+        """Run both pieces' merges by priority and see if one across their border comes first."""
         merges = self._merges
         apart, pairs = np.ones(len(left), bool), np.arange(len(left))
         left, right = merges.first_state[left], merges.first_state[right]
@@ -132,7 +132,8 @@ class Viterbi:
             crossed = (across > in_left) & (across >= in_right)
             apart[pairs[crossed]] = False
             going = ~crossed & (np.maximum(in_left, in_right) > -np.inf)
-            left, right = (left + (in_left >= in_right))[going], (right + (in_left < in_right))[going]
+            left_next = in_left >= in_right
+            left, right = (left + left_next)[going], (right + ~left_next)[going]
             pairs = pairs[going]
         return apart
 

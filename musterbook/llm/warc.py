@@ -217,8 +217,8 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         if file_system.get_file_info(path).size != entry["bytes"]:
             raise CorruptArchive(f"{path} isn't of the size that the manifest lists")
         rows, held, count = [], 0, 0
-        with file_system.open_input_stream(path, None, _BATCH_BYTES) as raw, gzip.open(raw) as stream:
-            for fields, block in parse_records(stream):
+        with file_system.open_input_stream(path, None, _BATCH_BYTES) as stream:
+            for fields, block in parse_records(gzip.open(stream)):
                 if fields["WARC-Type"] != "warcinfo":
                     rows.append(_page_row(fields, block) | {"file": entry["file"]})
                     held, count = held + len(block), count + 1

@@ -24,8 +24,10 @@ from tests.support import (
 
 
 def by_all_pairs(texts, width=5, percent=75):
-    words = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, bool(w)))} for w in words]
+    sets = [
+        {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+        for words in ((text or "").encode().lower().split() for text in texts)
+    ]
     component = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
@@ -69,14 +71,15 @@ def test_other_limits_hold_across_partitions_and_batches(spark):
 def test_a_crowded_region_goes_deeper_than_a_sparse_one(spark):
     crowd = [(node, 9, [1, (node // 5 << 48) + (node << 32)]) for node in range(15)]
     sparse = [(20, 9, [2, 7 << 48]), (21, 9, [2, 8 << 48])]
-    nodes = table(spark, crowd + sparse, node=pa.int64(), size=pa.int64(), signature=pa.list_(pa.int64()))
-    found = rows_of(forest_neighbours(nodes, trees=2).where("shared > 0"), "node", "other", "shared")
+    types = {"node": pa.int64(), "size": pa.int64(), "signature": pa.list_(pa.int64())}
+    neighbours = forest_neighbours(table(spark, crowd + sparse, **types), trees=2)
+    found = rows_of(neighbours.where("shared > 0"), "node", "other", "shared")
     assert found == [*((node, node - node % 5, 5) for node in range(15) if node % 5), (21, 20, 4)]
 
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(0, 200)
-    staying = [(None, "alone", None), (1, None, "aa"), (2, "", None), (3, text, "aa"), (3, "other", "bb")]
+    staying = [(None, "alone"), (1, None, "aa"), (2, ""), (3, text, "aa"), (3, "other", "bb")]
     docs = documents(spark, [*staying, (3, text, "aa"), (None, text), (7, edited(text, 1, 0))])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -43,7 +43,7 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
 def test_clustered_vectors_need_only_narrow_windows(spark, caplog):
     random = np.random.default_rng(0)
     centres = random.normal(size=(150, 32)) * random.uniform(0.8, 1.2, (150, 1))
-    matrix = np.float32(centres[random.integers(150, size=9000)] + random.normal(0, 0.1, (9000, 32)))
+    matrix = np.float32(random.normal(centres[random.integers(150, size=9000)], 0.1))
     matrix[::3] = matrix[0]
     vectors = vectors_of(spark, enumerate(matrix))
     with caplog.at_level("INFO", "musterbook.llm.neighbours"):

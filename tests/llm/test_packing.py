@@ -27,7 +27,8 @@ def tokenizer_file(name=PACKING_TOKENIZER):
 
 
 def whole_ids(path, texts):
-    encodings = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(path)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*encoding.ids, 2], "<u4") for encoding in encodings]
 
 
@@ -62,7 +63,7 @@ def test_the_queue_finds_the_cheapest_cuts(steps):
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_sequences_spell_all_documents_in_order(spark, name):
-    texts = [*ODD_TEXTS, "it's <|endoftext|> 'll", prose(0, 20_000), *(prose(n, n) for n in range(80))]
+    texts = [*ODD_TEXTS, "it's <|endoftext|> 'll", *(prose(n, n) for n in [*range(80), 20_000])]
     rows = [(None, "no id"), *enumerate(texts), *[(999, prose(1, 30))] * 2]
     docs, path = documents(spark, rows[::-1]), tokenizer_file(name)
     pieces = in_sequence_order(pack_documents(docs, path, 2, PackingCosts(100), 20_000), 100)

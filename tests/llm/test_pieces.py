@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
@@ -40,7 +41,7 @@ def split(vocabulary, words, byte_pair):
 
 def merged_greedily(vocabulary, word):
     symbols = list(word)
-    while options := [n for n in range(len(symbols) - 1) if "".join(symbols[n : n + 2]) in vocabulary]:
+    while options := [n for n, (a, b) in enumerate(pairwise(symbols)) if a + b in vocabulary]:
         best = max(options, key=lambda n: vocabulary[symbols[n] + symbols[n + 1]])
         symbols[best : best + 2] = [symbols[best] + symbols[best + 1]]
     return symbols
@@ -70,7 +71,8 @@ def test_the_unigram_path_has_the_highest_score(vocabulary, words):
 def test_odd_texts_get_the_ids_of_the_library_and_come_back(spark, path, model):
     library, random = SentencePieceProcessor(model_file=path), Random(0)
     jumbles = [library.decode(random.choices(range(259, 32000), k=300)) for _ in range(40)]
-    texts = [*ODD_TEXTS, *jumbles, " " * 70 + "a" + " " * 19, "<s> <0x41> f();\r\n", "é.日本" * 50_000]
+    texts = [*ODD_TEXTS, *jumbles, " " * 70 + "a" + " " * 19]
+    texts += ["<s> <0x41> f();\r\n", "é.日本" * 50_000]
     coded = documents(spark, enumerate(texts)).select("text", model.encode("text").alias("ids"))
     rows = coded.withColumn("back", model.decode("ids")).collect()
     assert len(rows) == len(texts)

@@ -43,4 +43,5 @@ def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
 @pytest.mark.parametrize("rows, expected", [(UNUSABLE, []), (CLEAN[:2] * 2, [(0,), (1,)])])
 def test_a_run_packs_what_is_left(spark, tmp_path, rows, expected):
     corpus(spark, tmp_path, rows)
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)).where("start = 0"), "doc_id") == expected
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert rows_of(pieces.where("start = 0"), "doc_id") == expected

@@ -20,7 +20,7 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if line.encode().strip()]
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
     copies = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if copies[window] > 1 for step in range(5)}
+    repeated = {n + k for n, window in enumerate(windows) if copies[window] > 1 for k in range(5)}
     return (
         len(words),
         sum(map(len, words)),

@@ -28,7 +28,7 @@ from tests.support import (
 
 def by_all_windows(rows, length):
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[hash(text[n : n + length]) for n in range(len(text) - length + 1)] for text in texts]
+    windows = [[hash(t[n : n + length]) for n in range(len(t) - length + 1)] for t in texts]
     copies = Counter(window for own in windows for window in own)
     results = []
     for (doc_id, _), text, own in zip(rows, texts, windows):
@@ -77,7 +77,8 @@ def test_levels_merge_like_a_counter_and_report_each_match_once(spark):
         index = SuffixIndex(scratch, shards=2)
         for number, text in enumerate(batches):
             batch = documents(spark, [(number, text)]).select(*row_key(), "text")
-            reported.append({row.row_id for row in index.add(sample_suffixes(batch, 400)).collect()})
+            matches = index.add(sample_suffixes(batch, 400))
+            reported.append({row.row_id for row in matches.collect()})
             sizes.append(index.level_sizes)
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
     assert reported == [set(), set(), {0, 2}, {3}, {1, 4}]

@@ -66,7 +66,8 @@ def test_shards_are_ordered_repeatable_and_split_a_hot_id(spark):
 
 def test_the_training_sample_keeps_to_its_bounds(spark):
     docs = documents(spark, [*((n, f"{n:010}") for n in range(200)), (0, f"{0:010}"), (200, None)])
-    marks = labels(spark, "good", [*((n, int(n % 10 == 0)) for n in range(201)), (None, 1), (3, None)])
+    every_tenth = [(n, int(n % 10 == 0)) for n in range(201)]
+    marks = labels(spark, "good", [*every_tenth, (None, 1), (3, None)])
     texts, targets = labelled_sample(docs, marks, "good", max_rows=50, max_bytes=10_000)
     assert len(set(texts)) == 50
     assert targets.tolist() == [int(text) % 10 == 0 for text in texts.to_pylist()]

@@ -16,7 +16,8 @@ from tests.support import assert_same_result, collected, rows_of, run_sql
 
 
 def judged(spark, urls, outcomes, rules):
-    pages = with_clashing_columns(table(spark, enumerate(urls), page_id=pa.int64(), url=pa.string()))
+    pages = table(spark, enumerate(urls), page_id=pa.int64(), url=pa.string())
+    pages = with_clashing_columns(pages)
     known = table(spark, outcomes, url=pa.string(), bad=pa.bool_())
     return judge_urls(pages, rules, host_reputation(pages, known))
 
@@ -34,8 +35,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    rows = rows_of(judged(spark, cases, [], URL_RULES), "page_id", "host", "path", "rule", "verdict")
-    assert [row[1:] for row in rows] == list(cases.values())
+    rows = rows_of(judged(spark, cases, [], URL_RULES))
+    assert [row[1:5] for row in rows] == list(cases.values())
 
 
 def labelled(host, bad, good):
