@@ -108,7 +108,9 @@ def join_salted(
     if how == "inner":
         return repeated.join(divided, [*on, "_salt"]).drop("_salt")
     # Only the copy with salt 0 may stay without a match, so it must learn of matches elsewhere.
-    notices = sizes.join(heavy, "_slot").select(*on, F.lit(0).alias("_salt"))
+    # The filter removes nothing; by using both counts it lets Spark reuse their shuffles.
+    salted_keys = sizes.join(heavy, "_slot").where(F.col("_parts") <= salts)
+    notices = salted_keys.select(*on, F.lit(0).alias("_salt"))
     offered = divided.withColumn("_is_row", F.lit(True)).unionByName(
         notices.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from musterbook.operators import (
     AS_OF,
     count_per_key,
     enrich,
-    flag_exists,
     join_salted,
     join_summary,
     repeat_rows,
@@ -26,8 +26,8 @@ from musterbook.plans.rosters import (
     PERSON_ON_DATE,
     chosen_birth_dates,
     current_stays_on,
-    people_on,
     with_labels,
+    with_person_codes,
 )
 from musterbook.sources import PERSON, Records, Source, open_records
 from musterbook.storage import export_by_group, materialize
@@ -121,20 +121,16 @@ def report_on(
     """
     facts = undated_facts(spark, records) if facts is None else facts
     stays = current_stays_on(records, dates, labels)
-    people = enrich(
-        with_labels(people_on(records, dates, stays, facts), labels),
-        [
-            attributes.furloughs_on(records, dates),
-            attributes.writeups_on(records, dates, stays, per_stay=fan_out),
-            attributes.segregation_on(records, dates),
-            attributes.custody_levels_on(records, dates),
-        ],
-        PERSON_ON_DATE,
-    )
-    people = flag_exists(people, attributes.jobs_on(records, dates), PERSON_ON_DATE, "employed")
     assigned = attributes.beds_on(records, dates)
     beds = count_per_key(assigned, assigned.columns, "bed_copies")
-    people = _fanned_out(people, beds) if fan_out else people.withColumn("copies", F.lit(1))
+    held = _held_with_attributes(records, dates, stays, beds, per_stay=fan_out)
+    people = (
+        with_labels(with_person_codes(records, dates, held, facts), labels)
+        .join(attributes.furloughs_on(records, dates), PERSON_ON_DATE, "left")
+        .select("*", F.inline_outer("segregation_types"))
+        .select("*", F.inline_outer("custody_levels"))
+    )
+    people = _fanned_out(people) if fan_out else people.withColumn("copies", F.lit(1))
     rows = join_summary(join_salted(stays, beds, PERSON_ON_DATE, "left"), people, PERSON_ON_DATE)
     finished = rows.fillna({"ad_seg": "", "writeups": 0, "writeups_month": 0}).withColumns(
         {
@@ -145,15 +141,41 @@ def report_on(
     return finished.select(AS_OF, *REPORT_SCHEMA.names, "copies")
 
 
-def _fanned_out(people: DataFrame, beds: DataFrame) -> DataFrame:
+def _held_with_attributes(
+    records: Records, dates: Sequence[date], stays: DataFrame, beds: DataFrame, per_stay: bool
+) -> DataFrame:
+    """One row per date and person held. One shuffle gathers what would otherwise take five joins.
+
+    The two sets hold descriptions from code tables, so these tables bound their size.
+    """
+    parts = [
+        stays.withColumn("stays", F.lit(1)),
+        beds,
+        attributes.writeups_on(records, dates, stays, per_stay),
+        attributes.segregation_on(records, dates).withColumn("type", F.struct("ad_seg")),
+        attributes.custody_levels_on(records, dates).withColumn("level", F.struct("custody_level")),
+        attributes.jobs_on(records, dates).select(*PERSON_ON_DATE, F.lit(1).alias("jobs")),
+    ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy(*PERSON_ON_DATE)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("stays", *attributes.WRITEUP_COLUMNS)),
+            F.sum("bed_copies").alias("beds"),
+            F.collect_set("type").alias("segregation_types"),
+            F.collect_set("level").alias("custody_levels"),
+            (F.count("jobs") > 0).alias("employed"),
+        )
+        .where(F.col("stays") > 0)
+    )
+
+
+def _fanned_out(people: DataFrame) -> DataFrame:
     """Set ``copies`` to the number of combinations that each person is going to have.
 
     The write-ups were counted once per stay, and are scaled to once per combination.
     """
-    bed_counts = beds.groupBy(*PERSON_ON_DATE).agg(F.sum("bed_copies").alias("beds"))
     code_combinations = F.count("*").over(Window.partitionBy(*PERSON_ON_DATE))
-    counted = people.join(bed_counts, PERSON_ON_DATE, "left").withColumn(
-        "per_stay", code_combinations * F.coalesce("beds", F.lit(1))
-    )
+    counted = people.withColumn("per_stay", code_combinations * F.coalesce("beds", F.lit(1)))
     writeups = {name: F.col(name) * F.col("per_stay") for name in attributes.WRITEUP_COLUMNS}
     return counted.withColumns({"copies": F.col("stays") * F.col("per_stay"), **writeups})
