@@ -105,21 +105,22 @@ def fit_quality_model(
     """Learn from at most ``max_rows`` labelled texts of ``max_bytes`` in all; 1 is good.
 
     One regression is fitted per fold of the sample. Their margins on the rows that they did not
-    see calibrate the probability, and their mean is the model. Without labels every text gets
-    one half, which leaves the decision to the rules.
+    see calibrate the probability, and their mean is the model. If a label doesn't occur, or those
+    margins are no better than chance, every text gets one half and the rules alone decide.
     """
     texts, targets = labelled_sample(docs, labels, label, max_rows, max_bytes)
-    weights, bias, unseen_margins = np.zeros(_NO_BUCKET + 1), 0.0, np.zeros(len(targets))
-    if len(set(targets)) == 2:
-        sample = [_Features.of(*chunk) for chunk in chunks_of(texts)]
-        folds = np.argsort(np.argsort(targets, kind="stable")) % _CALIBRATION_FOLDS
-        for fold in range(_CALIBRATION_FOLDS):
-            solution = _regress(sample, targets, folds != fold, penalty)
-            margins = np.concatenate([part.margins(solution) for part in sample])
-            unseen_margins[folds == fold] = margins[folds == fold]
-            weights[:-1] += solution[:-1] / _CALIBRATION_FOLDS
-            bias += solution[-1] / _CALIBRATION_FOLDS
-    return QualityModel(weights.astype(np.float32), bias, Calibration.fit(unseen_margins, targets))
+    undecided = QualityModel(np.zeros(_NO_BUCKET + 1, np.float32), 0.0, Calibration(0.0, 0.0))
+    if len(set(targets)) < 2:
+        return undecided
+    sample = [_Features.of(*chunk) for chunk in chunks_of(texts)]
+    folds = np.argsort(np.argsort(targets, kind="stable")) % _CALIBRATION_FOLDS
+    solutions = [_regress(sample, targets, folds != fold, penalty) for fold in np.unique(folds)]
+    margins = [np.concatenate([part.margins(own) for part in sample]) for own in solutions]
+    calibration = Calibration.fit(np.choose(folds, margins), targets)
+    if calibration.slope <= 0:
+        return undecided
+    mean = np.mean(solutions, axis=0)
+    return QualityModel(np.append(mean[:-1], 0).astype(np.float32), mean[-1], calibration)
 
 
 def _counts(texts: Texts, words: Spans, hashes: np.ndarray) -> dict[str, np.ndarray]:

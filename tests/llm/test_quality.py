@@ -70,6 +70,13 @@ def test_a_probability_does_not_depend_on_neighbouring_rows(spark, model_of_even
     assert forwards == backwards[::-1]
 
 
+@pytest.mark.parametrize("marks", [[(0, 0)], [(0, 0), (1, 1)]])
+def test_too_few_labels_reject_nothing(spark, marks):
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(4)])
+    model = fit_quality_model(docs, labels(spark, "quality", marks))
+    assert [found[-2:] for found in assessed(model, docs)] == [(True, 0.5)] * 4
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     docs = documents(spark, [])
     assert assessed(fit_quality_model(docs, labels(spark, "quality", [(1, 1)])), docs) == []
