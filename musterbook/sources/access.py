@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager, suppress
+from itertools import pairwise
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -50,11 +51,14 @@ def read_query(
     """
     records = open_records(spark, source)
     arguments = list(values) if isinstance(values, Sequence) else dict(values or {})
+    words = re.findall(r"[^\W\d]\w*", statement.lower())
+    likely = {*SCHEMAS, *(word for before, word in pairwise(words) if before in ("from", "join"))}
     with ExitStack() as views:
-        for word in set(re.findall(r"[^\W\d]\w*", statement.lower())):
-            if word in SCHEMAS or spark.catalog.tableExists(f"`{word}`"):
+        for word in set(words):
+            if word in likely or spark.catalog.tableExists(f"`{word}`"):
                 with suppress(MissingTable):
                     views.enter_context(_as_view(records.with_all_columns(word), word))
+        # Spark itself names any table that was overlooked above.
         while True:
             try:
                 return spark.sql(statement, args=arguments)

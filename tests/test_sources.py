@@ -140,7 +140,8 @@ def test_sql_reaches_undeclared_tables_and_columns(spark, tmp_path):
 
 def test_sql_reaches_an_undeclared_table_of_a_database(spark):
     spark.range(3, numPartitions=1).toDF("ID").write.jdbc(DATABASE_URL, "visits")
-    assert read_query(spark, Database(DATABASE_URL), "SELECT sum(id) FROM visits").first() == (3,)
+    statement = "SELECT sum(visits.id) FROM range(2), visits"
+    assert read_query(spark, Database(DATABASE_URL), statement).first() == (6,)
 
 
 def test_bound_values_are_only_data(spark, messy_extract):
