@@ -25,6 +25,8 @@ from musterbook.llm.texts import (
     list_array,
     map_texts,
     mix,
+    offsets_of,
+    ranges,
     sum_per_item,
 )
 from musterbook.llm.training import Calibration
@@ -43,6 +45,8 @@ _GAP = 0x20
 _CALIBRATION_ONE_IN = 8
 # A text of this many symbols counts half when its fit is judged; shorter ones say too little.
 _HALF_EVIDENCE = 20
+# A text may change its language after every so many symbols without being rejected.
+_STRETCH = 64
 _CHUNK_BYTES = 2**21
 
 
@@ -117,28 +121,30 @@ class LanguageIdentifier:
 
         ``lang_pred`` is the best learned language, the first by name on a tie, and
         ``cross_entropy`` its bits per symbol. ``score`` is the calibrated probability that the text
-        is in that language and not in one never learned; below ``min_score`` it is ``rejected``.
-        The default takes losing a good text to be twice as bad as keeping a foreign one.
+        really is in that language. It is ``rejected`` if it stays below ``min_score`` even when
+        each stretch of it gets its own best language, so a mix of learned languages passes. The
+        default takes losing a good text to be twice as bad as keeping a foreign one.
 
         A null text or one without a letter is ``und``, with score 0, and rejected. If no language
         was learned, other texts are ``und`` too but aren't rejected. A text's result depends on
         that text alone.
         """
-        names = pa.array([*self.models, UNDETERMINED])
+        names, models = pa.array([*self.models, UNDETERMINED]), list(self.models.values())
 
         def choose(texts: Texts) -> dict[str, np.ndarray | pa.Array]:
-            entropies, lengths = _cross_entropies(self.alphabet, list(self.models.values()), texts)
-            best = np.full(len(texts), len(self.models))
+            entropies, mixed, lengths = _cross_entropies(self.alphabet, models, texts)
+            best, rejected = np.full(len(texts), len(models)), lengths == 0
             lowest, score = np.full(len(texts), np.nan), np.zeros(len(texts))
-            if self.models:
+            if models:
                 rows = lengths > 0
                 best[rows], lowest[rows] = entropies[rows].argmin(1), entropies[rows].min(1)
-                excess = np.maximum(lowest[rows] - self.usual_entropies[best[rows]], 0)
-                score[rows] = self.calibration(_misfit(excess, lengths[rows]))
+                excess = np.stack([lowest[rows], mixed[rows]]) - self.usual_entropies[best[rows]]
+                score[rows], known = self.calibration(_misfit(excess.clip(0), lengths[rows]))
+                rejected[rows] = known < min_score
             return {
                 "lang_pred": names.take(best),
                 "score": score,
-                "rejected": (lengths == 0) | ((score < min_score) & bool(self.models)),
+                "rejected": rejected,
                 "cross_entropy": pa.array(lowest, from_pandas=True),
             }
 
@@ -201,14 +207,19 @@ def _ngrams(alphabet: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray]
 
 def _cross_entropies(
     alphabet: np.ndarray, models: list[CharacterModel], texts: Texts
-) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per symbol, by text and model, and each text's number of symbols."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: bits per symbol by model, those under each stretch's best model, and length."""
     grams, offsets = _ngrams(alphabet, texts)
     distinct, gram_of = factorize(grams)
-    lengths, bits = np.diff(offsets), np.empty((len(texts), len(models)))
+    lengths = np.diff(offsets)
+    counts = np.maximum(lengths // _STRETCH, 1)
+    edges = np.append(np.repeat(offsets[:-1], counts) + _STRETCH * ranges(0, counts), len(grams))
+    bits = np.empty((len(edges) - 1, len(models)))
     for column, costs in enumerate(-np.log2(probabilities(models, distinct))):
-        bits[:, column] = sum_per_item(costs.take(gram_of), offsets, np.float64)
-    return bits / np.maximum(lengths, 1)[:, None], lengths
+        bits[:, column] = sum_per_item(costs.take(gram_of), edges, np.float64)
+    bits = np.column_stack([bits, bits.min(axis=1, initial=np.inf)])
+    means = np.add.reduceat(bits, offsets_of(counts)[:-1]) / np.maximum(lengths, 1)[:, None]
+    return means[:, :-1], means[:, -1], lengths
 
 
 def _count_ngrams(known: DataFrame, max_ngrams: int) -> pa.Table:
@@ -286,7 +297,7 @@ def _calibrate(
     alphabet, names = _alphabet(), F.lit(list(models)).cast("array<string>")
 
     def measure(texts: Texts) -> dict[str, np.ndarray | pa.Array]:
-        entropies, lengths = _cross_entropies(alphabet, list(models.values()), texts)
+        entropies, _, lengths = _cross_entropies(alphabet, list(models.values()), texts)
         offsets = np.arange(len(texts) + 1) * len(models)
         return {"bits": list_array(entropies.ravel(), offsets), "length": lengths}
 

@@ -67,6 +67,11 @@ def test_a_language_never_learned_is_rejected(spark, identifier):
         assert found.rejected and found.lang_pred in SYLLABLES
 
 
+def test_a_mix_of_learned_languages_scores_low_but_stays(spark, identifier):
+    (found,) = identified(identifier, spark, [f"{prose(100, 110)} {prose(100, 90, 'cc')}"])
+    assert found.lang_pred == "aa" and found.score < 0.9 and not found.rejected
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     results = identified(identifier, spark, ODD_TEXTS)
     assert results == identified(identifier, spark, ODD_TEXTS[::-1])[::-1]
