@@ -29,6 +29,10 @@ BLOCK_BYTES = 2**23
 # A token that ends a sentence or holds a line feed, which byte-level vocabularies spell "Ċ".
 _SENTENCE_END = r"[.!?][\"')\]]*{word_end}$|[\nĊ]"
 
+# Latin-1 letters, perhaps closed by punctuation: nearly all words of Western languages.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " ids binary"
@@ -118,9 +122,9 @@ def _unpadded_steps(positions: np.ndarray, costs: PackingCosts) -> Iterator[tupl
 
 
 class _Encoder:
-    """A tokenizer, run word by word through a cache if it makes nothing of white space."""
+    """A tokenizer, run word by word through a cache if a probe shows that this changes nothing."""
 
-    _PROBE = "One, two's  3.\n\tfour\r\n(five) six"
+    _PROBE = f"One, two's  3.\n\tfour\r\n(five) six {_PLAIN_LETTERS}.,;:!?"
     _WORDS_PER_CALL = 512
 
     def __init__(self, definition: str) -> None:
@@ -132,8 +136,11 @@ class _Encoder:
         sentence_end = re.compile(_SENTENCE_END.format(word_end=re.escape(word_end)))
         closing = [number for token, number in vocabulary.items() if sentence_end.search(token)]
         self.ends_sentence = np.isin(np.arange(max(vocabulary.values()) + 1), closing)
-        by_word = self._encode_words(self._PROBE.encode().split())[0].tolist()
-        self._cache = WordCache(self._encode_words) if by_word == self._whole(self._PROBE) else None
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _PLAIN_LETTERS}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([self._PROBE, *(token.content for token in added)])
+        by_word = self._encode_words(probe.encode().split())[0].tolist()
+        self._cache = WordCache(self._encode_words) if by_word == self._whole(probe) else None
 
     def encode(self, texts: Texts) -> Tokens:
         if self._cache:
@@ -141,23 +148,33 @@ class _Encoder:
         ids = [np.array(self._whole(string), np.int32) for string in texts.strings()]
         return np.concatenate(ids), offsets_of([len(own) for own in ids])
 
+    def _spelling(self, letter: str) -> str:
+        """What the model gets to see of a letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        parts = [(letter, None)] if splitter is None else splitter.pre_tokenize_str(letter)
+        return "".join(part for part, _ in parts)
+
     def _whole(self, string: str) -> list[int]:
         return self._tokenizer.encode(string, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[bytes]) -> Tokens:
-        """Words of a-z go straight to the model. The others are encoded together, as sentences."""
+        """Plain words go straight to the model. The others are encoded together, as sentences."""
+        strings = [word.decode(errors="replace") for word in words]
         ids, owners, others, split = [], [], [], self._tokenizer.model.tokenize
-        for number, word in enumerate(words):
-            if word.isalpha() and word.islower():
-                ids += [token.id for token in split(word.decode())]
+        for number, plain in enumerate(map(_PLAIN_WORD.fullmatch, strings)):
+            if plain:
+                letters, closing = plain.groups()
+                tokens = split(letters.translate(self._spellings))
+                ids += [token.id for token in (tokens + split(closing) if closing else tokens)]
                 owners += [number] * (len(ids) - len(owners))
             else:
                 others.append(number)
         for first in range(0, len(others), self._WORDS_PER_CALL):
             numbers = others[first : first + self._WORDS_PER_CALL]
-            strings = [words[number].decode(errors="replace") for number in numbers]
-            encoding = self._tokenizer.encode(" ".join(strings), add_special_tokens=False)
-            owner_of_character = np.repeat(numbers, [len(string) + 1 for string in strings])
+            sentence = [strings[number] for number in numbers]
+            encoding = self._tokenizer.encode(" ".join(sentence), add_special_tokens=False)
+            owner_of_character = np.repeat(numbers, [len(string) + 1 for string in sentence])
             ids += encoding.ids
             owners += owner_of_character[[start for start, _ in encoding.offsets]].tolist()
         owners = np.array(owners, np.intp)

@@ -6,6 +6,7 @@ import os
 import zlib
 from collections import Counter
 from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pytest
@@ -64,6 +65,7 @@ def test_the_queue_finds_the_cheapest_cuts(steps):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_sequences_spell_all_documents_in_order(spark, name):
     texts = [*ODD_TEXTS, "it's <|endoftext|> 'll", *(prose(n, n) for n in [*range(80), 20_000])]
+    texts += ["".join(Random(n).choices("aZßÿÉ×µŁ\u0301's7 .,!?\n", k=900)) for n in range(20)]
     rows = [(None, "no id"), *enumerate(texts), *[(999, prose(1, 30))] * 2]
     docs, path = documents(spark, rows[::-1]), tokenizer_file(name)
     pieces = in_sequence_order(pack_documents(docs, path, 2, PackingCosts(100), 20_000), 100)
