@@ -8,8 +8,9 @@ windows are compared one by one, by 64-bit fingerprints.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from musterbook.storage import Scratch, materialize, shuffles_released
 # About how many windows one task compares at a time; a seed with more is split by fingerprint.
 WINDOWS_PER_BUCKET = 250_000
 
+# A span counts as a word for every so many bytes at least, since some scripts have no spaces.
+BYTES_PER_WORD = 8
+
 _CONTEXTS_PER_PASS = 1000
 _SPANS = "array<struct<start:long,stop:long>>"
 _WINDOW_LISTS = (
@@ -33,6 +37,9 @@ _WINDOW_LISTS = (
     " fingerprint array<long>, settled array<boolean>"
 )
 
+_Range = tuple[int, int]
+_SpanChoice = Callable[[bytes, Iterable[_Range]], list[_Range]]
+
 
 def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the repeated ``spans`` and the ``kept`` bytes.
@@ -43,28 +50,32 @@ def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> Da
     whatever their ids, so a repeated row is a copy like any other. The documents enter the index in
     ``batches`` parts, which doesn't change the result.
     """
-    rows = _cut(docs.select("doc_id", "text"), min_length, batches, whole_characters=False)
+    rows = _cut(docs.select("doc_id", "text"), min_length, batches, _byte_spans)
     return rows.select("row.doc_id", "spans", "kept")
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, batches: int = 4, min_words: int = 0
+) -> DataFrame:
     """All rows and columns of ``docs``, with the spans of ``find_repeats`` cut out of ``text``.
 
     A character that a span covers in part goes too, so the text stays valid. Null stays null.
+    Spans of fewer than ``min_words`` words stay, so a low ``min_length`` can find passages of short
+    words and still spare stock phrases.
     """
-    rows = _cut(docs, min_length, batches, whole_characters=True)
+    rows = _cut(docs, min_length, batches, partial(_passage_spans, min_words))
     text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _cut(docs: DataFrame, min_length: int, batches: int, whole_characters: bool) -> DataFrame:
+def _cut(docs: DataFrame, min_length: int, batches: int, choose: _SpanChoice) -> DataFrame:
     """Each ``row`` with its ``spans`` and ``kept`` bytes. Only affected texts visit Python."""
     ranges_by_row = _repeated_ranges(docs.select(*row_key(), "text"), min_length, batches)
     text = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
     affected = F.col("ranges").isNotNull()
 
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return _cut_texts(texts, found, whole_characters)
+        return _cut_texts(texts, found, choose)
 
     outcome = F.arrow_udf(cut, f"spans {_SPANS}, kept binary")(F.when(affected, text), "ranges")
     return (
@@ -199,21 +210,41 @@ def _compare_windows(lists: pa.Table, length: int) -> pa.Table:
     return pa.table(columns, [*ROW_KEY, "start", "stop"])
 
 
-def _cut_texts(texts: pa.Array, found: pa.ListArray, whole_characters: bool) -> pa.StructArray:
-    """Merge each text's sorted ranges into spans, and join what lies between these."""
+def _byte_spans(text: bytes, found: Iterable[_Range]) -> list[_Range]:
+    """Merge sorted ranges that overlap or touch."""
+    spans: list[_Range] = []
+    for start, stop in found:
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(spans[-1][1], stop))
+        else:
+            spans.append((start, stop))
+    return spans
+
+
+def _passage_spans(min_words: int, text: bytes, found: Iterable[_Range]) -> list[_Range]:
+    """The spans that are long enough, widened to whole characters."""
+
+    def widened(start: int, stop: int) -> _Range:
+        while start > 0 and text[start] & 0xC0 == 0x80:
+            start -= 1
+        while stop < len(text) and text[stop] & 0xC0 == 0x80:
+            stop += 1
+        return start, stop
+
+    return [
+        (start, stop)
+        for start, stop in _byte_spans(text, (widened(*edges) for edges in found))
+        if stop - start >= BYTES_PER_WORD * min_words or len(text[start:stop].split()) >= min_words
+    ]
+
+
+def _cut_texts(texts: pa.Array, found: pa.ListArray, choose: _SpanChoice) -> pa.StructArray:
+    """Make spans of each text's sorted ranges, and join what lies between these."""
     all_ranges = zip(*(field.to_pylist() for field in found.flatten().flatten()))
     results = []
     for scalar, count in zip(texts, found.value_lengths().fill_null(0).to_pylist()):
-        text, spans = scalar.as_py() or b"", []
-        for _, (start, stop) in zip(range(count), all_ranges):
-            while whole_characters and start > 0 and text[start] & 0xC0 == 0x80:
-                start -= 1
-            while whole_characters and stop < len(text) and text[stop] & 0xC0 == 0x80:
-                stop += 1
-            if spans and start <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], max(spans[-1][1], stop))
-            else:
-                spans.append((start, stop))
+        text = scalar.as_py() or b""
+        spans = choose(text, islice(all_ranges, count))
         edges = [0, *(edge for span in spans for edge in span), len(text)]
         results.append((spans, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
     span_type = pa.struct({"start": pa.int64(), "stop": pa.int64()})

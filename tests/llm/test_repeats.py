@@ -70,6 +70,18 @@ def test_removal_keeps_rows_columns_and_whole_characters(spark):
     assert collected(remove_repeats(documents(spark, rows), batches=1)) == collected(expected)
 
 
+def test_a_span_goes_if_it_has_enough_words_or_enough_bytes(spark):
+    def short_words(letter, count):
+        return " ".join(f"{letter}{n:03}" for n in range(count))
+
+    unspaced = "".join(chr(0x4E00 + n) for n in range(300))
+    going, staying = [short_words("a", 50), unspaced[:134]], [short_words("b", 49), unspaced[167:]]
+    texts = [f"{edge}{passage}{edge}" for passage in going + staying for edge in "XY"]
+    docs = documents(spark, enumerate(texts))
+    kept = remove_repeats(docs, min_length=200, batches=1, min_words=50)
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(["XX", "YY"] * 2 + texts[4:]))
+
+
 def test_levels_merge_like_a_counter_and_report_each_match_once(spark):
     batches = [prose(0, 99), prose(1, 99), prose(0, 99), prose(0, 99), prose(1, 99)]
     sizes, reported = [], []
