@@ -18,6 +18,11 @@ from musterbook.llm import (
 from musterbook.llm.queries import packed_pieces, read_corpus_table
 from musterbook.storage import Scratch, materialize, shuffles_released
 
+# A repeated passage goes from this many words on. In ordinary prose these take about 320 bytes, so
+# the search starts at what they take with three letters each.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 4 * PASSAGE_WORDS
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules or the classifier reject, which includes null and empty texts."""
@@ -36,9 +41,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occur twice, and recount ``n_chars``. A text may end up empty."""
+    """Cut out long passages that occur twice, and recount ``n_chars``. A text may end up empty."""
     recounted = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
-    return remove_repeats(docs).withColumn("n_chars", recounted)
+    cut = remove_repeats(docs, min_length=PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    return cut.withColumn("n_chars", recounted)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
