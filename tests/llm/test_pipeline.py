@@ -10,13 +10,14 @@ from musterbook.storage import materialize
 from tests.llm.corpora import documents, labels, prose
 from tests.support import rows_of
 
-PASSAGE = prose(900, 100)
+# The second has 51 words in well under 400 bytes.
+PASSAGES = [prose(900, 100), " ".join([w for w in prose(901, 400).split() if len(w) == 4][:51])]
 CLEAN = [(n, prose(n, 120, lang), lang) for n, lang in enumerate(["aa", "bb"] * 40)]
 SHOUTING = [(n, prose(n, 120).upper().replace(" ", "!! "), "aa") for n in range(100, 120)]
 UNUSABLE = [(200, None, None), (201, "", "aa"), (202, "too short", "aa"), (None, None, None)]
 FOREIGN = (300, prose(300, 120, "cc"), None)
 COPIES = [CLEAN[0], (400, CLEAN[1][1], "bb"), (401, CLEAN[2][1] + " more", "aa")]
-QUOTING = [(500 + n, f"{prose(500 + n, 150)}{n}{PASSAGE}{n}", None) for n in range(2)]
+QUOTING = [(500 + n, f"{prose(500 + n, 150)}{n}{PASSAGES[n // 2]}{n}", None) for n in range(4)]
 
 
 def corpus(spark, folder, rows):
@@ -29,7 +30,7 @@ def corpus(spark, folder, rows):
 
 def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
     docs = corpus(spark, tmp_path, [*CLEAN, *SHOUTING, *UNUSABLE, FOREIGN, *COPIES, *QUOTING])
-    cut = [(doc_id, text.replace(PASSAGE, ""), lang) for doc_id, text, lang in QUOTING]
+    cut = [(500 + n, f"{prose(500 + n, 150)}{n}{n}", None) for n in range(4)]
     survivors = [[FOREIGN, *COPIES, *QUOTING], [*COPIES, *QUOTING], QUOTING, cut]
     for (_, stage), rows in zip(corpus_pipeline.STAGES, survivors):
         expected = documents(spark, CLEAN + rows).withColumn("n_chars", F.length("text"))
