@@ -1,15 +1,17 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
-Each word enters the network as a hashed word embedding next to the sum of its hashed character
-n-gram embeddings. A text is as toxic as its worst window, so one slur isn't diluted by length.
+Each word enters the network as its own embedding next to the sum of the embeddings of its spelling:
+its character n-grams, and its stems, which unseen inflections share. A text is as toxic as its
+worst window, so one slur isn't diluted by length.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from musterbook.llm.recurrent import Adam, Weights, forward, initial_weights
@@ -28,7 +30,8 @@ WINDOW = 24
 STRIDE = 20
 EMBEDDING = 8
 HIDDEN = 12
-BUCKET_BITS = 20
+# A word's stems are its first bytes, in every length from the first to the second of these.
+STEM_BYTES = (4, 8)
 
 _WINDOWS_PER_PASS = 512
 _WINDOWS_PER_STEP = 64
@@ -45,8 +48,8 @@ _SPACED = np.array([c if c > 127 or chr(c).isalnum() else 0x20 for c in range(25
 class _Windows:
     """Texts cut into windows of word ids. Id 0 pads; ``offsets`` gives each text's windows.
 
-    ``features`` has the hash buckets of each word id: that of the word, then those of its 4-byte
-    n-grams, the spaces around it included.
+    ``features`` has the hashes of each word id: that of the word, those of its 4-byte n-grams, the
+    spaces around it included, and those of its stems.
     """
 
     words: np.ndarray
@@ -62,11 +65,8 @@ class _Windows:
         hashes, ids = factorize(plain.hashes(spans))
         example = np.zeros(len(hashes), np.intp)
         example[ids] = np.arange(len(ids))
-
-        sizes = spans.stops[example] - spans.starts[example]
-        features = plain.octets()[ranges(spans.starts[example] - 2, sizes)] & 0xFFFFFFFF
-        features[offsets_of(sizes)[:-1]] = hashes
-        features = np.append(0, (mix(features) >> (64 - BUCKET_BITS)).view(np.int64))
+        features, sizes = _word_features(plain, spans.starts[example], spans.stops[example], hashes)
+        features = np.append(np.uint64(0), features)
 
         counts = 1 + (np.maximum(np.diff(spans.offsets) - WINDOW, 0) + STRIDE - 1) // STRIDE
         firsts = np.repeat(spans.offsets[:-1], counts) + STRIDE * ranges(0, counts)
@@ -76,7 +76,7 @@ class _Windows:
         return cls(words, offsets_of(counts), features, offsets_of(np.append(1, sizes)))
 
     def features_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets of some word ids, with their offsets."""
+        """The features of some word ids, with their offsets."""
         starts = self.feature_offsets[ids]
         counts = self.feature_offsets[ids + 1] - starts
         return self.features[ranges(starts, counts)], offsets_of(counts)
@@ -88,10 +88,10 @@ class _Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's weights, and each hash bucket's row among its embeddings; row 0 is zero."""
+    """The network's weights, and the feature of each embedding. All others get row 0, of zeros."""
 
     weights: Weights
-    rows: np.ndarray
+    vocabulary: np.ndarray
 
     @classmethod
     def train(cls, texts: pa.Array, targets: np.ndarray, epochs: int = 4) -> ToxicityModel:
@@ -103,19 +103,18 @@ class ToxicityModel:
         """
         random = np.random.default_rng(0)
         weights = initial_weights(2 * EMBEDDING, HIDDEN, random)
-        rows = np.zeros(2**BUCKET_BITS, np.uint16)
+        padding = np.zeros(1, np.uint64)
         if len(set(targets)) < 2:
             weights["embedding"] = np.zeros((1, EMBEDDING), np.float32)
             weights["output_bias"] += np.log((targets.sum() + 1) / ((1 - targets).sum() + 1))
-            return cls(weights, rows)
+            return cls(weights, padding)
 
         windows = _Windows.of(Texts.of(texts))
-        buckets, evidence = _telling_features(windows, targets)
-        rows[buckets] = np.arange(len(buckets)) + 1
-        embedding = random.normal(0, 0.01, (len(buckets) + 1, EMBEDDING))
+        features, evidence = _telling_features(windows, targets)
+        embedding = random.normal(0, 0.01, (len(features) + 1, EMBEDDING))
         embedding[0], embedding[1:, 0] = 0, evidence
         weights["embedding"] = embedding.astype(np.float32)
-        model = cls(weights, rows)
+        model = cls(weights, np.append(padding, features))
         optimizer = Adam(weights, epochs * _STEPS_PER_EPOCH, rate=0.02, slow={"embedding": 0.05})
 
         seeds = model._word_vectors(windows.features, windows.feature_offsets)[:, ::EMBEDDING]
@@ -147,9 +146,13 @@ class ToxicityModel:
 
         return map_texts(text, worst_window, "score double", chunk_bytes=2**20)["score"]
 
+    def _rows(self, features: np.ndarray) -> np.ndarray:
+        found = pc.index_in(features, pa.array(self.vocabulary))
+        return found.fill_null(0).to_numpy().astype(np.intp)
+
     def _word_vectors(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Each word's embedding, then the sum of those of its character n-grams."""
-        rows, table = self.rows.take(features), self.weights["embedding"]
+        """Each word's embedding, then the sum of those of its spelling."""
+        rows, table = self._rows(features), self.weights["embedding"]
         whole = table[rows[offsets[:-1]]]
         rows[offsets[:-1]] = 0
         known = np.flatnonzero(rows)
@@ -178,7 +181,7 @@ class ToxicityModel:
         by_feature = by_spelled[owners_of(offsets)]
         by_feature[offsets[:-1]] = by_whole
         size = len(self.weights["embedding"])
-        gradient["embedding"] = _sum_rows(by_feature, self.rows[features], size)
+        gradient["embedding"] = _sum_rows(by_feature, self._rows(features), size)
         gradient["embedding"][0] = 0
         return gradient
 
@@ -199,6 +202,24 @@ def fit_toxicity_model(
     return ToxicityModel.train(texts, targets)
 
 
+def _word_features(
+    texts: Texts, starts: np.ndarray, stops: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the words at these places, and how many each word has."""
+    octets, sizes = texts.octets(), stops - starts
+    shortest, longest = STEM_BYTES
+    n_stems = np.maximum(np.minimum(sizes, longest) - shortest + 1, 0)
+    firsts = offsets_of(sizes + n_stems)
+    features = np.empty(firsts[-1], np.uint64)
+    features[firsts[:-1]] = hashes
+    grams = octets[ranges(starts - 1, sizes - 1)] & 0xFFFFFFFF
+    features[ranges(firsts[:-1] + 1, sizes - 1)] = grams
+    unused_bits = (64 - 8 * ranges(shortest, n_stems)).astype(np.uint64)
+    stems = np.repeat(octets[starts], n_stems) << unused_bits
+    features[ranges(firsts[:-1] + sizes, n_stems)] = stems
+    return mix(features), sizes + n_stems
+
+
 def _inputs(vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The word vectors of windows, in the network's layout."""
     return vectors.take(ids.T, axis=0).transpose(0, 2, 1)
@@ -211,12 +232,14 @@ def _sum_rows(rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
 def _telling_features(
     windows: _Windows, targets: np.ndarray, limit: int = 4096
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that get an embedding, and the evidence that each gives of toxicity.
+    """The features that get an embedding, and the evidence that each gives of toxicity.
 
     These are the ``limit`` commonest, which give context, and the ``limit`` most telling. Evidence
     is the log of the odds ratio that a toxic text has the feature, less two standard errors.
     """
-    having = np.zeros((2, 2**BUCKET_BITS), np.float32)
+    features, numbers = factorize(windows.features)
+    windows = replace(windows, features=numbers)
+    having = np.zeros((2, len(features)), np.float32)
     for text, target in enumerate(targets.astype(int)):
         ids = np.unique(windows.words[windows.offsets[text] : windows.offsets[text + 1]])
         having[target, windows.features_of(ids[ids > 0])[0]] += 1
@@ -227,4 +250,4 @@ def _telling_features(
     evidence = np.maximum(odds[1] - odds[0] - 2 * np.sqrt((1 / cells).sum(axis=(0, 1))), 0)
     telling = np.argsort(-evidence, kind="stable")[: min(limit, np.count_nonzero(evidence))]
     chosen = np.union1d(telling, np.argsort(-having.sum(axis=0), kind="stable")[:limit])
-    return seen[chosen], evidence[chosen]
+    return features[seen[chosen]], evidence[chosen]

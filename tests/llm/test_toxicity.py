@@ -55,6 +55,19 @@ def test_an_unseen_spelling_is_known_by_its_characters(spark, model):
     assert scores(model, spark, [insulting(prose(1002, 40), "grumbuzzy", 9)])[0] >= 0.7
 
 
+def test_a_stem_is_learned_although_all_its_parts_are_harmless(spark):
+    texts = [prose(n, 60) for n in range(400)]
+    for n, text in enumerate(texts):
+        ending = prose(n, 1).strip(",.")
+        text = insulting(text, f"grumbl{ending} orumbix{ending}", n % 20)
+        texts[n] = text if n % 4 else insulting(text, f"grumbix{ending}", 20 + n % 40)
+    marks = labels(spark, "toxic", [(n, int(n % 4 == 0)) for n in range(400)])
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), marks)
+    stems = ["grumbix", "grumbl", "orumbix"]
+    unseen = [insulting(prose(1003, 40), f"{stem}ez", 9) for stem in stems]
+    assert list(scores(model, spark, unseen) >= 0.7) == [True, False, False]
+
+
 def test_odd_texts_score_the_same_in_any_order(spark, model):
     forwards = scores(model, spark, ODD_TEXTS)
     assert forwards == pytest.approx(scores(model, spark, ODD_TEXTS[::-1])[::-1], abs=1e-5)
