@@ -112,11 +112,20 @@ def fit_quality_model(
     undecided = QualityModel(np.zeros(_NO_BUCKET + 1, np.float32), 0.0, Calibration(0.0, 0.0))
     if len(set(targets)) < 2:
         return undecided
-    sample = [_Features.of(*chunk) for chunk in chunks_of(texts)]
-    folds = np.argsort(np.argsort(targets, kind="stable")) % _CALIBRATION_FOLDS
-    solutions = [_regress(sample, targets, folds != fold, penalty) for fold in np.unique(folds)]
-    margins = [np.concatenate([part.margins(own) for part in sample]) for own in solutions]
-    calibration = Calibration.fit(np.choose(folds, margins), targets)
+    fold_of = np.argsort(np.argsort(targets, kind="stable")) % _CALIBRATION_FOLDS
+    sample = [
+        (fold, _Examples.of(chunk, targets[fold_of == fold][rows]))
+        for fold in np.unique(fold_of)
+        for rows, chunk in chunks_of(texts.filter(fold_of == fold))
+    ]
+    solutions = [
+        _regress([part for fold, part in sample if fold != unseen], penalty)
+        for unseen in np.unique(fold_of)
+    ]
+    calibration = Calibration.fit(
+        np.concatenate([part.margins(solutions[fold]) for fold, part in sample]),
+        np.concatenate([part.targets for _, part in sample]),
+    )
     if calibration.slope <= 0:
         return undecided
     mean = np.mean(solutions, axis=0)
@@ -186,19 +195,19 @@ def _share(offsets: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Features:
-    """The features of some ``rows`` of the sample, as a sparse matrix.
+class _Examples:
+    """Some texts of the sample: their labels, and their features as a sparse matrix.
 
     A solution has one weight per bucket, and then the bias.
     """
 
-    rows: slice
+    targets: np.ndarray
     buckets: np.ndarray
     values: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, rows: slice, texts: Texts) -> _Features:
+    def of(cls, texts: Texts, targets: np.ndarray) -> _Examples:
         words, cells, shares = texts.words(), [], []
         for buckets, offsets in _ngram_buckets(texts, words, texts.hashes(words)):
             owners = owners_of(offsets)[buckets != _NO_BUCKET]
@@ -207,24 +216,23 @@ class _Features:
         filled, cell_of = np.unique(np.concatenate(cells), return_inverse=True)
         values = np.bincount(cell_of, np.concatenate(shares)).astype(np.float32)
         offsets = offsets_of(np.bincount(filled // _NO_BUCKET, minlength=len(texts)))
-        return cls(rows, (filled % _NO_BUCKET).astype(np.int32), values, offsets)
+        return cls(targets, filled % _NO_BUCKET, values, offsets)
 
     def margins(self, solution: np.ndarray) -> np.ndarray:
         terms = solution.take(self.buckets) * self.values
         return sum_per_item(terms, self.offsets, np.float64) + solution[-1]
 
 
-def _regress(
-    sample: list[_Features], targets: np.ndarray, used: np.ndarray, penalty: float
-) -> np.ndarray:
-    """The ridge-penalized logistic regression on the ``used`` rows."""
-    shares = used / used.sum()
+def _regress(sample: list[_Examples], penalty: float) -> np.ndarray:
+    """The ridge-penalized logistic regression on these examples."""
+    share = 1 / sum(len(part.targets) for part in sample)
 
     def objective(solution: np.ndarray) -> tuple[float, np.ndarray]:
         gradient = np.append(penalty * solution[:-1], 0)
         total = gradient @ solution / 2
         for part in sample:
-            loss, slopes = log_loss(part.margins(solution), targets[part.rows], shares[part.rows])
+            shares = np.full(len(part.targets), share)
+            loss, slopes = log_loss(part.margins(solution), part.targets, shares)
             terms = np.repeat(slopes, np.diff(part.offsets)) * part.values
             np.add.at(gradient, part.buckets, terms)
             gradient[-1] += slopes.sum()
