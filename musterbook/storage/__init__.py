@@ -1,5 +1,6 @@
 """Where results go: exports by group, stored tables and the cluster's shared folder."""
 
+from musterbook.storage.bucketed import BucketedFolder
 from musterbook.storage.exports import (
     EXPORT_FORMATS,
     export_by_group,
@@ -18,6 +19,7 @@ from musterbook.storage.tables import Buckets, RowCountMismatch, StoredTable
 
 __all__ = [
     "EXPORT_FORMATS",
+    "BucketedFolder",
     "Buckets",
     "RowCountMismatch",
     "Scratch",

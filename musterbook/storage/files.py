@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
 from typing import Any
 from uuid import uuid4
@@ -26,6 +27,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Like ``qualified``, but as Spark's readers take it: without percent-encoding."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -70,6 +77,19 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+def latest_entry(spark: SparkSession, log: str) -> tuple[int, dict[str, Any] | None]:
+    """The number and content of the newest entry in a log folder; 0 and nothing if it has none."""
+    names = [name for name in list_names(spark, log) if name.isdigit()]
+    if not names:
+        return 0, None
+    return int(names[-1]), json.loads(read_text(spark, f"{log}/{names[-1]}"))
+
+
+def publish_entry(spark: SparkSession, log: str, number: int, entry: dict[str, Any]) -> None:
+    """Add an entry to a log folder. Of two jobs that use the same number, the second fails."""
+    publish_text(spark, f"{log}/{number:012d}", json.dumps(entry))
+
+
 class NewFolder:
     """A uniquely named folder under ``parent``; a ``temporary`` one ends with the application."""
 

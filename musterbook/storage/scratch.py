@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.storage import files
+from musterbook.storage.bucketed import BucketedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -76,7 +77,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._tables: dict[DataFrame, tuple[files.NewFolder, str | None]] = {}
+        self._tables: dict[DataFrame, tuple[files.NewFolder, BucketedFolder | None]] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -92,21 +93,22 @@ class Scratch:
         self._tables[scan] = (folder, None)
         return scan
 
-    def sorted_table(self, df: DataFrame, key: str, buckets: int) -> DataFrame:
+    def sorted_table(
+        self, df: DataFrame, key: str, buckets: int, order: Sequence[str] = ()
+    ) -> DataFrame:
         """Like ``table``, in one sorted file per bucket; two such tables join without a shuffle."""
-        folder, name = temporary_folder(self._spark), f"musterbook_scratch_{uuid4().hex}"
-        writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(name, "parquet", path=folder.path, compression="zstd")
-        scan = self._spark.table(name)
-        self._tables[scan] = (folder, name)
+        folder = temporary_folder(self._spark)
+        layout = BucketedFolder.write(df, folder.path, key, buckets, order)
+        scan = layout.read(self._spark)
+        self._tables[scan] = (folder, layout)
         return scan
 
     def discard(self, *scans: DataFrame) -> None:
         """Remove some of these tables early."""
         for scan in scans:
-            folder, name = self._tables.pop(scan)
-            if name:
-                self._spark.sql(f"DROP TABLE {name}")
+            folder, layout = self._tables.pop(scan)
+            if layout:
+                layout.forget(self._spark)
             folder.remove()
 
     def clear(self, keep: Iterable[DataFrame] = ()) -> None:

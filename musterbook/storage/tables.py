@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -63,13 +62,10 @@ class StoredTable:
         self.key = list(key)
         self.buckets = buckets
         self.progress: Progress = None
-        self.version = 0
         self._folders: list[str] = []
         self._own_folders: dict[str, files.NewFolder] = {}
-        entries = [name for name in files.list_names(spark, f"{path}/log") if name.isdigit()]
-        if entries:
-            entry = json.loads(files.read_text(spark, f"{path}/log/{entries[-1]}"))
-            self.version = int(entries[-1])
+        self.version, entry = files.latest_entry(spark, f"{path}/log")
+        if entry:
             self.schema = StructType.fromJson(entry["schema"])
             self.key = entry["key"]
             if schema is not None and (schema.names, list(key)) != (self.schema.names, self.key):
@@ -208,6 +204,5 @@ class StoredTable:
             "progress": progress,
             "folders": folders,
         }
-        name = f"{self.version + 1:012d}"
-        files.publish_text(self.spark, f"{self.path}/log/{name}", json.dumps(entry))
+        files.publish_entry(self.spark, f"{self.path}/log", self.version + 1, entry)
         self.version, self._folders, self.progress = self.version + 1, folders, progress
