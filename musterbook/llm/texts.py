@@ -81,6 +81,24 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def lowest_in_runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Where in each run of ``length`` hashes the upper 32 bits are lowest; the first on a tie."""
+    ballots = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        ballots = np.minimum(ballots[:-step], ballots[step:])
+        covered += step
+    return ballots.astype(np.uint32)
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins."""
+    fresh = np.ones(len(columns[0]), bool)
+    fresh[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(fresh)
+
+
 def occurs_twice(keys: np.ndarray) -> np.ndarray:
     """Which of the keys have an equal among the others."""
     order = np.argsort(keys)
@@ -129,7 +147,10 @@ class Texts:
 
     def words(self) -> Spans:
         """The maximal runs without a space, tab, line feed, vertical tab, form feed or return."""
-        inside = (self.data != 0x20) & (self.data - np.uint8(0x09) > 4)
+        return self.runs((self.data != 0x20) & (self.data - np.uint8(0x09) > 4))
+
+    def runs(self, inside: np.ndarray) -> Spans:
+        """The maximal runs of marked bytes. No line feed may be marked."""
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, stops = edges[::2].copy(), edges[1::2].copy()
         return Spans(starts, stops, np.searchsorted(starts, self.offsets))
@@ -139,6 +160,13 @@ class Texts:
         stops = np.flatnonzero(self.data == 0x0A)
         return Spans(np.append(0, stops + 1)[:-1], stops, np.searchsorted(stops, self.offsets))
 
+    def cut(self, spans: Spans) -> pa.BinaryArray:
+        """The bytes of each span. The spans must be in order and mustn't overlap."""
+        edges = np.append(0, np.column_stack([spans.starts, spans.stops])).astype(np.int32)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        gaps_and_spans = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+        return gaps_and_spans.take(np.arange(1, len(edges), 2))
+
     def octets(self) -> np.ndarray:
         """At each position, the next eight bytes as one little-endian number."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
