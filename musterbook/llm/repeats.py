@@ -1,216 +1,116 @@
-"""Removing every passage that occurs more than once in a corpus.
-
-The suffix index reports the sampled suffixes that begin alike. Where their whole contexts are equal
-too, all of their windows repeat. Where the contexts differ, as at the ends of a shared passage, the
-windows are compared one by one, by 64-bit fingerprints.
-"""
+"""Removing every long passage that occurs more than once in a corpus, by a ``SuffixIndex``."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
+from collections.abc import Iterable
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from musterbook.llm.passages import ranges_by_row
 from musterbook.llm.rows import ROW_KEY, row_key
-from musterbook.llm.suffix_index import SuffixIndex, sample_suffixes
-from musterbook.llm.texts import Texts, list_array, occurs_twice, ranges, run_hashes
-from musterbook.operators import join_summary, restrict_to
-from musterbook.session import shuffle_partitions
-from musterbook.storage import Scratch, materialize, shuffles_released
-
-# About how many windows one task compares at a time; a seed with more is split by fingerprint.
-WINDOWS_PER_BUCKET = 250_000
-
-# A span counts as a word for every so many bytes at least, since some scripts have no spaces.
-BYTES_PER_WORD = 8
+from musterbook.llm.suffix_index import SuffixIndex
+from musterbook.llm.suffixes import BY_BYTES
+from musterbook.operators import join_summary
+from musterbook.storage import materialize, shuffles_released, temporary_folder
 
-_CONTEXTS_PER_PASS = 1000
-_SPANS = "array<struct<start:long,stop:long>>"
-_WINDOW_LISTS = (
-    "bucket long, row_id array<long>, row_hash array<long>, start array<int>,"
-    " fingerprint array<long>, settled array<boolean>"
-)
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
+_CUT = pa.struct({"spans": _SPANS, "kept": pa.binary(), "passages": _SPANS, "text": pa.binary()})
 
 _Range = tuple[int, int]
-_SpanChoice = Callable[[bytes, Iterable[_Range]], list[_Range]]
 
 
-def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, the repeated ``spans`` and the ``kept`` bytes.
-
-    Texts are UTF-8 bytes, and null is empty. A byte is repeated if it lies in ``min_length`` bytes
-    that also start anywhere else, in its own text or another; all copies count, the first included.
-    ``spans`` are the maximal runs of such bytes, from ``start`` up to ``stop``. Rows are told apart
-    whatever their ids, so a repeated row is a copy like any other. The documents enter the index in
-    ``batches`` parts, which doesn't change the result.
+def find_repeats(
+    docs: DataFrame,
+    min_length: int = 400,
+    batches: int = 4,
+    min_words: int = 0,
+    index: SuffixIndex | None = None,
+) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``spans``, ``kept``, ``passages`` and ``text``.
+
+    Texts are UTF-8 bytes. A byte is repeated if it lies in ``min_length`` bytes that also start
+    anywhere else, in its own text or another. All copies count, the first included, so there are no
+    ties. ``spans`` are the maximal runs of such bytes, from ``start`` up to ``stop``, and ``kept``
+    the bytes outside them. ``passages`` also take in shorter repeats of ``min_words`` words, and
+    all of a character that they cover in part. ``text`` is what these leave, and stays valid.
+
+    A null text is empty, but its ``text`` stays null. Rows are told apart whatever their ids, so a
+    repeated row is a copy like any other. A text of any length is read whole, but must fit in a
+    task's memory some twenty times over. Other columns are ignored, and an empty table gives an
+    empty result.
+
+    The documents enter a temporary index in ``batches`` parts, which doesn't change the result.
+    Given a stored ``index`` that they were added to, they are judged by its settings instead, and
+    against everything else in it too.
     """
-    rows = _cut(docs.select("doc_id", "text"), min_length, batches, _byte_spans)
-    return rows.select("row.doc_id", "spans", "kept")
+    rows = _cut(docs.select("doc_id", "text"), min_length, batches, min_words, index)
+    return rows.select("row.doc_id", "spans", "kept", "passages", "text")
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, batches: int = 4, min_words: int = 0
+    docs: DataFrame,
+    min_length: int = 400,
+    batches: int = 4,
+    min_words: int = 0,
+    index: SuffixIndex | None = None,
 ) -> DataFrame:
-    """All rows and columns of ``docs``, with the spans of ``find_repeats`` cut out of ``text``.
-
-    A character that a span covers in part goes too, so the text stays valid. Null stays null.
-    Spans of fewer than ``min_words`` words stay, so a low ``min_length`` can find passages of short
-    words and still spare stock phrases.
-    """
-    rows = _cut(docs, min_length, batches, partial(_passage_spans, min_words))
-    text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-
-
-def _cut(docs: DataFrame, min_length: int, batches: int, choose: _SpanChoice) -> DataFrame:
-    """Each ``row`` with its ``spans`` and ``kept`` bytes. Only affected texts visit Python."""
-    ranges_by_row = _repeated_ranges(docs.select(*row_key(), "text"), min_length, batches)
-    text = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
-    affected = F.col("ranges").isNotNull()
+    """All rows and columns of ``docs``, whatever their names, with ``find_repeats``' ``text``."""
+    rows = _cut(docs, min_length, batches, min_words, index)
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return _cut_texts(texts, found, choose)
 
-    outcome = F.arrow_udf(cut, f"spans {_SPANS}, kept binary")(F.when(affected, text), "ranges")
-    return (
-        docs.select(*row_key(), F.struct("*").alias("row"))
-        .join(ranges_by_row, ROW_KEY, "left")
-        .withColumn("cut", outcome)
-        .withColumn("kept", F.when(affected, F.col("cut.kept")).otherwise(text))
-        .select("row", "cut.spans", "kept")
-    )
-
-
-def _repeated_ranges(texts: DataFrame, length: int, batches: int) -> DataFrame:
-    """For each row with repeated bytes, ``ranges`` that cover just these; they may overlap."""
-    spark = texts.sparkSession
-    with shuffles_released(spark), Scratch(spark) as scratch:
-        suffixes = sample_suffixes(texts, length).withColumn("batch", F.pmod("row_hash", batches))
-        suffixes = scratch.table(suffixes, partition_by="batch")
-        index = SuffixIndex(scratch, shuffle_partitions(spark))
-        found = [index.add(suffixes.where(f"batch = {n}").drop("batch")) for n in range(batches)]
-        scratch.clear(keep=found)
-        matches = reduce(DataFrame.union, found)
-
-        contexts = scratch.table(
-            matches.groupBy("seed", "digest").agg(
-                F.sum("copies").alias("copies"),
-                F.min(F.struct(*ROW_KEY, "start", "stop")).alias("example"),
-            )
-        )
-        whole = restrict_to(matches, contexts.where("copies > 1"), ["seed", "digest"])
-        in_part = _repeated_windows(scratch, texts, contexts, length)
-        return materialize(
-            in_part.union(whole.select(*in_part.columns))
-            .groupBy(*ROW_KEY)
-            .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("ranges"))
-        )
-
-
-def _repeated_windows(
-    scratch: Scratch, texts: DataFrame, contexts: DataFrame, length: int
+def _cut(
+    docs: DataFrame, min_length: int, batches: int, min_words: int, index: SuffixIndex | None
 ) -> DataFrame:
-    """The ranges of windows that different contexts of one seed have in common."""
-    # A run of equal contexts has all its different windows at its beginning.
-    stop = F.least("stop", F.col("start") + 2 * length)
-    examples = contexts.select("seed", "copies", "example.*").withColumn("stop", stop)
-    n_windows = F.sum(F.col("stop") - F.col("start") - length + 1)
-    undecided = (
-        examples.groupBy("seed")
-        .agg(
-            ((F.count("*") > 1) & (F.min("copies") == 1)).alias("undecided"),
-            F.ceil(n_windows / WINDOWS_PER_BUCKET).alias("parts"),
-        )
-        .where("undecided")
-    )
-    examples = scratch.table(join_summary(examples, undecided, ["seed"]))
-    total = examples.agg(n_windows).first()[0] or 0
-    buckets = max(math.ceil(total / WINDOWS_PER_BUCKET), shuffle_partitions(texts.sparkSession))
-    wanted = examples.groupBy(*ROW_KEY).agg(
-        F.collect_list(F.struct("seed", "parts", "start", "stop")).alias("contexts")
-    )
+    """Each ``row`` with the fields of ``_CUT``. Only affected texts visit Python."""
+    found = ranges_by_row(index.ranges()) if index else _search(docs, min_length, batches, min_words)
+    whole, affected = F.col("row.text").cast("binary"), F.col("ranges").isNotNull()
+    cut = F.arrow_udf(_cut_texts, from_arrow_type(_CUT))(F.when(affected, whole), "ranges")
     return (
-        texts.withColumn("text", F.col("text").cast("binary"))
-        .join(wanted, ROW_KEY)
-        .mapInArrow(partial(_deal_windows, length, buckets), _WINDOW_LISTS)
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda lists: _compare_windows(lists, length),
-            "row_id long, row_hash long, start long, stop long",
+        join_summary(docs.select(*row_key(), F.struct("*").alias("row")), found, ROW_KEY, "left")
+        .withColumn("cut", cut)
+        .select(
+            "row",
+            "cut.spans",
+            F.coalesce(F.when(~affected, whole), "cut.kept").alias("kept"),
+            "cut.passages",
+            F.when(affected, F.col("cut.text")).otherwise(whole).cast("string").alias("text"),
         )
     )
 
 
-def _deal_windows(
-    length: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        owners = batch["contexts"].value_parent_indices()
-        contexts = pa.RecordBatch.from_struct_array(batch["contexts"].flatten())
-        for name in ROW_KEY:
-            contexts = contexts.append_column(name, batch[name].take(owners))
-        views = [memoryview(text.as_buffer()) for text in batch["text"]]
-        for first in range(0, len(contexts), _CONTEXTS_PER_PASS):
-            part = contexts.slice(first, _CONTEXTS_PER_PASS)
-            places = (owners.slice(first, len(part)), part["start"], part["stop"])
-            pieces = [bytes(views[row][a:b]) for row, a, b in zip(*(p.to_pylist() for p in places))]
-            yield _window_lists(part, Texts.of(pieces), length, buckets)
-
-
-def _window_lists(
-    contexts: pa.RecordBatch, pieces: Texts, length: int, buckets: int
-) -> pa.RecordBatch:
-    """The windows of some contexts, as one row of lists per bucket.
-
-    Windows that repeat among these are ``settled`` here. One of each goes on to its bucket as a
-    witness and the others are spread by row, so that a very common window doesn't fill one bucket.
-    """
-    counts = pieces.sizes - length + 1
-    seed, parts, row_id, row_hash = (
-        np.repeat(contexts[name].to_numpy(), counts) for name in ("seed", "parts", *ROW_KEY)
-    )
-    windows = ranges(pieces.offsets[:-1], counts)
-    fingerprint = run_hashes(pieces.data, length)[windows].view(np.int64)
-    _, witnesses, kinds, copies = np.unique(
-        fingerprint, return_index=True, return_inverse=True, return_counts=True
-    )
-    bucket = row_hash % buckets
-    bucket[witnesses] = (seed[witnesses] + fingerprint[witnesses] % parts[witnesses]) % buckets
-    order = np.argsort(bucket, kind="stable")
-    firsts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    columns = {
-        "row_id": row_id,
-        "row_hash": row_hash,
-        "start": ranges(contexts["start"].to_numpy(), counts).astype(np.int32),
-        "fingerprint": fingerprint,
-        "settled": copies[kinds] > 1,
-    }
-    offsets = np.append(firsts, len(order))
-    lists = {name: list_array(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[firsts]], **lists})
-
-
-def _compare_windows(lists: pa.Table, length: int) -> pa.Table:
-    row_id, row_hash, start, fingerprint, settled = (
-        column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        for column in lists.drop_columns("bucket").columns
-    )
-    repeated = settled | occurs_twice(fingerprint)
-    row_id, row_hash, start = row_id[repeated], row_hash[repeated], start[repeated].astype(np.int64)
-    gaps = np.diff(start)
-    breaks = (np.diff(row_id) != 0) | (np.diff(row_hash) != 0) | (gaps < 0) | (gaps > length)
-    firsts, lasts = np.append(True, breaks)[: len(start)], np.append(breaks, True)[: len(start)]
-    columns = [row_id[firsts], row_hash[firsts], start[firsts], start[lasts] + length]
-    return pa.table(columns, [*ROW_KEY, "start", "stop"])
+def _search(docs: DataFrame, min_length: int, batches: int, min_words: int) -> DataFrame:
+    """The ranges of each row, from an index of these rows alone that is then erased."""
+    spark = docs.sparkSession
+    folder = temporary_folder(spark)
+    try:
+        index = SuffixIndex(spark, folder.path, min_length, min_words)
+        index.add(docs, batches=batches)
+        index.confirm(docs)
+        with shuffles_released(spark):
+            return materialize(ranges_by_row(index.ranges()))
+    finally:
+        folder.remove()
+
+
+def _cut_texts(texts: pa.Array, found: pa.Array) -> pa.Array:
+    """Make spans of each text's sorted ranges, and join what lies between these."""
+    all_ranges = zip(*(field.to_pylist() for field in found.flatten().flatten()))
+    results = []
+    for scalar, count in zip(texts, found.value_lengths().fill_null(0).to_pylist()):
+        text, own = scalar.as_py() or b"", list(islice(all_ranges, count))
+        spans = _merged((start, stop) for start, stop, kind in own if kind == BY_BYTES)
+        passages = _merged((start, stop) for start, stop, _ in own)
+        passages = _merged(_whole_characters(text, *edges) for edges in passages)
+        results.append((spans, _outside(text, spans), passages, _outside(text, passages)))
+    return pa.array(results, _CUT)
 
 
-def _byte_spans(text: bytes, found: Iterable[_Range]) -> list[_Range]:
+def _merged(found: Iterable[_Range]) -> list[_Range]:
     """Merge sorted ranges that overlap or touch."""
     spans: list[_Range] = []
     for start, stop in found:
@@ -221,31 +121,14 @@ def _byte_spans(text: bytes, found: Iterable[_Range]) -> list[_Range]:
     return spans
 
 
-def _passage_spans(min_words: int, text: bytes, found: Iterable[_Range]) -> list[_Range]:
-    """The spans that are long enough, widened to whole characters."""
-
-    def widened(start: int, stop: int) -> _Range:
-        while start > 0 and text[start] & 0xC0 == 0x80:
-            start -= 1
-        while stop < len(text) and text[stop] & 0xC0 == 0x80:
-            stop += 1
-        return start, stop
-
-    return [
-        (start, stop)
-        for start, stop in _byte_spans(text, (widened(*edges) for edges in found))
-        if stop - start >= BYTES_PER_WORD * min_words or len(text[start:stop].split()) >= min_words
-    ]
+def _whole_characters(text: bytes, start: int, stop: int) -> _Range:
+    while start > 0 and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while stop < len(text) and text[stop] & 0xC0 == 0x80:
+        stop += 1
+    return start, stop
 
 
-def _cut_texts(texts: pa.Array, found: pa.ListArray, choose: _SpanChoice) -> pa.StructArray:
-    """Make spans of each text's sorted ranges, and join what lies between these."""
-    all_ranges = zip(*(field.to_pylist() for field in found.flatten().flatten()))
-    results = []
-    for scalar, count in zip(texts, found.value_lengths().fill_null(0).to_pylist()):
-        text = scalar.as_py() or b""
-        spans = choose(text, islice(all_ranges, count))
-        edges = [0, *(edge for span in spans for edge in span), len(text)]
-        results.append((spans, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
-    span_type = pa.struct({"start": pa.int64(), "stop": pa.int64()})
-    return pa.array(results, pa.struct({"spans": pa.list_(span_type), "kept": pa.binary()}))
+def _outside(text: bytes, spans: list[_Range]) -> bytes:
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))

@@ -1,174 +1,206 @@
-"""A logarithmic family of sparse suffix arrays, for finding long repeats as batches arrive.
+"""A stored, logarithmic family of sparse suffix arrays that finds long repeats as batches arrive.
 
-A full suffix array is several times the size of its text. For repeats of hundreds of bytes a sample
-of the suffixes is enough, if the sample depends on content alone: every window of ``length`` bytes
-elects the suffix within it whose first eight bytes hash lowest. Equal windows elect the same
-offset, so their suffixes agree on a quarter of that length and meet in suffix order.
+Each batch gets an array of its sampled suffixes (see ``suffixes``). It is merge-scanned against the
+existing levels and becomes a level itself. Levels of equally many batches merge like the digits of
+a binary counter, so ``n`` batches make at most ``log2(n) + 2`` levels and each suffix is rewritten
+about that often.
 
-Each batch gets an array, sorted to that depth. It is merge-scanned against the existing levels and
-becomes a level itself. Levels of equally many batches merge like the digits of a binary counter, so
-``n`` batches make at most ``log2(n) + 2`` levels and each suffix is rewritten about that often.
+A level holds only the first bytes of each suffix, which order nearly all of them. Suffixes that tie
+on these are listed beside the levels. ``confirm`` fetches their text, finishes sorting them and
+reads the matches off that order. The index thus needs no copy of the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+import math
+from copy import deepcopy
+from functools import reduce
+from typing import Any
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.llm.rows import ROW_KEY
-from musterbook.llm.texts import GOLDEN, Texts, chunks_of, ranges
-from musterbook.storage import Scratch
+from musterbook.llm.passages import PASSAGE, PASSAGE_COLUMNS, RANGE_COLUMNS, repeated_ranges
+from musterbook.llm.rows import row_key
+from musterbook.llm.suffixes import SuffixMatcher
+from musterbook.operators import join_summary, restrict_to
+from musterbook.storage import BucketedFolder, Scratch, files, shuffles_released
 
-MIN_LENGTH = 8
+# About the most suffixes in one file of a level, which one task sorts, scans or merges.
+SUFFIXES_PER_SHARD = 2**17
+# Spark allows 100,000 buckets; beyond this many the shards grow.
+_MAX_SHARDS = 2**16
 
-# Where a suffix is from: its row, and the bytes of the windows that elected it, with their digest.
-_PLACE = [*ROW_KEY, "start", "stop", "digest"]
-_WINDOWS_PER_PASS = 2**19
+_TIE_COLUMNS = f"seed long, {PASSAGE_COLUMNS}"
+_PLACE = [name for name in PASSAGE if name != "copies"]
 
-
-def sample_suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """The suffixes that the windows of ``length`` bytes elect, from rows with a key and ``text``.
-
-    Each has its first bytes as ``prefix``. Its context is the bytes from ``start`` to ``stop`` that
-    its windows cover, and ``digest`` their hash. Equal contexts in a row, as in a long run of one
-    letter, become one entry that counts its ``copies``.
-    """
-    if length < MIN_LENGTH:
-        raise ValueError(f"repeats must be at least {MIN_LENGTH} bytes long, not {length}")
-    schema = ", ".join(f"{name} long" for name in [*_PLACE, "copies"]) + ", prefix binary"
-    rows = texts.select(*ROW_KEY, F.col("text").cast("binary"))
-    return rows.mapInArrow(partial(_sample_batches, length), schema)
-
-
-@dataclass(frozen=True)
-class _Level:
-    """One entry per distinct prefix; its place means something only while it has one suffix."""
-
-    array: DataFrame
-    batches: int
+# A level is the description of its ``array``, and its numbers of ``batches`` and ``suffixes``.
+_Level = dict[str, Any]
 
 
 class SuffixIndex:
-    """The suffix arrays of all batches so far, each split by prefix into ``shards`` sorted files.
+    """The index in ``folder``, which is opened if it exists and otherwise begins empty.
 
-    Scans and merges read matching shards side by side, so levels are never shuffled again.
+    It finds strings of ``min_length`` bytes, or of ``min_words`` words, that occur twice in all the
+    rows added so far. An existing index must be opened with the settings that it was made with.
+
+    Each change writes new folders and then one log entry, so a job that stops leaves the index as
+    it was. One job may write at a time.
     """
 
-    def __init__(self, scratch: Scratch, shards: int) -> None:
-        self._scratch, self._shards = scratch, shards
-        self._levels: list[_Level] = []
+    def __init__(
+        self, spark: SparkSession, folder: str, min_length: int = 400, min_words: int = 0
+    ) -> None:
+        self.matcher = SuffixMatcher(min_length, min_words)
+        self._spark, self._folder = spark, files.absolute(spark, folder)
+        self._own_folders: dict[str, files.NewFolder] = {}
+        self._version, state = files.latest_entry(spark, f"{self._folder}/log")
+        lists = {name: [] for name in ("names", "levels", "open_ties", "ties", "ranges")}
+        self._state: dict[str, Any] = state or {"settings": [min_length, min_words], **lists}
+        if self._state["settings"] != [min_length, min_words]:
+            length, words = self._state["settings"]
+            raise ValueError(f"{folder} holds an index for {length} bytes or {words} words")
 
     @property
     def level_sizes(self) -> list[int]:
         """The number of batches in each level, oldest first."""
-        return [level.batches for level in self._levels]
+        return [level["batches"] for level in self._state["levels"]]
 
-    def add(self, suffixes: DataFrame) -> DataFrame:
-        """Index a batch of ``sample_suffixes``, and return those that have just found a match.
+    def add(self, docs: DataFrame, name: str | None = None, batches: int = 1) -> None:
+        """Index the ``text`` of more rows, in so many batches. No earlier text is read.
 
-        These are the new ones that share their prefix with any other, and old ones that were alone
-        until now; each suffix is returned once at most. ``seed`` stands for the prefix.
+        Rows under a ``name`` that the index already has are skipped, so a job can be repeated.
+        Without one, adding rows twice makes them copies of themselves.
+        """
+        if name is not None and name in self._state["names"]:
+            return
+        state, texts = deepcopy(self._state), _keyed_texts(docs)
+        state["names"].append(name)
+        sampled = texts.mapInArrow(self.matcher.passages, f"{PASSAGE_COLUMNS}, prefix binary")
+        with shuffles_released(self._spark), Scratch(self._spark) as scratch:
+            in_batches = sampled.withColumn("batch", F.pmod("row_hash", batches))
+            suffixes = scratch.table(in_batches, partition_by="batch")
+            size = suffixes.count() // batches
+            for number in range(batches):
+                self._merge_equal_levels(state["levels"])
+                batch = suffixes.where(F.col("batch") == number).drop("batch")
+                level = self._write_level(_distinct_prefixes(batch), 1, size)
+                ties = _new_ties(batch, *map(self._array, [level, *state["levels"]]))
+                state["open_ties"].append(self._write(ties))
+                state["levels"].append(level)
+        self._publish(state)
+
+    def confirm(self, corpus: DataFrame) -> None:
+        """Compare the suffixes that have tied since the last call, and store their matches.
+
+        ``corpus`` must hold the rows of all batches, unchanged; it is an error if a text that is
+        needed isn't there. Only passages that tie with a new one are compared.
         """
-        self._merge_equal_levels()
-        entries = suffixes.groupBy("prefix").agg(
-            F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in _PLACE)
-        )
-        array = self._scratch.sorted_table(entries, "prefix", self._shards)
-        hits = self._scratch.table(self._merge_scan(array))
-        self._levels.append(_Level(array, 1))
-
-        matched = (
-            hits.select("prefix", F.inline("lone"))
-            .unionByName(suffixes.join(hits.where("copies > 1"), "prefix", "left_semi"))
-            .select(F.xxhash64("prefix").alias("seed"), *_PLACE, "copies")
-        )
-        matches = self._scratch.table(matched)
-        self._scratch.discard(hits)
-        return matches
-
-    def _merge_scan(self, array: DataFrame) -> DataFrame:
-        """The repeated prefixes of a new array, with the ``lone`` suffixes that they reveal."""
-        entry = F.struct(*_PLACE, "copies")
-        scan = array.select("prefix", "copies", entry.alias("new"))
-        names = [f"level_{number}" for number in range(len(self._levels))]
-        for name, level in zip(names, self._levels):
-            older = level.array.select("prefix", entry.alias(name))
-            scan = scan.join(older.hint("merge"), "prefix", "left")
-        earlier = sum((F.coalesce(f"{name}.copies", F.lit(0)) for name in names), F.lit(0))
-        lone = [F.when(earlier == 1, F.col(name)) for name in names]
-        lone.append(F.when(F.col("copies") == 1, F.col("new")))
-        return scan.where(F.col("copies") + earlier > 1).select(
-            "prefix", "copies", F.array_compact(F.array(*lone)).alias("lone")
-        )
-
-    def _merge_equal_levels(self) -> None:
+        state = deepcopy(self._state)
+        if not state["open_ties"]:
+            return
+        ties = self._read(state["open_ties"], _TIE_COLUMNS)
+        if state["ties"]:
+            ties = ties.union(restrict_to(self._read(state["ties"], _TIE_COLUMNS), ties, ["seed"]))
+        with shuffles_released(self._spark), Scratch(self._spark) as scratch:
+            ranges = repeated_ranges(scratch, _keyed_texts(corpus), ties, self.matcher)
+            state["ranges"].append(self._write(ranges))
+        state["ties"], state["open_ties"] = state["ties"] + state["open_ties"], []
+        self._publish(state)
+
+    def ranges(self) -> DataFrame:
+        """Overlapping byte ranges that cover all repeats, by row key."""
+        if self._state["open_ties"]:
+            raise ValueError("the latest batches aren't confirmed yet")
+        return self._read(self._state["ranges"], RANGE_COLUMNS)
+
+    def unused_folders(self) -> list[str]:
+        """Merged levels and stopped writes of earlier runs, for a retention job to clear."""
+        names = set(files.list_names(self._spark, f"{self._folder}/data")) - self._in_use()
+        return [f"{self._folder}/data/{name}" for name in sorted(names)]
+
+    def _merge_equal_levels(self, levels: list[_Level]) -> None:
         """Merging waits for the next batch, so that the last batch pays for none."""
-        while len(self._levels) > 1 and self._levels[-1].batches == self._levels[-2].batches:
-            newer, older = self._levels.pop(), self._levels.pop()
-            a, b = older.array.alias("a"), newer.array.alias("b").hint("merge")
+        while len(levels) > 1 and levels[-1]["batches"] == levels[-2]["batches"]:
+            newer, older = levels.pop(), levels.pop()
+            a, b = self._array(older).alias("a"), self._array(newer).alias("b").hint("merge")
             merged = a.join(b, "prefix", "full").select(
                 "prefix",
                 F.expr("coalesce(a.copies, 0) + coalesce(b.copies, 0)").alias("copies"),
                 *(F.coalesce(f"a.{name}", f"b.{name}").alias(name) for name in _PLACE),
             )
-            array = self._scratch.sorted_table(merged, "prefix", self._shards)
-            self._scratch.discard(older.array, newer.array)
-            self._levels.append(_Level(array, older.batches + newer.batches))
-
-
-def _sample_batches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, texts in chunks_of(batch["text"]):
-            octets = texts.octets()
-            for first in range(0, len(texts.data), _WINDOWS_PER_PASS):
-                lows = np.maximum(texts.offsets[:-1], first)
-                highs = np.minimum(texts.offsets[1:] - length, first + _WINDOWS_PER_PASS)
-                windows = ranges(lows, np.maximum(highs - lows, 0))
-                if len(windows):
-                    yield _elect(batch[rows], texts, octets, windows, length)
-
-
-def _elect(
-    rows: pa.RecordBatch, texts: Texts, octets: np.ndarray, windows: np.ndarray, length: int
-) -> pa.RecordBatch:
-    """The entries for the windows that start at these ascending positions."""
-    depth = max(length // 4, MIN_LENGTH)
-    choices = length - depth + 1
-    low, high = windows[0], windows[-1] + choices
-    ballots = (octets[low:high] * GOLDEN >> 32 << 32) | np.arange(low, high, dtype=np.uint64)
-    covered = 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        ballots = np.minimum(ballots[:-step], ballots[step:])
-        covered += step
-    elected = ballots.astype(np.uint32).take(windows - low)
-
-    firsts = np.flatnonzero(np.append(True, elected[1:] != elected[:-1]))
-    starts, stops = windows[firsts], windows[np.append(firsts[1:], len(windows)) - 1] + length
-    owners = np.searchsorted(texts.offsets, starts, "right") - 1
-    view = memoryview(texts.data)
-    contexts = (view[start:stop] for start, stop in zip(starts.tolist(), stops.tolist()))
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contexts), np.uint64).view(np.int64)
-
-    runs = np.flatnonzero(np.append(True, (np.diff(digests) != 0) | (np.diff(owners) != 0)))
-    copies, origins = np.diff(runs, append=len(starts)), texts.offsets[owners[runs]]
-    prefixes = sliding_window_view(texts.data, depth)[elected[firsts[runs]]]
-    prefix = pa.Array.from_buffers(pa.binary(depth), len(runs), [None, pa.py_buffer(prefixes)])
-    return pa.record_batch(
-        {
-            **{name: rows[name].take(owners[runs]) for name in ROW_KEY},
-            "start": starts[runs] - origins,
-            "stop": stops[runs + copies - 1] - origins,
-            "digest": digests[runs],
-            "copies": copies,
-            "prefix": prefix.cast(pa.binary()),
-        }
+            sizes = (older[name] + newer[name] for name in ("batches", "suffixes"))
+            levels.append(self._write_level(merged, *sizes))
+
+    def _write_level(self, array: DataFrame, batches: int, suffixes: int) -> _Level:
+        """Shards come in powers of two, so that levels of one size are read side by side."""
+        needed = max(suffixes / SUFFIXES_PER_SHARD, 1)
+        shards = min(2 ** math.ceil(math.log2(needed)), _MAX_SHARDS)
+        layout = BucketedFolder.write(array, self._new_folder().path, "prefix", shards)
+        layout.forget(self._spark)
+        return {"array": layout.describe(), "batches": batches, "suffixes": suffixes}
+
+    def _array(self, level: _Level) -> DataFrame:
+        layout = BucketedFolder.described(level["array"], f"{self._folder}/data")
+        array = layout.read(self._spark)
+        layout.forget(self._spark)
+        return array
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = self._new_folder()
+        rows.write.parquet(folder.path, "append", compression="zstd")
+        return folder.name
+
+    def _read(self, names: list[str], columns: str) -> DataFrame:
+        paths = (f"{self._folder}/data/{name}" for name in names)
+        return self._spark.read.schema(columns).parquet(*paths)
+
+    def _new_folder(self) -> files.NewFolder:
+        folder = files.NewFolder(self._spark, f"{self._folder}/data")
+        self._own_folders[folder.name] = folder
+        return folder
+
+    def _in_use(self) -> set[str]:
+        levels = {level["array"]["path"] for level in self._state["levels"]}
+        return levels.union(*(self._state[name] for name in ("open_ties", "ties", "ranges")))
+
+    def _publish(self, state: dict[str, Any]) -> None:
+        """Commit a change. Of the folders that it frees, those made by this object are erased."""
+        files.publish_entry(self._spark, f"{self._folder}/log", self._version + 1, state)
+        self._version, self._state = self._version + 1, state
+        for name in self._own_folders.keys() - self._in_use():
+            self._own_folders.pop(name).remove()
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(*row_key(), F.col("text").cast("binary"))
+
+
+def _distinct_prefixes(suffixes: DataFrame) -> DataFrame:
+    """One entry per prefix, however common; its place means something only for a single suffix."""
+    places = (F.min(name).alias(name) for name in _PLACE)
+    return suffixes.groupBy("prefix").agg(F.sum("copies").alias("copies"), *places)
+
+
+def _new_ties(suffixes: DataFrame, array: DataFrame, *levels: DataFrame) -> DataFrame:
+    """Merge-scan a batch's array against the levels, for the suffixes that now tie with another.
+
+    These are the new ones that share their prefix, and old ones that were alone until now, so each
+    suffix is listed once at most. ``seed`` stands for the prefix.
+    """
+    names = [f"level_{number}" for number in range(len(levels) + 1)]
+    sides = [
+        side.select("prefix", F.struct(*PASSAGE).alias(name))
+        for name, side in zip(names, [array, *levels])
+    ]
+    scan = reduce(lambda left, right: left.join(right.hint("merge"), "prefix", "left"), sides)
+    new, *old = (F.coalesce(f"{name}.copies", F.lit(0)) for name in names)
+    earlier = sum(old, F.lit(0))
+    lone = [F.when(earlier == 1, F.col(name)) for name in names[1:]]
+    lone.append(F.when((new == 1) & (earlier > 0), F.col(names[0])))
+    common = array.where("copies > 1").select("prefix")
+    return (
+        scan.select("prefix", F.inline(F.array_compact(F.array(*lone))))
+        .unionByName(join_summary(suffixes, common, ["prefix"], "left_semi"))
+        .select(F.xxhash64("prefix").alias("seed"), *PASSAGE)
     )

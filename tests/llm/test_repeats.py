@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import pairwise
+from os.path import commonprefix
 from random import Random
 
 import pytest
 
-from musterbook.llm import find_repeats, remove_repeats, repeats
+from musterbook.llm import SuffixIndex, find_repeats, passages, remove_repeats, suffix_index
 from musterbook.llm.definitions import REPEATED_PASSAGES_SQL
 from musterbook.llm.queries import repeated_passages
-from musterbook.llm.rows import row_key
-from musterbook.llm.suffix_index import SuffixIndex, sample_suffixes
-from musterbook.storage import Scratch
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_column
 from tests.support import (
     LIKE_A_CLUSTER,
     assert_same_result,
@@ -23,8 +22,11 @@ from tests.support import (
     rows_of,
     run_sql,
     settings,
+    stopping_at,
 )
 
+BY_BYTES = ["doc_id", "spans", "kept"]
+
 
 def by_all_windows(rows, length):
     texts = [(text or "").encode() for _, text in rows]
@@ -41,6 +43,23 @@ def by_all_windows(rows, length):
     return in_order(results)
 
 
+def by_all_suffixes(rows, length, words):
+    """Each text without the repeats of enough bytes or words, from a full suffix array."""
+    texts = [(text or "").encode() for _, text in rows]
+    suffixes = [(t[at : at + length], n, at) for n, t in enumerate(texts) for at in range(len(t))]
+    removed = [bytearray(len(text)) for text in texts]
+    for neighbours in pairwise(sorted(suffixes)):
+        common = commonprefix([suffix for suffix, _, _ in neighbours])
+        if len(common) == length or len(common.split()) >= words:
+            for _, n, at in neighbours:
+                removed[n][at : at + len(common)] = b"x" * len(common)
+    results = []
+    for (doc_id, text), marks in zip(rows, map(iter, removed)):
+        rest = "".join(c for c in text or "" if not sum(next(marks) for _ in c.encode()))
+        results.append((doc_id, text and rest))
+    return in_order(results)
+
+
 def test_spans_are_those_of_counting_all_windows(spark):
     passage, long = prose(0, 400), prose(1, 100_000)
     texts = [*ODD_TEXTS, "b" * 400, "c" * 401, long, long[524_000:525_000], prose(2, 90, "cc") * 2]
@@ -49,7 +68,7 @@ def test_spans_are_those_of_counting_all_windows(spark):
     texts += [passage[1500:1750], passage[1750:2000], passage[1500:2000]]
     texts += [f"{prose(n, 30)} {prose(3, 80)} {prose(n, 9, 'bb')}" for n in range(10, 70)]
     rows = [*enumerate(texts), (None, prose(3, 80)), (0, prose(4, 99)), *[(1, prose(5, 99))] * 2]
-    assert rows_of(find_repeats(documents(spark, rows))) == by_all_windows(rows, 400)
+    assert rows_of(find_repeats(documents(spark, rows)), *BY_BYTES) == by_all_windows(rows, 400)
 
 
 @pytest.mark.parametrize("length, batches", [(8, 1), (19, 3)])
@@ -57,12 +76,25 @@ def test_dense_repeats_are_exact_when_seeds_are_split(spark, monkeypatch, length
     random = Random(length)
     letters = "ab" if length > 8 else "abcé"
     rows = [(n, "".join(random.choices(letters, k=random.randrange(300)))) for n in range(60)]
-    monkeypatch.setattr(repeats, "WINDOWS_PER_BUCKET", 50)
+    monkeypatch.setattr(passages, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(passages, "SEED_BYTES", 50)
     with settings(spark, LIKE_A_CLUSTER):
-        found = rows_of(find_repeats(documents(spark, rows), length, batches))
+        found = rows_of(find_repeats(documents(spark, rows), length, batches), *BY_BYTES)
     assert found == by_all_windows(rows, length)
 
 
+@pytest.mark.parametrize("seed_bytes", [400, 10**6])
+def test_repeats_by_words_and_by_bytes_are_both_exact(spark, monkeypatch, seed_bytes):
+    random, parts = Random(0), ["a ", "b ", "é\n", "  ", "cccccc", "ĩ"]
+    rows = [(n, "".join(random.choices(parts, k=random.randrange(200)))) for n in range(80)]
+    rows += [(100 + n, text) for n, text in enumerate(ODD_TEXTS)]
+    monkeypatch.setattr(passages, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(passages, "SEED_BYTES", seed_bytes)
+    found = find_repeats(documents(spark, rows), min_length=25, batches=2, min_words=5)
+    assert rows_of(found, *BY_BYTES) == by_all_windows(rows, 25)
+    assert rows_of(found, "doc_id", "text") == by_all_suffixes(rows, 25, 5)
+
+
 def test_removal_keeps_rows_columns_and_whole_characters(spark):
     # "é" and "ĩ" end in the same byte, and "ö" and "ü" begin with the same one.
     rows = [(1, f"Aé{prose(0, 90)}öB", "aa"), (2, f"Cĩ{prose(0, 90)}üD"), (3, None), (4, "")]
@@ -76,24 +108,57 @@ def test_a_span_goes_if_it_has_enough_words_or_enough_bytes(spark):
 
     unspaced = "".join(chr(0x4E00 + n) for n in range(300))
     going, staying = [short_words("a", 50), unspaced[:134]], [short_words("b", 49), unspaced[167:]]
+    going.append(" ".join(Random(0).choices("abcdefgh", k=50)))
     texts = [f"{edge}{passage}{edge}" for passage in going + staying for edge in "XY"]
     docs = documents(spark, enumerate(texts))
-    kept = remove_repeats(docs, min_length=200, batches=1, min_words=50)
-    assert rows_of(kept, "doc_id", "text") == list(enumerate(["XX", "YY"] * 2 + texts[4:]))
-
-
-def test_levels_merge_like_a_counter_and_report_each_match_once(spark):
-    batches = [prose(0, 99), prose(1, 99), prose(0, 99), prose(0, 99), prose(1, 99)]
-    sizes, reported = [], []
-    with Scratch(spark) as scratch:
-        index = SuffixIndex(scratch, shards=2)
-        for number, text in enumerate(batches):
-            batch = documents(spark, [(number, text)]).select(*row_key(), "text")
-            matches = index.add(sample_suffixes(batch, 400))
-            reported.append({row.row_id for row in matches.collect()})
-            sizes.append(index.level_sizes)
+    kept = remove_repeats(docs, batches=1, min_words=50)
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(["XX", "YY"] * 3 + texts[6:]))
+
+
+def test_levels_merge_like_a_counter_and_each_batch_reveals_its_matches(spark, tmp_path):
+    rows = list(enumerate([prose(0, 99), prose(1, 99), prose(0, 99), prose(0, 99), prose(1, 99)]))
+    sizes, matched = [], [set()]
+    for number, row in enumerate(rows):
+        index = SuffixIndex(spark, str(tmp_path))
+        index.add(documents(spark, [row]))
+        index.confirm(documents(spark, rows[: number + 1]))
+        matched.append({found.row_id for found in index.ranges().collect()})
+        sizes.append(index.level_sizes)
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
-    assert reported == [set(), set(), {0, 2}, {3}, {1, 4}]
+    assert [new - old for old, new in pairwise(matched)] == [set(), set(), {0, 2}, {3}, {1, 4}]
+    assert len(index.unused_folders()) == 5
+    assert not spark.catalog.listTables(pattern="musterbook_*")
+
+
+def test_a_later_batch_gives_what_one_run_over_both_does(spark, tmp_path, monkeypatch):
+    def quoting(n):
+        start = Random(n).randrange(20_000)
+        return n, f"{prose(n, 40, 'bb')} {prose(0, 4000)[start : start + 700]} {prose(n, 40, 'cc')}"
+
+    monkeypatch.setattr(suffix_index, "SUFFIXES_PER_SHARD", 40)
+    earlier, later = [*map(quoting, range(30)), (-1, None)], [*map(quoting, range(28, 70))]
+    first = SuffixIndex(spark, str(tmp_path / "an index's folder"), min_words=50)
+    first.add(documents(spark, earlier), "earlier", batches=2)
+    first.confirm(documents(spark, earlier))
+
+    corpus = documents(spark, earlier + later)
+    index = SuffixIndex(spark, str(tmp_path / "an index's folder"), min_words=50)
+    with stopping_at("publish_text"):
+        index.add(documents(spark, later), "later")
+    for _ in range(2):
+        index.add(documents(spark, later), "later")
+    with pytest.raises(ValueError, match="aren't confirmed"):
+        find_repeats(corpus, index=index)
+    with pytest.raises(ValueError, match="texts have changed"):
+        index.confirm(documents(spark, later))
+    index.confirm(corpus)
+
+    assert index.level_sizes == [2, 1]
+    found = find_repeats(corpus, index=index)
+    assert rows_of(found, *BY_BYTES) == by_all_windows(earlier + later, 400)
+    assert rows_of(found) == rows_of(find_repeats(corpus, batches=1, min_words=50))
+    with pytest.raises(ValueError, match="400 bytes or 50 words"):
+        SuffixIndex(spark, str(tmp_path / "an index's folder"))
 
 
 def test_an_empty_table_has_no_repeats(spark):
@@ -102,4 +167,15 @@ def test_an_empty_table_has_no_repeats(spark):
 
 def test_the_sample_corpus_loses_what_is_defined(spark, sample_extract):
     expected = run_sql(sample_extract, REPEATED_PASSAGES_SQL)
-    assert_same_result(collected(repeated_passages(spark, sample_extract)), expected)
+    found = repeated_passages(spark, sample_extract)
+    assert_same_result(collected(found.select(*expected[0])), expected)
+
+
+def test_the_sample_corpus_loses_its_passages_of_50_words(spark, data_folder):
+    texts = sample_column(f"{data_folder}/sf0.001", "documents", "text")
+    expected = [
+        (doc_id, rest, len(texts[doc_id].encode()) - len(rest.encode()))
+        for doc_id, rest in by_all_suffixes(list(texts.items()), 400, 50)
+    ]
+    found = repeated_passages(spark, f"{data_folder}/sf0.001")
+    assert rows_of(found, "doc_id", "text", "n_passage_removed") == expected
