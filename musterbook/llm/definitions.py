@@ -124,3 +124,69 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
+
+REPEATED_WORD_WINDOWS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+        generate_subscripts(words, 1) AS place
+    FROM texts
+), windows AS (
+    SELECT *, md5_number(string_agg(word, ' ') OVER ahead) AS content FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), starts AS (
+    SELECT *, place + 34 <= n_words AND count(*) OVER (PARTITION BY content) > 1 AS repeats
+    FROM windows
+), kept AS (
+    SELECT doc_id, word, place FROM starts
+    QUALIFY NOT bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING)
+), rest AS (
+    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text
+    FROM kept GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN rest USING (doc_id)
+"""
+
+DIVERGING_SOURCES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), vocabulary AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, any_value(n) AS lang_n, count(doc) AS own_n
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term
+), shares AS (
+    SELECT lang, source, term, own_n,
+        1 + 1000000000::HUGEINT * (own_n + 5) // sum(own_n + 5) OVER own AS p,
+        1 + 1000000000::HUGEINT * (lang_n + 5) // sum(lang_n + 5) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), others AS (
+    SELECT lang, a.source, b.source AS item
+    FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM others LEFT JOIN distances USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE own_n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""

@@ -1,8 +1,8 @@
 """Each operator with its production settings, over a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding). Tokenizer files are looked for in
-``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Tokenizer files are looked
+for in ``tokenizer_dir``, by default the folder named by the environment variable ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.llm.alignment import align_documents
+from musterbook.llm.divergence import source_divergence
 from musterbook.llm.language import fit_language_identifier
 from musterbook.llm.near_duplicates import find_near_duplicates
 from musterbook.llm.neighbours import nearest_neighbours
@@ -19,16 +21,22 @@ from musterbook.llm.packing import pack_documents
 from musterbook.llm.pieces import PieceModel
 from musterbook.llm.quality import fit_quality_model
 from musterbook.llm.repeats import find_repeats
+from musterbook.llm.substrings import find_repeated_words
+from musterbook.llm.tokenizer_pair import TokenizerPair
 from musterbook.llm.toxicity import fit_toxicity_model
 from musterbook.llm.urls import UrlRule, host_reputation, judge_urls, url_path
 from musterbook.llm.warc import read_warc, write_warc
 from musterbook.storage import fresh_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 TOXIC_SCORE = 0.7
 
+# A repeat counts as a passage from this many words on, however few bytes they take.
+PASSAGE_WORDS = 50
+
 URL_RULES = (
     UrlRule("allow", "org", "/"),
     UrlRule("block", "example.org", "/es/"),
@@ -76,14 +84,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all repeats of 400 bytes go, and a digest of what it keeps."""
-    removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)")
-    return find_repeats(read_corpus_table(spark, folder, "documents")).select(
+    """What each document loses when all repeats of 400 bytes go, and a digest of what it keeps.
+
+    Fifty ordinary words take only some 320 bytes. ``n_passage_removed`` is the number of bytes that
+    go when repeats of ``PASSAGE_WORDS`` words are cut as well, and ``text`` is what then remains.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    return find_repeats(docs, min_words=PASSAGE_WORDS).select(
         "doc_id",
-        (F.length("kept") + removed).alias("n_bytes"),
-        removed.alias("n_removed"),
+        (F.length("kept") + _covered_by("spans")).alias("n_bytes"),
+        _covered_by("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _covered_by("passages").alias("n_passage_removed"),
+        "text",
     )
 
 
@@ -140,6 +154,36 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(read_corpus_table(spark, folder, "documents"))
 
 
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The words each document loses when all repeats of 35 words go, and a digest of the rest."""
+    return find_repeated_words(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        _covered_by("spans").alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language and source, its distance to the others and its 50 most overused terms."""
+    return source_divergence(read_corpus_table(spark, folder, "documents"))
+
+
+def aligned_documents(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+    paths = (_tokenizer_file(tokenizer_dir, name) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    docs = read_corpus_table(spark, folder, "documents")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_documents(docs, TokenizerPair.load(*paths))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def _covered_by(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.stop - span.start)")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in that fold; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
