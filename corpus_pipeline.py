@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents, with the columns that they were given.
+All but the last return documents, with the columns that they were given, whatever their names. Each
+reads whole texts of any length, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -15,14 +16,9 @@ from musterbook.llm import (
     fit_quality_model,
     remove_repeats,
 )
-from musterbook.llm.queries import packed_pieces, read_corpus_table
+from musterbook.llm.queries import PASSAGE_WORDS, packed_pieces, read_corpus_table
 from musterbook.storage import Scratch, materialize, shuffles_released
 
-# A repeated passage goes from this many words on. In ordinary prose these take about 320 bytes, so
-# the search starts at what they take with three letters each.
-PASSAGE_WORDS = 50
-PASSAGE_BYTES = 4 * PASSAGE_WORDS
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules or the classifier reject, which includes null and empty texts."""
@@ -41,9 +37,14 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long passages that occur twice, and recount ``n_chars``. A text may end up empty."""
+    """Cut out repeats of 50 words or 400 bytes. A text may end up empty; a null one stays null.
+
+    If the documents have a column ``n_chars``, it is counted again.
+    """
+    cut = remove_repeats(docs, min_words=PASSAGE_WORDS)
+    if "n_chars" not in docs.columns:
+        return cut
     recounted = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
-    cut = remove_repeats(docs, min_length=PASSAGE_BYTES, min_words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", recounted)
 
 
