@@ -14,13 +14,8 @@ from musterbook.dates import DateLike, month_end, month_ends, month_folder, to_d
 from musterbook.functions import date_literal
 from musterbook.operators import AS_OF, repeat_rows
 from musterbook.plans.codes import STANDARD_LABELS, Labels
-from musterbook.plans.report import (
-    FACILITY_COLUMN,
-    REPORT_SCHEMA,
-    report_on,
-    report_settings,
-    undated_facts,
-)
+from musterbook.plans.dossiers import Dossiers, open_dossiers, shared_dossiers
+from musterbook.plans.report import FACILITY_COLUMN, REPORT_SCHEMA, report_on, report_settings
 from musterbook.session import run_concurrently
 from musterbook.sources import PERSON, Source, open_records
 from musterbook.storage import (
@@ -53,7 +48,7 @@ def export_report(
     records = open_records(spark, source)
     day = records.report_date(as_of)
     root = root or fresh_folder(spark, "reports")
-    report = report_on(spark, records, [day], fan_out, labels)
+    report = report_on(open_dossiers(spark, records), [day], records.today, fan_out, labels)
     _export(report, root, day, file_format, report_settings(records, fan_out, labels))
     log.info("exported the report of %s to %s", day, root)
     return (
@@ -96,6 +91,9 @@ def report_backfill(
     ``root``, exactly as it does when the job is started again after a failure. A month that was
     completed in another format or form, or with another ``today``, is an error. Returns all rows as
     read back, with their ``as_of``.
+
+    All months share one set of dossiers bucketed by person: that of a landed source, or else one
+    that is written first. The source is thus read and joined once, however many months there are.
     """
     records = open_records(spark, source)
     last = records.report_date(last_month)
@@ -103,7 +101,7 @@ def report_backfill(
     root = root or fresh_folder(spark, "reports")
     form = {"fan_out": fan_out, "labels": labels, "file_format": file_format}
     with Scratch(spark) as scratch:
-        form["facts"] = cache(lambda: scratch.table(undated_facts(spark, records)))
+        form["dossiers"] = cache(lambda: shared_dossiers(spark, records, scratch, days))
         while done := export_missing(spark, records, root, days, at_most=months_per_run, **form):
             log.info("exported the reports of %s to %s", ", ".join(map(str, done)), root)
     return reduce(DataFrame.union, (_read_date(spark, root, day, file_format) for day in days))
@@ -119,12 +117,12 @@ def export_missing(
     fan_out: bool = True,
     labels: Labels = STANDARD_LABELS,
     file_format: str = "parquet",
-    facts: Callable[[], DataFrame] | None = None,
+    dossiers: Callable[[], Dossiers] | None = None,
 ) -> list[date]:
     """Export the first few of the dates that aren't complete under ``root``, and return them.
 
     Their reports come from one pass over the source. A half-written date is written again.
-    ``facts`` lets several passes share one result of ``undated_facts``.
+    ``dossiers`` lets several passes share those that cover their dates.
     """
     if at_most < 1:
         raise ValueError(f"at least one month must be exported per run, got {at_most}")
@@ -133,7 +131,8 @@ def export_missing(
     missing = [day for day in days if not is_exported(spark, root, day, *form)][:at_most]
     if not missing:
         return []
-    reports = report_on(spark, records, missing, fan_out, labels, facts() if facts else None)
+    people = dossiers() if dossiers else open_dossiers(spark, records)
+    reports = report_on(people, missing, records.today, fan_out, labels)
     with Scratch(spark) as scratch:
         staged = scratch.table(reports, partition_by=AS_OF)
 

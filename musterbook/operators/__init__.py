@@ -38,6 +38,7 @@ from musterbook.operators.range_joins import (
 from musterbook.operators.snapshots import (
     AS_OF,
     active_at,
+    active_between,
     active_on,
     close_intervals,
     filter_dates,
@@ -66,6 +67,7 @@ __all__ = [
     "START",
     "STOP",
     "active_at",
+    "active_between",
     "active_on",
     "close_intervals",
     "connected_components",

@@ -26,12 +26,12 @@ def close_intervals(df: DataFrame, end: str, today: date) -> DataFrame:
 
 def active_at(df: DataFrame, start: str, end: str, as_of: date, today: date) -> DataFrame:
     """The rows that are active on ``as_of``."""
-    return df.where(_active_between(start, end, as_of, as_of, today))
+    return df.where(active_between(start, end, as_of, as_of, today))
 
 
 def active_on(df: DataFrame, start: str, end: str, dates: Sequence[date], today: date) -> DataFrame:
     """Snapshots for several dates from one scan: each row once per ``as_of`` it is active on."""
-    candidates = df.where(_active_between(start, end, min(dates), max(dates), today))
+    candidates = df.where(active_between(start, end, min(dates), max(dates), today))
     dated = for_each_date(candidates, dates)
     if len(dates) == 1:
         return dated
@@ -82,7 +82,7 @@ def filter_dates(
     return df.where(keep)
 
 
-def _active_between(start: str, end: str, first: date, last: date, today: date) -> Column:
+def active_between(start: str, end: str, first: date, last: date, today: date) -> Column:
     """Active on some day from ``first`` through ``last``, in a form that scans can apply.
 
     ``coalesce(end, today) > first`` says the same but isn't pushed to Parquet or a database.

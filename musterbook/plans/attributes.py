@@ -162,11 +162,15 @@ def segregation_on(records: Records, dates: Sequence[date]) -> DataFrame:
     return latest_with_ties(by_type, PERSON_ON_DATE, "since").drop("since")
 
 
+def bed_names(records: Records) -> DataFrame:
+    """The section, cell and name of each ``bed_id`` as one text, ``bed_assign``."""
+    pieces = [F.trim(name) for name in ("p_house_sctn_name", "cell_id", "bed_name")]
+    return records["dio_bed"].select("bed_id", join_text(pieces, " ", "NA").alias("bed_assign"))
+
+
 def beds_on(records: Records, dates: Sequence[date]) -> DataFrame:
     """The rows of ``bed_assignments`` for each date."""
-    pieces = [F.trim(name) for name in ("p_house_sctn_name", "cell_id", "bed_name")]
-    beds = records["dio_bed"].select("bed_id", join_text(pieces, " ", "NA").alias("bed_assign"))
-    assigned = in_force(records, "dio_ofndr_bed", dates).join(beds, "bed_id")
+    assigned = in_force(records, "dio_ofndr_bed", dates).join(bed_names(records), "bed_id")
     return assigned.select(*PERSON_ON_DATE, "bed_assign")
 
 
@@ -214,13 +218,17 @@ def custody_levels_on(records: Records, dates: Sequence[date]) -> DataFrame:
 
 
 def jobs_on(records: Records, dates: Sequence[date]) -> DataFrame:
-    """The assignments in force on each date whose slot, workplace and title are all known."""
+    """The ``known_jobs`` in force on each date."""
+    return known_jobs(records, in_force(records, "wrk_prog_assign", dates))
+
+
+def known_jobs(records: Records, assignments: DataFrame) -> DataFrame:
+    """Those assignments whose slot, workplace and title are all known."""
     complete_slots = (
         records["wrk_assign_slot"]
         .join(records["pos_loc_cd"], "pos_loc_cd", "left_semi")
         .join(records["job_title"], "job_title_cd", "left_semi")
     )
-    assignments = in_force(records, "wrk_prog_assign", dates)
     return assignments.join(complete_slots, "wrk_slot_id", "left_semi")
 
 

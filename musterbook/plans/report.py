@@ -4,31 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from musterbook.dates import DateLike
 from musterbook.functions import flag_label
-from musterbook.operators import (
-    AS_OF,
-    count_per_key,
-    enrich,
-    join_salted,
-    join_summary,
-    repeat_rows,
-)
-from musterbook.plans import attributes
+from musterbook.operators import AS_OF, active_on, join_salted, repeat_rows
 from musterbook.plans.codes import STANDARD_LABELS, Labels
-from musterbook.plans.rosters import (
-    PERSON_ON_DATE,
-    chosen_birth_dates,
-    current_stays_on,
-    with_labels,
-    with_person_codes,
+from musterbook.plans.dossiers import (
+    BED,
+    JOB,
+    LEVEL,
+    SEGREGATION,
+    STATUS,
+    STAY,
+    Dossiers,
+    open_dossiers,
 )
+from musterbook.plans.rosters import PERSON_ON_DATE, with_labels
 from musterbook.sources import PERSON, Records, Source, open_records
 from musterbook.storage import export_by_group, materialize
 
@@ -55,6 +51,22 @@ REPORT_SCHEMA = (
     .add("employed", StringType())
 )
 
+# Walks through a person's arrivals and days of filings in order. A filing counts once for each stay
+# that had begun by its date, up to a limit.
+_WRITEUPS = """aggregate(
+    sort_array(concat(
+        transform(stays, stay -> struct(stay.assgn_dt AS filing_dt, 0L AS filings)),
+        filter(filings, filed -> filed.filing_dt <= as_of)
+    )),
+    struct(0 AS begun, 0L AS total, 0L AS monthly),
+    (so_far, day) -> struct(
+        least(so_far.begun + int(day.filings = 0), {limit}) AS begun,
+        so_far.total + so_far.begun * day.filings AS total,
+        so_far.monthly + so_far.begun * day.filings * int(day.filing_dt >= trunc(as_of, 'month'))
+            AS monthly
+    )
+)"""
+
 
 def institutional_report(
     spark: SparkSession,
@@ -79,7 +91,8 @@ def institutional_report(
     """
     records = open_records(spark, source, today)
     day = records.report_date(as_of)
-    report = repeat_rows(report_on(spark, records, [day], fan_out, labels).drop(AS_OF), "copies")
+    counted = report_on(open_dossiers(spark, records), [day], records.today, fan_out, labels)
+    report = repeat_rows(counted.drop(AS_OF), "copies")
     if export_to is not None:
         report = materialize(report)
         settings = report_settings(records, fan_out, labels)
@@ -99,41 +112,38 @@ def report_settings(records: Records, fan_out: bool, labels: Labels) -> dict[str
     return {"fan_out": fan_out, "labels": labels, "today": records.today}
 
 
-def undated_facts(spark: SparkSession, records: Records) -> DataFrame:
-    """Each person's birth, release and parole dates, which are the same in every report."""
-    dates = [attributes.release_dates(spark, records), attributes.parole_dates(spark, records)]
-    return enrich(chosen_birth_dates(records), dates, [PERSON])
-
-
 def report_on(
-    spark: SparkSession,
-    records: Records,
+    dossiers: Dossiers,
     dates: Sequence[date],
+    today: date,
     fan_out: bool = True,
     labels: Labels = STANDARD_LABELS,
-    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """The report for each of the dates, with its ``as_of``, from one pass over the source.
+    """The report for each of the dates, with its ``as_of``, from one pass over the dossiers.
 
-    Equal rows are one row with a number of ``copies``. Only of stays and beds can one person have
-    very many, so those are combined while they are narrow and meet the other columns once, last.
-    ``facts`` are the ``undated_facts``, if they have been computed already.
+    Equal rows are one row with a number of ``copies``. Codes and the calendar bound all that is
+    gathered for one person, except their beds. Where nothing else bounds these, they stay rows of
+    their own and are joined last, spread over as many tasks as they need.
     """
-    facts = undated_facts(spark, records) if facts is None else facts
-    stays = current_stays_on(records, dates, labels)
-    assigned = attributes.beds_on(records, dates)
-    beds = count_per_key(assigned, assigned.columns, "bed_copies")
-    held = _held_with_attributes(records, dates, stays, beds, per_stay=fan_out)
-    people = (
-        with_labels(with_person_codes(records, dates, held, facts), labels)
-        .join(attributes.furloughs_on(records, dates), PERSON_ON_DATE, "left")
-        .select("*", F.inline_outer("segregation_types"))
-        .select("*", F.inline_outer("custody_levels"))
-    )
-    people = _fanned_out(people) if fan_out else people.withColumn("copies", F.lit(1))
-    rows = join_summary(join_salted(stays, beds, PERSON_ON_DATE, "left"), people, PERSON_ON_DATE)
-    finished = rows.fillna({"ad_seg": "", "writeups": 0, "writeups_month": 0}).withColumns(
+    parts = []
+    if dossiers.bucketed_spans is not None:
+        active = active_on(dossiers.bucketed_spans, "start", "end", dates, today)
+        people = _combinations(active, dossiers.facts, fan_out)
+        parts.append(people.select("*", F.inline_outer("beds")))
+    if dossiers.loose_spans is not None:
+        active = active_on(dossiers.loose_spans, "start", "end", dates, today)
+        beds = (
+            active.where(F.col("kind") == BED)
+            .groupBy(*PERSON_ON_DATE, F.col("text").alias("bed_assign"))
+            .agg(F.sum("copies").alias("bed_copies"))
+        )
+        people = _combinations(active, dossiers.facts, fan_out)
+        parts.append(join_salted(people, beds, PERSON_ON_DATE, "left"))
+    finished = with_labels(reduce(DataFrame.unionByName, parts), labels).withColumns(
         {
+            FACILITY_COLUMN: labels.facility(F.col(FACILITY_COLUMN)),
+            "ad_seg": F.coalesce("ad_seg", F.lit("")),
+            "furlough_date": F.when(F.col("last_furlough") > F.col(AS_OF), F.col("last_furlough")),
             "employed": flag_label(F.col("employed")),
             "copies": F.col("copies") * F.coalesce("bed_copies", F.lit(1)),
         }
@@ -141,41 +151,44 @@ def report_on(
     return finished.select(AS_OF, *REPORT_SCHEMA.names, "copies")
 
 
-def _held_with_attributes(
-    records: Records, dates: Sequence[date], stays: DataFrame, beds: DataFrame, per_stay: bool
-) -> DataFrame:
-    """One row per date and person held. One shuffle gathers what would otherwise take five joins.
-
-    The two sets hold descriptions from code tables, so these tables bound their size.
-    """
-    parts = [
-        stays.withColumn("stays", F.lit(1)),
-        beds,
-        attributes.writeups_on(records, dates, stays, per_stay),
-        attributes.segregation_on(records, dates).withColumn("type", F.struct("ad_seg")),
-        attributes.custody_levels_on(records, dates).withColumn("level", F.struct("custody_level")),
-        attributes.jobs_on(records, dates).select(*PERSON_ON_DATE, F.lit(1).alias("jobs")),
-    ]
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        .groupBy(*PERSON_ON_DATE)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("stays", *attributes.WRITEUP_COLUMNS)),
-            F.sum("bed_copies").alias("beds"),
-            F.collect_set("type").alias("segregation_types"),
-            F.collect_set("level").alias("custody_levels"),
-            (F.count("jobs") > 0).alias("employed"),
+def _combinations(active: DataFrame, facts: DataFrame, fan_out: bool) -> DataFrame:
+    """Each held person once per combination of their records, beds aside."""
+    latest_types = "filter(segregation, type -> type.since <=> latest_since)"
+    optional = ("statuses", "segregation", "levels")
+    per_stay = " * ".join(["n_beds * size(codes)", *(f"greatest(size({n}), 1)" for n in optional)])
+    people = (
+        _held(active)
+        .join(facts, PERSON)
+        .withColumn("segregation", F.expr(latest_types))
+        .selectExpr(
+            "*",
+            f"{per_stay if fan_out else 1} AS weight",
+            f"{_WRITEUPS.format(limit='size(stays)' if fan_out else 1)} AS counted",
         )
-        .where(F.col("stays") > 0)
     )
-
-
-def _fanned_out(people: DataFrame) -> DataFrame:
-    """Set ``copies`` to the number of combinations that each person is going to have.
-
-    The write-ups were counted once per stay, and are scaled to once per combination.
-    """
-    code_combinations = F.count("*").over(Window.partitionBy(*PERSON_ON_DATE))
-    counted = people.withColumn("per_stay", code_combinations * F.coalesce("beds", F.lit(1)))
-    writeups = {name: F.col(name) * F.col("per_stay") for name in attributes.WRITEUP_COLUMNS}
-    return counted.withColumns({"copies": F.col("stays") * F.col("per_stay"), **writeups})
+    return people.selectExpr(
+        "*",
+        "weight * counted.total AS writeups",
+        "weight * counted.monthly AS writeups_month",
+        f"{'weight * size(stays)' if fan_out else 1} AS copies",
+    ).select("*", F.inline("stays"), F.inline("codes"), *map(F.inline_outer, optional))
+
+
+def _held(active: DataFrame) -> DataFrame:
+    """One row per date and person held, with their distinct spans of each kind."""
+
+    def of_kind(kind: str, value: str) -> Column:
+        return F.expr(f"if(kind = '{kind}', {value}, NULL)")
+
+    gathered = {
+        "stays": F.collect_set(of_kind(STAY, f"(text AS {FACILITY_COLUMN}, start AS assgn_dt)")),
+        "statuses": F.collect_set(of_kind(STATUS, "struct(text AS lgl_stat_cd)")),
+        "segregation": F.collect_set(of_kind(SEGREGATION, "(text AS ad_seg, since)")),
+        "latest_since": F.max("since"),
+        "levels": F.collect_set(of_kind(LEVEL, "struct(text AS custody_level)")),
+        "beds": F.collect_list(of_kind(BED, "(text AS bed_assign, copies AS bed_copies)")),
+        "n_beds": F.coalesce(F.sum(of_kind(BED, "copies")), F.lit(1)),
+        "employed": F.bool_or(F.col("kind") == JOB),
+    }
+    columns = (values.alias(name) for name, values in gathered.items())
+    return active.groupBy(*PERSON_ON_DATE).agg(*columns).where("size(stays) > 0")

@@ -97,14 +97,19 @@ def cohort_history(spark: SparkSession, source: Source, as_of: DateLike | None =
 
 
 def chosen_birth_dates(records: Records) -> DataFrame:
-    """The rows of ``birth_dates``. Each name is cut to one date first, so the join can't grow."""
+    """The rows of ``birth_dates``."""
+    candidates = birth_date_candidates(records)
+    chosen = pick_preferred(candidates, [PERSON], F.col("preferred"), F.col("name_id"))
+    return chosen.select(PERSON, "dob")
+
+
+def birth_date_candidates(records: Records) -> DataFrame:
+    """Each name record with its best birth date, which is chosen first so the join can't grow."""
     is_preferred = F.col("dob_typ_cd") == PREFERRED_BIRTH_DATE_TYPE
     recorded = records["ofndr_dob"].select("name_id", "dob", is_preferred.alias("preferred"))
     null_then_earliest = F.coalesce(F.unix_date("dob"), F.lit(-(2**31)))
     by_name = pick_preferred(recorded, ["name_id"], F.col("preferred"), null_then_earliest)
-    candidates = join_summary(of_people(records["ofndr_name"]), by_name, ["name_id"])
-    chosen = pick_preferred(candidates, [PERSON], F.col("preferred"), F.col("name_id"))
-    return chosen.select(PERSON, "dob")
+    return join_summary(of_people(records["ofndr_name"]), by_name, ["name_id"])
 
 
 def with_birth_record(records: Records) -> DataFrame:
@@ -141,16 +146,14 @@ def legal_statuses_on(records: Records, dates: Sequence[date]) -> DataFrame:
     return statuses.select(*PERSON_ON_DATE, "lgl_stat_cd").distinct()
 
 
-def with_person_codes(
-    records: Records, dates: Sequence[date], held: DataFrame, births: DataFrame | None = None
-) -> DataFrame:
+def with_person_codes(records: Records, dates: Sequence[date], held: DataFrame) -> DataFrame:
     """Combine dated rows of people with their birth date, race, sex and legal status.
 
     People without a birth or person record drop out. Every side is distinct before it is joined,
-    so copies never multiply. ``births`` can stand in for ``chosen_birth_dates``.
+    so copies never multiply.
     """
     return (
-        held.join(chosen_birth_dates(records) if births is None else births, PERSON)
+        held.join(chosen_birth_dates(records), PERSON)
         .join(records["ofndr"].distinct(), PERSON)
         .join(legal_statuses_on(records, dates), PERSON_ON_DATE, "left")
     )

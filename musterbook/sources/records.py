@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.dates import DateLike, month_end, to_date
-from musterbook.sources.folders import Extract
+from musterbook.sources.folders import Extract, Landed
 from musterbook.sources.schemas import SCHEMAS, MissingTable, SourceError, conform, declared_columns
 
 # The day on which the database's history begins; series over time start here by default.
@@ -35,10 +35,13 @@ class Records:
 
     A table is opened and checked against its declared schema on first use. ``today`` is the day
     on which the records were current, and so the day on which their open intervals end.
+    ``landed_in`` is the root of the landed tables, if the records are exactly those.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], today: DateLike) -> None:
-        self.today = to_date(today)
+    def __init__(
+        self, read: Callable[[str], DataFrame], today: DateLike, landed_in: str | None = None
+    ) -> None:
+        self.today, self.landed_in = to_date(today), landed_in
         self._read = cache(read)
         self._table = cache(lambda name: conform(self._read(name), name))
 
@@ -66,7 +69,7 @@ class Records:
 
     def current_on(self, today: DateLike) -> Records:
         """The same tables, taken to be current on another day."""
-        return Records(self._read, today)
+        return Records(self._read, today, self.landed_in)
 
     def transform(self, change: Callable[[str, DataFrame], DataFrame]) -> Records:
         """The same records with ``change(name, rows)`` applied to each table."""
@@ -92,4 +95,5 @@ def open_records(spark: SparkSession, source: Source, today: DateLike | None = N
         if not today:
             raise SourceError(f"{source} needs a date: use an Extract or set {TODAY_VARIABLE}")
         source = Extract(os.fspath(source), today)
-    return Records(source.reader(spark), source.today if today is None else today)
+    landed_in = source.root if isinstance(source, Landed) else None
+    return Records(source.reader(spark), source.today if today is None else today, landed_in)
