@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,13 +24,20 @@ BLOCK_BITS = 9
 _BLOCK = "_block"
 
 
-def join_within(rows: DataFrame, spans: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def join_within(
+    rows: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
     """Pair each row with the spans of its key that cover its ``day``."""
+    twins = {key: f"_span_{key}" for key in (*keys, _BLOCK)}
+    covering = [*(F.col(key) == F.col(twin) for key, twin in twins.items()), span_covers(F.col(day))]
     return (
         rows.withColumn(_BLOCK, block_of(day))
-        .join(_in_every_block(spans), [*keys, _BLOCK])
-        .where(span_covers(F.col(day)))
-        .drop(_BLOCK)
+        .join(_in_every_block(spans).withColumnsRenamed(twins), covering, how)
+        .drop(_BLOCK, *twins.values())
     )
 
 
