@@ -11,7 +11,7 @@ from musterbook.plans.history import stay_spans
 from musterbook.plans.movements import is_ongoing, spells
 from musterbook.plans.rosters import chosen_birth_dates
 from musterbook.sources import PERSON, Records, Source, open_records
-from musterbook.storage import StoredTable, fresh_folder
+from musterbook.storage import StoredTable, files, fresh_folder
 
 # Anyone can read this secret and so undo its pseudonyms. It is for trying the job out.
 TRIAL_SECRET = "study-2022"
@@ -29,9 +29,15 @@ def research_extract(
 
     The secret isn't written, but it can be worked out from the job's Spark plan. Treat the event
     log like the secret itself.
+
+    ``path`` must be new or empty. Whoever is given the folder would otherwise get an earlier
+    extract too, perhaps with less masked, and could link the two.
     """
     if not secret:
         raise ValueError("pseudonyms need a secret")
+    path = path or fresh_folder(spark, "research")
+    if files.list_names(spark, path):
+        raise FileExistsError(f"{path} isn't empty; each research extract needs its own folder")
     records = open_records(spark, source)
     number = F.row_number().over(Window.partitionBy(PERSON).orderBy(START))
     rows = (
@@ -46,7 +52,7 @@ def research_extract(
             "masked",
         )
     )
-    table = StoredTable(spark, path or fresh_folder(spark, "research"), rows.schema)
+    table = StoredTable(spark, path, rows.schema)
     # In the order of person numbers, the rows would give away roughly who is who.
     table.overwrite(rows.repartition("person_key").sortWithinPartitions("person_key"))
     return table.read()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -12,13 +11,12 @@ from pyspark.sql import functions as F
 from musterbook.dates import DateLike, month_end, to_date
 from musterbook.functions import date_literal
 from musterbook.operators import flag_exists
+from musterbook.plans.dossiers import outdated_dossier_folders, store_dossiers
 from musterbook.plans.history import of_people
 from musterbook.session import run_concurrently
 from musterbook.sources import PERSON, SCHEMAS, Source, open_records
 from musterbook.storage import Scratch, StoredTable, fresh_folder
 
-log = logging.getLogger(__name__)
-
 RETENTION_MONTHS = 60
 
 # The tables that name no person, each with its parent table and the id that they share.
@@ -35,6 +33,17 @@ _EXPIRED = "_expired"
 _ACCOUNT = "source_table string, rows_before long, rows_removed long, rows_after long"
 
 
+class IncompletePurge(RuntimeError):
+    """The tables are purged, but ``folders`` of earlier runs may still hold the removed people.
+
+    ``counts`` are the rows that a complete purge would have returned.
+    """
+
+    def __init__(self, folders: list[str], counts: DataFrame) -> None:
+        super().__init__("\n".join(["the purge is incomplete until you delete:", *folders]))
+        self.folders, self.counts = folders, counts
+
+
 def purge_expired(tables: Mapping[str, StoredTable], cutoff: DateLike) -> DataFrame:
     """Remove expired people from the stored ``PERSONAL_TABLES``, and count each table's rows.
 
@@ -46,25 +55,19 @@ def purge_expired(tables: Mapping[str, StoredTable], cutoff: DateLike) -> DataFr
     therefore still finds the same people when it is run again.
 
     Replaced files are erased if these ``StoredTable`` objects wrote them. Files of earlier runs
-    never are: they are logged as a warning, and the purge is complete once you have deleted them.
+    never are: ``IncompletePurge`` lists them, on every call until you have deleted them.
     """
-    spark = tables[_LOCATIONS].spark
-    middle = [name for name in PERSONAL_TABLES if name not in (*PARENTS, _LOCATIONS)]
-    with Scratch(spark) as scratch:
-        expired = scratch.table(_expired_people(tables[_LOCATIONS].read(), to_date(cutoff)))
+    counts = _purge(tables, cutoff)
+    return _if_complete(counts, tables, [])
 
-        def purge(name: str) -> tuple[str, int, int, int]:
-            table, rows = tables[name], _flagged(tables, name, expired)
-            before, removed = rows.agg(F.count("*"), F.count_if(_EXPIRED)).first()
-            if removed:
-                table.overwrite(rows.where(~F.col(_EXPIRED)), expected_rows=before - removed)
-            table.remove_own_unused_folders()
-            if leftovers := table.unused_folders():
-                log.warning("delete these old versions of %s: %s", name, ", ".join(leftovers))
-            return name, before, removed, table.read().count()
 
-        steps = [run_concurrently(spark, purge, step) for step in (PARENTS, middle, [_LOCATIONS])]
-    return spark.createDataFrame([counts for step in steps for counts in step], _ACCOUNT)
+def purge_landed(spark: SparkSession, root: str, cutoff: DateLike) -> DataFrame:
+    """``purge_expired`` for the tables under ``root``; their dossiers are then written anew."""
+    tables = {name: StoredTable(spark, f"{root}/{name}") for name in PERSONAL_TABLES}
+    counts = _purge(tables, cutoff)
+    if outdated_dossier_folders(spark, root):
+        store_dossiers(spark, root)
+    return _if_complete(counts, tables, outdated_dossier_folders(spark, root))
 
 
 def store_personal_tables(spark: SparkSession, source: Source, root: str) -> dict[str, StoredTable]:
@@ -91,6 +94,30 @@ def purge_copies(
     return purge_expired(tables, cutoff)
 
 
+def _purge(tables: Mapping[str, StoredTable], cutoff: DateLike) -> DataFrame:
+    spark = tables[_LOCATIONS].spark
+    middle = [name for name in PERSONAL_TABLES if name not in (*PARENTS, _LOCATIONS)]
+    with Scratch(spark) as scratch:
+        expired = scratch.table(_expired_people(tables[_LOCATIONS].read(), to_date(cutoff)))
+
+        def purge(name: str) -> tuple[str, int, int, int]:
+            table, rows = tables[name], _flagged(tables, name, expired)
+            before, removed = rows.agg(F.count("*"), F.count_if(_EXPIRED)).first()
+            if removed:
+                table.overwrite(rows.where(~F.col(_EXPIRED)), expected_rows=before - removed)
+            table.remove_own_unused_folders()
+            return name, before, removed, table.read().count()
+
+        steps = [run_concurrently(spark, purge, step) for step in (PARENTS, middle, [_LOCATIONS])]
+    return spark.createDataFrame([counts for step in steps for counts in step], _ACCOUNT)
+
+
+def _if_complete(counts: DataFrame, tables: Mapping[str, StoredTable], more: list[str]) -> DataFrame:
+    if leftovers := [path for table in tables.values() for path in table.unused_folders()] + more:
+        raise IncompletePurge(leftovers, counts)
+    return counts
+
+
 def _expired_people(locations: DataFrame, cutoff: date) -> DataFrame:
     is_old = (F.col("assgn_dt") < date_literal(cutoff)) & (F.col("end_dt") < date_literal(cutoff))
     all_old = F.bool_and(is_old.eqNullSafe(True)).alias(_EXPIRED)
