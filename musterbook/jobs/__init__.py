@@ -2,7 +2,13 @@
 
 from musterbook.jobs.assignments import upsert_work_assignments
 from musterbook.jobs.extract_changes import apply_changes, log_changes, store_histories
-from musterbook.jobs.landing import land_source_tables, profile_source
+from musterbook.jobs.landing import (
+    land,
+    land_source_tables,
+    landed_backfill,
+    landed_report,
+    profile_source,
+)
 from musterbook.jobs.late_records import merge_late_records, store_report
 from musterbook.jobs.month_end import (
     export_missing,
@@ -12,21 +18,34 @@ from musterbook.jobs.month_end import (
 )
 from musterbook.jobs.repair import repair_stay_history
 from musterbook.jobs.research import research_extract, trial_research_extract
-from musterbook.jobs.retention import purge_copies, purge_expired, store_personal_tables
+from musterbook.jobs.retention import (
+    IncompletePurge,
+    purge_copies,
+    purge_expired,
+    purge_landed,
+    store_personal_tables,
+)
 from musterbook.jobs.roster_history import roster_history_merge
+from musterbook.jobs.stale_records import close_stale_records
 from musterbook.jobs.text_extract import load_filing_extract
 
 __all__ = [
+    "IncompletePurge",
     "apply_changes",
+    "close_stale_records",
     "export_missing",
     "export_report",
+    "land",
     "land_source_tables",
+    "landed_backfill",
+    "landed_report",
     "load_filing_extract",
     "log_changes",
     "merge_late_records",
     "profile_source",
     "purge_copies",
     "purge_expired",
+    "purge_landed",
     "repair_stay_history",
     "report_backfill",
     "research_extract",

@@ -8,7 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.dates import DateLike
+from musterbook.jobs.month_end import report_backfill
 from musterbook.operators import count_per_key
+from musterbook.plans.dossiers import store_dossiers
+from musterbook.plans.report import institutional_report
 from musterbook.session import run_concurrently
 from musterbook.sources import INTERVAL_TABLES, SCHEMAS, Landed, Source, open_records
 from musterbook.storage import StoredTable, fresh_folder
@@ -18,29 +22,61 @@ log = logging.getLogger(__name__)
 _COLUMNS = [(table, name) for table, columns in SCHEMAS.items() for name in columns]
 
 
-def land_source_tables(
-    spark: SparkSession, source: Source, root: str | None = None, *, resume: bool = False
-) -> DataFrame:
-    """Store each source table under ``root``, and return the profile of the copies.
+def land(
+    spark: SparkSession,
+    source: Source,
+    root: str | None = None,
+    *,
+    resume: bool = False,
+    buckets: int | None = None,
+) -> Landed:
+    """Store each source table under ``root``, and return the copies as a source.
 
     A copy replaces the previous one only when it is whole and has as many rows as its source.
-    With ``resume``, tables already copied from a source of the same date are skipped. Reports
-    read the copies through ``Landed(root, today)``.
+    With ``resume``, tables already copied from a source of the same date are skipped.
+
+    Beside the copies go their dossiers, in so many ``buckets`` of people. From these, the report of
+    any date takes a single shuffle, which only spreads the finished rows.
     """
     records = open_records(spark, source)
     root = root or fresh_folder(spark, "landed")
     taken_on = records.today.isoformat()
     tables = {name: records[name] for name in SCHEMAS}
 
-    def land(name: str) -> None:
+    def store(name: str) -> None:
         rows = tables[name]
         copy = StoredTable(spark, f"{root}/{name}", rows.schema)
         if not (resume and copy.progress == taken_on):
             copy.overwrite(_laid_out(rows, name), taken_on, expected_rows=rows.count())
 
-    run_concurrently(spark, land, tables)
+    run_concurrently(spark, store, tables)
+    store_dossiers(spark, root, buckets)
     log.info("landed %d source tables in %s", len(tables), root)
-    return profile_source(spark, Landed(root, records.today))
+    return Landed(root, records.today)
+
+
+def land_source_tables(
+    spark: SparkSession, source: Source, root: str | None = None, *, resume: bool = False
+) -> DataFrame:
+    """``land`` a source, and return the profile of the copies."""
+    return profile_source(spark, land(spark, source, root, resume=resume))
+
+
+def landed_report(
+    spark: SparkSession, source: Source, root: str | None = None, as_of: DateLike | None = None
+) -> DataFrame:
+    """The report from the copies under ``root``; the first call for a source's day lands them."""
+    return institutional_report(spark, land(spark, source, root, resume=True), as_of)
+
+
+def landed_backfill(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """Land a source in ``<root>/landed`` and export a year of reports to ``<root>/reports``.
+
+    Both steps resume after a stop, and the second never goes back to the source.
+    """
+    root = root or fresh_folder(spark, "archive")
+    landed = land(spark, source, f"{root}/landed", resume=True)
+    return report_backfill(spark, landed, f"{root}/reports")
 
 
 def profile_source(spark: SparkSession, source: Source) -> DataFrame:
