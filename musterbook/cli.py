@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook import jobs, models, plans, streaming
 from musterbook.dates import to_date
-from musterbook.jobs.retention import PERSONAL_TABLES
 from musterbook.session import build_session
-from musterbook.sources import Catalog, Database, Extract, Landed, read_query, read_table
+from musterbook.sources import PERSON, Catalog, Database, Extract, Landed, read_query, read_table
 from musterbook.sources.records import Connector
-from musterbook.storage import EXPORT_FORMATS, StoredTable
+from musterbook.storage import EXPORT_FORMATS, Buckets
 
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, models) for name in package.__all__
@@ -35,8 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("musterbook").setLevel(logging.INFO)
     try:
         options.command(build_session(), options)
-    except ValueError as error:
+    except (ValueError, FileExistsError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
+    except jobs.IncompletePurge as purge:
+        purge.counts.show(truncate=False)
+        parser.exit(3, f"{parser.prog}: {purge}\n")
 
 
 def build_parser() -> ArgumentParser:
@@ -69,9 +71,12 @@ def build_parser() -> ArgumentParser:
 
     land = command("land", _land, _source_options, _root_option)
     land.add_argument("--resume", action="store_true", help="skip tables already copied")
+    land.add_argument("--buckets", type=int, help="of people; default: the shuffle partitions")
 
     command("repair", _repair, _source_options, _root_option)
 
+    command("close-stale", _close_stale, _source_options, _root_option)
+
     command("history", _history, _source_options, _root_option, _month_options)
 
     store = command("store-report", _store_report, _source_options, _root_option)
@@ -86,7 +91,7 @@ def build_parser() -> ArgumentParser:
     filings.add_argument("lines", help="the text file or folder")
     filings.add_argument("--delimiter", default=",")
 
-    assignments = command("assignments", _assignments, _root_option)
+    assignments = command("assignments", _assignments, _root_option, _size_option)
     assignments.add_argument("batch", help="the Parquet file or folder of edited assignments")
 
     research = command("research", _research, _source_options, _root_option)
@@ -99,7 +104,7 @@ def build_parser() -> ArgumentParser:
     sync = command("sync", _sync, _source_options, _root_option)
     sync.add_argument("--previous", metavar="FOLDER", help="the extract that was synced last")
 
-    follow = command("follow", _follow, _source_options, _root_option)
+    follow = command("follow", _follow, _source_options, _root_option, _size_option)
     follow.add_argument("job", choices=FEED_JOBS)
     follow.add_argument("feeds", help="a folder with a folder of arriving files per source table")
     follow.add_argument("--every", help="such as '5 minutes'; default: catch up and end")
@@ -120,6 +125,10 @@ def _root_option(parser: ArgumentParser) -> None:
     parser.add_argument("root", help="the folder that the job writes to")
 
 
+def _size_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--expected-rows", type=int, help="the size to lay a new table out for")
+
+
 def _export_options(parser: ArgumentParser) -> None:
     _root_option(parser)
     parser.add_argument("--format", choices=EXPORT_FORMATS, default="parquet")
@@ -149,6 +158,12 @@ def _source(options: Namespace) -> Connector:
     return Extract(options.extract, today) if options.extract else Landed(options.landed, today)
 
 
+def _buckets(options: Namespace, *histories: DataFrame) -> Buckets:
+    """Buckets for the expected rows, by default twice those that the given tables have by now."""
+    expected = options.expected_rows or 2 * sum(rows.count() for rows in histories)
+    return Buckets.for_rows(PERSON, expected)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -190,7 +205,8 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Copy all source tables for later reports, and show their profile."""
-    profile = jobs.land_source_tables(spark, _source(options), options.root, resume=options.resume)
+    layout = {"resume": options.resume, "buckets": options.buckets}
+    profile = jobs.profile_source(spark, jobs.land(spark, _source(options), options.root, **layout))
     profile.orderBy("source_table", "column_name").show(100, truncate=False)
 
 
@@ -199,6 +215,12 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
     jobs.repair_stay_history(spark, _source(options), options.root)
 
 
+def _close_stale(spark: SparkSession, options: Namespace) -> None:
+    """Store bed, segregation and job records that end with their spell, and count the changes."""
+    corrections = jobs.close_stale_records(spark, _source(options), options.root)
+    corrections.groupBy("source_table", "revived").count().show()
+
+
 def _history(spark: SparkSession, options: Namespace) -> None:
     """Merge the month-end rosters into a stored history."""
     months = (options.first_month, options.last_month)
@@ -224,7 +246,8 @@ def _load_filings(spark: SparkSession, options: Namespace) -> None:
 
 def _assignments(spark: SparkSession, options: Namespace) -> None:
     """Apply a batch of edits to the stored job assignments."""
-    jobs.upsert_work_assignments(spark.read.parquet(options.batch), options.batch, options.root)
+    batch, buckets = spark.read.parquet(options.batch), _buckets(options)
+    jobs.upsert_work_assignments(batch, options.batch, options.root, buckets)
 
 
 def _research(spark: SparkSession, options: Namespace) -> None:
@@ -234,9 +257,8 @@ def _research(spark: SparkSession, options: Namespace) -> None:
 
 
 def _purge(spark: SparkSession, options: Namespace) -> None:
-    """Remove people who have long been gone from the landed tables, and show the counts."""
-    tables = {name: StoredTable(spark, f"{options.root}/{name}") for name in PERSONAL_TABLES}
-    jobs.purge_expired(tables, options.cutoff).show(truncate=False)
+    """Remove people long gone from the landed tables; exits with 3 while old files remain."""
+    jobs.purge_landed(spark, options.root, options.cutoff).show(truncate=False)
 
 
 def _sync(spark: SparkSession, options: Namespace) -> None:
@@ -258,6 +280,9 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     def feed(table: str) -> DataFrame:
         return streaming.read_feed(spark, f"{options.feeds}/{table}", table)
 
+    def sized_for(*tables: str) -> Buckets:
+        return _buckets(options, *(read_table(spark, source, table) for table in tables))
+
     match options.job:
         case "stays":
             rejected = f"{path}-quarantine"
@@ -269,8 +294,10 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
         case "monthly-writeups":
             query = streaming.track_monthly_writeups(feed("dcpln_case"), path, every)
         case "bursts":
-            query = streaming.track_filing_runs(feed("dcpln_case"), path, every)
+            buckets = sized_for("dcpln_case")
+            query = streaming.track_filing_runs(feed("dcpln_case"), path, every, buckets)
         case "stay-writeups":
-            feeds = (feed("ofndr_loc_hist"), feed("dcpln_case"))
-            query = streaming.track_writeups_in_stay(*feeds, path, every)
+            tables = ("ofndr_loc_hist", "dcpln_case")
+            feeds, buckets = map(feed, tables), sized_for(*tables)
+            query = streaming.track_writeups_in_stay(*feeds, path, every, buckets)
     query.awaitTermination()

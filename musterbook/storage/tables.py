@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -18,6 +19,9 @@ Selection = Callable[[DataFrame], DataFrame]
 # A table that has grown to this many folders gets its newest ones merged.
 MAX_FOLDERS = 16
 
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 16
+
 _REMOVED = "_removed"
 _AGE = "_age"
 _BUCKET = "key_bucket"
@@ -28,10 +32,18 @@ class RowCountMismatch(RuntimeError):
 
 
 class Buckets(NamedTuple):
-    """A division of a table's files by the hash of one column. Large tables want many."""
+    """A division of a table's files by the hash of one column."""
 
     column: str
-    count: int = 16
+    count: int = MIN_BUCKETS
+
+    @classmethod
+    def for_rows(cls, column: str, expected_rows: int) -> Buckets:
+        """As many buckets as keep each one small once the table has grown that far.
+
+        A batch reads one bucket per key at most, so its cost then doesn't grow with the table.
+        """
+        return cls(column, max(math.ceil(expected_rows / ROWS_PER_BUCKET), MIN_BUCKETS))
 
 
 class StoredTable:

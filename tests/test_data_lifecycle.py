@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import hmac
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook import Records, jobs, plans
+from musterbook import Records, cli, jobs, plans
 from musterbook.functions import hmac_sha256
 from musterbook.sources import INTERVAL_TABLES
 from musterbook.storage import StoredTable
 from tests.extracts import messy_tables
 from tests.seven_people import TABLES
-from tests.support import records_of, rows_of, stopping_at
+from tests.support import day, records_of, rows_of, stopping_at
 
 # The secrets are made up for the test.
 SECRETS = ["made-up", "é" * 40]
@@ -56,6 +57,59 @@ def test_a_research_extract_masks_rare_traits(spark, tmp_path):
     }
 
 
+def test_a_research_extract_never_joins_an_earlier_one(spark, tmp_path):
+    records = records_of(spark, TABLES)
+    jobs.research_extract(spark, records, SECRETS[0], str(tmp_path), min_group=1)
+    written = set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError, match="its own folder"):
+        jobs.research_extract(spark, records, SECRETS[1], str(tmp_path))
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_purge_of_landed_tables_fails_until_their_old_files_are_gone(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def people_on_disk():
+        tables = map(pq.read_table, tmp_path.rglob("part-*"))
+        return {row.get("ofndr_num") for table in tables for row in table.to_pylist()}
+
+    before = records_of(spark, {n: rows + EXPIRED_ROWS.get(n, []) for n, rows in TABLES.items()})
+    landed = jobs.land(spark, before, str(tmp_path))
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    with pytest.raises(SystemExit, match="3"):
+        cli.main(["purge", str(tmp_path), "--cutoff", "2017-04-15"])
+    message, *folders = capsys.readouterr().err.splitlines()
+    assert "incomplete" in message and 90 in people_on_disk()
+
+    for folder in folders:
+        shutil.rmtree(folder)
+    assert 90 not in people_on_disk()
+    assert jobs.purge_landed(spark, str(tmp_path), "2017-04-15").where("rows_removed > 0").isEmpty()
+    assert plans.institutional_report(spark, landed).count() == 10
+
+
+def test_a_discharge_closes_records_and_a_transfer_does_not(spark, tmp_path):
+    stays = [("2020-01-01", "2020-02-01"), ("2020-02-01", "2020-03-01"), ("2021-01-01", None)]
+    stale = [(1, 5, "2020-01-01", None)] * 2 + [(1, None, "2020-02-29", "2021-01-01")]
+    sound = [(1, 6, "2020-01-05", "2020-03-01"), (1, 7, "2020-03-01", None), (1, 8, None, None)]
+    sound += [(1, 9, "2021-01-01", None), (None, 5, "2020-01-01", None)]
+    tables = {
+        "body_loc_cd": [(code, "JAIL", "C") for code in range(3)],
+        "ofndr_loc_hist": [(1, code, *dates) for code, dates in enumerate(stays)],
+        "dio_ofndr_bed": stale + sound,
+    }
+    discharge = day("2020-03-01")
+    assert rows_of(jobs.close_stale_records(spark, records_of(spark, tables), str(tmp_path))) == [
+        ("dio_ofndr_bed", 1, None, day("2020-02-29"), day("2021-01-01"), discharge, False),
+        *[("dio_ofndr_bed", 1, 5, day("2020-01-01"), None, discharge, True)] * 2,
+    ]
+    tables["dio_ofndr_bed"] = [(*row[:3], "2020-03-01") for row in stale] + sound
+    corrected = records_of(spark, tables)
+    copy = StoredTable(spark, f"{tmp_path}/dio_ofndr_bed")
+    assert rows_of(copy.read()) == rows_of(corrected["dio_ofndr_bed"])
+    assert jobs.close_stale_records(spark, corrected).isEmpty()
+
+
 def test_a_stopped_purge_resumes_and_leaves_no_trace(spark, tmp_path):
     kept = {name: rows + BORDERLINE_ROWS.get(name, []) for name, rows in TABLES.items()}
     before = records_of(spark, {n: rows + EXPIRED_ROWS.get(n, []) for n, rows in kept.items()})
