@@ -3,6 +3,8 @@
 A signature is a ring of 16-bit labels, four to a number. Each tree of the forest sorts all texts by
 eight labels from its own place on the ring. Two texts with Jaccard similarity ``s`` agree on a
 label with probability ``s``, so similar ones share long prefixes and end up side by side.
+
+A region that is still crowded can be deepened without limit, by labels worked out just for it.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.llm.parity_filter import parity_signatures
 from musterbook.llm.texts import (
     Texts,
     list_array,
@@ -26,11 +29,13 @@ from musterbook.llm.texts import (
     sum_per_item,
 )
 
-# Texts that share this many labels in a tree are in one branch; it can be split down to twice that.
+# Texts that share this many labels in a tree are in one branch.
 BRANCH_DEPTH = 4
-# A region goes deeper until it holds at most this many texts.
+# A text's neighbours come from the part of its branch that holds about this many texts.
 REGION_SIZE = 8
 
+_PRODUCTS_PER_PASS = 2**18
+
 
 def trees_needed(similarity: float, miss_rate: float) -> int:
     """The trees it takes for a pair this similar to share no branch with at most that chance."""
@@ -39,13 +44,17 @@ def trees_needed(similarity: float, miss_rate: float) -> int:
 
 
 def shingle_set(text: Column | str, width: int) -> Column:
-    """The sorted 64-bit hashes of a text's distinct shingles."""
+    """A struct of a text's distinct ``shingles`` as 64-bit hashes, their ``size`` and ``parity``."""
 
-    def as_list(texts: Texts) -> dict[str, pa.Array]:
+    def as_lists(texts: Texts) -> dict[str, np.ndarray | pa.Array]:
         shingles, offsets = _shingles(texts, width)
-        return {"shingles": list_array(shingles.view(np.int64), offsets)}
+        return {
+            "shingles": list_array(shingles.view(np.int64), offsets),
+            "size": np.diff(offsets),
+            "parity": parity_signatures(shingles, offsets),
+        }
 
-    return map_texts(text, as_list, "shingles array<long>")["shingles"]
+    return map_texts(text, as_lists, "shingles array<long>, size long, parity array<long>")
 
 
 def sketch(text: Column | str, width: int, trees: int) -> Column:
@@ -92,6 +101,28 @@ def forest_neighbours(nodes: DataFrame, trees: int) -> DataFrame:
     )
 
 
+def deepen(members: DataFrame, sets: DataFrame, labels: int) -> DataFrame:
+    """Split the ``region`` of each ``node`` by so many more labels, from its set of ``shingles``.
+
+    The hash functions derive from the region, so no two regions or depths share any.
+    """
+
+    def descend(regions: pa.Array, shingles: pa.Array) -> pa.Array:
+        found = []
+        for own, values in zip(*(lists.to_numpy(False) for lists in (regions, shingles))):
+            multipliers = mix(mix(own)[:, None] + mix(np.arange(labels))).astype(np.uint32) | 1
+            passes = min(multipliers.size * len(values) // _PRODUCTS_PER_PASS + 1, len(own))
+            values, parts = values.astype(np.uint32), np.array_split(multipliers, passes)
+            minima = np.concatenate([(part[..., None] * values).min(axis=2) for part in parts])
+            found.append(mix(mix(own)[:, None] + minima).sum(axis=1).view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    by_node = members.groupBy("node").agg(F.collect_list("region").alias("regions"))
+    deeper = F.arrow_udf(descend, "array<long>")("regions", "shingles")
+    found = by_node.join(sets, "node").select("node", deeper.alias("regions"))
+    return found.select("node", F.explode_outer("regions").alias("region"))
+
+
 def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles, A-Z lowered. Too few words are padded into one shingle."""
     capitals = texts.data - np.uint8(ord("A")) < 26

@@ -3,30 +3,43 @@
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
 2. Each node is compared with its longest-common-prefix neighbours in the forest. That connects
    nearly every group, however large, with a few comparisons per node.
-3. Branches that still hold several components are settled exactly. Small ones compare their
-   components directly; crowded ones first regroup their nodes by rare shingles (prefix filtering).
+3. Branches that still hold several components are deepened until each region has few outsiders,
+   which are the nodes beyond its largest component. A signature filter holds these against the rest
+   of their region, and only the pairs that pass are compared in full.
+4. The deeper a region, the likelier it is to part two similar texts. Nodes that lost too much
+   certainty that way are sorted into further trees, until ``miss_rate`` holds for them again.
 
 Nodes that are already connected are never compared, and nothing is capped or dropped.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.llm.minhash_forest import (
-    REGION_SIZE,
+    BRANCH_DEPTH,
+    deepen,
     forest_neighbours,
     shingle_set,
     sketch,
     trees_needed,
 )
+from musterbook.llm.parity_filter import plausible_pairs
 from musterbook.llm.rows import ROW_KEY, row_key
-from musterbook.operators import connected_components, join_salted, join_summary, restrict_to
+from musterbook.operators import connected_components, join_summary, restrict_to
 from musterbook.storage import Scratch, materialize, shuffles_released
 
+LOGGER = logging.getLogger(__name__)
+
+# A region with more outsiders than this goes deeper, so no node meets more of them in one tree.
+MAX_OUTSIDERS = 512
+
 _FIRST_NEIGHBOURS = 2
 _DIGEST = ["digest_high", "digest_low"]
 
@@ -50,7 +63,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Words are runs without ASCII white space, with A-Z lowered. A text of fewer words than a shingle
     is one shingle. A null or wordless text has none and is linked with nothing. ``component_id`` is
     the smallest id that links lead to, and ``kept`` says whether that is the row's own. Rows that
-    share an id are each judged by their own text; a null id counts as larger than all others.
+    share an id are each judged by their own text; a null id counts as larger than all others. Texts
+    of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     return _label_rows(docs, similarity).select(
         "doc_id",
@@ -63,15 +77,16 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one whole row of each group of ``find_near_duplicates``: that with the smallest id.
 
-    A row that is repeated stays once.
+    Of rows with the same id and text, one stays: the first by its other columns, written as JSON.
     """
     staying = _label_rows(docs, similarity).where("leads").select(*ROW_KEY)
     rows = docs.select(*row_key(), F.struct("*").alias("row"))
-    return _once_per_key(rows.join(staying, ROW_KEY, "left_semi")).select("row.*")
+    others = F.to_json(F.col("row").dropFields("text"))
+    return _once_per_key(rows.join(staying, ROW_KEY, "left_semi"), others).select("row.*")
 
 
-def _once_per_key(rows: DataFrame) -> DataFrame:
-    copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
+def _once_per_key(rows: DataFrame, order: Column | str) -> DataFrame:
+    copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(order))
     return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
@@ -93,13 +108,14 @@ def _label_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         branches = scratch.table(forest_neighbours(nodes, trees))
         compared = restrict_to(nodes.select(*ROW_KEY, "node"), branches, ["node"])
         sets = scratch.table(
-            _once_per_key(texts.join(compared, ROW_KEY)).select(
-                "node", shingle_set("text", width).alias("shingles")
-            )
+            _once_per_key(texts.join(compared, ROW_KEY), "row_id")
+            .select("node", shingle_set("text", width).alias("set"))
+            .select("node", "set.*")
         )
         graph = _Graph(scratch, sets, similarity.min_percent)
-        graph.compare(_closest_neighbours(branches))
-        _settle_branches(graph, branches)
+        adjacent = branches.where("shared > 0").groupBy("node", "other")
+        graph.compare(_by_closeness(adjacent.agg(F.sum("shared").alias("closeness"))).where("first"))
+        _settle_branches(graph, branches, trees, similarity.miss_rate)
 
         placed = graph.with_component(
             rows.join(nodes.select(*_DIGEST, "node"), _DIGEST, "left").withColumn(
@@ -129,13 +145,14 @@ class _Graph:
     def compare(self, pairs: DataFrame) -> None:
         """Link those pairs of ``node`` and ``other`` whose full sets are similar enough."""
         pairs = self.scratch.table(pairs.select("node", "other").distinct())
-        if pairs.isEmpty():
+        if not (count := pairs.count()):
             return
-        total = F.size("shingles").cast("long") + F.size("others")
+        LOGGER.info("comparing %d pairs in full", count)
+        total = F.col("size") + F.size("others")
         common = F.size(F.array_intersect("shingles", "others")).cast("long")
         links = (
             pairs.join(self.sets, "node")
-            .join(self.sets.toDF("other", "others"), "other")
+            .join(self.sets.selectExpr("node AS other", "shingles AS others"), "other")
             .where((100 + self.min_percent) * common >= self.min_percent * total)
             .select("node", "other")
         )
@@ -146,94 +163,83 @@ class _Graph:
         known = rows.join(self._components, "node", "left")
         return known.withColumn("component", F.coalesce("component", "node"))
 
+    def still_apart(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of ``node`` and ``other`` that no links connect yet."""
+        turned = self.with_component(pairs).selectExpr("other", "node", "component")
+        both = self.with_component(turned.toDF("node", "other", "first_component"))
+        return both.where("component != first_component")
+
     def unsettled(self, members: DataFrame) -> DataFrame:
-        """Those members that might still link to another component in their ``group``.
+        """The members of each ``region`` that holds several components.
 
-        A member has a ``size`` and a ``reach``: the largest size that it could be linked with. The
-        result adds its ``component``, and the group's number of ``members`` and its ``hub``, the
-        node with the most reach.
+        The result adds a member's ``component`` and whether it ``is_outsider``, and the region's
+        numbers of ``members`` and ``outsiders``.
         """
-        members = self.with_component(members.select("group", "node", "size", "reach"))
-        groups = (
-            members.groupBy("group")
-            .agg(
-                (F.min("component") < F.max("component")).alias("mixed"),
-                F.count("*").alias("members"),
-                F.min("size").alias("least_size"),
-                F.max("reach").alias("most_reach"),
-                F.max_by("node", "reach").alias("hub"),
-            )
-            .where("mixed")
+        members = self.with_component(members.select("region", "node"))
+        regions = (
+            members.groupBy("region", "component")
+            .count()
+            .groupBy("region")
+            .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("most"))
+            .where("members > most.count")
         )
         return self.scratch.table(
-            join_summary(members, groups, ["group"])
-            .where("reach >= least_size AND size <= most_reach")
-            .select(*members.columns, "members", "hub")
+            join_summary(members, regions, ["region"]).selectExpr(
+                "* EXCEPT (most)",
+                "component != most.component AS is_outsider",
+                "members - most.count AS outsiders",
+            )
         )
 
 
-def _closest_neighbours(branches: DataFrame) -> DataFrame:
-    """For each node, the few others that share the most labels with it over all trees."""
-    closest_first = Window.partitionBy("node").orderBy(F.desc("shared"), "other")
-    return (
-        branches.where("shared > 0")
-        .groupBy("node", "other")
-        .agg(F.sum("shared").alias("shared"))
-        .withColumn("rank", F.row_number().over(closest_first))
-        .where(F.col("rank") <= _FIRST_NEIGHBOURS)
-    )
+def _by_closeness(pairs: DataFrame) -> DataFrame:
+    """Mark as ``first`` the few pairs of each node that have the highest ``closeness``."""
+    closest_first = Window.partitionBy("node").orderBy(F.desc("closeness"), "other")
+    return pairs.withColumn("first", F.row_number().over(closest_first) <= _FIRST_NEIGHBOURS)
 
 
-def _settle_branches(graph: _Graph, branches: DataFrame) -> None:
-    """Connect every two nodes that share a branch and are similar enough."""
-    reach = F.expr(f"100 * size DIV {graph.min_percent}")
-    members = graph.unsettled(branches.withColumns({"group": F.col("branch"), "reach": reach}))
-    crowded = members.where(F.col("members") > REGION_SIZE)
-    if not crowded.isEmpty():
-        crowded_sets = restrict_to(graph.sets, crowded, ["node"])
-        regrouped = graph.unsettled(_by_rare_shingles(crowded_sets, graph.min_percent))
-        # The hub has the least text of its own, so nearly all that links in a group links with it.
-        hubs = graph.with_component(regrouped.select(F.col("hub").alias("node")).distinct())
-        outside = regrouped.join(hubs.toDF("hub", "component"), ["hub", "component"], "left_anti")
-        graph.compare(outside.withColumnRenamed("hub", "other"))
-        members = graph.unsettled(regrouped.union(members.where(F.col("members") <= REGION_SIZE)))
-    graph.compare(_pairs_across_components(members))
-
-
-def _by_rare_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Make each node a member of one group per shingle among its rarest.
-
-    Two linked sets both reach the other's size in the group of the rarest shingle that they share,
-    because all that they share comes from there on. The commoner shingles of a set leave too few
-    for a link and form no groups.
-    """
-    uses = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS group")
-    shared = uses.groupBy("group").count().where("count > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
-    return (
-        join_summary(uses, shared, ["group"])
-        .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
-        .withColumn("reach", F.expr(f"{100 + min_percent} * rest DIV {min_percent} - size"))
-        .where(100 * F.col("reach") >= min_percent * F.col("size").cast("long"))
-    )
-
+def _settle_branches(graph: _Graph, branches: DataFrame, trees: int, miss_rate: float) -> None:
+    """Link what shares a region, and double the trees of the nodes whose regions went too deep.
 
-def _pairs_across_components(members: DataFrame) -> DataFrame:
-    """Members of a group that reach each other; its largest component is never paired within."""
-    largest = (
-        members.groupBy("group", "component")
-        .count()
-        .groupBy("group")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    )
-    outsiders = (
-        join_summary(members, largest, ["group"])
-        .where("component != largest")
-        .select("group", "largest", F.struct("node", "size", "reach", "component").alias("out"))
-    )
-    return (
-        join_salted(outsiders, members, ["group"])
-        .where("component = largest OR component < out.component")
-        .where("size <= out.reach AND out.size <= reach")
-        .selectExpr("greatest(node, out.node) AS node", "least(node, out.node) AS other")
-    )
+    Certainty is the negative logarithm of the chance that a node missed a partner at the limit of
+    similarity. A pair is safe as soon as one of its two has enough, so that node can leave.
+    """
+    if graph.min_percent >= 100:
+        return
+    members, losses = branches.withColumnRenamed("branch", "region"), []
+    while losses := losses + _settle_regions(graph, members):
+        spare = trees * _certainty(graph, BRANCH_DEPTH) + math.log(miss_rate)
+        lost = reduce(DataFrame.union, losses).groupBy("node").agg(F.sum("lost").alias("lost"))
+        unsure = graph.scratch.table(lost.where(F.col("lost") > spare))
+        if unsure.isEmpty():
+            return
+        roots = F.explode(F.expr(f"sequence({trees}L, {2 * trees - 1}L)"))
+        members = deepen(unsure.withColumn("region", roots), graph.sets, BRANCH_DEPTH)
+        members, losses, trees = graph.scratch.table(members), [unsure], 2 * trees
+
+
+def _settle_regions(graph: _Graph, members: DataFrame) -> list[DataFrame]:
+    """Deepen branches as far as needed and link within them; return what each ``node`` ``lost``."""
+    depth, regions, losses = BRANCH_DEPTH, [], []
+    while True:
+        members = graph.unsettled(members)
+        regions.append(members.where(F.col("outsiders") <= MAX_OUTSIDERS))
+        crowded = members.where(F.col("outsiders") > MAX_OUTSIDERS)
+        if crowded.isEmpty():
+            break
+        labels = max(depth // 4, 2)
+        lost = _certainty(graph, depth) - _certainty(graph, depth + labels)
+        losses.append(crowded.select("node", F.lit(lost).alias("lost")))
+        members, depth = graph.scratch.table(deepen(crowded, graph.sets, labels)), depth + labels
+
+    signed = reduce(DataFrame.union, regions).join(graph.sets.drop("shingles"), "node")
+    pairs = graph.scratch.table(_by_closeness(plausible_pairs(signed, graph.min_percent).distinct()))
+    for wave in (pairs.where("first"), pairs.where("NOT first")):
+        if not wave.isEmpty():
+            graph.compare(graph.still_apart(wave))
+    return losses
+
+
+def _certainty(graph: _Graph, depth: int) -> float:
+    """What one tree is worth to a node whose region is that deep."""
+    return -math.log1p(-((graph.min_percent / 100) ** depth))

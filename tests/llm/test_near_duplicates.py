@@ -8,9 +8,15 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from musterbook.llm import Similarity, drop_near_duplicates, find_near_duplicates
+from musterbook.llm import (
+    Similarity,
+    drop_near_duplicates,
+    find_near_duplicates,
+    near_duplicates,
+    parity_filter,
+)
 from musterbook.llm.definitions import NEAR_DUPLICATE_GROUPS_SQL
-from musterbook.llm.minhash_forest import forest_neighbours
+from musterbook.llm.minhash_forest import forest_neighbours, shingle_set
 from musterbook.llm.queries import near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 from tests.support import (
@@ -56,6 +62,15 @@ def awkward_corpus():
     return texts
 
 
+def templated(count, words=600):
+    """Texts of one template in which every tenth word is one of two, so no shingle is rare."""
+    random = Random(0)
+    return [
+        " ".join(f"{n}{'' if n % 10 else random.choice('ab')}" for n in range(words))
+        for _ in range(count)
+    ]
+
+
 def test_groups_are_those_of_comparing_all_pairs(spark):
     texts = awkward_corpus()
     assert rows_of(find_near_duplicates(documents(spark, enumerate(texts)))) == by_all_pairs(texts)
@@ -77,10 +92,38 @@ def test_a_crowded_region_goes_deeper_than_a_sparse_one(spark):
     assert found == [*((node, node - node % 5, 5) for node in range(15) if node % 5), (21, 20, 4)]
 
 
+def test_templated_texts_lose_no_link_and_take_few_comparisons(spark, caplog):
+    compared = []
+    for texts in map(templated, (300, 600)):
+        caplog.clear()
+        with caplog.at_level("INFO", near_duplicates.__name__):
+            found = rows_of(find_near_duplicates(documents(spark, enumerate(texts))))
+        assert found == by_all_pairs(texts) and not all(kept for *_, kept in found)
+        compared.append(sum(record.args[0] for record in caplog.records))
+    assert compared[1] < 2.3 * compared[0] < 2.3 * 3 * 300
+
+
+def test_deep_regions_and_further_trees_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MAX_OUTSIDERS", 30)
+    monkeypatch.setattr(parity_filter, "MEMBERS_PER_TILE", 10)
+    texts = templated(250, 400)
+    assert rows_of(find_near_duplicates(documents(spark, enumerate(texts)))) == by_all_pairs(texts)
+
+
+def test_the_signature_filter_passes_every_link_between_texts_of_any_size(spark):
+    texts = [" ".join(map(str, range(size))) for size in range(1, 140)]
+    sets = documents(spark, enumerate(texts, 1)).select("doc_id", shingle_set("text", 1).alias("s"))
+    fixed = ["0L AS region", "2000 AS members", "true AS is_outsider"]
+    members = sets.selectExpr("doc_id AS node", "doc_id AS component", "s.*", *fixed)
+    expected = [(a, b) for a in range(1, 140) for b in range(1, a) if 100 * b >= 75 * a]
+    assert rows_of(parity_filter.plausible_pairs(members, 75), "node", "other") == expected
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(0, 200)
     staying = [(None, "alone"), (1, None, "aa"), (2, ""), (3, text, "aa"), (3, "other", "bb")]
-    docs = documents(spark, [*staying, (3, text, "aa"), (None, text), (7, edited(text, 1, 0))])
+    going = [(3, text, "zz"), (3, text, "aa"), (None, text), (7, edited(text, 1, 0))]
+    docs = documents(spark, going + staying)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept) == rows_of(documents(spark, staying))
