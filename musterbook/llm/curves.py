@@ -11,6 +11,11 @@ from musterbook.llm.training import sigmoid
 AXES = 15
 BITS_PER_AXIS = 4
 
+# A curve is cut into this many equally filled cells; a window reaches some of these to each side.
+_CELLS = 256
+_REACHES = (0, 1, 2, 4, 8, 16, 32, 64)
+_TRIAL_STRANGERS = 8
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """How far along the Hilbert curve each column of grid coordinates lies; 63 bits at most.
@@ -56,6 +61,15 @@ class Curves:
         shifts = random.uniform(-0.25, 0.25, (count, AXES)) - (lifted @ projections).mean(axis=1)
         return cls(max_norm, projections, shifts)
 
+    @property
+    def width(self) -> int:
+        """The number of components in a vector."""
+        return self.projections.shape[1] - 1
+
+    def first(self, count: int) -> Curves:
+        """Only so many of the curves."""
+        return Curves(self.max_norm, self.projections[:count], self.shifts[:count])
+
     def keys(self, vectors: np.ndarray, as_queries: bool) -> np.ndarray:
         """The key of each vector, curve by curve."""
         scale = np.linalg.norm(vectors, axis=1, keepdims=True) if as_queries else self.max_norm
@@ -67,6 +81,52 @@ class Curves:
         return np.stack(keys)
 
 
+@dataclass(frozen=True)
+class Windows:
+    """A query's window on each curve, and the rule for merging them.
+
+    ``cuts`` divides each curve's keys into cells. A window reaches so many cells to either side of
+    the query's, and votes for the vectors in it. A candidate needs ``min_votes``.
+    """
+
+    cuts: np.ndarray
+    reach: int
+    min_votes: int
+
+    @classmethod
+    def fit(
+        cls, sample: np.ndarray, queries: np.ndarray, answers: np.ndarray, recall: float
+    ) -> Windows:
+        """The windows that keep this share of the answers and the fewest of the sample.
+
+        All three are keys, curve by curve; ``queries`` and ``answers`` are in pairs.
+        """
+        cuts = np.sort(sample)[:, np.arange(1, _CELLS) * sample.shape[1] // _CELLS]
+        widest = cls(cuts, _CELLS, 0)
+        if not answers.size:
+            return widest
+        centres, others = widest.cells(queries).astype(np.int16), widest.cells(sample)
+        drawn = np.random.default_rng(0).choice(others, (_TRIAL_STRANGERS, len(centres.T)), axis=1)
+        near, far = np.abs(widest.cells(answers) - centres), np.abs(drawn - centres[:, None])
+        choices = []
+        for reach in _REACHES:
+            votes = (near <= reach).sum(axis=0)
+            needed = int(np.quantile(votes, max(1 - recall, 0), method="lower"))
+            choices.append((np.mean((far <= reach).sum(axis=0) >= needed), reach, needed))
+        return cls(cuts, *min(choices)[1:])
+
+    def cells(self, keys: np.ndarray) -> np.ndarray:
+        """The cell of each key, curve by curve."""
+        return np.array([np.searchsorted(*curve) for curve in zip(self.cuts, keys)], np.uint8)
+
+    def votes(self, centre: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each vector, the number of windows around one query's cells that hold it."""
+        edges = centre.astype(int)[:, None] + [-self.reach, self.reach]
+        low, high = np.hsplit(edges.clip(0, _CELLS - 1).astype(np.uint8), 2)
+        inside = (cells - low <= high - low).view(np.uint8)
+        return inside.sum(axis=0, dtype=np.min_scalar_type(len(cells)))
+
+
 def _lift(inside_ball: np.ndarray) -> np.ndarray:
     height = np.sqrt(np.maximum(1 - (inside_ball**2).sum(axis=1), 0))
     return np.column_stack([inside_ball, height])

@@ -1,78 +1,211 @@
-"""Approximate nearest neighbours by inner product, from windows along several Hilbert curves.
+"""Approximate nearest neighbours by inner product, from windows along many Hilbert curves.
 
-All vectors are range-sorted along each curve. A query's candidates are the vectors within a window
-of its own place on any curve; they are scored exactly and merged. How wide the window must be
-depends on the data, so it is measured: a sample of the queries is answered by brute force, and the
-window is made just wide enough to find the wanted share of those answers.
+On each curve, a query has a window around its own key. The windows are merged before anything is
+scored: a vector is a candidate if it lies in enough of them, and then it is scored exactly, once.
+
+Shipping every vector along every curve would cost more than the search. Only the first few curves
+are therefore range-partitioned, to route each query to the tiles of vectors near it. The windows of
+all curves are then applied within those tiles.
+
+How many curves must route, how wide the windows must be and how many must agree depends on the
+data, so it is measured on a sample of the queries that is answered by brute force.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.llm.curves import Curves
+from musterbook.llm.curves import Curves, Windows
 from musterbook.operators import number_rows
 from musterbook.storage import Scratch, materialize, shuffles_released
 
 LOGGER = logging.getLogger(__name__)
 
-# One task scores at most this many queries against this many vectors at a time.
-QUERIES_PER_TILE = 1024
-VECTORS_PER_TILE = 2048
+# The most bytes of vectors in a tile, and of queries too.
+TILE_BYTES = 2**24
+
+# Routing a vector along one more curve costs as much as holding it against so many queries.
+ROUTING_COST = 4000
 
+_MAX_ROUTES = 16
 _SCORED = "query_id long, vec_id long, score double"
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
     recall: float = 0.95,
-    curves: int = 16,
+    curves: int = 64,
     fit_rows: int = 4096,
     trial_queries: int = 256,
 ) -> DataFrame:
     """Each query's ``k`` best vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and ``embedding``. The score is the inner product in double
-    precision, ties go to the smaller id, and a query never finds its own id. Rows take no part if
-    their id or vector is null, or the vector is zero or has a null or non-finite component. Rows
-    that share an id count once, with their greatest vector. Shorter vectors are padded with zeros.
+    Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner
+    product in double precision, ties go to the smaller id, and a query never finds its own id. Rows
+    take no part if their id or vector is null, or the vector is zero or has a null or non-finite
+    component. Rows that share an id count once, with their greatest vector. Shorter vectors are
+    padded with zeros. Without vectors or queries there are no rows.
 
-    The curves are fitted on ``fit_rows`` vectors and the window on ``trial_queries`` queries; every
-    vector is indexed and every query answered.
+    The curves are fitted on ``fit_rows`` vectors and the windows on ``trial_queries`` queries;
+    every vector is indexed and every query answered.
     """
     spark = vectors.sparkSession
     with shuffles_released(spark), Scratch(spark) as scratch:
         vectors, queries = scratch.table(_usable(vectors)), scratch.table(_usable(queries))
         square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x**2)
-        longest = F.max(F.size("embedding"))
-        count, width, max_norm = vectors.agg(F.count("*"), longest, F.sqrt(F.max(square))).first()
-        query_width = queries.agg(longest).first()[0]
-        if not count or not query_width:
+        shape = (F.count("*"), F.max(F.size("embedding")))
+        count, width, max_norm = vectors.agg(*shape, F.sqrt(F.max(square))).first()
+        n_queries, query_width = queries.agg(*shape).first()
+        if not count or not n_queries:
             return _ranked(spark.createDataFrame([], _SCORED), k)
         width = max(width, query_width)
 
-        orderings = Curves.fit(_matrix(_sample(vectors, fit_rows), width), max_norm, curves)
-        places = scratch.table(_places(vectors, queries, orderings, count))
-        trial = _sample(queries, trial_queries)
-        exact = vectors.mapInArrow(partial(_brute_force, trial, width, k), _SCORED)
-        radius = max(_radius_for(recall, _ranked(exact, k), places), k + 1)
-        return materialize(_ranked(_search(vectors, queries, places, radius, count, width, k), k))
+        sample = _matrix(_sample(vectors, fit_rows), width)
+        orderings = Curves.fit(sample, max_norm, curves)
+        trial = _Trial.run(vectors, _sample(queries, trial_queries), orderings, k)
+        routes, radius, reached = trial.routing((1 + recall) / 2, count, n_queries)
+        answers = trial.answer_keys[:, reached]
+        wanted = recall * len(reached) / max(reached.sum(), 1)
+        asked = trial.query_keys[:, reached]
+        windows = Windows.fit(orderings.keys(sample, False), asked, answers, wanted)
+        search = _Search(orderings, windows, routes, max(radius, k + 1), count, k)
+        LOGGER.info("windows of radius %d along %d curves route the queries", search.radius, routes)
+
+        scored = spark.sparkContext.accumulator(0)
+        found = materialize(_ranked(search.run(vectors, queries, scored), k))
+        LOGGER.info("scored %d of %d pairs", scored.value, count * n_queries)
+        return found
+
+
+@dataclass(frozen=True)
+class _Trial:
+    """For each exact answer to a trial query, curve by curve: both keys, and how far apart."""
+
+    query_keys: np.ndarray
+    answer_keys: np.ndarray
+    distances: np.ndarray
+
+    @classmethod
+    def run(cls, vectors: DataFrame, queries: pa.Table, orderings: Curves, k: int) -> _Trial:
+        """Answer the queries by brute force, and count the vectors that lie between."""
+        width = orderings.width
+        exact = _ranked(vectors.mapInArrow(partial(_brute_force, queries, width, k), _SCORED), k)
+        answers = vectors.join(F.broadcast(exact), "vec_id").toArrow()
+        answers = answers.sort_by([("query_id", "ascending"), ("rank", "ascending")])
+        asker = pc.index_in(answers["query_id"], queries["vec_id"].combine_chunks()).to_numpy()
+        query_keys = orderings.keys(_matrix(queries, width), True)
+        answer_keys = orderings.keys(_matrix(answers, width), False)
+
+        ids = np.append(np.full(len(queries), -(2**63)), answers["vec_id"].to_numpy())
+        probes = np.hstack([query_keys, answer_keys])[:_MAX_ROUTES]
+        count = partial(_count_before, orderings.first(len(probes)), probes, ids)
+        counts = vectors.mapInArrow(count, "counts array<long>")
+        sums = counts.repartition(4).mapInArrow(_add_up, counts.schema).toArrow()["counts"]
+        places = pc.list_flatten(sums).to_numpy().reshape(-1, *probes.shape).sum(axis=0)
+        distances = np.abs(places[:, asker] - places[:, len(queries) :])
+        return cls(query_keys[:, asker], answer_keys, distances)
+
+    def routing(self, share: float, vectors: int, queries: int) -> tuple[int, int, np.ndarray]:
+        """The cheapest number of curves and radius that reach this share of answers, and which."""
+        nearest = np.minimum.accumulate(self.distances)
+        if not nearest.size:
+            return 1, 0, np.zeros(0, bool)
+        radii = np.quantile(nearest, share, axis=1, method="higher")
+        per_curve = ROUTING_COST + queries * np.minimum(2 * radii / vectors, 1)
+        best = int(np.argmin(np.arange(1, len(radii) + 1) * per_curve))
+        return best + 1, int(radii[best]), nearest[best] <= radii[best]
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A query meets the vectors within ``radius`` places of it on the first ``routes`` curves."""
+
+    orderings: Curves
+    windows: Windows
+    routes: int
+    radius: int
+    count: int
+    k: int
+
+    def run(self, vectors: DataFrame, queries: DataFrame, scored: Accumulator) -> DataFrame:
+        """The best candidates for each query in each block of a curve that it is routed to.
+
+        A tile is one block with one group of consecutive queries, so both of its sides are bounded
+        even where a great many vectors or queries are equal.
+        """
+        capacity = max(TILE_BYTES // (8 * self.orderings.width), 1)
+        size, tile = min(max(self.radius // 6, 256), capacity), ["curve", "block", "group"]
+        places = _places(vectors, queries, self.orderings.first(self.routes), self.count)
+        blocks = F.expr(
+            f"sequence(greatest(place - {self.radius}, 0) DIV {size},"
+            f" least(place + {self.radius}, {self.count - 1}) DIV {size})"
+        )
+
+        def on_each_curve(rows: DataFrame, own_places: DataFrame) -> DataFrame:
+            stops = F.sort_array(F.collect_list(F.struct("curve", "place", "number")))
+            placed = rows.join(own_places.groupBy("vec_id").agg(stops.alias("stops")), "vec_id")
+            return placed.selectExpr("*", "stops.place AS places", "inline(stops)")
+
+        def visiting(rows: DataFrame) -> DataFrame:
+            group = F.expr(f"number DIV {capacity}")
+            return rows.withColumns({"block": F.explode(blocks), "group": group})
+
+        columns = [*tile, "vec_id", "embedding", "places"]
+        asking = visiting(on_each_curve(queries, places.where("is_query"))).select(*columns)
+        offered = (
+            on_each_curve(vectors, places.where("NOT is_query"))
+            .withColumn("block", F.expr(f"place DIV {size}"))
+            .join(visiting(places.where("is_query")).select(*tile).distinct(), ["curve", "block"])
+            .select(*columns)
+        )
+        tiles = asking.groupBy(*tile).cogroup(offered.toDF(*columns).groupBy(*tile))
+        return tiles.applyInArrow(lambda left, right: self._rerank(left, right, scored), _SCORED)
+
+    def _rerank(self, queries: pa.Table, vectors: pa.Table, scored: Accumulator) -> pa.Table:
+        """Merge each query's windows and score what they agree on.
+
+        A pair that meets on several curves is left to the first of them. There, a query that has
+        too few candidates also gets the runners-up.
+        """
+        curve, width = queries["curve"][0].as_py(), self.orderings.width
+        left, right, ids = _matrix(queries, width), _matrix(vectors, width), vectors["vec_id"]
+        origins, places = (_matrix(side, self.routes, "places") for side in (queries, vectors))
+        centres = self.windows.cells(self.orderings.keys(left, True)).T
+        cells, ids = self.windows.cells(self.orderings.keys(right, False)), ids.to_numpy()
+        found = []
+        for query_id, query, origin, centre in zip(queries["vec_id"], left, origins, centres):
+            near = np.abs(places - origin) <= self.radius
+            due = near[:, curve] & ~near[:, :curve].any(axis=1) & (ids != query_id.as_py())
+            votes, needed = self.windows.votes(centre, cells), self.windows.min_votes
+            while needed and not curve and np.count_nonzero(due & (votes >= needed)) < self.k:
+                needed -= 1
+            chosen = np.flatnonzero(due & (votes >= needed))
+            scored.add(len(chosen))
+            candidates = right.take(chosen, axis=0)
+            found.append(_best(query, candidates, ids[chosen], candidates @ query, self.k))
+        return _as_table(queries, found)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    """NaN counts as greater than any number, so the extremes of a vector tell if it is finite."""
+    extent = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    complete = ~F.exists("embedding", F.isnull)
     return (
-        rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+        rows.where(F.col("vec_id").isNotNull() & (extent > 0) & (extent < float("inf")) & complete)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max("embedding").alias("embedding"))
     )
@@ -82,20 +215,40 @@ def _sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
+def _matrix(rows: pa.Table | pa.RecordBatch, width: int, name: str = "embedding") -> np.ndarray:
+    lengths = pc.list_value_length(rows[name]).to_numpy()
     matrix = np.zeros((len(rows), width))
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["embedding"]).to_numpy()
+    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows[name]).to_numpy()
     return matrix
 
 
+def _count_before(
+    orderings: Curves, probes: np.ndarray, probe_ids: np.ndarray, batches: _Batches
+) -> _Batches:
+    """How many of a partition's vectors come before each probe on each curve, by key and id."""
+    counts = np.zeros_like(probes)
+    for batch in batches:
+        by_id = np.argsort(np.append(probe_ids, batch["vec_id"].to_numpy()), kind="stable")
+        keys = np.hstack([probes, orderings.keys(_matrix(batch, orderings.width), False)])
+        for own_counts, own_keys in zip(counts, keys):
+            order = by_id[np.argsort(own_keys[by_id], kind="stable")]
+            at = np.flatnonzero(order < len(probe_ids))
+            own_counts[order[at]] += at - np.arange(len(at))
+    yield pa.record_batch({"counts": [counts.ravel()]})
+
+
+def _add_up(batches: _Batches) -> _Batches:
+    total = sum(row.values.to_numpy() for batch in batches for row in batch["counts"])
+    if np.ndim(total):
+        yield pa.record_batch({"counts": [total]})
+
+
 def _places(vectors: DataFrame, queries: DataFrame, orderings: Curves, count: int) -> DataFrame:
     """For each curve and each vector or query, the ``place``: how many vectors come before it."""
-    n_curves, width = len(orderings.projections), orderings.projections.shape[1] - 1
 
-    def locate(is_query: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(is_query: bool, batches: _Batches) -> _Batches:
         for batch in batches:
-            for curve, keys in enumerate(orderings.keys(_matrix(batch, width), is_query)):
+            for curve, keys in enumerate(orderings.keys(_matrix(batch, orderings.width), is_query)):
                 fixed = (pa.repeat(value, len(batch)) for value in (is_query, curve))
                 yield pa.record_batch([batch["vec_id"], *fixed, keys], list(fields))
 
@@ -106,99 +259,44 @@ def _places(vectors: DataFrame, queries: DataFrame, orderings: Curves, count: in
     )
     mixed = number_rows(keyed, ["curve", "key", F.desc("is_query"), "vec_id"], "among_all")
     apart = number_rows(mixed.drop("key"), ["is_query", "among_all"], "number")
-    queries_so_far = F.col("number") - n_curves * count
+    queries_so_far = F.col("number") - len(orderings.shifts) * count
     before = F.when(F.col("is_query"), F.col("among_all") - queries_so_far)
     place = before.otherwise(F.col("number") - 1) - F.col("curve") * count
     return apart.select("vec_id", "is_query", "curve", "number", place.alias("place"))
 
 
-def _radius_for(recall: float, exact: DataFrame, places: DataFrame) -> int:
-    """The least distance along the curves within which that share of the exact answers lies."""
-    asked = places.where("is_query").selectExpr("vec_id AS query_id", "curve", "place AS origin")
-    origins = asked.join(F.broadcast(exact), "query_id")
-    distances = (
-        places.where("NOT is_query")
-        .join(F.broadcast(origins), ["vec_id", "curve"])
-        .groupBy("query_id", "vec_id")
-        .agg(F.min(F.abs(F.col("place") - F.col("origin"))).alias("distance"))
-        .toArrow()["distance"]
-        .to_numpy()
-    )
-    if not len(distances):
-        return 0
-    radius = int(np.quantile(distances, recall, method="higher"))
-    LOGGER.info("radius %d finds %.3f of the exact answers", radius, np.mean(distances <= radius))
-    return radius
+def _brute_force(queries: pa.Table, width: int, k: int, batches: _Batches) -> _Batches:
+    left = _matrix(queries, width)
+    for batch in batches:
+        right, ids = _matrix(batch, width), batch["vec_id"].to_numpy()
+        found = [_best(own, right, ids, rough, k + 1) for own, rough in zip(left, left @ right.T)]
+        best = _as_table(queries, found)
+        yield from best.filter(pc.not_equal(best["query_id"], best["vec_id"])).to_batches()
 
 
-def _search(
-    vectors: DataFrame,
-    queries: DataFrame,
-    places: DataFrame,
-    radius: int,
-    count: int,
-    width: int,
-    k: int,
-) -> DataFrame:
-    """The best vectors for each query in each block of a curve that its window touches.
+def _best(
+    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rough: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and scores of the best ``k`` vectors, given their scores from a matrix product.
 
-    A tile is one block with one group of consecutive queries, so both of its sides are bounded even
-    where a great many vectors or queries are equal.
+    The rounding of that varies with a vector's place in the matrix, so a shortlist is scored again
+    row by row: equal vectors then tie exactly, in every tile.
     """
-    size = int(np.clip(radius // 2, 64, VECTORS_PER_TILE))
-    tile = ["curve", "block", "group"]
-    blocks = F.expr(
-        f"sequence(greatest(place - {radius}, 0) DIV {size},"
-        f" least(place + {radius}, {count - 1}) DIV {size})"
-    )
-    visits = places.where("is_query").select(
-        "vec_id",
-        "curve",
-        F.explode(blocks).alias("block"),
-        F.expr(f"number DIV {QUERIES_PER_TILE}").alias("group"),
-    )
-    visited = (
-        places.where("NOT is_query")
-        .selectExpr("vec_id", "curve", f"place DIV {size} AS block")
-        .join(visits.select(*tile).distinct(), ["curve", "block"])
-    )
-    asking = visits.join(queries, "vec_id").select(*tile, "vec_id", "embedding")
-    offered = visited.join(vectors, "vec_id").select(*asking.columns).toDF(*asking.columns)
-    tiles = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
-    return tiles.applyInArrow(lambda left, right: _best(left, right, width, k), _SCORED)
+    if len(ids) > k:
+        bar = np.partition(rough, -k)[-k] - 1e-9 * np.abs(rough).max()
+        shortlist = np.flatnonzero(rough >= bar)
+        vectors, ids = vectors[shortlist], ids[shortlist]
+    scores = (vectors * query).sum(axis=1)
+    top = np.lexsort([ids, -scores])[:k]
+    return ids[top], scores[top]
 
 
-def _brute_force(
-    queries: pa.Table, width: int, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _best(queries, batch, width, k).to_batches()
-
-
-def _best(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, width: int, k: int) -> pa.Table:
-    """Each query's best ``k`` among some vectors.
-
-    A matrix product makes the shortlist. Its rounding varies with a vector's place in the matrix,
-    so the shortlist is scored again term by term: equal vectors then tie exactly, in every tile.
-    """
-    query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
-    left, right = _matrix(queries, width), _matrix(vectors, width)
-    rough = left @ right.T
-    runner_up = max(len(ids) - k - 1, 0)
-    rounding = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
-    bar = np.partition(rough, runner_up, axis=1)[:, runner_up] - rounding
-    asker, found = np.nonzero((rough >= bar[:, None]) & (query_ids[:, None] != ids))
-    scores = np.zeros(len(asker))
-    for own, theirs in zip(left.T.copy(), right.T.copy()):
-        scores += own.take(asker) * theirs.take(found)
-    order = np.lexsort([ids[found], -scores, asker])
-    top = order[np.arange(len(order)) - np.searchsorted(asker, asker) < k]
-    columns = [query_ids[asker[top]], ids[found[top]], scores[top]]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
+def _as_table(queries: pa.Table, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    askers = np.repeat(queries["vec_id"].to_numpy(), [len(ids) for ids, _ in found])
+    return pa.table([askers, *map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
-    """Merge candidates, which may repeat. Spark cuts each task's to ``k`` before the shuffle."""
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = scored.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k).distinct()
+    """Spark cuts each task's candidates to ``k`` per query before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")

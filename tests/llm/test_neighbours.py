@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from musterbook.llm import nearest_neighbours
+from musterbook.llm import nearest_neighbours, neighbours
 from musterbook.llm.curves import hilbert_keys
 from musterbook.llm.queries import embedding_neighbours
 from tests.llm.corpora import sample_column, table, with_clashing_columns
@@ -40,7 +40,9 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
     assert set(np.abs(np.diff(cells[:, np.argsort(keys)])).sum(axis=0)) == {1}
 
 
-def test_clustered_vectors_need_only_narrow_windows(spark, caplog):
+def test_clustered_vectors_need_only_narrow_windows(spark, caplog, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROUTING_COST", 0)
+    monkeypatch.setattr(neighbours, "TILE_BYTES", 200 * 32 * 8)
     random = np.random.default_rng(0)
     centres = random.normal(size=(150, 32)) * random.uniform(0.8, 1.2, (150, 1))
     matrix = np.float32(random.normal(centres[random.integers(150, size=9000)], 0.1))
@@ -49,7 +51,19 @@ def test_clustered_vectors_need_only_narrow_windows(spark, caplog):
     with caplog.at_level("INFO", "musterbook.llm.neighbours"):
         found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 10, trial_queries=100)
     assert recall(found, matrix, range(0, 9000, 20), 10) >= 0.9
-    assert caplog.records[0].args[0] < 150
+    (radius, routes), (scored, all_pairs) = (record.args for record in caplog.records)
+    assert radius < 150 and routes > 1 and scored < all_pairs / 20
+
+
+def test_evenly_spread_vectors_take_fewer_scores_than_brute_force(spark, caplog):
+    matrix = np.random.default_rng(0).normal(size=(40_000, 64))
+    matrix = np.float32(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+    vectors = vectors_of(spark, enumerate(matrix))
+    with caplog.at_level("INFO", "musterbook.llm.neighbours"):
+        found = nearest_neighbours(vectors, vectors.where("vec_id % 200 = 0"), 20, trial_queries=50)
+    assert recall(found, matrix, range(0, 40_000, 200), 20) >= 0.9
+    scored, all_pairs = caplog.records[1].args
+    assert scored < all_pairs / 3
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
