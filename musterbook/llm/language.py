@@ -1,6 +1,6 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
-Spark counts the character 4-grams of all training texts. The counts become a few sorted arrays per
+Spark counts the character 4-grams of the training texts. The counts become a few sorted arrays per
 language, and a text goes to the language under which it has the lowest cross-entropy per character.
 """
 
@@ -31,10 +31,10 @@ from musterbook.llm.texts import (
 )
 from musterbook.llm.training import Calibration
 from musterbook.operators import join_summary
+from musterbook.session import shuffle_partitions
 from musterbook.storage import Scratch
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 # An n-gram is four 16-bit symbols in one number, with the predicted one in the lowest bits.
 ORDER = 4
@@ -43,6 +43,8 @@ _GAP = 0x20
 
 # One training text in so many is left out of a trial model, which is calibrated on it.
 _CALIBRATION_ONE_IN = 8
+# A language's usual cross-entropy starts from that of all languages, worth so many symbols.
+_POOLED_SYMBOLS = 200
 # A text of this many symbols counts half when its fit is judged; shorter ones say too little.
 _HALF_EVIDENCE = 20
 # A text may change its language after every so many symbols without being rejected.
@@ -153,23 +155,45 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    docs: DataFrame, text: str = "text", lang: str = "lang", max_ngrams: int = 2_000_000
+    docs: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    max_rows: int = 20_000,
+    max_bytes: int = 20_000_000,
 ) -> LanguageIdentifier:
-    """Learn from every row that has a language and a text with a letter.
+    """Learn from at most ``max_rows`` labelled texts of ``max_bytes`` in all, with every n-gram.
 
-    All of these texts are counted whole. The models go to every executor, so together they keep
-    at most ``max_ngrams`` 4-grams: the commonest of each language, in equal numbers.
+    The languages share these bounds equally, and what a rare one leaves goes to the others. A text
+    is counted whole, and once for each language that it is labelled with. Rows without a language
+    or a letter teach nothing; without any others, no language is learned.
     """
-    known = docs.select(
-        F.col(lang).cast("string").alias("lang"),
-        (F.pmod(F.xxhash64(text), _CALIBRATION_ONE_IN) == 0).alias("set_aside"),
-        F.col(text).cast("binary").alias("text"),
-    ).dropna()
-    counts = _count_ngrams(known, max_ngrams)
-    models = _estimate_models(counts, "count")
-    usual, calibration = _calibrate(known.where("set_aside"), _estimate_models(counts, "trial"))
-    entropies = np.array([usual.get(name, np.inf) for name in models])
-    return LanguageIdentifier(models, entropies, calibration, _alphabet())
+    known = docs.select(F.col(lang).cast("string"), F.col(text).cast("binary")).toDF("lang", "text")
+    set_aside = F.pmod(F.xxhash64("text"), _CALIBRATION_ONE_IN) == 0
+    sample = _fair_sample(known.dropna(), max_rows, max_bytes).withColumn("set_aside", set_aside)
+    with Scratch(docs.sparkSession) as scratch:
+        sample = scratch.table(sample)
+        counts = _count_ngrams(sample)
+        models = _estimate_models(counts, "count")
+        examples = _fit_examples(sample.where("set_aside"), _estimate_models(counts, "trial"))
+        usual, calibration = _calibrate(examples.toArrow(), list(models))
+    return LanguageIdentifier(models, usual, calibration, _alphabet())
+
+
+def _fair_sample(known: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Distinct labelled texts, drawn by hash so that each language gets about as many bytes."""
+    spark, texts = known.sparkSession, known.withColumn("lot", F.xxhash64("lang", "text"))
+    sizes = texts.select("lang", "lot", F.length("text").alias("size")).distinct()
+    totals = sizes.groupBy("lang").agg(F.sum("size").alias("total"))
+    bytes_before = (F.col("lot") / 2.0**64 + 0.5) * F.col("total")
+    drawn = join_summary(sizes, totals, ["lang"]).orderBy(bytes_before, "lot").select("lot", "size")
+    chosen, room = [], max_bytes
+    for lot, size in drawn.take(max_rows):
+        if size <= room:
+            chosen.append(lot)
+            room -= size
+    lots = spark.createDataFrame(pa.table({"lot": pa.array(chosen, pa.int64())}))
+    sample = texts.join(F.broadcast(lots), "lot", "left_semi").distinct()
+    return sample.repartition(min((max_bytes - room) // _CHUNK_BYTES + 1, shuffle_partitions(spark)))
 
 
 @cache
@@ -222,33 +246,13 @@ def _cross_entropies(
     return means[:, :-1], means[:, -1], lengths
 
 
-def _count_ngrams(known: DataFrame, max_ngrams: int) -> pa.Table:
-    """The commonest 4-grams of each language: their ``count``, and that for the ``trial`` model.
-
-    They are put in narrow tiers by count, so a small histogram shows where a model is full.
-    """
-    partial_counts = known.mapInArrow(
+def _count_ngrams(sample: DataFrame) -> pa.Table:
+    """The 4-grams of each language: their ``count``, and that for the ``trial`` model."""
+    partial_counts = sample.mapInArrow(
         partial(_count_batches, _alphabet()), "lang string, gram long, count long, trial long"
     )
-    with Scratch(known.sparkSession) as scratch:
-        counts = scratch.table(
-            partial_counts.groupBy("lang", "gram")
-            .agg(F.sum("count").alias("count"), F.sum("trial").alias("trial"))
-            .withColumn("tier", F.floor(8 * F.log2("count")) * 8 + F.pmod(F.xxhash64("gram"), 8))
-        )
-        tiers = counts.groupBy("lang", "tier").agg(F.count("*").alias("size"))
-        by_language = tiers.groupBy("lang").agg(F.collect_list(F.array("tier", "size")))
-        languages = by_language.orderBy("lang").take(MAX_LANGUAGES + 1)
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"the training rows name more than {MAX_LANGUAGES} languages")
-        first_dropped = []
-        for name, sizes in languages:
-            tier, size = np.array(sorted(sizes, reverse=True)).T
-            dropped = tier[np.cumsum(size) > max_ngrams // len(languages)]
-            first_dropped += [F.lit(name), F.lit(int(dropped.max(initial=-1)))]
-        if first_dropped:
-            counts = counts.where(F.col("tier") > F.create_map(*first_dropped)[F.col("lang")])
-        return counts.drop("tier").toArrow()
+    sums = (F.sum(name).alias(name) for name in ("count", "trial"))
+    return partial_counts.groupBy("lang", "gram").agg(*sums).toArrow()
 
 
 def _count_batches(
@@ -280,19 +284,15 @@ def _estimate_models(counts: pa.Table, column: str) -> dict[str, CharacterModel]
     return models
 
 
-def _misfit(excess: np.ndarray | Column, length: np.ndarray | Column) -> np.ndarray | Column:
+def _misfit(excess: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The bits per symbol beyond what is usual for a language, discounted for short texts."""
     return excess * length / (length + _HALF_EVIDENCE)
 
 
-def _calibrate(
-    unseen: DataFrame, models: Mapping[str, CharacterModel]
-) -> tuple[dict[str, float], Calibration]:
-    """Each language's usual cross-entropy, and the curve from misfit to probability.
+def _fit_examples(unseen: DataFrame, models: Mapping[str, CharacterModel]) -> DataFrame:
+    """The ``bits`` per symbol of each unseen text under a ``model`` that fits and one that doesn't.
 
-    Every unseen text gives an example of a true fit, under its own language. It gives one of a
-    false fit too: under the best other language, as if its own had never been learned. One perfect
-    fit and one no better than chance are added, so that there is always a curve.
+    The first is its own language's. The second is the best other, as if that hadn't been learned.
     """
     alphabet, names = _alphabet(), F.lit(list(models)).cast("array<string>")
 
@@ -305,19 +305,28 @@ def _calibrate(
     fits = F.array_sort(F.arrays_zip("bits", "model"))
     own = F.get(F.filter(fits, lambda fit: fit["model"] == F.col("lang")), 0)
     best_other = F.get(F.filter(fits, lambda fit: fit["model"] != F.col("lang")), 0)
-    with Scratch(unseen.sparkSession) as scratch:
-        examples = scratch.table(
-            unseen.select("lang", measured.alias("measured"))
-            .select("lang", "measured.*", names.alias("model"))
-            .select("lang", "length", F.inline(F.array_compact(F.array(own, best_other))))
-        ).where("length > 0")
-        usual = (
-            examples.where("lang = model")
-            .groupBy("model")
-            .agg(F.round(F.sum(F.expr("bits * length")) / F.sum("length"), 6).alias("usual"))
-        )
-        misfit = _misfit(F.greatest(F.expr("bits - usual"), F.lit(0)), F.col("length"))
-        compared = join_summary(examples, usual, ["model"])
-        histogram = compared.groupBy(F.round(misfit, 2), F.expr("lang = model"))
-        bins = [*sorted(histogram.count().collect()), (0, True, 1), (_SYMBOL_BITS, False, 1)]
-        return dict(usual.collect()), Calibration.fit(*np.array(bins, float).T)
+    examples = F.when(F.col("length") > 0, F.array_compact(F.array(own, best_other)))
+    return (
+        unseen.select("lang", measured.alias("measured"))
+        .select("lang", "measured.*", names.alias("model"))
+        .select("lang", "length", F.inline(examples))
+        .selectExpr("model", "bits", "length", "int(lang = model) AS fits")
+    )
+
+
+def _calibrate(examples: pa.Table, names: list[str]) -> tuple[np.ndarray, Calibration]:
+    """Each language's usual cross-entropy, and the curve from misfit to probability.
+
+    A language with few examples of its own, or none, is held to what is usual for all together. One
+    perfect fit and one no better than chance are added, so that there is always a curve.
+    """
+    model = pc.index_in(examples["model"], pa.array(names, pa.string())).to_numpy()
+    bits, length, fits = (examples[name].to_numpy() for name in ("bits", "length", "fits"))
+    symbols = np.bincount(model, fits * length, len(names))
+    costs = np.bincount(model, fits * length * bits, len(names))
+    pooled = costs.sum() / max(symbols.sum(), 1)
+    usual = ((costs + _POOLED_SYMBOLS * pooled) / (symbols + _POOLED_SYMBOLS)).round(6)
+    misfits = _misfit((bits - usual[model]).clip(0), length).round(2)
+    points = np.vstack([np.column_stack([misfits, fits]), (0, 1), (_SYMBOL_BITS, 0)])
+    distinct, counts = np.unique(points, axis=0, return_counts=True)
+    return usual, Calibration.fit(*distinct.T, counts)

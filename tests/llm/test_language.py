@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,11 @@ from musterbook.llm.queries import document_languages
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, sample_column
 
 TRAINING = [(n, prose(n, 80, language), language) for language in SYLLABLES for n in range(60)]
+FOREIGN = [
+    "The quick brown fox jumps over the lazy dog and runs away.",
+    "日本語の文章です" * 5,
+    "Η γρήγορη καφέ αλεπού πηδά πάνω από τον σκύλο.",
+]
 
 
 def packed(grams):
@@ -31,6 +37,11 @@ def by_formula(counts, gram):
     return (max(counts[gram] - discount, 0) + discount * len(following) * shorter) / sum(following)
 
 
+def plain_ngrams(text):
+    symbols = "   " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+    return [symbols[n : n + 4] for n in range(len(symbols) - 3)]
+
+
 def identified(identifier, spark, texts):
     rows = documents(spark, enumerate(texts)).coalesce(1).select(identifier.identify("text"))
     return [found for (found,) in rows.collect()]
@@ -62,8 +73,7 @@ def test_unseen_texts_get_their_language(spark, identifier):
 
 
 def test_a_language_never_learned_is_rejected(spark, identifier):
-    foreign = ["The quick brown fox jumps over the lazy dog and runs away.", "日本語の文章です" * 5]
-    for found in identified(identifier, spark, foreign):
+    for found in identified(identifier, spark, FOREIGN):
         assert found.rejected and found.lang_pred in SYLLABLES
 
 
@@ -81,10 +91,39 @@ def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     assert identified(identifier, spark, [None]) == [("und", 0.0, True, None)]
 
 
-def test_models_keep_to_their_size(spark):
-    small = fit_language_identifier(documents(spark, TRAINING), max_ngrams=300)
-    assert all(50 < len(model.shares[-1].hashes) <= 100 for model in small.models.values())
-    assert identified(small, spark, [prose(100, 30, "bb")])[0].lang_pred == "bb"
+def test_the_lowest_cross_entropy_by_the_formula_wins(spark, identifier):
+    counts = {name: Counter() for name in SYLLABLES}
+    for _, text, name in TRAINING:
+        counts[name].update(plain_ngrams(text))
+    texts = [*(prose(100, 3, name) for name in SYLLABLES), "Kalo zuÖl 12 да!", "xy"]
+    for text, found in zip(texts, identified(identifier, spark, texts)):
+        bits, name = min(
+            (-np.mean(np.log2([by_formula(own, gram) for gram in plain_ngrams(text)])), name)
+            for name, own in counts.items()
+        )
+        assert (found.lang_pred, found.cross_entropy) == (name, pytest.approx(bits, rel=1e-5))
+
+
+def test_a_language_of_one_text_does_not_let_foreign_texts_in(spark):
+    sentence = "Il gatto dorme sulla sedia vicino alla finestra."
+    identifier = fit_language_identifier(documents(spark, [*TRAINING, (0, sentence, "it")]))
+    own, *foreign = identified(identifier, spark, [sentence, *FOREIGN])
+    assert (own.lang_pred, own.rejected) == ("it", False)
+    assert all(found.rejected for found in foreign[1:])
+
+
+def test_the_bounds_are_on_texts_and_spare_a_rare_language(spark):
+    rare = prose(0, 80, "bb")
+    rows = [*((n, prose(n, 80), "aa") for n in range(500)), *[(0, rare, "bb")] * 2]
+    small = fit_language_identifier(documents(spark, rows), max_rows=20, max_bytes=5000)
+    assert len(small.models["bb"].shares[-1].hashes) == len(set(plain_ngrams(rare)))
+    results = identified(small, spark, [prose(100, 30, name) for name in ("aa", "bb")])
+    assert [found.lang_pred for found in results] == ["aa", "bb"]
+
+
+def test_of_two_equal_languages_the_first_by_name_wins(spark):
+    twins = fit_language_identifier(documents(spark, [(0, prose(0, 80), n) for n in ("zz", "aa")]))
+    assert identified(twins, spark, [prose(1, 20)])[0].lang_pred == "aa"
 
 
 @pytest.mark.parametrize("rows, expected", [([], "und"), (TRAINING[:1], "aa")])
