@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from musterbook.llm.rows import Shards, rebatched, row_key
+from musterbook.llm.task_files import open_folder
 from musterbook.llm.warc_records import (
     BLANK_LINE,
     REVISIT_PROFILE,
@@ -74,16 +75,25 @@ class WarcLayout:
     date: str = "1970-01-01T00:00:00Z"
 
 
-def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout()) -> DataFrame:
+def write_warc(
+    pages: DataFrame,
+    folder: str,
+    layout: WarcLayout = WarcLayout(),
+    file_system: FileSystem | None = None,
+) -> DataFrame:
     """Write one record per row of ``pages``, in the order of ``page_id``, and return the manifest.
 
     The payload is ``html`` in UTF-8, and null is empty. Of the rows with equal payloads, the one
     with the largest id is a response and the others, its own repeats included, are revisits of it.
     A null id is the smallest. A null ``url`` is written as ``about:blank``, and characters that no
-    URL may hold are percent-encoded.
+    URL may hold are percent-encoded. Pages of any length are written whole, other columns are
+    ignored, and an empty table gives a committed set without files.
 
-    ``folder`` must be on a file system that PyArrow reaches from every executor. A stopped run can
-    be repeated; a folder that already holds a committed set raises ``FileExistsError``.
+    Tasks write through PyArrow, which serves local, HDFS, S3 (also as ``s3a://``), Google and Azure
+    paths with their default credentials. For anything else, pass a ``file_system`` that is rooted
+    at ``folder``. A folder that PyArrow can't reach raises ``ValueError`` before any page is read.
+
+    A stopped run can be repeated; a folder that holds a committed set raises ``FileExistsError``.
     """
     spark = pages.sparkSession
     if files.exists(spark, f"{folder}/{COMMIT_FILE}"):
@@ -96,6 +106,8 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
         F.unhex(F.sha2(payload, 256)).alias("content"),
     ).select("*", *row_key("page_id", "content"))
     manifest = f"manifest-{uuid4().hex}"
+    files.write_text(spark, f"{folder}/{manifest}/_STARTED", "")
+    file_system = open_folder(spark, folder, f"{manifest}/_STARTED", file_system)
     with shuffles_released(spark), Scratch(spark) as scratch:
         sizes = scratch.table(rows.withColumn("size", F.length("payload")).drop("url", "payload"))
         shards = Shards.plan(sizes, F.col("size") + 500, layout.shard_bytes)
@@ -104,11 +116,11 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
             _revisit_notes(sizes.where(F.col("size") >= layout.min_revisit_bytes)),
             allowMissingColumns=True,
         )
-        write_shard = partial(_write_shard, files.qualified(spark, folder), layout)
+        write_shard = partial(_write_shard, file_system, layout)
         written = shards.sort(noted, "content", "is_page", "url").mapInArrow(
             write_shard, from_arrow_schema(_MANIFEST)
         )
-        written.write.json(f"{folder}/{manifest}")
+        written.write.json(f"{folder}/{manifest}", "append")
     files.publish_text(spark, f"{folder}/{COMMIT_FILE}", manifest)
     return read_manifest(spark, folder)
 
@@ -121,15 +133,16 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(f"{folder}/{manifest}", from_arrow_schema(_MANIFEST))
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, file_system: FileSystem | None = None) -> DataFrame:
     """The page records of a committed set; files that its manifest doesn't list are ignored.
 
     Columns: ``page_id``, ``url``, ``record_type``, ``refers_to`` (the response's page, for a
     revisit), ``payload_bytes``, ``payload_digest``, ``payload`` (null for a revisit) and ``file``.
     Digests, sizes and record counts are checked; a mismatch fails with ``CorruptArchive``.
+    ``file_system`` is as for ``write_warc``.
     """
     listed = read_manifest(spark, folder).repartition(shuffle_partitions(spark))
-    read_files = partial(_read_files, files.qualified(spark, folder))
+    read_files = partial(_read_files, open_folder(spark, folder, COMMIT_FILE, file_system))
     return listed.mapInArrow(read_files, from_arrow_schema(_RECORDS))
 
 
@@ -187,40 +200,37 @@ def _info_record(name: str, date: str) -> bytes:
 
 
 def _write_shard(
-    folder: str, layout: WarcLayout, batches: Iterator[pa.RecordBatch]
+    folder: FileSystem, layout: WarcLayout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(folder)
-    file_system.create_dir(root)
     rows = (row for part in rebatched(batches, "payload", _BATCH_BYTES) for row in part.to_pylist())
     for shard, own_rows in groupby(rows, lambda row: row["shard"]):
         records, entries = _page_records(own_rows, layout), []
         record = next(records, None)
         while record is not None:
             name = f"shard-{shard:05}-{len(entries):05}.warc.gz"
-            draft, info = f"{root}/.{name}.{uuid4().hex}", _info_record(name, layout.date)
+            draft, info = f".{name}.{uuid4().hex}", _info_record(name, layout.date)
             count, size, checksum = 0, len(info), hashlib.sha256(info)
-            with file_system.open_output_stream(draft, None, buffer_size=_BATCH_BYTES) as stream:
+            with folder.open_output_stream(draft, None, buffer_size=_BATCH_BYTES) as stream:
                 stream.write(info)
                 while record and (not count or size + len(record) <= layout.file_bytes):
                     stream.write(record)
                     checksum.update(record)
                     count, size, record = count + 1, size + len(record), next(records, None)
-            file_system.move(draft, f"{root}/{name}")
+            folder.move(draft, name)
             entries.append(dict(zip(_MANIFEST.names, (name, count, size, checksum.hexdigest()))))
         yield pa.RecordBatch.from_pylist(entries, _MANIFEST)
 
 
-def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(folder)
+def _read_files(folder: FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        path = f"{root}/{entry['file']}"
-        if file_system.get_file_info(path).size != entry["bytes"]:
+        path = entry["file"]
+        if folder.get_file_info(path).size != entry["bytes"]:
             raise CorruptArchive(f"{path} isn't of the size that the manifest lists")
         rows, held, count = [], 0, 0
-        with file_system.open_input_stream(path, None, _BATCH_BYTES) as stream:
+        with folder.open_input_stream(path, None, _BATCH_BYTES) as stream:
             for fields, block in parse_records(gzip.open(stream)):
                 if fields["WARC-Type"] != "warcinfo":
-                    rows.append(_page_row(fields, block) | {"file": entry["file"]})
+                    rows.append(_page_row(fields, block) | {"file": path})
                     held, count = held + len(block), count + 1
                 if held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)

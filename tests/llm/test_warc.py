@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
+import zlib
+from email import message_from_bytes
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.sql import functions as F
 
-from musterbook.llm import WarcLayout, read_warc, write_warc
+from musterbook.llm import WarcLayout, read_warc, task_files, write_warc
 from musterbook.llm.definitions import ARCHIVED_PAGES_SQL
 from musterbook.llm.queries import archived_pages
 from tests.llm.corpora import prose, table, with_clashing_columns
@@ -36,6 +42,62 @@ def archives(folder):
     return {path.name: path.read_bytes() for path in sorted(folder.glob("*.warc.gz"))}
 
 
+def plain_records(data):
+    """The headers and block of each gzip member, read with the standard library alone."""
+    while data:
+        member = zlib.decompressobj(wbits=31)
+        version, _, rest = member.decompress(data).partition(b"\r\n")
+        head, _, block = rest.partition(b"\r\n\r\n")
+        headers, data = message_from_bytes(head), member.unused_data
+        assert version == b"WARC/1.1" and block[int(headers["Content-Length"]) :] == b"\r\n\r\n"
+        yield headers, block[:-4]
+
+
+def mounted(spark, scheme, folder):
+    """A path of that scheme which Hadoop serves from a local folder; the bucket is made up."""
+    hadoop, bucket = spark.sparkContext._jsc.hadoopConfiguration(), f"made-up-{scheme}"
+    hadoop.set(f"fs.{scheme}.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    hadoop.set(f"fs.viewfs.mounttable.{bucket}.link./crawl", folder.as_uri())
+    hadoop.set(f"mapreduce.outputcommitter.factory.scheme.{scheme}", "")
+    return f"{scheme}://{bucket}/crawl/set"
+
+
+def test_an_independent_reader_finds_the_pages_and_their_digests(spark, tmp_path):
+    def sha1(data):
+        return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+    write_warc(pages_of(spark, SITE), str(tmp_path), SMALL_FILES)
+    records = list(plain_records(b"".join(archives(tmp_path).values())))
+    assert all(headers["WARC-Block-Digest"] == sha1(block) for headers, block in records)
+    bodies = {own["WARC-Record-ID"]: block.partition(b"\r\n\r\n")[2] for own, block in records}
+    pages = []
+    for headers in (headers for headers, _ in records if headers["WARC-Type"] != "warcinfo"):
+        body = bodies[headers["WARC-Refers-To"] or headers["WARC-Record-ID"]]
+        assert headers["WARC-Payload-Digest"] == sha1(body)
+        pages.append((int(headers["Page-ID"]), headers["WARC-Target-URI"], body.decode()))
+    assert pages == SITE
+
+
+def test_tasks_reach_an_s3a_path_as_s3(spark, tmp_path, monkeypatch):
+    stores = {"s3://made-up-s3a/crawl/set": (LocalFileSystem(), f"{tmp_path}/set")}
+    monkeypatch.setattr(task_files, "FileSystem", SimpleNamespace(from_uri=stores.get))
+    folder = mounted(spark, "s3a", tmp_path)
+    write_warc(pages_of(spark, SITE[:3]), folder)
+    assert rows_of(read_warc(spark, folder), "page_id") == [(0,), (1,), (2,)]
+    assert task_files.arrow_uri("wasbs://c@a.example/s3a:") == "abfss://c@a.example/s3a:"
+
+
+def test_another_store_fails_up_front_unless_its_file_system_is_given(spark, tmp_path):
+    folder, pages = mounted(spark, "vault", tmp_path), pages_of(spark, SITE[:3])
+    never_read = pages.withColumn("html", F.raise_error("made-up failure").cast("string"))
+    wrong, right = (SubTreeFileSystem(f"{tmp_path}/{n}", LocalFileSystem()) for n in ("no", "set"))
+    for file_system, message in [(None, "no file system for vault:"), (wrong, "doesn't see")]:
+        with pytest.raises(ValueError, match=message):
+            write_warc(never_read, folder, file_system=file_system)
+    write_warc(pages, folder, file_system=right)
+    assert read_warc(spark, folder, right).count() == 3
+
+
 def test_odd_pages_come_back_with_their_revisits(spark, tmp_path):
     # Made up to look like a record of its own, and like a header within a URL.
     nested, sly_url = "é\r\n\r\nWARC/1.1\r\n" * 400_000, "http://a/b c\r\nPage-ID: 0"
