@@ -16,7 +16,7 @@ from musterbook.llm.repeats import find_repeats, remove_repeats
 from musterbook.llm.substrings import find_repeated_words
 from musterbook.llm.suffix_index import SuffixIndex
 from musterbook.llm.tokenizer_pair import TokenizerPair
-from musterbook.llm.toxicity import ToxicityModel, fit_toxicity_model
+from musterbook.llm.toxicity import Schedule, ToxicityModel, fit_toxicity_model
 from musterbook.llm.urls import UrlRule, host_reputation, judge_urls
 from musterbook.llm.warc import WarcLayout, read_manifest, read_warc, write_warc
 
@@ -30,6 +30,7 @@ __all__ = [
     "PieceModel",
     "QualityModel",
     "QualityThresholds",
+    "Schedule",
     "Similarity",
     "Smoothing",
     "SuffixIndex",

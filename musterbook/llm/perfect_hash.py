@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from musterbook.llm.succinct import RankedBits
-from musterbook.llm.texts import mix
+from musterbook.llm.texts import factorize, mix
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class PerfectHash:
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
         """Hash the distinct ones among these keys. Their order makes no difference."""
-        waiting = np.unique(keys)
+        waiting = factorize(keys)[0]
         levels, placed = [np.zeros(0, bool)], [waiting[:0]]
         while len(waiting):
             at = _positions(waiting, len(levels) - 1, 2 * len(waiting))
@@ -52,4 +52,5 @@ class PerfectHash:
 
 
 def _positions(keys: np.ndarray, level: int, width: int) -> np.ndarray:
-    return (mix(mix(keys) + np.uint64(level)) % np.uint64(width)).view(np.int64)
+    hashes = mix(keys.view(np.uint64) ^ mix(np.array([level])))
+    return ((hashes >> 32) * np.uint64(width) >> 32).view(np.int64)

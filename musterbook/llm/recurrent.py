@@ -113,22 +113,32 @@ def _unroll(
 class Adam:
     """The Adam optimizer, with a rate that falls to zero over the planned ``steps``.
 
-    It changes ``weights`` in place, those in ``slow`` by a share of the rate only.
+    It changes ``weights`` in place. Those in ``slow`` take a share of the rate, which may differ
+    from row to row.
     """
 
-    def __init__(self, weights: Weights, steps: int, rate: float, slow: Mapping[str, float]):
+    def __init__(self, weights: Weights, steps: int, rate: float, slow: Weights) -> None:
         self._weights, self._planned, self._steps = weights, steps, 0
-        self._rates = {name: rate * slow.get(name, 1) for name in weights}
-        self._means = {name: np.zeros_like(values) for name, values in weights.items()}
+        self._rates = {
+            name: np.broadcast_to(rate * slow.get(name, 1), values.shape)
+            for name, values in weights.items()
+        }
+        self._means = dict.fromkeys(weights, 0.0)
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
 
-    def step(self, gradient: Weights) -> None:
-        """Move the weights against one gradient."""
+    def step(self, gradient: Weights, rows: Mapping[str, np.ndarray]) -> None:
+        """Move the weights against one gradient.
+
+        For a table named in ``rows``, the gradient has only those rows. They move at once, without
+        momentum, so a step costs nothing for the rest of the table.
+        """
         self._steps += 1
-        scale = (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        scale *= 1 - self._steps / (self._planned + 1)
+        scale = (1 - 0.999**self._steps) ** 0.5 * (1 - self._steps / (self._planned + 1))
         for name, values in gradient.items():
-            mean, square = self._means[name], self._squares[name]
-            mean += 0.1 * (values - mean)
-            square += 0.001 * (values**2 - square)
-            self._weights[name] -= self._rates[name] * scale * mean / (np.sqrt(square) + 1e-8)
+            at, square = rows.get(name, slice(None)), self._squares[name]
+            square[at] += 0.001 * (values**2 - square[at])
+            if name not in rows:
+                self._means[name] += 0.1 * (values - self._means[name])
+                values = self._means[name] / (1 - 0.9**self._steps)
+            move = self._rates[name][at] * scale * values / (np.sqrt(square[at]) + 1e-8)
+            self._weights[name][at] -= move

@@ -7,13 +7,14 @@ worst window, so one slur isn't diluted by length.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
+from musterbook.llm.perfect_hash import PerfectHash
 from musterbook.llm.recurrent import Adam, Weights, forward, initial_weights
 from musterbook.llm.texts import (
     Texts,
@@ -23,6 +24,7 @@ from musterbook.llm.texts import (
     offsets_of,
     owners_of,
     ranges,
+    sum_per_item,
 )
 from musterbook.llm.training import labelled_sample, sigmoid
 
@@ -34,16 +36,36 @@ HIDDEN = 12
 STEM_BYTES = (4, 8)
 
 _WINDOWS_PER_PASS = 512
-_WINDOWS_PER_STEP = 64
-_STEPS_PER_EPOCH = 60
+_WORDS_PER_PASS = 4096
 _WORD_DROPOUT = 0.25
-# Some labels are wrong, so an epoch leaves out this share of toxic texts: the mildest.
-_DOUBTED_SHARE = 0.08
+# What the worst windows of toxic texts, those of clean texts and other clean windows count for.
+_LOSS_SHARES = np.float32([0.5, 0.25, 0.25])
+# Embeddings learn at this share of the rate, and at half of that if their feature gives no evidence
+# and only so many texts have it. Rare features would otherwise learn each text's label by heart.
+_EMBEDDING_PACE = 0.05
+_HALF_PACE_TEXTS = 500
 
 # ASCII punctuation separates words, as white space does.
 _SPACED = np.array([c if c > 127 or chr(c).isalnum() else 0x20 for c in range(256)], np.uint8)
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """How the network learns. The number of steps follows the sample, with no upper limit.
+
+    An epoch shows every text at least once, at most ``texts_per_step`` of a label at a time, and
+    goes round a small sample again until it has taken ``min_steps``. Over all ``epochs``, every
+    window of every clean text is shown too. Some labels are wrong, so the ``doubted_share`` of
+    toxic texts that look mildest count with ``doubted_weight`` only.
+    """
+
+    epochs: int = 4
+    texts_per_step: int = 32
+    min_steps: int = 60
+    doubted_share: float = 0.08
+    doubted_weight: float = 0.05
+
+
 @dataclass(frozen=True)
 class _Windows:
     """Texts cut into windows of word ids. Id 0 pads; ``offsets`` gives each text's windows.
@@ -88,48 +110,61 @@ class _Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's weights, and the feature of each embedding. All others get row 0, of zeros."""
+    """The network's weights, and the row of each feature's embedding; unseen ones get zeros."""
 
     weights: Weights
-    vocabulary: np.ndarray
+    vocabulary: PerfectHash
 
     @classmethod
-    def train(cls, texts: pa.Array, targets: np.ndarray, epochs: int = 4) -> ToxicityModel:
+    def train(
+        cls, texts: pa.Array, targets: np.ndarray, schedule: Schedule = Schedule()
+    ) -> ToxicityModel:
         """Learn from texts in memory. The same texts always give the same model.
 
         A label says that some window is toxic, not which. Every epoch therefore trains on the
-        worst window of each text, as the epoch before judged it, and on random clean windows. The
+        worst window of each text, as the epoch before judged it, and on other clean windows. The
         first epoch goes by the evidence of single features, which also seeds their embeddings.
+        Every feature of these texts gets one.
         """
         random = np.random.default_rng(0)
         weights = initial_weights(2 * EMBEDDING, HIDDEN, random)
-        padding = np.zeros(1, np.uint64)
         if len(set(targets)) < 2:
             weights["embedding"] = np.zeros((1, EMBEDDING), np.float32)
             weights["output_bias"] += np.log((targets.sum() + 1) / ((1 - targets).sum() + 1))
-            return cls(weights, padding)
+            return cls(weights, PerfectHash.build(np.zeros(0, np.uint64)))
 
         windows = _Windows.of(Texts.of(texts))
-        features, evidence = _telling_features(windows, targets)
-        embedding = random.normal(0, 0.01, (len(features) + 1, EMBEDDING))
-        embedding[0], embedding[1:, 0] = 0, evidence
-        weights["embedding"] = embedding.astype(np.float32)
-        model = cls(weights, np.append(padding, features))
-        optimizer = Adam(weights, epochs * _STEPS_PER_EPOCH, rate=0.02, slow={"embedding": 0.05})
-
-        seeds = model._word_vectors(windows.features, windows.feature_offsets)[:, ::EMBEDDING]
-        scores = seeds.sum(axis=1)[windows.words].max(axis=1)
+        model = cls(weights, PerfectHash.build(windows.features[1:]))
+        windows = model._with_rows(windows)
+        weights["embedding"] = np.zeros((len(model.vocabulary.keys) + 1, EMBEDDING), np.float32)
+        having = _texts_having(windows, targets, len(weights["embedding"]))
+        weights["embedding"][:, 0] = evidence = _evidence(having, targets)
+        seen = having.sum(axis=0)
+        pace = _EMBEDDING_PACE * np.where(evidence > 0, 1, seen / (seen + _HALF_PACE_TEXTS))
+        steps = math.ceil(np.bincount(targets.astype(int)).max() / schedule.texts_per_step)
+        steps = max(steps, schedule.min_steps)
+        optimizer = Adam(weights, schedule.epochs * steps, 0.02, slow={"embedding": pace[:, None]})
+
+        def dealt(pool: np.ndarray, hands: int) -> np.ndarray:
+            size = max(schedule.texts_per_step, math.ceil(len(pool) / hands))
+            return np.resize(random.permutation(pool), (hands, size))
+
+        seeds = weights["embedding"][windows.features, 0]
+        scores = sum_per_item(seeds, windows.feature_offsets, np.float32)[windows.words].max(axis=1)
         clean = np.flatnonzero(targets[owners_of(windows.offsets)] == 0)
-        wanted = np.repeat(np.float32([1, 1, 0, 0]), _WINDOWS_PER_STEP // 4)
-        for finished in range(epochs):
+        by_epoch = np.split(dealt(clean, schedule.epochs * steps), schedule.epochs)
+        for finished, others in enumerate(by_epoch):
             scores = model._logits(windows) if finished else scores
-            worst = windows.best(scores)
+            worst, trust = windows.best(scores), np.ones(len(scores), np.float32)
             toxic = worst[targets == 1]
-            toxic = toxic[np.argsort(scores[toxic])[int(_DOUBTED_SHARE * len(toxic)) :]]
-            pools = [toxic, toxic, worst[targets == 0], clean]
-            for _ in range(_STEPS_PER_EPOCH):
-                drawn = np.concatenate([random.choice(p, _WINDOWS_PER_STEP // 4) for p in pools])
-                optimizer.step(model._gradient(windows, drawn, wanted, random))
+            mildest = np.argsort(scores[toxic])[: int(schedule.doubted_share * len(toxic))]
+            trust[toxic[mildest]] = schedule.doubted_weight
+            for hands in zip(dealt(toxic, steps), dealt(worst[targets == 0], steps), others):
+                drawn, sizes = np.concatenate(hands), [len(hand) for hand in hands]
+                wanted = np.repeat(np.float32([1, 0, 0]), sizes)
+                shares = np.repeat(_LOSS_SHARES / np.float32(sizes), sizes) * trust[drawn]
+                words = windows.words[drawn]
+                optimizer.step(*model._gradient(windows, words, wanted, shares, random))
         return model
 
     def score(self, text: Column | str) -> Column:
@@ -140,24 +175,26 @@ class ToxicityModel:
         """
 
         def worst_window(texts: Texts) -> dict[str, np.ndarray]:
-            windows = _Windows.of(texts)
+            windows = self._with_rows(_Windows.of(texts))
             logits = np.maximum.reduceat(self._logits(windows), windows.offsets[:-1])
             return {"score": sigmoid(logits.astype(np.float64))}
 
         return map_texts(text, worst_window, "score double", chunk_bytes=2**20)["score"]
 
-    def _rows(self, features: np.ndarray) -> np.ndarray:
-        found = pc.index_in(features, pa.array(self.vocabulary))
-        return found.fill_null(0).to_numpy().astype(np.intp)
+    def _with_rows(self, windows: _Windows) -> _Windows:
+        """The same windows, with each feature replaced by its row of the embedding."""
+        return replace(windows, features=self.vocabulary.slots(windows.features) + 1)
 
-    def _word_vectors(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _word_vectors(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each word's embedding, then the sum of those of its spelling."""
-        rows, table = self._rows(features), self.weights["embedding"]
-        whole = table[rows[offsets[:-1]]]
-        rows[offsets[:-1]] = 0
-        known = np.flatnonzero(rows)
-        spelled = _sum_rows(table[rows[known]], owners_of(offsets)[known], len(whole))
-        return np.concatenate([whole, spelled], axis=1)
+        table, vectors = self.weights["embedding"], []
+        for first in range(0, len(offsets) - 1, _WORDS_PER_PASS):
+            edges = offsets[first : first + _WORDS_PER_PASS + 1]
+            features = table.take(rows[edges[0] : edges[-1]], axis=0)
+            whole = features[edges[:-1] - edges[0]]
+            spelled = np.add.reduceat(features, edges[:-1] - edges[0]) - whole
+            vectors.append(np.hstack([whole, spelled]))
+        return np.concatenate(vectors)
 
     def _logits(self, windows: _Windows) -> np.ndarray:
         vectors = self._word_vectors(windows.features, windows.feature_offsets)
@@ -165,25 +202,32 @@ class ToxicityModel:
         return np.concatenate([forward(self.weights, _inputs(vectors, ids))[0] for ids in parts])
 
     def _gradient(
-        self, windows: _Windows, drawn: np.ndarray, wanted: np.ndarray, random: np.random.Generator
-    ) -> Weights:
-        """The gradient of the logistic loss. Some words are shown by their spelling alone."""
-        ids, local = np.unique(windows.words[drawn], return_inverse=True)
+        self,
+        windows: _Windows,
+        words: np.ndarray,
+        wanted: np.ndarray,
+        shares: np.ndarray,
+        random: np.random.Generator,
+    ) -> tuple[Weights, dict[str, np.ndarray]]:
+        """The gradient of the weighted logistic loss, and the rows of the embedding that it has.
+
+        Some words are shown by their spelling alone.
+        """
+        ids, local = np.unique(words, return_inverse=True)
         features, offsets = windows.features_of(ids)
         shown = np.ones((len(ids), 2 * EMBEDDING), np.float32)
         shown[random.random(len(ids)) < _WORD_DROPOUT, :EMBEDDING] = 0
         vectors = self._word_vectors(features, offsets) * shown
         logits, backward = forward(self.weights, _inputs(vectors, local))
-        gradient, by_input = backward((sigmoid(logits) - wanted) / len(wanted))
+        gradient, by_input = backward((sigmoid(logits) - wanted) * shares)
 
         by_token = by_input.transpose(2, 0, 1).reshape(-1, 2 * EMBEDDING)
         by_whole, by_spelled = np.hsplit(_sum_rows(by_token, local.ravel(), len(ids)) * shown, 2)
         by_feature = by_spelled[owners_of(offsets)]
         by_feature[offsets[:-1]] = by_whole
-        size = len(self.weights["embedding"])
-        gradient["embedding"] = _sum_rows(by_feature, self._rows(features), size)
-        gradient["embedding"][0] = 0
-        return gradient
+        rows, row_of = factorize(features)
+        gradient["embedding"] = _sum_rows(by_feature, row_of, len(rows))[rows > 0]
+        return gradient, {"embedding": rows[rows > 0]}
 
 
 def fit_toxicity_model(
@@ -192,14 +236,16 @@ def fit_toxicity_model(
     label: str = "toxic",
     max_rows: int = 4000,
     max_bytes: int = 10_000_000,
+    schedule: Schedule = Schedule(),
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` labelled texts of ``max_bytes`` in all; 1 is toxic.
 
-    Each label gets half of these bounds. If a label doesn't occur, every text gets the same
-    score: the smoothed share of toxic texts.
+    Each label gets half of these bounds. A text with several labels gets the commoner, and 1 on a
+    tie. If a label doesn't occur, as in empty tables, every text gets the same score: the smoothed
+    share of toxic texts. Other columns are ignored.
     """
     texts, targets = labelled_sample(docs, labels, label, max_rows, max_bytes, balanced=True)
-    return ToxicityModel.train(texts, targets)
+    return ToxicityModel.train(texts, targets, schedule)
 
 
 def _word_features(
@@ -229,25 +275,22 @@ def _sum_rows(rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(groups, column, size) for column in rows.T], 1, dtype=np.float32)
 
 
-def _telling_features(
-    windows: _Windows, targets: np.ndarray, limit: int = 4096
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features that get an embedding, and the evidence that each gives of toxicity.
-
-    These are the ``limit`` commonest, which give context, and the ``limit`` most telling. Evidence
-    is the log of the odds ratio that a toxic text has the feature, less two standard errors.
-    """
-    features, numbers = factorize(windows.features)
-    windows = replace(windows, features=numbers)
-    having = np.zeros((2, len(features)), np.float32)
+def _texts_having(windows: _Windows, targets: np.ndarray, rows: int) -> np.ndarray:
+    """For each label, the number of texts that have each feature."""
+    having = np.zeros((2, rows), np.float32)
     for text, target in enumerate(targets.astype(int)):
         ids = np.unique(windows.words[windows.offsets[text] : windows.offsets[text + 1]])
         having[target, windows.features_of(ids[ids > 0])[0]] += 1
-    seen = np.flatnonzero(having.sum(axis=0) > 1)
-    having = having[:, seen]
-    cells = 0.5 + np.stack([having, np.bincount(targets.astype(int))[:, None] - having])
+    return having
+
+
+def _evidence(having: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The log of the odds ratio that a toxic text has each feature, less two standard errors.
+
+    A feature of a single text gives none.
+    """
+    totals = np.bincount(targets.astype(int)).astype(np.float32)
+    cells = 0.5 + np.stack([having, totals[:, None] - having])
     odds = np.log(cells[0] / cells[1])
-    evidence = np.maximum(odds[1] - odds[0] - 2 * np.sqrt((1 / cells).sum(axis=(0, 1))), 0)
-    telling = np.argsort(-evidence, kind="stable")[: min(limit, np.count_nonzero(evidence))]
-    chosen = np.union1d(telling, np.argsort(-having.sum(axis=0), kind="stable")[:limit])
-    return features[seen[chosen]], evidence[chosen]
+    evidence = odds[1] - odds[0] - 2 * np.sqrt((1 / cells).sum(axis=(0, 1)))
+    return np.maximum(evidence, 0) * (having.sum(axis=0) > 1)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from musterbook.llm import fit_toxicity_model
+from musterbook.llm import Schedule, ToxicityModel, fit_toxicity_model, toxicity
 from musterbook.llm.queries import document_toxicity
-from musterbook.llm.recurrent import forward, initial_weights
+from musterbook.llm.recurrent import Adam, forward, initial_weights
+from musterbook.llm.texts import Texts, mix
 from tests.llm.corpora import ODD_TEXTS, documents, labels, prose, sample_column
 
 INSULTS = ["grumbix", "grumbor", "grumbel", "grumbaz", "snarfle"]
@@ -22,6 +26,28 @@ def scores(model, spark, texts):
     return np.ravel(documents(spark, enumerate(texts)).select(model.score("text")).collect())
 
 
+def plain_features(word):
+    """The hash of a word, and then those of its 4-byte n-grams and stems."""
+    alone, padded = Texts.of([word]), b" " + word + b" "
+    parts = [padded[n : n + 4] for n in range(len(padded) - 3)]
+    parts += [word[:size].rjust(8, b"\0") for size in range(4, min(len(word), 8) + 1)]
+    numbers = [int.from_bytes(part, "little") for part in parts]
+    return mix(np.array([*alone.hashes(alone.words()), *numbers], np.uint64)).tolist()
+
+
+def window_by_window(model, text):
+    table, zero = model.weights["embedding"][1:], np.zeros(toxicity.EMBEDDING)
+    embeddings, vectors = dict(zip(model.vocabulary.keys.tolist(), table)), []
+    for word in re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").lower().encode()):
+        whole, *spelling = (embeddings.get(feature, zero) for feature in plain_features(word))
+        vectors.append([*whole, *sum(spelling, zero)])
+    logits, overlap = [], toxicity.WINDOW - toxicity.STRIDE
+    for start in range(0, max(len(vectors) - overlap, 1), toxicity.STRIDE):
+        window = (vectors[start:] + [[*zero, *zero]] * toxicity.WINDOW)[: toxicity.WINDOW]
+        logits.append(forward(model.weights, np.array(window)[:, :, None])[0][0])
+    return 1 / (1 + np.exp(-max(logits)))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [prose(n, 5 + n % 150) for n in range(400)]
@@ -51,6 +77,24 @@ def test_one_insult_is_found_at_any_place_of_any_length(spark, model):
     assert scores(model, spark, [prose(1000, 70), prose(1001, 50_000), None, ""]).max() < 0.7
 
 
+def test_a_score_is_that_of_the_worst_window_read_on_its_own(spark, model):
+    texts = [*ODD_TEXTS, *(insulting(prose(n, n), "Grumbel,", n) for n in (23, 24, 43, 44, 300))]
+    expected = [window_by_window(model, text) for text in texts]
+    assert scores(model, spark, texts) == pytest.approx(expected, rel=1e-3)
+
+
+def test_features_and_steps_grow_with_the_sample(monkeypatch):
+    steps, step = [], Adam.step
+    monkeypatch.setattr(Adam, "step", lambda *arguments: steps.append(step(*arguments)))
+    for count in (160, 640):
+        steps.clear()
+        words = [[b"%dx%d" % (n, k) for k in range(20)] for n in range(count)]
+        texts, targets = pa.array([b" ".join(own) for own in words]), np.arange(count) % 2
+        model = ToxicityModel.train(texts, targets, Schedule(1, texts_per_step=8, min_steps=1))
+        features = {feature for own in words for word in own for feature in plain_features(word)}
+        assert set(model.vocabulary.keys.tolist()) == features and len(steps) == count / 16
+
+
 def test_an_unseen_spelling_is_known_by_its_characters(spark, model):
     assert scores(model, spark, [insulting(prose(1002, 40), "grumbuzzy", 9)])[0] >= 0.7
 
@@ -74,7 +118,9 @@ def test_odd_texts_score_the_same_in_any_order(spark, model):
     assert forwards.min() >= 0 and forwards.max() < 0.7
 
 
-@pytest.mark.parametrize("marks, expected", [([], 1 / 2), ([(0, 0), (1, 0)], 1 / 4)])
+@pytest.mark.parametrize(
+    "marks, expected", [([], 1 / 2), ([(0, 0), (1, 0)], 1 / 4), ([(0, 0), (0, 1)], 2 / 3)]
+)
 def test_without_both_labels_all_texts_score_alike(spark, marks, expected):
     docs = documents(spark, [(n, prose(n, 20)) for n in range(len(marks))])
     flat = fit_toxicity_model(docs, labels(spark, "toxic", marks))
