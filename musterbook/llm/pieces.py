@@ -83,6 +83,9 @@ class PieceModel:
         """The piece ids of each whole text, without start or end ids; none if it is null or empty.
 
         A character without a piece becomes its bytes, or the unknown id in a model without those.
+        Of paths that score the same, the one with the shorter last piece wins, and so on backwards.
+        Texts of any length are encoded whole, each on its own, so repeated rows get the same ids.
+        As a column expression this leaves other columns alone, and an empty table stays empty.
         """
         tokenize = self._tokenizer()
 

@@ -73,7 +73,8 @@ class QualityModel:
         - ``base_failed``: too few words, or too many of them repeated;
         - ``kept``: not that, and a ``probability`` of good quality that reaches the threshold.
 
-        A text's result depends on that text alone, so repeated rows get the same one.
+        A text's result depends on that text alone, so repeated rows get the same one. Texts of any
+        length are read whole. Other columns are left alone, and an empty table stays empty.
         """
 
         def judge(texts: Texts) -> dict[str, np.ndarray]:
@@ -106,7 +107,8 @@ def fit_quality_model(
 
     One regression is fitted per fold of the sample. Their margins on the rows that they did not
     see calibrate the probability, and their mean is the model. If a label doesn't occur, or those
-    margins are no better than chance, every text gets one half and the rules alone decide.
+    margins are no better than chance, every text gets one half and the rules alone decide. A text
+    with several labels gets the commoner, and 1 on a tie.
     """
     texts, targets = labelled_sample(docs, labels, label, max_rows, max_bytes)
     undecided = QualityModel(np.zeros(_NO_BUCKET + 1, np.float32), 0.0, Calibration(0.0, 0.0))

@@ -106,7 +106,8 @@ def judge_urls(
 
     The longest rule that fits decides; of equally long ones, the first. Without one, ``rule`` is
     null, and the page is blocked if its host's ``bad_rate_bound`` is over ``max_bad_rate``. A host
-    that ``reputation`` lacks is allowed. Null and malformed URLs share the empty host.
+    that ``reputation`` lacks is allowed. Null and malformed URLs share the empty host. URLs of any
+    length are read whole, repeated rows stay, other columns are ignored, and no rows give no rows.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [

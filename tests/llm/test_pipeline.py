@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from musterbook.storage import materialize
-from tests.llm.corpora import documents, labels, prose
+from tests.llm.corpora import ODD_TEXTS, documents, labels, prose
 from tests.support import rows_of
 
 # The second has 51 words in well under 400 bytes.
@@ -46,3 +46,24 @@ def test_a_run_packs_what_is_left(spark, tmp_path, rows, expected):
     corpus(spark, tmp_path, rows)
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert rows_of(pieces.where("start = 0"), "doc_id") == expected
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_directly(spark, tmp_path, name, stage):
+    corpus(spark, tmp_path, [])
+    long, letters = (300, prose(300, 100_000), None), " ".join(prose(301, 20).replace(" ", "")[:60])
+    odd = [(200 + n, text, None) for n, text in enumerate(ODD_TEXTS)]
+    short_words = [(400 + n, f"{n}{letters}{n}", None) for n in range(2)]
+    rare = (500, "Il gatto dorme sulla sedia vicino alla finestra.", "it")
+    rows = [*CLEAN, CLEAN[0], *odd, long, *short_words, rare, (None, None, None)]
+    docs = documents(spark, rows)
+    found = stage(spark, docs, str(tmp_path))
+    if name == "packing":
+        assert rows_of(found.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+        return
+    kept = rows_of(found, "doc_id", "text", "lang")
+    assert found.columns == docs.columns and {long, *CLEAN[1:]} <= set(kept)
+    assert kept.count(CLEAN[0]) == {"near_duplicates": 1, "repeated_passages": 0}.get(name, 2)
+    keeps_all_texts = name in ("near_duplicates", "repeated_passages")
+    assert {row in kept for row in (*odd[:3], odd[7], rows[-1])} == {keeps_all_texts}
+    assert ((400, "00", None) in kept) == (name == "repeated_passages")

@@ -11,6 +11,8 @@ import pytest
 from musterbook.llm import fit_quality_model
 from musterbook.llm.definitions import QUALITY_COUNTS_SQL
 from musterbook.llm.queries import document_quality, read_corpus_table
+from musterbook.llm.texts import Texts
+from musterbook.llm.training import labelled_sample
 from tests.llm.corpora import ODD_TEXTS, documents, labels, prose
 from tests.support import assert_same_result, collected, run_sql
 
@@ -31,6 +33,21 @@ def plain_counts(text):
     )
 
 
+def plain_probability(model, text):
+    """The calibrated regression, one n-gram after another."""
+    alone = Texts.of([text])
+    hashes = alone.hashes(alone.words()).tolist()
+    words = [1 if own == before else own for before, own in zip([None, *hashes], hashes)]
+    margin = model.bias
+    for symbols, orders, factor in [(words, (1, 2), 0x85EBCA6B), (text, (2, 3), 0x9E3779B1)]:
+        for gram in (symbols[n : n + k] for k in orders for n in range(len(symbols) - k + 1)):
+            state = 0
+            for symbol in reversed([*map(ord, gram)] if symbols is text else gram):
+                state = ((state ^ state >> 15) + symbol) * factor % 2**32
+            margin += float(model.weights[state >> 14]) / (len(symbols) + 10)
+    return 1 / (1 + np.exp(-model.calibration.slope * margin - model.calibration.intercept))
+
+
 def assessed(model, docs):
     return [found for (found,) in docs.select(model.assess("text")).collect()]
 
@@ -70,6 +87,20 @@ def test_a_probability_does_not_depend_on_neighbouring_rows(spark, model_of_even
     assert forwards == backwards[::-1]
 
 
+def test_a_probability_is_that_of_adding_up_each_ngram(spark, model_of_even_ids):
+    texts = [*ODD_TEXTS, prose(0, 200, "bb")]
+    found = assessed(model_of_even_ids, documents(spark, enumerate(texts)))
+    expected = [plain_probability(model_of_even_ids, text or "") for text in texts]
+    assert [row.probability for row in found] == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_text_gets_its_commoner_label_and_one_on_a_tie(spark):
+    docs = documents(spark, enumerate(["tied", "tied", "outvoted", "outvoted", "outvoted"]))
+    marks = labels(spark, "quality", enumerate([0, 1, 0, 0, 1]))
+    texts, targets = labelled_sample(docs, marks, "quality", 10, 1000)
+    assert dict(zip(texts.to_pylist(), targets)) == {b"tied": 1, b"outvoted": 0}
+
+
 @pytest.mark.parametrize("marks", [[(0, 0)], [(0, 0), (1, 1)]])
 def test_too_few_labels_reject_nothing(spark, marks):
     docs = documents(spark, [(n, prose(n, 40)) for n in range(4)])

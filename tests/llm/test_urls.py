@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -75,6 +77,51 @@ def test_a_host_with_many_labels_is_judged_by_itself(spark):
     assert verdicts_on(spark, expected, outcomes) == expected
 
 
+def test_posteriors_are_those_of_shrinking_host_by_host(spark):
+    random = np.random.default_rng(0)
+    rates = {(suffix, f"d{n}"): random.random() for suffix in ("com", "org") for n in range(4)}
+    hosts = {
+        (*domain, f"h{size}"): (int(random.binomial(size, rate)), size)
+        for domain, rate in rates.items()
+        for size in (1, 6, 80)
+    }
+    tallies = defaultdict(lambda: np.zeros(2))
+    for host, tally in hosts.items():
+        for depth in range(4):
+            tallies[host[:depth]] += tally
+    posteriors = {(): tallies[()] + (1, 2)}
+    for depth in (1, 2, 3):
+        means, excess, possible = {}, 0, 0
+        for node in (node for node in tallies if len(node) == depth):
+            bad, size = tallies[node]
+            means[node] = mean = np.divide(*posteriors[node[:-1]] - tallies[node])
+            excess += min(size, 50) * ((bad / size - mean) ** 2 - mean * (1 - mean) / size)
+            possible += min(size, 50) * mean * (1 - mean) * (1 - 1 / size)
+        strength = np.clip(possible / excess - 1 if excess > 0 else np.inf, 2, 200)
+        posteriors |= {node: tallies[node] + (strength * m, strength) for node, m in means.items()}
+
+    names = {".".join(reversed(host)): host for host in hosts}
+    rows = [r for name, h in names.items() for r in labelled(name, *np.diff([0, *hosts[h]]))]
+    outcomes = table(spark, rows, url=pa.string(), bad=pa.bool_())
+    found = host_reputation(outcomes, outcomes).collect()
+    assert len(found) == len(hosts)
+    for name, _, rate, bound in found:
+        bad, mass = posteriors[names[name]]
+        drawn = np.quantile(random.beta(bad, mass - bad, 100_000), 0.05)
+        assert rate == pytest.approx(bad / mass, abs=1e-4)
+        assert bound == pytest.approx(drawn, abs=0.01)
+
+
+def test_repeated_pages_long_urls_and_equally_long_rules(spark):
+    rules = [UrlRule("block", "a.org", "/"), UrlRule("allow", "org", "/xx")]
+    page = (1, f"http://{'w.' * 50_000}a.org/{'x' * 10**6}")
+    pages = table(spark, [page] * 2, page_id=pa.int64(), url=pa.string())
+    reputation = host_reputation(pages, pages.withColumn("bad", F.lit(False)))
+    for ordered in (rules, rules[::-1]):
+        found = rows_of(judge_urls(pages, ordered, reputation), "page_id", "rule", "verdict")
+        assert found == [(1, str(ordered[0]), ordered[0].verdict)] * 2
+
+
 @pytest.mark.parametrize("alpha, beta", [(1, 1), (0.3, 5), (20, 3), (4e9, 6e9), (3, 0.5)])
 def test_beta_quantiles_match_those_of_random_draws(alpha, beta):
     drawn = np.quantile(np.random.default_rng(0).beta(alpha, beta, 400_000), 0.05)
