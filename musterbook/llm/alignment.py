@@ -165,7 +165,7 @@ def _by_join(docs: DataFrame, tokenizers: TokenizerPair, counts: LinkCounts) ->
 
     fields = f"{_SIZES}, links array<struct<a_id:long,b_id:long,times:long>>"
     found = docs.select("doc_id", map_texts("text", describe, fields, _CHUNK_BYTES).alias("found"))
-    rows = materialize(found.select("doc_id", "found.*", F.monotonically_increasing_id().alias("n")))
+    rows = materialize(found.selectExpr("doc_id", "found.*", "monotonically_increasing_id() AS n"))
     sums = (
         rows.select("n", F.inline("links"))
         .join(counts.table().hint("merge"), ["a_id", "b_id"])
@@ -239,8 +239,8 @@ def _summed_by_shard(counted: list[np.ndarray], n_shards: int) -> _Batches:
 
 def _build_hash(rows: pa.Table) -> pa.Table:
     hashed = PerfectHash.build(rows["pair"].to_numpy())
-    lists = {"widths": hashed.widths, "bits": hashed.bits.words.view(np.int64), "pairs": hashed.keys}
-    return pa.table({"shard": rows["shard"][:1], **{name: [own] for name, own in lists.items()}})
+    lists = [hashed.widths], [hashed.bits.words.view(np.int64)], [hashed.keys]
+    return pa.table([rows["shard"][:1], *lists], ["shard", "widths", "bits", "pairs"])
 
 
 def _stored_hash(rows: pa.Table, row: int) -> PerfectHash:

@@ -203,8 +203,8 @@ def _undominated(points: np.ndarray, top: int) -> np.ndarray:
 
 def _excess_shares(cells: DataFrame, groups: DataFrame, smoothing: Smoothing) -> DataFrame:
     excess = smoothing.share("count", "total") - smoothing.share("lang_count", "lang_total")
-    item = F.col("term").cast("string").alias("item")
-    return cells.join(groups, _GROUP).select(*_GROUP, item, excess.alias("value")).where("value > 0")
+    item, value = F.col("term").cast("string").alias("item"), excess.alias("value")
+    return cells.join(groups, _GROUP).select(*_GROUP, item, value).where("value > 0")
 
 
 def _distances(cells: DataFrame, groups: DataFrame, smoothing: Smoothing) -> DataFrame:

@@ -193,7 +193,8 @@ def _fair_sample(known: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
             room -= size
     lots = spark.createDataFrame(pa.table({"lot": pa.array(chosen, pa.int64())}))
     sample = texts.join(F.broadcast(lots), "lot", "left_semi").distinct()
-    return sample.repartition(min((max_bytes - room) // _CHUNK_BYTES + 1, shuffle_partitions(spark)))
+    chunks = (max_bytes - room) // _CHUNK_BYTES + 1
+    return sample.repartition(min(chunks, shuffle_partitions(spark)))
 
 
 @cache

@@ -44,7 +44,7 @@ def trees_needed(similarity: float, miss_rate: float) -> int:
 
 
 def shingle_set(text: Column | str, width: int) -> Column:
-    """A struct of a text's distinct ``shingles`` as 64-bit hashes, their ``size`` and ``parity``."""
+    """A struct of a text's distinct ``shingles`` as hashes, their ``size`` and ``parity``."""
 
     def as_lists(texts: Texts) -> dict[str, np.ndarray | pa.Array]:
         shingles, offsets = _shingles(texts, width)

@@ -114,7 +114,8 @@ def _label_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         graph = _Graph(scratch, sets, similarity.min_percent)
         adjacent = branches.where("shared > 0").groupBy("node", "other")
-        graph.compare(_by_closeness(adjacent.agg(F.sum("shared").alias("closeness"))).where("first"))
+        neighbours = _by_closeness(adjacent.agg(F.sum("shared").alias("closeness")))
+        graph.compare(neighbours.where("first"))
         _settle_branches(graph, branches, trees, similarity.miss_rate)
 
         placed = graph.with_component(
@@ -180,7 +181,7 @@ class _Graph:
             members.groupBy("region", "component")
             .count()
             .groupBy("region")
-            .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("most"))
+            .agg(F.sum("count").alias("members"), F.expr("max((count, component)) AS most"))
             .where("members > most.count")
         )
         return self.scratch.table(
@@ -233,7 +234,8 @@ def _settle_regions(graph: _Graph, members: DataFrame) -> list[DataFrame]:
         members, depth = graph.scratch.table(deepen(crowded, graph.sets, labels)), depth + labels
 
     signed = reduce(DataFrame.union, regions).join(graph.sets.drop("shingles"), "node")
-    pairs = graph.scratch.table(_by_closeness(plausible_pairs(signed, graph.min_percent).distinct()))
+    plausible = plausible_pairs(signed, graph.min_percent).distinct()
+    pairs = graph.scratch.table(_by_closeness(plausible))
     for wave in (pairs.where("first"), pairs.where("NOT first")):
         if not wave.isEmpty():
             graph.compare(graph.still_apart(wave))

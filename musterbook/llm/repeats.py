@@ -67,7 +67,10 @@ def _cut(
     docs: DataFrame, min_length: int, batches: int, min_words: int, index: SuffixIndex | None
 ) -> DataFrame:
     """Each ``row`` with the fields of ``_CUT``. Only affected texts visit Python."""
-    found = ranges_by_row(index.ranges()) if index else _search(docs, min_length, batches, min_words)
+    if index is None:
+        found = _search(docs, min_length, batches, min_words)
+    else:
+        found = ranges_by_row(index.ranges())
     whole, affected = F.col("row.text").cast("binary"), F.col("ranges").isNotNull()
     cut = F.arrow_udf(_cut_texts, from_arrow_type(_CUT))(F.when(affected, whole), "ranges")
     return (

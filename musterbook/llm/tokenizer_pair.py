@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from musterbook.llm.pieces import SPACE
-from musterbook.llm.texts import Spans, Texts, list_array, offsets_of, run_starts, sum_per_item
+from musterbook.llm.texts import Spans, Texts, list_array, offsets_of, sum_per_item
 from musterbook.llm.word_cache import PerWorker
 
 # The memory that each worker may spend on the tokens of words that it has met.

@@ -47,8 +47,8 @@ def by_all_shares(rows, min_documents, top, scale=10**9):
         q = shares(sum(sources.values(), Counter()), kept)
         all_shares = {source: shares(own, kept) for source, own in sources.items()}
         for source, p in all_shares.items():
-            others = ((name, own) for name, own in all_shares.items() if name != source)
-            pairs = [(-sum(abs(p[t] - own[t]) for t in kept), name.encode()) for name, own in others]
+            others = ((name.encode(), own) for name, own in all_shares.items() if name != source)
+            pairs = [(-sum(abs(p[t] - own[t]) for t in kept), name) for name, own in others]
             terms = [(q[t] - p[t], t) for t in kept if sources[source][t] and p[t] > q[t]]
             for part, items in (("pair", sorted(pairs)), ("term", sorted(terms)[:top])):
                 for rank, (value, item) in enumerate(items, 1):
@@ -57,7 +57,7 @@ def by_all_shares(rows, min_documents, top, scale=10**9):
 
 
 def test_odd_rows_get_the_shares_that_are_defined(spark):
-    rows = [(lang, source, text) for text in ODD_TEXTS for lang, source in [(None, "x"), ("", None)]]
+    rows = [(*group, text) for text in ODD_TEXTS for group in [(None, "x"), ("", None)]]
     rows += [("", "", "ｚ 𝒜 ｚ 𝒜 É é a_b[c]`d{e}@f"), (None, "ｚ", "ｚ 𝒜 É"), (None, "𝒜", "ｚ 𝒜 É")] * 2
     rows += [("", "silent", None), ("mute", "a", "1 2"), ("mute", "b", "once"), ("alone", "a", "x")]
     rows += [("aa", "long", prose(0, 800_000)), ("aa", "short", prose(1, 300))]
@@ -78,8 +78,8 @@ def test_small_tiles_and_partitions_change_nothing(spark, monkeypatch, scale):
 
 
 def test_the_skyband_is_the_cells_with_few_dominators(spark):
-    random = Random(0)
-    cells = [("", "", b"%04d" % n, random.randrange(30), random.randrange(400)) for n in range(1500)]
+    below = Random(0).randrange
+    cells = [("", "", b"%04d" % n, below(30), below(400)) for n in range(1500)]
     types = dict.fromkeys(["lang", "source"], pa.string()) | {"term": pa.binary()}
     rows = table(spark, cells, **types, count=pa.int64(), lang_count=pa.int64()).repartition(2)
     expected = [

@@ -117,7 +117,7 @@ def test_a_span_goes_if_it_has_enough_words_or_enough_bytes(spark):
 
 def test_levels_merge_like_a_counter_and_each_batch_reveals_its_matches(spark, tmp_path):
     rows = list(enumerate([prose(0, 99), prose(1, 99), prose(0, 99), prose(0, 99), prose(1, 99)]))
-    sizes, matched = [], [set()]
+    sizes, matched, listed = [], [set()], spark.catalog.listTables()
     for number, row in enumerate(rows):
         index = SuffixIndex(spark, str(tmp_path))
         index.add(documents(spark, [row]))
@@ -127,7 +127,7 @@ def test_levels_merge_like_a_counter_and_each_batch_reveals_its_matches(spark, t
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
     assert [new - old for old, new in pairwise(matched)] == [set(), set(), {0, 2}, {3}, {1, 4}]
     assert len(index.unused_folders()) == 5
-    assert not spark.catalog.listTables(pattern="musterbook_*")
+    assert spark.catalog.listTables() == listed
 
 
 def test_a_later_batch_gives_what_one_run_over_both_does(spark, tmp_path, monkeypatch):

@@ -43,8 +43,8 @@ def test_spans_are_those_of_counting_all_windows(spark):
     words, long = prose(0, 400).split(), prose(1, 200_000)
     texts = [*ODD_TEXTS, "b " * 35, "c " * 36, long, long[-999:], f"{prose(2, 40, 'cc')} " * 2]
     for start, size in ((0, 34), (100, 35), (200, 36)):
-        texts += [gap.join([f"{gap}{size}x", *words[start : start + size]]) for gap in (" ", "\t\n")]
-        texts[-1] = "other" + texts[-1].lstrip()
+        shared = words[start : start + size]
+        texts += [" ".join(["one", *shared]), "\t\n".join(["", "other", *shared, ""])]
     texts += [" ".join(words[300:320]), " ".join(words[320:340]), " ".join(words[300:340])]
     texts += [prose(6, 50), prose(6, 50).upper(), prose(6, 50).replace(" ", " ")]
     texts += [f"{prose(n, 30)} {prose(3, 40)} {prose(n, 9, 'bb')}" for n in range(10, 70)]
