@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cache
+from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from musterbook.dates import DateLike
 from musterbook.sources.schemas import SCHEMAS, MissingTable, SourceError
@@ -48,7 +49,7 @@ class Extract:
         @cache
         def open_file(name: str) -> DataFrame | None:
             path = f"{self.folder}/{name}.parquet"
-            return spark.read.parquet(path) if files.exists(spark, path) else None
+            return _read_parquet(spark, path) if files.exists(spark, path) else None
 
         def read(table: str) -> DataFrame:
             if (rows := open_file(table)) is not None:
@@ -102,3 +103,15 @@ class Catalog:
             return spark.table(name)
 
         return read
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Finding a schema takes a Spark job, so that of an unchanged file is found only once."""
+    stamp = files.stamp(spark, path)
+    reader = spark.read.schema(_schema_of(spark, path, stamp)) if stamp else spark.read
+    return reader.parquet(path)
+
+
+@lru_cache(maxsize=256)
+def _schema_of(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    return spark.read.parquet(path).schema

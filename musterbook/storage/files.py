@@ -39,6 +39,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's size and time of last change. A folder has none: its files change on their own."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return (status.getLen(), status.getModificationTime()) if status.isFile() else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)

@@ -156,3 +156,11 @@ def test_bound_values_are_only_data(spark, messy_extract):
 def test_a_parameter_without_a_value(spark, messy_extract, values):
     with pytest.raises(ValueError, match="SQL parameter person"):
         read_query(spark, messy_extract, "SELECT * FROM ofndr WHERE ofndr_num = :person", values)
+
+
+def test_a_replaced_file_is_checked_again(spark, tmp_path):
+    folder = write_extract(tmp_path, {"dcpln_case": [(1, "2022-03-01")]})
+    assert read_table(spark, folder, "dcpln_case").count() == 1
+    pq.write_table(pa.table({"ofndr_num": [1]}), tmp_path / "dcpln_case.parquet")
+    with pytest.raises(SourceError, match="lacks the columns filing_dt"):
+        read_table(spark, folder, "dcpln_case")
