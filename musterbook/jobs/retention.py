@@ -112,7 +112,9 @@ def _purge(tables: Mapping[str, StoredTable], cutoff: DateLike) -> DataFrame:
     return spark.createDataFrame([counts for step in steps for counts in step], _ACCOUNT)
 
 
-def _if_complete(counts: DataFrame, tables: Mapping[str, StoredTable], more: list[str]) -> DataFrame:
+def _if_complete(
+    counts: DataFrame, tables: Mapping[str, StoredTable], more: list[str]
+) -> DataFrame:
     if leftovers := [path for table in tables.values() for path in table.unused_folders()] + more:
         raise IncompletePurge(leftovers, counts)
     return counts

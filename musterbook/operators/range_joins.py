@@ -33,7 +33,8 @@ def join_within(
 ) -> DataFrame:
     """Pair each row with the spans of its key that cover its ``day``."""
     twins = {key: f"_span_{key}" for key in (*keys, _BLOCK)}
-    covering = [*(F.col(key) == F.col(twin) for key, twin in twins.items()), span_covers(F.col(day))]
+    covering = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    covering.append(span_covers(F.col(day)))
     return (
         rows.withColumn(_BLOCK, block_of(day))
         .join(_in_every_block(spans).withColumnsRenamed(twins), covering, how)

@@ -119,7 +119,8 @@ def stored_dossiers(spark: SparkSession, root: str) -> Dossiers | None:
         return None
     parent = files.absolute(spark, f"{root}/{_FOLDER}/data")
     facts, spans = (BucketedFolder.described(entry[name], parent) for name in ("facts", "spans"))
-    loose = entry["loose"] and spark.read.schema(spans.columns).parquet(f"{parent}/{entry['loose']}")
+    if loose := entry["loose"]:
+        loose = spark.read.schema(spans.columns).parquet(f"{parent}/{loose}")
     return Dossiers(facts.read(spark), spans.read(spark), loose)
 
 

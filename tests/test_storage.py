@@ -161,7 +161,22 @@ def test_a_lookup_of_one_key_reads_only_its_bucket(spark, tmp_path, capsys):
     assert rows_of(found) == [(7, "new")] and table.read().count() == 200
 
 
+def test_a_batch_of_100_people_skips_most_files_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage.tables, "ROWS_PER_BUCKET", 10)
+    rows, buckets = spark.range(4000), storage.Buckets.for_rows("id", 4000)
+    table = storage.StoredTable(spark, str(tmp_path), rows.schema, ["id"], buckets)
+    table.upsert(rows)
+    their_files = table.read().where("id < 100").select(F.input_file_name())
+    needed = {name for (name,) in their_files.collect()}
+    others = [path for path in tmp_path.rglob("part-*") if path.as_uri() not in needed]
+    for path in others:
+        path.write_text("made-up damage, which a reader would stumble over")
+    assert len(others) > 3 * len(needed)
+    assert rows_of(table.read(among=spark.range(100))) == rows_of(spark.range(100))
+
+
 def test_scratch_tables_go_away_and_sorted_ones_join_without_a_shuffle(spark, capsys):
+    listed = spark.catalog.listTables()
     with storage.Scratch(spark) as scratch:
         left, right = (scratch.sorted_table(spark.range(n), "id", buckets=3) for n in (50, 20))
         joined = left.join(right.hint("merge"), "id")
@@ -169,4 +184,4 @@ def test_scratch_tables_go_away_and_sorted_ones_join_without_a_shuffle(spark, ca
         assert "Exchange" not in capsys.readouterr().out and joined.count() == 20
         written = left.inputFiles() + scratch.table(joined).inputFiles()
     assert written and not any(storage.files.exists(spark, path) for path in written)
-    assert not spark.catalog.listTables(pattern="musterbook_scratch_*")
+    assert spark.catalog.listTables() == listed
