@@ -137,14 +137,10 @@ class SuffixIndex:
         needed = max(suffixes / SUFFIXES_PER_SHARD, 1)
         shards = min(2 ** math.ceil(math.log2(needed)), _MAX_SHARDS)
         layout = BucketedFolder.write(array, self._new_folder().path, "prefix", shards)
-        layout.forget(self._spark)
         return {"array": layout.describe(), "batches": batches, "suffixes": suffixes}
 
     def _array(self, level: _Level) -> DataFrame:
-        layout = BucketedFolder.described(level["array"], f"{self._folder}/data")
-        array = layout.read(self._spark)
-        layout.forget(self._spark)
-        return array
+        return BucketedFolder.described(level["array"], f"{self._folder}/data").read(self._spark)
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._new_folder()

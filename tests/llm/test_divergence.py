@@ -97,6 +97,11 @@ def test_shares_are_exact_beyond_64_bits(spark):
     assert found == 1 + 10**9 * (count + 5) // (total + 35)
 
 
+def test_sources_without_any_text_are_no_distance_apart(spark):
+    found = source_divergence(corpus(spark, [("aa", "x", None), ("aa", "y", "")]))
+    assert rows_of(found) == [("aa", "x", "pair", "y", 0, 1), ("aa", "y", "pair", "x", 0, 1)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert source_divergence(corpus(spark, [])).collect() == []
 
