@@ -1,15 +1,16 @@
 """Parquet folders bucketed by a key, which Spark joins and groups on it without a shuffle.
 
-Spark knows of buckets only through its catalog. The tables registered here are external and merely
-describe their folders, so a later session, with a catalog of its own, can open them again.
+Spark knows of buckets only through its catalog. A folder is entered there as an external table for
+just as long as it takes to write or open it, so any session can use it and none is left littered.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,8 @@ class BucketedFolder:
         """Fill a new folder with one file per bucket, sorted by ``order`` or else by the key."""
         folder = cls(path, rows.schema.toNullable().toDDL(), key, buckets, list(order or [key]))
         writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*folder.order)
-        writer.saveAsTable(folder._table, "parquet", path=path, compression="zstd")
+        with _passing_table(rows.sparkSession) as name:
+            writer.saveAsTable(name, "parquet", path=path, compression="zstd")
         return folder
 
     @classmethod
@@ -46,17 +48,20 @@ class BucketedFolder:
     def read(self, spark: SparkSession) -> DataFrame:
         """A scan that tells the optimizer how the rows are dealt out."""
         location = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} ({self.columns}) USING parquet"
-            f" CLUSTERED BY ({self.key}) SORTED BY ({', '.join(self.order)})"
-            f" INTO {self.buckets} BUCKETS LOCATION '{location}'"
-        )
-        return spark.table(self._table)
-
-    def forget(self, spark: SparkSession) -> None:
-        """Take the folder out of the catalog. Its files stay."""
-        spark.sql(f"DROP TABLE IF EXISTS {self._table}")
-
-    @property
-    def _table(self) -> str:
-        return f"musterbook_{hashlib.sha256(self.path.encode()).hexdigest()[:32]}"
+        with _passing_table(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({self.columns}) USING parquet"
+                f" CLUSTERED BY ({self.key}) SORTED BY ({', '.join(self.order)})"
+                f" INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            )
+            return spark.table(name)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table that is dropped after the block. Its files stay."""
+    name = f"musterbook_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

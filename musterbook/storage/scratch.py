@@ -77,7 +77,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._tables: dict[DataFrame, tuple[files.NewFolder, BucketedFolder | None]] = {}
+        self._tables: dict[DataFrame, files.NewFolder] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -90,7 +90,7 @@ class Scratch:
         folder = temporary_folder(self._spark)
         df.write.parquet(folder.path, "append", partition_by, compression="zstd")
         scan = self._spark.read.schema(df.schema).parquet(folder.path)
-        self._tables[scan] = (folder, None)
+        self._tables[scan] = folder
         return scan
 
     def sorted_table(
@@ -98,18 +98,14 @@ class Scratch:
     ) -> DataFrame:
         """Like ``table``, in one sorted file per bucket; two such tables join without a shuffle."""
         folder = temporary_folder(self._spark)
-        layout = BucketedFolder.write(df, folder.path, key, buckets, order)
-        scan = layout.read(self._spark)
-        self._tables[scan] = (folder, layout)
+        scan = BucketedFolder.write(df, folder.path, key, buckets, order).read(self._spark)
+        self._tables[scan] = folder
         return scan
 
     def discard(self, *scans: DataFrame) -> None:
         """Remove some of these tables early."""
         for scan in scans:
-            folder, layout = self._tables.pop(scan)
-            if layout:
-                layout.forget(self._spark)
-            folder.remove()
+            self._tables.pop(scan).remove()
 
     def clear(self, keep: Iterable[DataFrame] = ()) -> None:
         """Remove all of these tables but those in ``keep``."""

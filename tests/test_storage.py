@@ -167,8 +167,8 @@ def test_a_batch_of_100_people_skips_most_files_of_a_large_table(spark, tmp_path
     table = storage.StoredTable(spark, str(tmp_path), rows.schema, ["id"], buckets)
     table.upsert(rows)
     their_files = table.read().where("id < 100").select(F.input_file_name())
-    needed = {name for (name,) in their_files.collect()}
-    others = [path for path in tmp_path.rglob("part-*") if path.as_uri() not in needed]
+    needed = {name.split("/")[-2] for (name,) in their_files.collect()}
+    others = [path for path in tmp_path.rglob("part-*") if path.parent.name not in needed]
     for path in others:
         path.write_text("made-up damage, which a reader would stumble over")
     assert len(others) > 3 * len(needed)
