@@ -18,6 +18,7 @@ from musterbook.operators.joins import (
     join_summary,
     repeat_rows,
     restrict_to,
+    split_by_load,
 )
 from musterbook.operators.ordering import number_rows
 from musterbook.operators.overlaps import overlay_histories
@@ -107,6 +108,7 @@ __all__ = [
     "span_covers",
     "span_days",
     "span_edges",
+    "split_by_load",
     "split_by_period",
     "subtract_spans",
     "summarize_runs",

@@ -23,6 +23,9 @@ ROWS_PER_SALT = 500
 # Its table of heavy keys has at most this many slots, whatever the data.
 SALT_SLOTS = 2**17
 
+# split_by_load takes a key with more rows than this to be heavy.
+HEAVY_ROWS = 1500
+
 
 def decode(df: DataFrame, *lookups: tuple[DataFrame, str]) -> DataFrame:
     """Inner-join a chain of code tables, each given with its code column.
@@ -121,6 +124,18 @@ def join_salted(
     )
 
 
+def split_by_load(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys that any task can hold whole, and those of heavy keys.
+
+    As in ``join_salted``, a key that shares its hash slot with a heavy one counts as heavy too.
+    """
+    slot = F.pmod(F.xxhash64(*keys), SALT_SLOTS)
+    sizes = df.groupBy(slot.alias("_slot"), *keys).count()
+    heavy = F.broadcast(sizes.where(F.col("count") > HEAVY_ROWS).select("_slot").distinct())
+    same = slot == F.col("_slot")
+    return df.join(heavy, same, "left_anti"), df.join(heavy, same, "left_semi")
+
+
 def repeat_rows(df: DataFrame, copies: str, grouped_by: str | None = None) -> DataFrame:
     """Turn a count back into rows: each row ``copies`` times, without that column.
 

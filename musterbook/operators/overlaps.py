@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions import date_literal
 from musterbook.operators.batches import group_numbers, value_numbers, with_whole_groups
+from musterbook.operators.joins import split_by_load
 from musterbook.operators.range_joins import BLOCK_BITS, block_of
 from musterbook.operators.spans import START, STOP
 
@@ -44,9 +45,10 @@ def overlay_histories(
     none of its spans is in force. With ``by_value``, the days are only cut where a value changes,
     and ``<name>_since`` belongs to the first winner. Null keys equal each other.
 
-    Time is divided into blocks, and each block of a key is resolved on its own; all days before or
-    after the ``busy_period`` go with its first or last block. Of the spans that cover the same days
-    of a block only the winner is shuffled, so the calendar bounds what a task holds of a key.
+    An ordinary key is resolved in one piece. For one with very many spans, time is divided into
+    blocks that are resolved on their own; all days before or after the ``busy_period`` go with its
+    first or last block. Of the spans that cover the same days of a block only the winner is
+    shuffled, so the calendar bounds what a task holds of that key.
     """
     lowest, highest = (block_of(date_literal(day)) for day in busy_period)
 
@@ -58,32 +60,36 @@ def overlay_histories(
         inner = (lowest < number) & (number <= highest)
         return F.when(inner, F.date_from_unix_date(F.shiftleft(number, BLOCK_BITS)))
 
-    def strongest(layer: int, name: str) -> DataFrame:
-        best = F.min(F.struct((-F.unix_date(START)).alias("age"), name)).alias("best")
-        first = F.greatest(START, edge(F.col(_BLOCK))).alias(START)
-        stop = F.least(STOP, edge(F.col(_BLOCK) + 1)).alias(STOP)
-        since = F.date_from_unix_date(-F.col("best.age")).alias(_SINCE)
-        return (
-            histories[name]
-            .withColumn(_BLOCK, F.explode(F.sequence(block(START), block(F.date_sub(STOP, 1)))))
-            .groupBy(key, _BLOCK, first, stop)
-            .agg(best)
-            .select(key, _BLOCK, START, STOP, since, f"best.{name}", F.lit(layer).alias("_layer"))
-        )
-
-    names = list(histories)
-    layers = (strongest(layer, name) for layer, name in enumerate(names))
+    names, group = list(histories), [key, _BLOCK]
+    layers = (
+        histories[name].select(key, START, STOP, name, F.lit(layer).alias("_layer"))
+        for layer, name in enumerate(names)
+    )
     spans = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
     sinces = {f"{name}_since": F.col(START) for name in names}
     schema = spans.select(key, START, STOP, *names).withColumns(sinces).schema.toNullable()
-    overlay, group = partial(_overlay, key, names, by_value), [key, _BLOCK]
-    pieces = (
-        spans.repartition(*group)
-        .sortWithinPartitions(*group, _SINCE, *(F.desc(name) for name in names))
-        .mapInArrow(lambda batches: map(overlay, with_whole_groups(group, batches)), schema)
+    overlay = partial(_overlay, key, names, by_value)
+
+    def resolved(blocks: DataFrame) -> DataFrame:
+        return (
+            blocks.repartition(*group)
+            .sortWithinPartitions(*group, _SINCE, *(F.desc(name) for name in names))
+            .mapInArrow(lambda batches: map(overlay, with_whole_groups(group, batches)), schema)
+        )
+
+    ordinary, heavy = split_by_load(spans, [key])
+    first = F.greatest(START, edge(F.col(_BLOCK))).alias(START)
+    stop = F.least(STOP, edge(F.col(_BLOCK) + 1)).alias(STOP)
+    pieces = resolved(
+        heavy.withColumn(_BLOCK, F.explode(F.sequence(block(START), block(F.date_sub(STOP, 1)))))
+        .groupBy(*group, "_layer", first, stop)
+        .agg(F.min(F.struct((-F.unix_date(START)).alias(_SINCE), *names)).alias("best"))
+        .select(*group, "_layer", START, STOP, "best.*")
+        .withColumn(_SINCE, F.date_from_unix_date(-F.col(_SINCE)))
     )
     at_edge = (F.col(START) == edge(block(START))) | (F.col(STOP) == edge(block(STOP)))
-    return _rejoined(pieces, key, F.struct(*names, *([] if by_value else sinces)), at_edge)
+    rejoined = _rejoined(pieces, key, F.struct(*names, *([] if by_value else sinces)), at_edge)
+    return resolved(ordinary.withColumns({_BLOCK: F.lit(0), _SINCE: F.col(START)})).union(rejoined)
 
 
 def _rejoined(pieces: DataFrame, key: str, state: Column, at_edge: Column) -> DataFrame:

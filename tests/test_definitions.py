@@ -32,6 +32,7 @@ def like_large_data(spark) -> Iterator[None]:
     """Shuffle every join, salt every key with a few rows and cut all copies into chunks."""
     with settings(spark, LIKE_A_CLUSTER), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "ROWS_PER_SALT", 2)
+        patch.setattr(joins, "HEAVY_ROWS", 20)
         patch.setattr(joins, "COPIES_PER_CHUNK", 3)
         yield
 

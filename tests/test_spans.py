@@ -167,7 +167,9 @@ def winners(spans: list[tuple]) -> dict:
 
 
 @pytest.mark.parametrize("by_value", [False, True])
-def test_overlay_histories(spark, by_value):
+@pytest.mark.parametrize("heavy_rows", [0, 10**6])
+def test_overlay_histories(spark, monkeypatch, by_value, heavy_rows):
+    monkeypatch.setattr(operators.joins, "HEAVY_ROWS", heavy_rows)
     layers = {"x": random_spans(11), "y": random_spans(12)}
     histories = {
         name: frame(spark, SPANS, spans).withColumnRenamed("value", name)
