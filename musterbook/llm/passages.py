@@ -48,12 +48,13 @@ RANGE_COLUMNS = "row_id long, row_hash long, start long, stop long, kind long"
 
 _LISTS = f"bucket long, passages long, found array<struct<{RANGE_COLUMNS}, settled boolean>>"
 _PASSAGES_PER_BATCH = 5000
+_PASSAGES_PER_LISTING = 256
 
 Batches = Iterator[pa.RecordBatch]
 
 
 class Stretches(NamedTuple):
-    """Byte ranges within the passages numbered ``owners``, each with a number that tells its kind."""
+    """Byte ranges within the passages numbered ``owners``, each with a number for its kind."""
 
     owners: np.ndarray
     starts: np.ndarray
@@ -62,7 +63,7 @@ class Stretches(NamedTuple):
 
 
 class Matcher(Protocol):
-    """A way to find repeats in a shard: rows with a ``seed``, ``anchor``, ``windows`` and ``text``."""
+    """Finds repeats in a shard: rows with a ``seed``, ``anchor``, ``windows`` and ``text``."""
 
     def repeated(self, passages: pa.RecordBatch) -> Stretches:
         """Stretches that cover the windows which occur twice among these passages."""
@@ -124,7 +125,7 @@ def repeated_ranges(
         scratch.discard(shared)
         compared, unfinished = lists.agg(F.sum("passages"), F.count("bucket")).first()
         if len(ranges) == 1 and compared != expected:
-            raise ValueError(f"found {compared or 0} of {expected} passages: the texts have changed")
+            raise ValueError(f"the texts have changed: {compared or 0} passages, not {expected}")
         ranges.append(lists.where("bucket IS NULL").select(F.inline("found")).drop("settled"))
         if not unfinished:
             break
@@ -191,14 +192,17 @@ def _match_shards(matcher: Matcher, shards: int, batches: Batches) -> Batches:
             repeated = matcher.repeated(passages)
             found = _located(passages, repeated, np.ones(len(repeated.owners), bool))
             yield _lists([None], len(passages), found, np.zeros(1, int))
-            if len(split := passages.filter(passages["parts"].to_numpy() > 1)):
-                yield _distinct_windows(matcher, split, shards)
+            split = passages.filter(passages["parts"].to_numpy() > 1).sort_by("seed")
+            firsts, _, copies = first_copies(split["text"])
+            for start in range(0, len(firsts), _PASSAGES_PER_LISTING):
+                part = slice(start, start + _PASSAGES_PER_LISTING)
+                yield _distinct_windows(matcher, split.take(firsts[part]), copies[part], shards)
 
 
-def _distinct_windows(matcher: Matcher, passages: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """One of each window of split seeds; it is ``settled`` if this shard has it twice."""
-    firsts, _, copies = first_copies(passages["text"])
-    passages = passages.take(firsts)
+def _distinct_windows(
+    matcher: Matcher, passages: pa.RecordBatch, copies: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """One of each window of some distinct passages; it is ``settled`` if they have it twice."""
     if passages["windows"][0].as_py():
         windows = matcher.windows(passages)
     else:
