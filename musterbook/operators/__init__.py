@@ -18,6 +18,7 @@ from musterbook.operators.joins import (
     join_summary,
     repeat_rows,
     restrict_to,
+    roughly_restrict,
     split_by_load,
 )
 from musterbook.operators.ordering import number_rows
@@ -105,6 +106,7 @@ __all__ = [
     "pick_preferred",
     "repeat_rows",
     "restrict_to",
+    "roughly_restrict",
     "span_covers",
     "span_days",
     "span_edges",

@@ -27,11 +27,22 @@ class BucketedFolder:
 
     @classmethod
     def write(
-        cls, rows: DataFrame, path: str, key: str, buckets: int, order: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        path: str,
+        key: str,
+        buckets: int,
+        order: Sequence[str] = (),
+        is_dealt: bool = False,
     ) -> BucketedFolder:
-        """Fill a new folder with one file per bucket, sorted by ``order`` or else by the key."""
+        """Fill a new folder with one file per bucket, sorted by ``order`` or else by the key.
+
+        ``is_dealt`` spares the shuffle where each partition is one bucket already. If that isn't
+        so, the folder merely gets more files.
+        """
         folder = cls(path, rows.schema.toNullable().toDDL(), key, buckets, list(order or [key]))
-        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*folder.order)
+        dealt = rows if is_dealt else rows.repartition(buckets, key)
+        writer = dealt.write.bucketBy(buckets, key).sortBy(*folder.order)
         with _passing_table(rows.sparkSession) as name:
             writer.saveAsTable(name, "parquet", path=path, compression="zstd")
         return folder

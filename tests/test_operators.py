@@ -218,3 +218,17 @@ def test_connected_components_of_a_long_path_a_star_and_loose_ends(spark):
     for node, component in rows_of(labelled):
         groups.setdefault(component, []).append(node)
     assert sorted(groups.values()) == [list(path), list(star), [7000, 7001], [9000]]
+
+
+@pytest.mark.parametrize("words, most", [(1, 5000), (2**16, 510)])
+def test_a_rough_restriction_keeps_the_whole_cohort(spark, monkeypatch, words, most):
+    monkeypatch.setattr(operators.joins, "FILTER_WORDS", words)
+    cohort = spark.range(0, 5000, 10).selectExpr("int(id) AS id")
+    kept = rows_of(operators.roughly_restrict(spark.range(5000), cohort, ["id"]))
+    assert set(rows_of(cohort)) <= set(kept) and len(kept) <= most
+
+
+def test_heavy_keys_are_set_apart_whole(spark):
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, NULL, id % 100) AS key", "id")
+    ordinary, heavy = operators.split_by_load(rows, ["key"])
+    assert rows_of(heavy) == rows_of(rows.where("key IS NULL")) and ordinary.count() == 4000
