@@ -13,6 +13,7 @@ meet are compared in a further pass. Hashes thus only say where to look; bytes d
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -167,8 +168,17 @@ def _compare(texts: DataFrame, shared: DataFrame, shards: int, matcher: Matcher)
 
 
 def _fetch(shards: int, batches: Batches) -> Batches:
-    """Cut the wanted passages out of their texts, and give each its shard."""
+    """Cut the wanted passages out of their texts, and give each its shard.
+
+    The copies of one row take turns at the parts of a split seed. No shard depends on the order of
+    the rows, so a task that is run again fills the same ones.
+    """
+    met: Counter[int] = Counter()
     for batch in batches:
+        salts = batch["row_hash"].to_numpy() >> 1
+        for row, row_hash in enumerate(salts.tolist()):
+            salts[row] += met[row_hash]
+            met[row_hash] += 1
         owners = batch["wanted"].value_parent_indices()
         wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
         for place, name in enumerate(ROW_KEY, 1):
@@ -176,10 +186,11 @@ def _fetch(shards: int, batches: Batches) -> Batches:
         views = [memoryview(text.as_buffer()) for text in batch["text"]]
         for first in range(0, len(wanted), _PASSAGES_PER_BATCH):
             rows = wanted.slice(first, _PASSAGES_PER_BATCH)
-            places = (owners.slice(first, len(rows)), rows["start"], rows["size"])
-            cut = [views[n][a : a + size] for n, a, size in zip(*(p.to_pylist() for p in places))]
-            seed, parts, salt = (rows[name].to_numpy() for name in ("seed", "parts", "row_hash"))
-            shard = (seed % shards + (salt + np.arange(len(rows))) % parts) % shards
+            own = owners.slice(first, len(rows))
+            places = zip(*(column.to_pylist() for column in (own, rows["start"], rows["size"])))
+            cut = [views[row][start : start + size] for row, start, size in places]
+            seed, parts = rows["seed"].to_numpy(), rows["parts"].to_numpy()
+            shard = (seed % shards + salts[own] % parts) % shards
             rows = rows.append_column("text", pa.array(cut, pa.binary()))
             yield rows.append_column("shard", shard.astype(np.int32))
 
