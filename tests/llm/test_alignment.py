@@ -120,7 +120,8 @@ def test_a_tokenizer_of_another_kind_is_refused():
         TokenizerPair.load(tokenizer_file(PACKING_TOKENIZER), tokenizer_file(PIECE_MODEL))
 
 
-def test_the_sample_corpus_aligns_as_it_does_byte_by_byte(spark, sample_extract, by_bytes):
-    rows, _ = by_bytes(list(sample_column(sample_extract, "documents", "text").items()))
+def test_the_sample_corpus_aligns_as_it_does_byte_by_byte(spark, data_folder, by_bytes):
+    folder = f"{data_folder}/sf0.001"
+    rows, _ = by_bytes(list(sample_column(folder, "documents", "text").items()))
     expected = [(*row, text and hashlib.sha256(text.encode()).hexdigest()) for *row, text in rows]
-    assert rows_of(aligned_documents(spark, sample_extract)) == expected
+    assert rows_of(aligned_documents(spark, folder)) == expected

@@ -34,9 +34,12 @@ def by_all_pairs(texts, width=5, percent=75):
         {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
         for words in ((text or "").encode().lower().split() for text in texts)
     ]
+    numbers = {shingle: number for number, shingle in enumerate(set().union(*sets))}
+    masks = [sum(1 << numbers[shingle] for shingle in own) for own in sets]
     component = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        common, either = (masks[a] & masks[b]).bit_count(), (masks[a] | masks[b]).bit_count()
+        if sets[a] and 100 * common >= percent * either:
             low, high = sorted((component[a], component[b]))
             component = [low if own == high else own for own in component]
     return [(n, len(sets[n]), own, own == n) for n, own in enumerate(component)]

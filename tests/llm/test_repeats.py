@@ -136,6 +136,7 @@ def test_a_later_batch_gives_what_one_run_over_both_does(spark, tmp_path, monkey
         return n, f"{prose(n, 40, 'bb')} {prose(0, 4000)[start : start + 700]} {prose(n, 40, 'cc')}"
 
     monkeypatch.setattr(suffix_index, "SUFFIXES_PER_SHARD", 40)
+    monkeypatch.setattr(suffix_index, "MAX_SHARD_GROWTH", 1)
     earlier, later = [*map(quoting, range(30)), (-1, None)], [*map(quoting, range(28, 70))]
     first = SuffixIndex(spark, str(tmp_path / "an index's folder"), min_words=50)
     first.add(documents(spark, earlier), "earlier", batches=2)
