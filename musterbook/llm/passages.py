@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.rows import ROW_KEY
 from musterbook.llm.texts import Texts, list_array, run_starts
-from musterbook.operators import join_summary
+from musterbook.operators import join_summary, roughly_restrict
 from musterbook.operators.batches import with_whole_groups
 from musterbook.session import shuffle_partitions
 from musterbook.storage import Scratch
@@ -157,9 +157,10 @@ def _with_shared_seed(passages: DataFrame) -> DataFrame:
 def _compare(texts: DataFrame, shared: DataFrame, shards: int, matcher: Matcher) -> DataFrame:
     details = F.struct(*shared.drop(*ROW_KEY).columns)
     wanted = shared.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(details)).alias("wanted"))
+    likely = roughly_restrict(texts, shared, ROW_KEY)
     enough = max(shuffle_partitions(texts.sparkSession), shards // _MAX_SHARDS_PER_TASK)
     return (
-        join_summary(texts.select(*ROW_KEY, F.col("text").cast("binary")), wanted, ROW_KEY)
+        join_summary(likely.select(*ROW_KEY, F.col("text").cast("binary")), wanted, ROW_KEY)
         .mapInArrow(partial(_fetch, shards), f"{shared.schema.toDDL()}, text binary, shard int")
         .repartitionById(min(shards, enough), F.col("shard"))
         .sortWithinPartitions("shard")

@@ -12,7 +12,6 @@ reads the matches off that order. The index thus needs no copy of the corpus.
 
 from __future__ import annotations
 
-import math
 from copy import deepcopy
 from functools import reduce
 from typing import Any
@@ -24,10 +23,13 @@ from musterbook.llm.passages import PASSAGE, PASSAGE_COLUMNS, RANGE_COLUMNS, rep
 from musterbook.llm.rows import row_key
 from musterbook.llm.suffixes import SuffixMatcher
 from musterbook.operators import join_summary, restrict_to
+from musterbook.session import shuffle_partitions
 from musterbook.storage import BucketedFolder, Scratch, files, shuffles_released
 
-# About the most suffixes in one file of a level, which one task sorts, scans or merges.
+# The suffixes in one file of a new level, which one task sorts. Merged levels keep their number of
+# files, and so are read side by side, until these have grown this many times as large.
 SUFFIXES_PER_SHARD = 2**17
+MAX_SHARD_GROWTH = 8
 # Spark allows 100,000 buckets; beyond this many the shards grow.
 _MAX_SHARDS = 2**16
 
@@ -84,7 +86,8 @@ class SuffixIndex:
             for number in range(batches):
                 self._merge_equal_levels(state["levels"])
                 batch = suffixes.where(F.col("batch") == number).drop("batch")
-                level = self._write_level(_distinct_prefixes(batch), 1, size)
+                array = self._write_array(_distinct_prefixes(batch), self._shards_for(size))
+                level = {"array": array, "batches": 1, "suffixes": size}
                 ties = _new_ties(batch, *map(self._array, [level, *state["levels"]]))
                 state["open_ties"].append(self._write(ties))
                 state["levels"].append(level)
@@ -129,15 +132,21 @@ class SuffixIndex:
                 F.expr("coalesce(a.copies, 0) + coalesce(b.copies, 0)").alias("copies"),
                 *(F.coalesce(f"a.{name}", f"b.{name}").alias(name) for name in _PLACE),
             )
-            sizes = (older[name] + newer[name] for name in ("batches", "suffixes"))
-            levels.append(self._write_level(merged, *sizes))
-
-    def _write_level(self, array: DataFrame, batches: int, suffixes: int) -> _Level:
-        """Shards come in powers of two, so that levels of one size are read side by side."""
-        needed = max(suffixes / SUFFIXES_PER_SHARD, 1)
-        shards = min(2 ** math.ceil(math.log2(needed)), _MAX_SHARDS)
-        layout = BucketedFolder.write(array, self._new_folder().path, "prefix", shards)
-        return {"array": layout.describe(), "batches": batches, "suffixes": suffixes}
+            level = {name: older[name] + newer[name] for name in ("batches", "suffixes")}
+            before = max(side["array"]["buckets"] for side in (older, newer))
+            shards = max(before, self._shards_for(level["suffixes"] // MAX_SHARD_GROWTH))
+            levels.append({"array": self._write_array(merged, shards, shards == before), **level})
+
+    def _shards_for(self, suffixes: int) -> int:
+        """The shuffle partitions, doubled as needed, so batches of about one size get the same."""
+        shards = shuffle_partitions(self._spark)
+        while shards * SUFFIXES_PER_SHARD < suffixes:
+            shards *= 2
+        return min(shards, _MAX_SHARDS)
+
+    def _write_array(self, array: DataFrame, shards: int, is_dealt: bool = False) -> dict[str, Any]:
+        path = self._new_folder().path
+        return BucketedFolder.write(array, path, "prefix", shards, is_dealt=is_dealt).describe()
 
     def _array(self, level: _Level) -> DataFrame:
         return BucketedFolder.described(level["array"], f"{self._folder}/data").read(self._spark)
@@ -194,9 +203,8 @@ def _new_ties(suffixes: DataFrame, array: DataFrame, *levels: DataFrame) -> Data
     earlier = sum(old, F.lit(0))
     lone = [F.when(earlier == 1, F.col(name)) for name in names[1:]]
     lone.append(F.when((new == 1) & (earlier > 0), F.col(names[0])))
-    common = array.where("copies > 1").select("prefix")
-    return (
-        scan.select("prefix", F.inline(F.array_compact(F.array(*lone))))
-        .unionByName(join_summary(suffixes, common, ["prefix"], "left_semi"))
-        .select(F.xxhash64("prefix").alias("seed"), *PASSAGE)
-    )
+    hashes = ["xxhash64(prefix) AS seed", "xxhash64(1, prefix) AS second_hash"]
+    common = array.where("copies > 1").selectExpr(*hashes)
+    tied = join_summary(suffixes.selectExpr(*hashes, *PASSAGE), common, common.columns, "left_semi")
+    revealed = scan.select(F.expr(hashes[0]), F.inline(F.array_compact(F.array(*lone))))
+    return revealed.unionByName(tied.drop("second_hash"))
