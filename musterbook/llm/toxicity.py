@@ -143,7 +143,7 @@ class ToxicityModel:
         pace = _EMBEDDING_PACE * np.where(evidence > 0, 1, seen / (seen + _HALF_PACE_TEXTS))
         steps = math.ceil(np.bincount(targets.astype(int)).max() / schedule.texts_per_step)
         steps = max(steps, schedule.min_steps)
-        optimizer = Adam(weights, schedule.epochs * steps, 0.02, slow={"embedding": pace[:, None]})
+        optimizer = Adam(weights, schedule.epochs * steps, 0.01, slow={"embedding": pace[:, None]})
 
         def dealt(pool: np.ndarray, hands: int) -> np.ndarray:
             size = max(schedule.texts_per_step, math.ceil(len(pool) / hands))
