@@ -48,7 +48,7 @@ def export_report(
     records = open_records(spark, source)
     day = records.report_date(as_of)
     root = root or fresh_folder(spark, "reports")
-    report = report_on(open_dossiers(spark, records), [day], records.today, fan_out, labels)
+    report = report_on(open_dossiers(spark, records, [day]), [day], records.today, fan_out, labels)
     _export(report, root, day, file_format, report_settings(records, fan_out, labels))
     log.info("exported the report of %s to %s", day, root)
     return (
@@ -131,7 +131,7 @@ def export_missing(
     missing = [day for day in days if not is_exported(spark, root, day, *form)][:at_most]
     if not missing:
         return []
-    people = dossiers() if dossiers else open_dossiers(spark, records)
+    people = dossiers() if dossiers else open_dossiers(spark, records, missing)
     reports = report_on(people, missing, records.today, fan_out, labels)
     with Scratch(spark) as scratch:
         staged = scratch.table(reports, partition_by=AS_OF)

@@ -23,9 +23,6 @@ ROWS_PER_SALT = 500
 # Its table of heavy keys has at most this many slots, whatever the data.
 SALT_SLOTS = 2**17
 
-# The 64-bit words in the table of roughly_restrict.
-FILTER_WORDS = 2**16
-
 # split_by_load takes a key with more rows than this to be heavy.
 HEAVY_ROWS = 1500
 
@@ -70,17 +67,20 @@ def restrict_to(df: DataFrame, cohort: DataFrame, keys: Sequence[str]) -> DataFr
     return join_summary(df, members, keys, "left_semi").select(*df.columns)
 
 
-def roughly_restrict(df: DataFrame, cohort: DataFrame, keys: Sequence[str]) -> DataFrame:
+def roughly_restrict(
+    df: DataFrame, cohort: DataFrame, keys: Sequence[str], slots: int = 2**16
+) -> DataFrame:
     """Without shuffling ``df``, drop many of the rows whose key isn't in ``cohort``.
 
-    The cohort's keys set bits in a broadcast table of fixed size, so a later join has less to
-    shuffle. Beyond a few million keys that table is full and every row stays.
+    The cohort's keys set bits in a broadcast table of at most so many 64-bit ``slots``, so a later
+    step has less to shuffle. With more keys than bits that table fills up, and every row stays.
     """
     hashed = F.xxhash64(*(F.col(key).try_cast(cohort.schema[key].dataType) for key in keys))
-    word, bit = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS), hashed.bitwiseAND(63).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
-    table = F.broadcast(cohort.groupBy(word.alias("_word")).agg(bits))
-    return df.join(table, (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+    slot, bit = F.pmod(F.shiftright(hashed, 6), slots), hashed.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    by_slot = cohort.withColumn("_slot", slot).groupBy("_slot")
+    table = F.broadcast(by_slot.agg(F.zeroifnull(bits).alias("_bits")))
+    return df.join(table, (slot == F.col("_slot")) & (F.getbit("_bits", bit) == 1), "left_semi")
 
 
 def flag_exists(base: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -19,7 +19,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators import active_between, count_per_key, decode, max_per_key
+from musterbook.operators import (
+    active_between,
+    count_per_key,
+    decode,
+    max_per_key,
+    roughly_restrict,
+)
 from musterbook.plans import attributes
 from musterbook.plans.history import LOCATION, daily_filings, facilities, of_people
 from musterbook.plans.rosters import birth_date_candidates
@@ -39,6 +45,9 @@ MAX_BUCKETS = 100_000
 
 _FOLDER = "dossiers"
 
+# Enough to tell some ten million needed people from the rest.
+_FILTER_SLOTS = 2**20
+
 
 @dataclass(frozen=True)
 class Dossiers:
@@ -53,10 +62,17 @@ class Dossiers:
     loose_spans: DataFrame | None
 
 
-def open_dossiers(spark: SparkSession, records: Records) -> Dossiers:
-    """The stored dossiers of landed records if they are current, or else a view of the records."""
-    stored = stored_dossiers(spark, records.landed_in) if records.landed_in else None
-    return stored or Dossiers(person_facts(records), None, person_history(records))
+def open_dossiers(spark: SparkSession, records: Records, dates: Sequence[date]) -> Dossiers:
+    """The stored dossiers of landed records if they are current, or else a view for these dates.
+
+    The view spares itself the facts of most people who have no location on any of them.
+    """
+    if records.landed_in and (stored := stored_dossiers(spark, records.landed_in)):
+        return stored
+    period = min(dates), max(dates), records.today
+    located = records[STAY].where(active_between(*INTERVAL_TABLES[STAY][1:], *period))
+    spans = person_history(records).where(active_between("start", "end", *period))
+    return Dossiers(person_facts(records, located), None, spans)
 
 
 def shared_dossiers(
@@ -66,14 +82,13 @@ def shared_dossiers(
 
     Unless the records come with stored ones, what these dates need is written to ``scratch``.
     """
-    view = open_dossiers(spark, records)
+    view = open_dossiers(spark, records, dates)
     if view.bucketed_spans is not None:
         return view
     write = partial(scratch.sorted_table, key=PERSON, buckets=_default_buckets(spark))
 
     def write_spans() -> tuple[DataFrame, DataFrame | None]:
-        needed = active_between("start", "end", min(dates), max(dates), records.today)
-        ordinary, crowded = _set_apart(scratch, view.loose_spans.where(needed))
+        ordinary, crowded = _set_apart(scratch, view.loose_spans)
         return write(ordinary), crowded
 
     facts, spans = _side_by_side(spark, lambda: write(view.facts), write_spans)
@@ -133,11 +148,12 @@ def outdated_dossier_folders(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{_FOLDER}/data/{name}" for name in sorted(names)]
 
 
-def person_facts(records: Records) -> DataFrame:
+def person_facts(records: Records, needed: DataFrame | None = None) -> DataFrame:
     """One row for each person who has the person record and birth record that a report requires.
 
     One shuffle gathers what would take five joins. ``codes`` has the distinct pairs of race and
-    sex, and ``filings`` one entry per day, so codes and calendar bound their size.
+    sex, and ``filings`` one entry per day, so codes and calendar bound their size. People who
+    aren't among those ``needed`` may be left out.
     """
     birth = F.struct(~F.col("preferred").eqNullSafe(True), "name_id", "dob")
     parts = [
@@ -148,9 +164,11 @@ def person_facts(records: Records) -> DataFrame:
         records["ofndr_clfn"].select(PERSON, "furlgh_elgb_dt").where("furlgh_elgb_dt IS NOT NULL"),
         daily_filings(records["dcpln_case"]).selectExpr(PERSON, "(filing_dt, filings) AS filed"),
     ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    if needed is not None:
+        rows = roughly_restrict(rows, needed, [PERSON], _FILTER_SLOTS)
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        .groupBy(PERSON)
+        rows.groupBy(PERSON)
         .agg(
             F.min("birth").alias("birth"),
             F.collect_set("code").alias("codes"),

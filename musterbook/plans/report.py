@@ -91,7 +91,7 @@ def institutional_report(
     """
     records = open_records(spark, source, today)
     day = records.report_date(as_of)
-    counted = report_on(open_dossiers(spark, records), [day], records.today, fan_out, labels)
+    counted = report_on(open_dossiers(spark, records, [day]), [day], records.today, fan_out, labels)
     report = repeat_rows(counted.drop(AS_OF), "copies")
     if export_to is not None:
         report = materialize(report)

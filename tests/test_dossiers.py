@@ -60,6 +60,11 @@ def test_the_months_of_a_backfill_share_dossiers_and_shuffle_nothing(
         assert "Exchange" not in plan and plan.count("FileScan") == 2
 
 
+def test_beds_are_never_gathered_where_nothing_bounds_them(spark, messy_extract, capsys):
+    plan = plan_of(institutional_report(spark, messy_extract), capsys)
+    assert plan.count("collect_list(") == plan.count("collect_list(filed") > 0
+
+
 def test_people_with_many_records_stay_out_of_the_buckets(spark, messy_extract, copy, monkeypatch):
     history = dossiers.person_history(open_records(spark, copy))
     sizes = sorted(size for _, size in history.groupBy("ofndr_num").count().collect())

@@ -220,11 +220,10 @@ def test_connected_components_of_a_long_path_a_star_and_loose_ends(spark):
     assert sorted(groups.values()) == [list(path), list(star), [7000, 7001], [9000]]
 
 
-@pytest.mark.parametrize("words, most", [(1, 5000), (2**16, 510)])
-def test_a_rough_restriction_keeps_the_whole_cohort(spark, monkeypatch, words, most):
-    monkeypatch.setattr(operators.joins, "FILTER_WORDS", words)
+@pytest.mark.parametrize("slots, most", [(1, 5000), (2**16, 510)])
+def test_a_rough_restriction_keeps_the_whole_cohort(spark, slots, most):
     cohort = spark.range(0, 5000, 10).selectExpr("int(id) AS id")
-    kept = rows_of(operators.roughly_restrict(spark.range(5000), cohort, ["id"]))
+    kept = rows_of(operators.roughly_restrict(spark.range(5000), cohort, ["id"], slots))
     assert set(rows_of(cohort)) <= set(kept) and len(kept) <= most
 
 
