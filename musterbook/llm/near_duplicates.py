@@ -32,7 +32,7 @@ from musterbook.llm.minhash_forest import (
 )
 from musterbook.llm.parity_filter import plausible_pairs
 from musterbook.llm.rows import ROW_KEY, row_key
-from musterbook.operators import connected_components, join_summary, restrict_to
+from musterbook.operators import connected_components, flag_exists, join_summary, restrict_to
 from musterbook.storage import Scratch, materialize, shuffles_released
 
 LOGGER = logging.getLogger(__name__)
@@ -114,8 +114,7 @@ def _label_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         graph = _Graph(scratch, sets, similarity.min_percent)
         adjacent = branches.where("shared > 0").groupBy("node", "other")
-        neighbours = _by_closeness(adjacent.agg(F.sum("shared").alias("closeness")))
-        graph.compare(neighbours.where("first"))
+        graph.compare(_closest_few(adjacent.agg(F.sum("shared").alias("closeness"))))
         _settle_branches(graph, branches, trees, similarity.miss_rate)
 
         placed = graph.with_component(
@@ -164,12 +163,6 @@ class _Graph:
         known = rows.join(self._components, "node", "left")
         return known.withColumn("component", F.coalesce("component", "node"))
 
-    def still_apart(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of ``node`` and ``other`` that no links connect yet."""
-        turned = self.with_component(pairs).selectExpr("other", "node", "component")
-        both = self.with_component(turned.toDF("node", "other", "first_component"))
-        return both.where("component != first_component")
-
     def unsettled(self, members: DataFrame) -> DataFrame:
         """The members of each ``region`` that holds several components.
 
@@ -193,10 +186,10 @@ class _Graph:
         )
 
 
-def _by_closeness(pairs: DataFrame) -> DataFrame:
-    """Mark as ``first`` the few pairs of each node that have the highest ``closeness``."""
-    closest_first = Window.partitionBy("node").orderBy(F.desc("closeness"), "other")
-    return pairs.withColumn("first", F.row_number().over(closest_first) <= _FIRST_NEIGHBOURS)
+def _closest_few(pairs: DataFrame) -> DataFrame:
+    """The few pairs of each node that have the highest ``closeness``."""
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("closeness"), "other"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= _FIRST_NEIGHBOURS)
 
 
 def _settle_branches(graph: _Graph, branches: DataFrame, trees: int, miss_rate: float) -> None:
@@ -233,15 +226,28 @@ def _settle_regions(graph: _Graph, members: DataFrame) -> list[DataFrame]:
         losses.append(crowded.select("node", F.lit(lost).alias("lost")))
         members, depth = graph.scratch.table(deepen(crowded, graph.sets, labels)), depth + labels
 
-    signed = reduce(DataFrame.union, regions).join(graph.sets.drop("shingles"), "node")
-    plausible = plausible_pairs(signed, graph.min_percent).distinct()
-    pairs = graph.scratch.table(_by_closeness(plausible))
-    for wave in (pairs.where("first"), pairs.where("NOT first")):
-        if not wave.isEmpty():
-            graph.compare(graph.still_apart(wave))
+    _link_within(graph, reduce(DataFrame.union, regions))
     return losses
 
 
+def _link_within(graph: _Graph, members: DataFrame) -> None:
+    """Try each outsider's closest partners first, and its other ones only if they are still apart.
+
+    One link to a large component thus spares the comparisons with all its other members.
+    """
+    signatures, own = graph.sets.drop("shingles"), ["region", "node"]
+    signed = members.join(signatures, "node")
+    closest = graph.scratch.table(plausible_pairs(signed, graph.min_percent, closest_only=True))
+    if closest.isEmpty():
+        return
+    tried = _closest_few(closest.drop("region").distinct())
+    graph.compare(tried)
+    again = restrict_to(members.select(*own, "members"), closest, ["region"])
+    again = graph.with_component(flag_exists(again, closest, own, "is_outsider"))
+    rest = plausible_pairs(again.join(signatures, "node"), graph.min_percent)
+    graph.compare(rest.join(tried, ["node", "other"], "left_anti"))
+
+
 def _certainty(graph: _Graph, depth: int) -> float:
     """What one tree is worth to a node whose region is that deep."""
     return -math.log1p(-((graph.min_percent / 100) ** depth))

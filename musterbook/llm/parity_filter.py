@@ -7,7 +7,6 @@ Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -17,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.texts import list_array, offsets_of, run_starts
-from musterbook.operators.batches import with_whole_groups
+from musterbook.operators.batches import Batches, with_whole_groups
 
 # A tile holds a region's outsiders and about this many of its members.
-MEMBERS_PER_TILE = 1024
+MEMBERS_PER_TILE = 512
 
 _BITS_PER_SHINGLE = 4
 _WORDS_PER_PASS = 2**15
 _TILE = ["region", "tile"]
+_PAIRS = "region long, node long, other long, closeness double"
 
 
 def parity_signatures(shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -38,12 +38,13 @@ def parity_signatures(shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return list_array(np.packbits(flips & 1).view(np.int64), origins // 64)
 
 
-def plausible_pairs(members: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of ``node`` and ``other`` in a region that may be similar, and their ``closeness``.
+def plausible_pairs(members: DataFrame, min_percent: int, closest_only: bool = False) -> DataFrame:
+    """Each ``node`` and ``other`` in a ``region`` that may be similar, and their ``closeness``.
 
     A member has its ``region``, ``size``, ``parity`` and ``component``, the region's number of
     ``members``, and whether it ``is_outsider``: not in the region's largest component. Only
-    outsiders are held against the rest, and never against their own component.
+    outsiders are held against the rest, and never against their own component. With
+    ``closest_only``, each of them gets one partner in a tile at most.
     """
     tiles = F.ceil(F.col("members") / MEMBERS_PER_TILE)
     home = F.pmod(F.xxhash64("node"), tiles)
@@ -54,33 +55,38 @@ def plausible_pairs(members: DataFrame, min_percent: int) -> DataFrame:
         .select(*_TILE, "node", "size", "component", "is_outsider", "is_home", "parity")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE)
-        .mapInArrow(partial(_filter_tiles, min_percent), "node long, other long, closeness double")
+        .mapInArrow(partial(_filter_tiles, min_percent, closest_only), _PAIRS)
     )
 
 
-def _filter_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filter_tiles(percent: int, closest_only: bool, batches: Batches) -> Batches:
     for batch in with_whole_groups(_TILE, batches):
         names = batch.schema.names[:-1]
         rows = np.rec.fromarrays([batch[n].to_numpy(False) for n in names], names=names)
         parities = batch["parity"].to_numpy(zero_copy_only=False)
         found = [
-            _filter_tile(np.asarray(rows[first:stop]), parities[first:stop], percent)
+            _filter_tile(np.asarray(rows[first:stop]), parities[first:stop], percent, closest_only)
             for first, stop in pairwise([*run_starts(rows["region"], rows["tile"]), len(rows)])
         ]
         columns = [np.concatenate(parts) for parts in zip(*found)]
-        yield pa.record_batch(columns, ["node", "other", "closeness"])
+        yield pa.record_batch(columns, ["region", "node", "other", "closeness"])
 
 
-def _filter_tile(rows: np.ndarray, parities: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+def _filter_tile(
+    rows: np.ndarray, parities: np.ndarray, percent: int, closest_only: bool
+) -> tuple[np.ndarray, ...]:
     node, size, component = rows["node"], rows["size"], rows["component"]
     a, b = np.flatnonzero(rows["is_outsider"])[:, None], np.flatnonzero(rows["is_home"])
     wanted = (component[a] != component[b]) & (~rows["is_outsider"][b] | (node[a] > node[b]))
     wanted &= (100 * size[a] >= percent * size[b]) & (100 * size[b] >= percent * size[a])
     a, b = (np.broadcast_to(side, wanted.shape)[wanted] for side in (a, b))
     differences, total = _differing_bits(parities, a, b), size[a] + size[b]
-    kept = (100 + percent) * differences <= (100 - percent) * total
-    ends = node[a[kept]], node[b[kept]]
-    return np.maximum(*ends), np.minimum(*ends), 1 - differences[kept] / total[kept]
+    kept = np.flatnonzero((100 + percent) * differences <= (100 - percent) * total)
+    if closest_only:
+        kept = kept[np.lexsort([differences[kept] / total[kept], a[kept]])]
+        kept = kept[run_starts(a[kept])]
+    a, b = a[kept], b[kept]
+    return rows["region"][a], node[a], node[b], 1 - differences[kept] / total[kept]
 
 
 def _differing_bits(parities: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
