@@ -50,6 +50,8 @@ RANGE_COLUMNS = "row_id long, row_hash long, start long, stop long, kind long"
 _LISTS = f"bucket long, passages long, found array<struct<{RANGE_COLUMNS}, settled boolean>>"
 _PASSAGES_PER_BATCH = 5000
 _PASSAGES_PER_LISTING = 256
+# Listed one by one, the windows of a part take many times its bytes.
+_BUCKETS_PER_PART = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -164,7 +166,7 @@ def _compare(texts: DataFrame, shared: DataFrame, shards: int, matcher: Matcher)
         .mapInArrow(partial(_fetch, shards), f"{shared.schema.toDDL()}, text binary, shard int")
         .repartitionById(min(shards, enough), F.col("shard"))
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_match_shards, matcher, shards), _LISTS)
+        .mapInArrow(partial(_match_shards, matcher), _LISTS)
     )
 
 
@@ -196,7 +198,7 @@ def _fetch(shards: int, batches: Batches) -> Batches:
             yield rows.append_column("shard", shard.astype(np.int32))
 
 
-def _match_shards(matcher: Matcher, shards: int, batches: Batches) -> Batches:
+def _match_shards(matcher: Matcher, batches: Batches) -> Batches:
     """Per shard, one list of repeated ranges, and lists of windows for the buckets they go to."""
     for batch in with_whole_groups(["shard"], batches):
         for first, stop in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)]):
@@ -208,11 +210,11 @@ def _match_shards(matcher: Matcher, shards: int, batches: Batches) -> Batches:
             firsts, _, copies = first_copies(split["text"])
             for start in range(0, len(firsts), _PASSAGES_PER_LISTING):
                 part = slice(start, start + _PASSAGES_PER_LISTING)
-                yield _distinct_windows(matcher, split.take(firsts[part]), copies[part], shards)
+                yield _distinct_windows(matcher, split.take(firsts[part]), copies[part])
 
 
 def _distinct_windows(
-    matcher: Matcher, passages: pa.RecordBatch, copies: np.ndarray, buckets: int
+    matcher: Matcher, passages: pa.RecordBatch, copies: np.ndarray
 ) -> pa.RecordBatch:
     """One of each window of some distinct passages; it is ``settled`` if they have it twice."""
     if passages["windows"][0].as_py():
@@ -223,7 +225,7 @@ def _distinct_windows(
     prints, chosen, counts = np.unique(windows.kinds, return_index=True, return_counts=True)
     owners = windows.owners[chosen]
     seed, parts = (passages[name].to_numpy()[owners] for name in ("seed", "parts"))
-    bucket = (seed % buckets + prints % parts) % buckets
+    bucket = (seed >> 1) + prints % (parts * _BUCKETS_PER_PART)
     order = np.lexsort([chosen, bucket])
     settled = (counts > 1) | (copies[owners] > 1)
     found = _located(passages, Stretches(*(c[chosen[order]] for c in windows)), settled[order])
