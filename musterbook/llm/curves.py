@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,9 +33,11 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
             axis ^= exchange
     keys, parity = np.zeros(cells.shape[1], np.int64), 0
     for level in range(bits - 1, -1, -1):
-        for axis in cells:
-            parity = parity ^ ((axis >> level) & 1)
-            keys = keys << 1 | parity
+        digit = np.zeros(len(keys), np.min_scalar_type(-(2 ** len(cells))))
+        for axis in (cells >> level) & 1:
+            parity = parity ^ axis
+            digit += digit + parity
+        keys = keys << len(cells) | digit
     return keys
 
 
@@ -74,10 +77,11 @@ class Curves:
         """The key of each vector, curve by curve."""
         scale = np.linalg.norm(vectors, axis=1, keepdims=True) if as_queries else self.max_norm
         lifted, side, keys = _lift(vectors / scale), 2**BITS_PER_AXIS, []
-        for projection, shift in zip(self.projections, self.shifts):
+        columns = lifted.T.astype(np.float32, order="C")
+        for projection, shift in zip(np.float32(self.projections), np.float32(self.shifts)):
             # At this slope the logistic curve spreads normal values almost evenly over the grid.
-            cells = np.minimum(side * sigmoid(1.7 * (lifted @ projection + shift)), side - 1)
-            keys.append(hilbert_keys(cells.T.astype(np.int8, order="C"), BITS_PER_AXIS))
+            cells = side * sigmoid(1.7 * (projection.T @ columns + shift[:, None]))
+            keys.append(hilbert_keys(np.minimum(cells, side - 1).astype(np.int8), BITS_PER_AXIS))
         return np.stack(keys)
 
 
@@ -119,12 +123,14 @@ class Windows:
         """The cell of each key, curve by curve."""
         return np.array([np.searchsorted(*curve) for curve in zip(self.cuts, keys)], np.uint8)
 
-    def votes(self, centre: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """For each vector, the number of windows around one query's cells that hold it."""
-        edges = centre.astype(int)[:, None] + [-self.reach, self.reach]
-        low, high = np.hsplit(edges.clip(0, _CELLS - 1).astype(np.uint8), 2)
-        inside = (cells - low <= high - low).view(np.uint8)
-        return inside.sum(axis=0, dtype=np.min_scalar_type(len(cells)))
+    def votes(self, queries: np.ndarray, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """Given both sides' keys: query by query, how many of its windows hold each vector."""
+        centres, cells = self.cells(queries).T[:, :, None].astype(int), self.cells(vectors)
+        lows, highs = np.uint8(np.clip([centres - self.reach, centres + self.reach], 0, _CELLS - 1))
+        offsets, inside = np.empty_like(cells), np.empty(cells.shape, bool)
+        for low, span in zip(lows, highs - lows):
+            np.less_equal(np.subtract(cells, low, out=offsets), span, out=inside)
+            yield inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(cells)))
 
 
 def _lift(inside_ball: np.ndarray) -> np.ndarray:

@@ -182,18 +182,17 @@ class _Search:
         too few candidates also gets the runners-up.
         """
         curve, width = queries["curve"][0].as_py(), self.orderings.width
-        left, right, ids = _matrix(queries, width), _matrix(vectors, width), vectors["vec_id"]
+        left, right = _matrix(queries, width), _matrix(vectors, width)
         origins, places = (_matrix(side, self.routes, "places") for side in (queries, vectors))
-        centres = self.windows.cells(self.orderings.keys(left, True)).T
-        cells, ids = self.windows.cells(self.orderings.keys(right, False)), ids.to_numpy()
-        found = []
-        for query_id, query, origin, centre in zip(queries["vec_id"], left, origins, centres):
-            near = np.abs(places - origin) <= self.radius
-            due = near[:, curve] & ~near[:, :curve].any(axis=1) & (ids != query_id.as_py())
-            votes, needed = self.windows.votes(centre, cells), self.windows.min_votes
-            while needed and not curve and np.count_nonzero(due & (votes >= needed)) < self.k:
-                needed -= 1
-            chosen = np.flatnonzero(due & (votes >= needed))
+        keys = self.orderings.keys(left, True), self.orderings.keys(right, False)
+        polls, ids, found = self.windows.votes(*keys), vectors["vec_id"].to_numpy(), []
+        for own_id, query, origin, votes in zip(queries["vec_id"].to_numpy(), left, origins, polls):
+            for needed in range(self.windows.min_votes, -1, -1):
+                chosen = np.flatnonzero(votes >= needed)
+                near = np.abs(places.take(chosen, axis=0) - origin).T <= self.radius
+                chosen = chosen[near[curve] & ~near[:curve].any(axis=0) & (ids[chosen] != own_id)]
+                if curve or len(chosen) >= self.k:
+                    break
             scored.add(len(chosen))
             candidates = right.take(chosen, axis=0)
             found.append(_best(query, candidates, ids[chosen], candidates @ query, self.k))
