@@ -33,7 +33,7 @@ from musterbook.session import shuffle_partitions
 from musterbook.storage import Scratch
 
 # The bytes of passages that are compared at a time, and the most that one seed adds to them.
-SHARD_BYTES = 2**22
+SHARD_BYTES = 2**21
 SEED_BYTES = 2**20
 _MAX_SHARDS_PER_TASK = 32
 
@@ -196,6 +196,7 @@ def _fetch(shards: int, batches: Batches) -> Batches:
             shard = (seed % shards + salts[own] % parts) % shards
             rows = rows.append_column("text", pa.array(cut, pa.binary()))
             yield rows.append_column("shard", shard.astype(np.int32))
+    pa.default_memory_pool().release_unused()
 
 
 def _match_shards(matcher: Matcher, batches: Batches) -> Batches:
@@ -211,6 +212,7 @@ def _match_shards(matcher: Matcher, batches: Batches) -> Batches:
             for start in range(0, len(firsts), _PASSAGES_PER_LISTING):
                 part = slice(start, start + _PASSAGES_PER_LISTING)
                 yield _distinct_windows(matcher, split.take(firsts[part]), copies[part])
+    pa.default_memory_pool().release_unused()
 
 
 def _distinct_windows(

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW_KEY = ["row_id", "row_hash"]
 
 MAX_SHARDS = 2**15
 _SAMPLES_PER_SHARD = 16
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def row_key(identifier: str = "doc_id", content: str = "text") -> list[Column]:
@@ -65,6 +67,17 @@ class Shards:
         )
 
 
+@contextmanager
+def small_batches(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    """Have the actions in a block send Python small batches; both sides keep buffers that size."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, batch_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def rebatched(
     batches: Iterator[pa.RecordBatch], column: str, batch_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,6 @@ streams them through it. Where a matching statistic reaches the window length, t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +26,7 @@ from musterbook.llm.passages import (
     ranges_by_row,
     repeated_ranges,
 )
-from musterbook.llm.rows import ROW_KEY, row_key
+from musterbook.llm.rows import ROW_KEY, row_key, small_batches
 from musterbook.llm.texts import (
     Spans,
     Texts,
@@ -65,16 +64,13 @@ def find_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError(f"a window needs at least one word, not {window}")
     spark, matcher = docs.sparkSession, WordMatcher(window)
     texts = docs.select(*row_key(), "doc_id", F.col("text").cast("binary"))
-    with shuffles_released(spark), Scratch(spark) as scratch:
+    with small_batches(spark, 2 * _CHUNK_BYTES), shuffles_released(spark), Scratch(spark) as scratch:
         elected = texts.drop("doc_id").mapInArrow(matcher.passages, f"{PASSAGE_COLUMNS}, seed long")
         found = repeated_ranges(scratch, texts, scratch.table(elected), matcher)
         by_row = materialize(ranges_by_row(found))
-    return (
-        join_summary(texts, by_row, ROW_KEY, "left")
-        .select("doc_id", F.arrow_udf(_cut_batches, _OUTCOME)("text", "ranges").alias("cut"))
-        .select("doc_id", "cut.n_words", "cut.spans", F.col("cut.kept").cast("string"))
-        .toDF("doc_id", "n_words", "spans", "kept")
-    )
+    rows = join_summary(texts, by_row, ROW_KEY, "left").select("doc_id", "text", "ranges")
+    cut = rows.mapInArrow(_cut_batches, f"{rows.select('doc_id').schema.toDDL()}, {_OUTCOME}")
+    return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
 @dataclass(frozen=True)
@@ -135,13 +131,14 @@ class WordMatcher:
         return ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - self.window + 1, 0))
 
 
-def _cut_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for values, found in batches:
-        for rows, texts in chunks_of(values, _CHUNK_BYTES):
-            yield _cut(texts, found[rows])
+def _cut_batches(batches: Batches) -> Batches:
+    for batch in batches:
+        for rows, texts in chunks_of(batch["text"], _CHUNK_BYTES):
+            yield _cut(texts, batch["ranges"][rows]).add_column(0, "doc_id", batch["doc_id"][rows])
+    pa.default_memory_pool().release_unused()
 
 
-def _cut(texts: Texts, found: pa.ListArray) -> pa.StructArray:
+def _cut(texts: Texts, found: pa.ListArray) -> pa.RecordBatch:
     """Turn each text's byte ranges into runs of words, and join the words outside them."""
     words = texts.words()
     origins = np.repeat(texts.offsets[:-1], found.value_lengths().fill_null(0).to_numpy())
@@ -162,4 +159,4 @@ def _cut(texts: Texts, found: pa.ListArray) -> pa.StructArray:
         "spans": list_array(spans, np.searchsorted(starts, words.offsets)),
         "kept": pc.binary_join(list_array(texts.cut(rest), rest.offsets), b" "),
     }
-    return pa.record_batch(columns).to_struct_array()
+    return pa.record_batch(columns)

@@ -12,6 +12,8 @@ reads the matches off that order. The index thus needs no copy of the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import deepcopy
 from functools import reduce
 from typing import Any
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm.passages import PASSAGE, PASSAGE_COLUMNS, RANGE_COLUMNS, repeated_ranges
-from musterbook.llm.rows import row_key
+from musterbook.llm.rows import row_key, small_batches
 from musterbook.llm.suffixes import SuffixMatcher
 from musterbook.operators import join_summary, restrict_to
 from musterbook.session import shuffle_partitions
@@ -32,6 +34,7 @@ SUFFIXES_PER_SHARD = 2**17
 MAX_SHARD_GROWTH = 8
 # Spark allows 100,000 buckets; beyond this many the shards grow.
 _MAX_SHARDS = 2**16
+_BATCH_BYTES = 2**21
 
 _TIE_COLUMNS = f"seed long, {PASSAGE_COLUMNS}"
 _PLACE = [name for name in PASSAGE if name != "copies"]
@@ -79,7 +82,7 @@ class SuffixIndex:
         state, texts = deepcopy(self._state), _keyed_texts(docs)
         state["names"].append(name)
         sampled = texts.mapInArrow(self.matcher.passages, f"{PASSAGE_COLUMNS}, prefix binary")
-        with shuffles_released(self._spark), Scratch(self._spark) as scratch:
+        with _workspace(self._spark) as scratch:
             in_batches = sampled.withColumn("batch", F.pmod("row_hash", batches))
             suffixes = scratch.table(in_batches, partition_by="batch")
             size = suffixes.count() // batches
@@ -105,7 +108,7 @@ class SuffixIndex:
         ties = self._read(state["open_ties"], _TIE_COLUMNS)
         if state["ties"]:
             ties = ties.union(restrict_to(self._read(state["ties"], _TIE_COLUMNS), ties, ["seed"]))
-        with shuffles_released(self._spark), Scratch(self._spark) as scratch:
+        with _workspace(self._spark) as scratch:
             ranges = repeated_ranges(scratch, _keyed_texts(corpus), ties, self.matcher)
             state["ranges"].append(self._write(ranges))
         state["ties"], state["open_ties"] = state["ties"] + state["open_ties"], []
@@ -177,6 +180,12 @@ class SuffixIndex:
             self._own_folders.pop(name).remove()
 
 
+@contextmanager
+def _workspace(spark: SparkSession) -> Iterator[Scratch]:
+    with small_batches(spark, _BATCH_BYTES), shuffles_released(spark), Scratch(spark) as scratch:
+        yield scratch
+
+
 def _keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.col("text").cast("binary"))
 
