@@ -13,7 +13,7 @@ from musterbook.llm.packing import PackingCosts, pack_documents
 from musterbook.llm.pieces import PieceModel
 from musterbook.llm.quality import QualityModel, QualityThresholds, fit_quality_model
 from musterbook.llm.repeats import find_repeats, remove_repeats
-from musterbook.llm.substrings import find_repeated_words
+from musterbook.llm.substrings import find_repeated_words, remove_repeated_words
 from musterbook.llm.suffix_index import SuffixIndex
 from musterbook.llm.tokenizer_pair import TokenizerPair
 from musterbook.llm.toxicity import Schedule, ToxicityModel, fit_toxicity_model
@@ -53,6 +53,7 @@ __all__ = [
     "pack_documents",
     "read_manifest",
     "read_warc",
+    "remove_repeated_words",
     "remove_repeats",
     "source_divergence",
     "write_warc",

@@ -44,6 +44,7 @@ from musterbook.operators import join_summary
 from musterbook.storage import Scratch, materialize, shuffles_released
 
 _CHUNK_BYTES = 2**20
+_BATCH_BYTES = 2 * _CHUNK_BYTES
 _OUTCOME = "n_words long, spans array<struct<start:long,stop:long>>, kept binary"
 
 
@@ -60,19 +61,44 @@ def find_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     a copy like any other. A text of any length is read whole, but must fit in a task's memory some
     twenty times over. Other columns are ignored, and an empty table gives an empty result.
     """
-    if window < 1:
-        raise ValueError(f"a window needs at least one word, not {window}")
-    spark, matcher = docs.sparkSession, WordMatcher(window)
+    by_row = _search(docs, window)
     texts = docs.select(*row_key(), "doc_id", F.col("text").cast("binary"))
-    with small_batches(spark, 2 * _CHUNK_BYTES), shuffles_released(spark), Scratch(spark) as scratch:
-        elected = texts.drop("doc_id").mapInArrow(matcher.passages, f"{PASSAGE_COLUMNS}, seed long")
-        found = repeated_ranges(scratch, texts, scratch.table(elected), matcher)
-        by_row = materialize(ranges_by_row(found))
     rows = join_summary(texts, by_row, ROW_KEY, "left").select("doc_id", "text", "ranges")
     cut = rows.mapInArrow(_cut_batches, f"{rows.select('doc_id').schema.toDDL()}, {_OUTCOME}")
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
+def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
+    """All rows and columns of ``docs``, whatever their names, with repeated words cut from ``text``.
+
+    The words are those of ``find_repeated_words``. Each run goes from its first word through its
+    last, and all other bytes stay, so lines and indentation survive and no two words are joined.
+    A null text stays null, and an empty table gives an empty result.
+    """
+    rows = docs.select(*row_key(), F.struct("*").alias("row"))
+    whole, affected = F.col("row.text").cast("binary"), F.col("ranges").isNotNull()
+    rest = F.arrow_udf(_without_runs, "binary")(F.when(affected, whole), "ranges")
+    text = F.when(affected, F.col("rest")).otherwise(whole).cast("string")
+    return (
+        join_summary(rows, _search(docs, window), ROW_KEY, "left")
+        .withColumn("rest", rest)
+        .select(F.col("row").withField("text", text).alias("row"))
+        .select("row.*")
+    )
+
+
+def _search(docs: DataFrame, window: int) -> DataFrame:
+    """The repeated byte ``ranges`` of the rows that have any, by row key."""
+    if window < 1:
+        raise ValueError(f"a window needs at least one word, not {window}")
+    spark, matcher = docs.sparkSession, WordMatcher(window)
+    texts = docs.select(*row_key(), F.col("text").cast("binary"))
+    with small_batches(spark, _BATCH_BYTES), shuffles_released(spark), Scratch(spark) as scratch:
+        elected = texts.mapInArrow(matcher.passages, f"{PASSAGE_COLUMNS}, seed long")
+        found = repeated_ranges(scratch, texts, scratch.table(elected), matcher)
+        return materialize(ranges_by_row(found))
+
+
 @dataclass(frozen=True)
 class WordMatcher:
     """Finds the windows of so many words that occur twice in a shard."""
@@ -138,9 +164,8 @@ def _cut_batches(batches: Batches) -> Batches:
     pa.default_memory_pool().release_unused()
 
 
-def _cut(texts: Texts, found: pa.ListArray) -> pa.RecordBatch:
-    """Turn each text's byte ranges into runs of words, and join the words outside them."""
-    words = texts.words()
+def _covered_runs(texts: Texts, words: Spans, found: pa.ListArray) -> tuple[np.ndarray, Spans]:
+    """Which words lie in their text's byte ranges, and the maximal runs of these by word number."""
     origins = np.repeat(texts.offsets[:-1], found.value_lengths().fill_null(0).to_numpy())
     depth = np.zeros(len(words.starts) + 1, np.int64)
     for edge, step in (("start", 1), ("stop", -1)):
@@ -150,13 +175,36 @@ def _cut(texts: Texts, found: pa.ListArray) -> pa.RecordBatch:
 
     firsts = run_starts(gone, owners)
     starts, stops = firsts[gone[firsts]], np.append(firsts, len(gone))[1:][gone[firsts]]
-    before = words.offsets[owners[starts]]
-    spans = pa.StructArray.from_arrays([starts - before, stops - before], ["start", "stop"])
+    return gone, Spans(starts, stops, np.searchsorted(starts, words.offsets))
+
+
+def _without_runs(values: pa.Array, found: pa.Array) -> pa.Array:
+    """Join what lies before, between and after each text's runs of repeated words."""
+    results = [pa.array([], pa.binary())]
+    for rows, texts in chunks_of(values, _CHUNK_BYTES):
+        words = texts.words()
+        _, runs = _covered_runs(texts, words, found[rows])
+        rest = Spans(
+            np.insert(words.stops[runs.stops - 1], runs.offsets[:-1], texts.offsets[:-1]),
+            np.insert(words.starts[runs.starts], runs.offsets[1:], texts.offsets[1:] - 1),
+            runs.offsets + np.arange(len(texts) + 1),
+        )
+        results.append(pc.binary_join(list_array(texts.cut(rest), rest.offsets), b""))
+    return pa.concat_arrays(results)
+
+
+def _cut(texts: Texts, found: pa.ListArray) -> pa.RecordBatch:
+    """Turn each text's byte ranges into runs of words, and join the words outside them."""
+    words = texts.words()
+    gone, runs = _covered_runs(texts, words, found)
+    before = words.offsets[owners_of(runs.offsets)]
+    edges = [runs.starts - before, runs.stops - before]
+    spans = pa.StructArray.from_arrays(edges, ["start", "stop"])
     kept = np.flatnonzero(~gone)
     rest = Spans(words.starts[kept], words.stops[kept], np.searchsorted(kept, words.offsets))
     columns = {
         "n_words": np.diff(words.offsets),
-        "spans": list_array(spans, np.searchsorted(starts, words.offsets)),
+        "spans": list_array(spans, runs.offsets),
         "kept": pc.binary_join(list_array(texts.cut(rest), rest.offsets), b" "),
     }
     return pa.record_batch(columns)

@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from musterbook.llm import find_repeated_words, passages
+from musterbook.llm import find_repeated_words, passages, remove_repeated_words
 from musterbook.llm.definitions import REPEATED_WORD_WINDOWS_SQL
 from musterbook.llm.queries import repeated_word_windows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -71,8 +71,26 @@ def test_a_row_that_fills_a_third_of_the_table_goes_whole(spark, monkeypatch):
     assert rows_of(find_repeated_words(documents(spark, rows))) == by_all_windows(rows, 35)
 
 
-def test_an_empty_table_has_no_repeats(spark):
-    assert find_repeated_words(documents(spark, [])).collect() == []
+def test_removal_keeps_the_layout_and_all_other_columns(spark):
+    footer, notice = prose(1, 40, "cc"), prose(2, 35, "bb")
+    texts = [*ODD_TEXTS, footer, f"Title\n\n  {footer}\n\tend\n", f"{notice}\n{footer} x {notice}"]
+    texts += [footer.replace(" ", "\r\n"), f"{prose(3, 200_000)}\n{notice}"]
+    rows = [*enumerate(texts), (None, f" {notice} "), *[(-1, prose(4, 50))] * 2]
+    expected = []
+    for doc_id, _, spans, _ in by_all_windows(rows, 35):
+        text = dict(rows)[doc_id]
+        words = list(re.finditer(r"[^\x20\x09-\x0D]+", text or ""))
+        for start, stop in reversed(spans):
+            text = text[: words[start].start()] + text[words[stop - 1].end() :]
+        expected.append((doc_id, text))
+    assert "Title\n\n  \n\tend\n" in dict(expected).values()
+    cleaned = remove_repeated_words(documents(spark, rows))
+    assert collected(cleaned) == collected(documents(spark, expected))
+
+
+@pytest.mark.parametrize("operator", [find_repeated_words, remove_repeated_words])
+def test_an_empty_table_has_no_repeats(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_a_window_needs_a_word(spark):
