@@ -3,6 +3,7 @@
 from musterbook.jobs import export_report, report_backfill
 from musterbook.plans import institutional_report
 from musterbook.plans.codes import CodeMap, Labels
+from musterbook.plans.lookups import report_for_people
 from musterbook.session import build_session
 from musterbook.sources import (
     Catalog,
@@ -30,4 +31,5 @@ __all__ = [
     "read_query",
     "read_table",
     "report_backfill",
+    "report_for_people",
 ]

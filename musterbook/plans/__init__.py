@@ -32,6 +32,7 @@ from musterbook.plans.discipline import (
     writeups_hidden_by_transfer,
 )
 from musterbook.plans.housing import bed_coverage_gaps, bed_occupancy, double_booked_beds
+from musterbook.plans.lookups import discharge_report
 from musterbook.plans.movements import (
     admissions_and_discharges,
     custody_spells,
@@ -94,6 +95,7 @@ __all__ = [
     "daily_population",
     "defaulted_code_audit",
     "demographic_breakdown",
+    "discharge_report",
     "double_booked_beds",
     "duplicate_records",
     "employment_flags",

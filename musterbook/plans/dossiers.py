@@ -48,6 +48,8 @@ _FOLDER = "dossiers"
 # Enough to tell some ten million needed people from the rest.
 _FILTER_SLOTS = 2**20
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Dossiers:
@@ -61,18 +63,29 @@ class Dossiers:
     bucketed_spans: DataFrame | None
     loose_spans: DataFrame | None
 
+    def with_spans(self, bucketed: _Step, loose: _Step) -> Dossiers:
+        """The same facts, with each part of the spans passed through its own step."""
+        return Dossiers(
+            self.facts,
+            None if self.bucketed_spans is None else bucketed(self.bucketed_spans),
+            None if self.loose_spans is None else loose(self.loose_spans),
+        )
+
 
-def open_dossiers(spark: SparkSession, records: Records, dates: Sequence[date]) -> Dossiers:
+def open_dossiers(
+    spark: SparkSession, records: Records, dates: Sequence[date], needed: DataFrame | None = None
+) -> Dossiers:
     """The stored dossiers of landed records if they are current, or else a view for these dates.
 
-    The view spares itself the facts of most people who have no location on any of them.
+    The view spares itself the facts of most people who aren't ``needed``. By default, these are
+    the people without a location on any of the dates.
     """
     if records.landed_in and (stored := stored_dossiers(spark, records.landed_in)):
         return stored
     period = min(dates), max(dates), records.today
     located = records[STAY].where(active_between(*INTERVAL_TABLES[STAY][1:], *period))
     spans = person_history(records).where(active_between("start", "end", *period))
-    return Dossiers(person_facts(records, located), None, spans)
+    return Dossiers(person_facts(records, located if needed is None else needed), None, spans)
 
 
 def shared_dossiers(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,7 +119,13 @@ def report_on(
     fan_out: bool = True,
     labels: Labels = STANDARD_LABELS,
 ) -> DataFrame:
-    """The report for each of the dates, with its ``as_of``, from one pass over the dossiers.
+    """The ``counted_report`` for each of the dates, from one pass over the dossiers."""
+    in_force = partial(active_on, start="start", end="end", dates=dates, today=today)
+    return counted_report(dossiers.with_spans(in_force, in_force), fan_out, labels)
+
+
+def counted_report(dossiers: Dossiers, fan_out: bool, labels: Labels) -> DataFrame:
+    """The report from dossiers that list each span once per ``as_of`` on which it is in force.
 
     Equal rows are one row with a number of ``copies``. Codes and the calendar bound all that is
     gathered for one person, except their beds. Where nothing else bounds these, they stay rows of
@@ -127,11 +133,10 @@ def report_on(
     """
     parts = []
     if dossiers.bucketed_spans is not None:
-        active = active_on(dossiers.bucketed_spans, "start", "end", dates, today)
-        people = _combinations(active, dossiers.facts, fan_out)
+        people = _combinations(dossiers.bucketed_spans, dossiers.facts, fan_out)
         parts.append(people.select("*", F.inline_outer("beds")))
     if dossiers.loose_spans is not None:
-        active = active_on(dossiers.loose_spans, "start", "end", dates, today)
+        active = dossiers.loose_spans
         beds = (
             active.where(F.col("kind") == BED)
             .groupBy(*PERSON_ON_DATE, F.col("text").alias("bed_assign"))
