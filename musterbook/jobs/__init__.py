@@ -18,6 +18,7 @@ from musterbook.jobs.month_end import (
 )
 from musterbook.jobs.repair import repair_stay_history
 from musterbook.jobs.research import research_extract, trial_research_extract
+from musterbook.jobs.restatement import audit_exports
 from musterbook.jobs.retention import (
     IncompletePurge,
     purge_copies,
@@ -32,6 +33,7 @@ from musterbook.jobs.text_extract import load_filing_extract
 __all__ = [
     "IncompletePurge",
     "apply_changes",
+    "audit_exports",
     "close_stale_records",
     "export_missing",
     "export_report",

@@ -17,7 +17,7 @@ from musterbook.plans.codes import STANDARD_LABELS, Labels
 from musterbook.plans.dossiers import Dossiers, open_dossiers, shared_dossiers
 from musterbook.plans.report import FACILITY_COLUMN, REPORT_SCHEMA, report_on, report_settings
 from musterbook.session import run_concurrently
-from musterbook.sources import PERSON, Source, open_records
+from musterbook.sources import PERSON, Records, Source, open_records
 from musterbook.storage import (
     Scratch,
     export_by_group,
@@ -49,10 +49,10 @@ def export_report(
     day = records.report_date(as_of)
     root = root or fresh_folder(spark, "reports")
     report = report_on(open_dossiers(spark, records, [day]), [day], records.today, fan_out, labels)
-    _export(report, root, day, file_format, report_settings(records, fan_out, labels))
+    write_date(report, root, day, file_format, report_settings(records, fan_out, labels))
     log.info("exported the report of %s to %s", day, root)
     return (
-        _read_date(spark, root, day, file_format)
+        read_date(spark, root, day, file_format)
         .drop(AS_OF)
         .withColumn("folder", F.lit(month_folder(day)))
     )
@@ -96,15 +96,14 @@ def report_backfill(
     that is written first. The source is thus read and joined once, however many months there are.
     """
     records = open_records(spark, source)
-    last = records.report_date(last_month)
-    days = month_ends(month_end(last, -11) if first_month is None else to_date(first_month), last)
+    days = report_dates(records, first_month, last_month)
     root = root or fresh_folder(spark, "reports")
     form = {"fan_out": fan_out, "labels": labels, "file_format": file_format}
     with Scratch(spark) as scratch:
         form["dossiers"] = cache(lambda: shared_dossiers(spark, records, scratch, days))
         while done := export_missing(spark, records, root, days, at_most=months_per_run, **form):
             log.info("exported the reports of %s to %s", ", ".join(map(str, done)), root)
-    return reduce(DataFrame.union, (_read_date(spark, root, day, file_format) for day in days))
+    return reduce(DataFrame.union, (read_date(spark, root, day, file_format) for day in days))
 
 
 def export_missing(
@@ -137,13 +136,21 @@ def export_missing(
         staged = scratch.table(reports, partition_by=AS_OF)
 
         def export(day: date) -> None:
-            _export(staged.where(F.col(AS_OF) == date_literal(day)), root, day, *form)
+            write_date(staged.where(F.col(AS_OF) == date_literal(day)), root, day, *form)
 
         run_concurrently(spark, export, missing)
     return missing
 
 
-def _export(
+def report_dates(
+    records: Records, first_month: DateLike | None, last_month: DateLike | None
+) -> list[date]:
+    """The ends of a range of months, by default of the last twelve."""
+    last = records.report_date(last_month)
+    return month_ends(month_end(last, -11) if first_month is None else to_date(first_month), last)
+
+
+def write_date(
     report: DataFrame, root: str, day: date, file_format: str, settings: Mapping[str, object]
 ) -> None:
     """One shuffle both spreads the copies of rows and sorts the rows into facilities."""
@@ -153,6 +160,7 @@ def _export(
     )
 
 
-def _read_date(spark: SparkSession, root: str, day: date, file_format: str) -> DataFrame:
+def read_date(spark: SparkSession, root: str, day: date, file_format: str) -> DataFrame:
+    """The rows exported for one date, with their ``as_of``."""
     rows = read_month_folder(spark, root, day, REPORT_SCHEMA, file_format)
     return rows.where(F.col(AS_OF) == date_literal(day))
