@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook import jobs, models, plans, streaming
 from musterbook.dates import to_date
+from musterbook.plans.lookups import report_for_people
 from musterbook.session import build_session
 from musterbook.sources import PERSON, Catalog, Database, Extract, Landed, read_query, read_table
 from musterbook.sources.records import Connector
@@ -58,6 +59,13 @@ def build_parser() -> ArgumentParser:
 
     command("backfill", _backfill, _source_options, _export_options, _month_options)
 
+    audit = command("audit", _audit, _source_options, _export_options, _month_options)
+    audit.add_argument("--restate-to", metavar="FOLDER", help="a new folder for corrected outputs")
+    _result_options(audit)
+
+    lookup = command("lookup", _lookup, _source_options, _result_options)
+    lookup.add_argument("requests", help="the Parquet file or folder of ofndr_num and as_of")
+
     run = command("run", _run, _source_options, _result_options)
     run.add_argument("analysis", choices=sorted(ANALYSES), metavar="ANALYSIS", help="%(choices)s")
     run.add_argument("--as-of", type=to_date, help="for the analyses that have a report date")
@@ -184,6 +192,22 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     jobs.report_backfill(spark, _source(options), options.root, *months, **form)
 
 
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """List the exported outputs that no longer agree with the source, and perhaps restate them."""
+    form = {"fan_out": options.fan_out, "file_format": options.format}
+    exports = (options.root, options.first_month, options.last_month)
+    audit = jobs.audit_exports(
+        spark, _source(options), *exports, restate_to=options.restate_to, **form
+    )
+    _deliver(audit.where("status != 'current'"), options)
+
+
+def _lookup(spark: SparkSession, options: Namespace) -> None:
+    """Give the report rows of some people, each on a date of their own."""
+    requests = spark.read.parquet(options.requests)
+    _deliver(report_for_people(spark, _source(options), requests), options)
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run an analysis."""
     analysis = ANALYSES[options.analysis]

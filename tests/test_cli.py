@@ -10,7 +10,7 @@ from musterbook import cli
 from musterbook.storage import StoredTable
 from tests.extracts import write_extract
 from tests.seven_people import TABLES
-from tests.support import day, rows_of
+from tests.support import day, frame, rows_of
 
 
 @pytest.fixture
@@ -32,6 +32,24 @@ def test_an_analysis_is_written_to_a_new_folder(spark, source, tmp_path):
     assert rows_of(spark.read.parquet(output)) == [(1, day("2023-05-01")), (7, day("2022-03-31"))]
 
 
+def test_an_audit_lists_and_restates_a_month_that_was_left_out(spark, source, tmp_path):
+    reports, corrections, listed = (str(tmp_path / name) for name in ("sent", "corrected", "list"))
+    cli.main(["report", reports, *source])
+    targets = ["--restate-to", corrections, "--output", listed]
+    cli.main(["audit", reports, "--first-month", "2022-02-01", *targets, *source])
+    outputs = rows_of(spark.read.parquet(listed), "as_of", "status")
+    assert outputs == [(day("2022-02-28"), "missing")] * 2
+    assert {path.name for path in tmp_path.glob("corrected/*")} == {"February-2022", "audit"}
+
+
+def test_people_are_looked_up_on_their_own_dates(spark, source, tmp_path, capsys):
+    requests = str(tmp_path / "requests")
+    frame(spark, "ofndr_num bigint, as_of date", [(2, "2022-04-01")]).write.parquet(requests)
+    cli.main(["lookup", requests, *source])
+    shown = capsys.readouterr().out
+    assert "Palmer CC" in shown and "Anchorage Jail" not in shown
+
+
 def test_own_sql_is_shown(source, capsys):
     statement = "SELECT body_loc_desc FROM body_loc_cd WHERE loc_typ_cd = :kind"
     cli.main(["sql", statement, "--value", "kind", "P", *source])
