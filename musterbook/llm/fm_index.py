@@ -9,28 +9,38 @@ from __future__ import annotations
 
 import numpy as np
 
-from musterbook.llm.succinct import PrefixIntervals, WaveletTree
+from musterbook.llm.succinct import PrefixIntervals, RankedBits, WaveletTree
 from musterbook.llm.texts import offsets_of
 
 
 class FMIndex:
-    """An index of one or more texts of non-negative symbols. No match joins two of them."""
+    """An index of one or more texts of non-negative symbols. No match joins two of them.
 
-    def __init__(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
+    Texts that are marked as ``doubled`` count twice, though they are stored once.
+    """
+
+    def __init__(
+        self, symbols: np.ndarray, offsets: np.ndarray, doubled: np.ndarray | bool = False
+    ) -> None:
         closed = np.insert(symbols.astype(np.int32) + 1, offsets[1:], 0)
         order, common = _sorted_suffixes(closed)
+        marks = np.repeat(np.broadcast_to(doubled, len(offsets) - 1), np.diff(offsets) + 1)
+        self._doubled = RankedBits.of(marks.take(order))
         self.transform = WaveletTree(closed.take(order - 1))
         self._smaller = offsets_of(np.bincount(closed))
         self._intervals = PrefixIntervals(common.astype(np.min_scalar_type(-1 - common.max())))
 
     def matching_statistics(
-        self, symbols: np.ndarray, offsets: np.ndarray, min_count: int = 1
+        self, symbols: np.ndarray, offsets: np.ndarray, min_count: int = 1, min_length: int = 0
     ) -> np.ndarray:
         """At each position of some texts, how many symbols from there on are in the index.
 
         They must occur ``min_count`` times; ask for two if the texts themselves are indexed. All
         texts advance together from their ends. Each step either extends a match to the left by
         backward search, or gives up just enough of its right end to get more occurrences.
+
+        Lengths under ``min_length`` are given as 0, so a text is left as soon as its match couldn't
+        get that long even by reaching the text's start.
         """
         lengths = np.zeros(len(symbols), np.int32)
         filled = np.flatnonzero(np.diff(offsets))
@@ -39,14 +49,15 @@ class FMIndex:
         bounds = np.repeat([[0], [self._smaller[-1]]], len(at), axis=1)
         while len(at):
             extended = self._prepend(symbols.take(at) + 1, bounds)
-            found = extended[1] - extended[0] >= min_count
+            occurrences = extended + self._doubled.rank(extended)
+            found = occurrences[1] - occurrences[0] >= min_count
             stuck = ~found & (matched > 0)
             bounds = np.where(found, extended, bounds)
             matched += found
-            lengths[at] = matched
+            lengths[at] = matched * (found & (matched >= min_length))
             bounds[:, stuck], matched[stuck] = self._shorten(bounds[:, stuck])
             at = at - ~stuck
-            going = at >= first
+            going = (at >= first) & (matched + at - first + 1 >= min_length)
             first, at, matched, bounds = first[going], at[going], matched[going], bounds[:, going]
         return lengths
 

@@ -69,7 +69,7 @@ def find_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
-    """All rows and columns of ``docs``, whatever their names, with repeated words cut from ``text``.
+    """All rows and columns of ``docs``, whatever their names, with repeats cut from ``text``.
 
     The words are those of ``find_repeated_words``. Each run goes from its first word through its
     last, and all other bytes stay, so lines and indentation survive and no two words are joined.
@@ -124,15 +124,13 @@ class WordMatcher:
                 yield passages.append_column("seed", seeds[kept].view(np.int64))
 
     def repeated(self, passages: pa.RecordBatch) -> Stretches:
-        """Index the passages and stream them past that index. Two copies of each are enough."""
+        """Index the distinct passages, those with copies as doubled, and stream them past it."""
         firsts, numbers, copies = first_copies(passages["text"])
         texts = Texts.of(passages["text"].take(firsts))
         words = texts.words()
         symbols = texts.cut(words).dictionary_encode().indices.to_numpy()
-        indexed = np.repeat(np.arange(len(texts)), np.minimum(copies, 2))
-        sizes = np.diff(words.offsets)[indexed]
-        index = FMIndex(symbols[ranges(words.offsets[indexed], sizes)], offsets_of(sizes))
-        lengths = index.matching_statistics(symbols, words.offsets, min_count=2)
+        index = FMIndex(symbols, words.offsets, doubled=copies > 1)
+        lengths = index.matching_statistics(symbols, words.offsets, 2, min_length=self.window)
 
         maximal = lengths >= np.append(0, lengths[:-1])
         starts = np.flatnonzero((lengths >= self.window) & maximal)

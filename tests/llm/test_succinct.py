@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -73,6 +74,17 @@ def test_matching_statistics_are_the_longest_matches(indexed, streamed, min_coun
     assert found.tolist() == [longest(text[n:]) for text in streamed for n in range(len(text))]
 
 
+@pytest.mark.parametrize("min_length", [0, 1, 4, 9])
+@pytest.mark.parametrize("min_count", [1, 2, 3])
+def test_doubled_texts_count_twice_and_short_matches_are_left_out(min_count, min_length):
+    random = np.random.default_rng(min_length)
+    texts = [random.integers(3, size=random.integers(25)).tolist() for _ in range(60)]
+    doubled = np.arange(len(texts)) % 4 == 0
+    every = FMIndex(*flat(texts + texts[::4])).matching_statistics(*flat(texts), min_count)
+    found = FMIndex(*flat(texts), doubled).matching_statistics(*flat(texts), min_count, min_length)
+    assert found.tolist() == np.where(every >= min_length, every, 0).tolist()
+
+
 @unhurried
 @given(KEYS, KEYS)
 def test_the_perfect_hash_is_minimal_and_knows_its_own_keys(keys, others):
