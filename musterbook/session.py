@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,6 +37,9 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# A task can sort and group this many narrow rows in memory, even after multiplying them a bit.
+ROWS_PER_TASK = 300_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,6 +56,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(*tables: DataFrame) -> int:
+    """Count the rows of these tables, and give enough partitions that tasks don't grow with them.
+
+    Spark sizes a partition by its compressed bytes and never exceeds the session's number of them.
+    Rows of ids and dates take many times those bytes in a sort or a hash table.
+    """
+    spark = tables[0].sparkSession
+    rows = reduce(DataFrame.union, (table.select() for table in tables)).count()
+    at_least = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(rows / ROWS_PER_TASK), at_least)
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give the shuffles of the actions in a block this many partitions."""
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

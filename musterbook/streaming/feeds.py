@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from musterbook.operators import roughly_restrict
+from musterbook.session import partitions_for, shuffling_into
 from musterbook.sources import declared_schema
-from musterbook.storage import StoredTable, files
+from musterbook.storage import Scratch, StoredTable, files
 
 
 def read_feed(
@@ -23,20 +25,37 @@ def read_feed(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def count_copies(feed: DataFrame) -> DataFrame:
-    """A stream of each batch's distinct rows, with their ``copies`` so far and whether ``is_new``.
+def count_copies(batch: DataFrame, earlier: DataFrame, scratch: Scratch) -> DataFrame:
+    """A table of a batch's distinct rows, with their ``copies`` and whether each ``is_new``.
 
-    Unlike ``dropDuplicates``, an aggregation combines the copies of a row before the shuffle. A
-    row is new while all its copies carry the time stamp of one batch.
+    A row is new unless it is among the ``earlier`` ones. Where these have ``copies`` too, the two
+    numbers are added up. Earlier rows come from a stored table and not from streaming state, which
+    would hold every row for ever in a fixed number of tasks. Copies are combined before the
+    shuffle, and a small batch shuffles few earlier rows besides its own repeats.
     """
-    return (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*feed.columns)
+    columns = batch.columns
+    arrived = batch.withColumns({"copies": F.lit(1), "arrived": F.lit(True)})
+    known = roughly_restrict(earlier, batch, columns).withColumn("arrived", F.lit(False))
+    counted = (
+        arrived.unionByName(known, allowMissingColumns=True)
+        .groupBy(*columns)
         .agg(
-            F.count("*").alias("copies"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.sum("copies").alias("copies"),
+            F.bool_and("arrived").alias("is_new"),
+            F.bool_or("arrived").alias("arrived"),
         )
     )
+    with shuffling_into(batch.sparkSession, partitions_for(batch, earlier)):
+        return scratch.table(counted.where("arrived").drop("arrived"))
+
+
+def checkpoint_of(table: StoredTable, *companions: StoredTable) -> str:
+    """Where the job of ``table`` notes its batches; the tables' progress means nothing without."""
+    checkpoint = f"{table.path}/checkpoint"
+    for kept in (table, *companions):
+        if kept.progress is not None and not files.exists(table.spark, checkpoint):
+            raise RuntimeError(f"{kept.path} has rows but no checkpoint; rebuild it in a new place")
+    return checkpoint
 
 
 def keep_current(
@@ -51,9 +70,7 @@ def keep_current(
     delivers again after a stop is recognised by that. The query runs at the interval ``every``,
     such as ``"5 minutes"``; without one it takes what has arrived and ends.
     """
-    checkpoint = f"{table.path}/checkpoint"
-    if table.progress is not None and not files.exists(updates.sparkSession, checkpoint):
-        raise RuntimeError(f"{table.path} has rows but no checkpoint; rebuild it in a new place")
+    checkpoint = checkpoint_of(table)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if table.has_reached(batch_id):

@@ -17,8 +17,8 @@ from musterbook.functions import date_literal, first_that_applies, latest_first
 from musterbook.operators import covered_spans, first_per_key, flag_exists, span_edges
 from musterbook.plans.history import LOCATION, facilities, of_people
 from musterbook.sources import PERSON, Source, open_records
-from musterbook.storage import StoredTable
-from musterbook.streaming.feeds import count_copies, keep_current
+from musterbook.storage import Scratch, StoredTable
+from musterbook.streaming.feeds import checkpoint_of, count_copies, keep_current
 
 CENSUS_SCHEMA = (
     StructType()
@@ -49,17 +49,19 @@ def ingest_stays(
         }
     )
     listed = flag_exists(feed, locations, [LOCATION], "listed")
-    judged = count_copies(listed.select(*feed.columns, reason.alias("reason")))
+    judged = listed.select(*feed.columns, reason.alias("reason"))
     table = StoredTable(spark, path, feed.schema)
-    quarantine = StoredTable(spark, quarantine_path, judged.drop("is_new").schema, feed.columns)
+    with_copies = StructType([*judged.schema]).add("copies", LongType())
+    quarantine = StoredTable(spark, quarantine_path, with_copies, feed.columns)
+    checkpoint_of(table, quarantine)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            quarantine.upsert(batch.where(F.col("reason").isNotNull()))
-            table.append(batch.where(F.col("reason").isNull() & F.col("is_new")), batch_id)
-        finally:
-            batch.unpersist()
+        earlier = table.read().unionByName(quarantine.read(), allowMissingColumns=True)
+        with Scratch(spark) as scratch:
+            counted = count_copies(batch, earlier, scratch)
+            if not quarantine.has_reached(batch_id):
+                quarantine.upsert(counted.where(F.col("reason").isNotNull()), batch_id)
+            table.append(counted.where(F.col("reason").isNull() & F.col("is_new")), batch_id)
 
     return keep_current(judged, table, apply, every)
 
@@ -71,19 +73,28 @@ def track_facility_census(
 
     ``source`` supplies the location codes. Moves of all days are stored, planned ones too, so the
     job can run for any length of time; ``read_census`` shows those that have happened. The table
-    has at most a row per facility and day, so every batch rewrites it.
+    has at most a row per facility and day, so every batch rewrites it. The distinct stays are
+    logged beside it, to tell repeats.
     """
     spark = feed.sparkSession
     records = open_records(spark, source)
     stays = of_people(feed).join(facilities(records), LOCATION, "left_semi")
     table = StoredTable(spark, path, CENSUS_SCHEMA)
+    with_batch = StructType([*stays.schema]).add("batch_id", LongType())
+    log = StoredTable(spark, f"{path}/received", with_batch)
+    checkpoint_of(table, log)
     step = F.col("step")
     census = F.sum(F.col("arrivals") - F.col("departures")).over(
         Window.partitionBy(LOCATION).orderBy("day")
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spans = covered_spans(batch.where("is_new"), "assgn_dt", "end_dt", date.max)
+        if not log.has_reached(batch_id):
+            with Scratch(spark) as scratch:
+                new = count_copies(batch, log.read(), scratch).where("is_new")
+                log.append(new.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        logged = log.read().where(F.col("batch_id") == batch_id)
+        spans = covered_spans(logged, "assgn_dt", "end_dt", date.max)
         moves = span_edges(spans, [LOCATION]).select(
             LOCATION, "day", (step > 0).cast("long"), (step < 0).cast("long")
         )
@@ -96,7 +107,7 @@ def track_facility_census(
         )
         table.overwrite(totals.withColumn("census", census), batch_id)
 
-    return keep_current(count_copies(stays), table, apply, every)
+    return keep_current(stays, table, apply, every)
 
 
 def read_census(spark: SparkSession, path: str, today: DateLike) -> DataFrame:

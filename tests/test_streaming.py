@@ -81,6 +81,28 @@ def test_ingest_appends_each_valid_record_once(spark, locations, path):
     ]
 
 
+def test_repeats_are_told_without_keeping_rows_in_streaming_state(spark, locations, path):
+    source, census = records_of(spark, LOCATIONS), f"{path}-census"
+    for people in (range(30), range(20, 50)):
+        locations.deliver(*((person, 1, march(1), None) for person in people))
+        for query in (
+            streaming.ingest_stays(locations.stream, source, path, f"{path}-rejected"),
+            streaming.track_facility_census(locations.stream, source, census),
+        ):
+            query.awaitTermination()
+            assert query.lastProgress.stateOperators == []
+    assert rows_of(StoredTable(spark, path).read()) == [(n, 1, march(1), None) for n in range(50)]
+    assert rows_of(streaming.read_census(spark, census, march(2))) == [(1, march(1), 50, 0, 50)]
+
+
+def test_a_new_table_cannot_take_over_the_quarantine_of_another(spark, locations, path):
+    source, rejected = records_of(spark, LOCATIONS), f"{path}-rejected"
+    locations.deliver((None, 1))
+    streaming.ingest_stays(locations.stream, source, path, rejected).awaitTermination()
+    with pytest.raises(RuntimeError, match="rejected has rows but no checkpoint"):
+        streaming.ingest_stays(locations.stream, source, f"{path}-new", rejected)
+
+
 def test_a_late_stay_corrects_the_census_of_past_days(spark, locations, path):
     def start():
         return streaming.track_facility_census(locations.stream, records_of(spark, LOCATIONS), path)
