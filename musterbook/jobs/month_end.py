@@ -99,8 +99,9 @@ def report_backfill(
     days = report_dates(records, first_month, last_month)
     root = root or fresh_folder(spark, "reports")
     form = {"fan_out": fan_out, "labels": labels, "file_format": file_format}
+    one_pass = len(days) <= months_per_run
     with Scratch(spark) as scratch:
-        form["dossiers"] = cache(lambda: shared_dossiers(spark, records, scratch, days))
+        form["dossiers"] = cache(lambda: shared_dossiers(spark, records, scratch, days, one_pass))
         while done := export_missing(spark, records, root, days, at_most=months_per_run, **form):
             log.info("exported the reports of %s to %s", ", ".join(map(str, done)), root)
     return reduce(DataFrame.union, (read_date(spark, root, day, file_format) for day in days))

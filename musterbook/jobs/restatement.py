@@ -70,7 +70,7 @@ def audit_exports(
     complete = [day for day in days if is_exported(spark, root, day, file_format, form)]
     exported = [read_date(spark, root, day, file_format) for day in complete]
     with Scratch(spark) as scratch:
-        dossiers = shared_dossiers(spark, records, scratch, days)
+        dossiers = shared_dossiers(spark, records, scratch, days, one_pass=True)
         reports = report_on(dossiers, days, records.today, fan_out, labels)
         now = scratch.table(reports.dropna(subset=FACILITY_COLUMN), partition_by=AS_OF)
         audit = materialize(_differences(exported, now))

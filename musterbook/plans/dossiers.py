@@ -12,7 +12,7 @@ Stored in the same buckets, the two give the report of any date without shufflin
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
@@ -29,7 +29,7 @@ from musterbook.operators import (
 from musterbook.plans import attributes
 from musterbook.plans.history import LOCATION, daily_filings, facilities, of_people
 from musterbook.plans.rosters import birth_date_candidates
-from musterbook.session import run_concurrently, shuffle_partitions
+from musterbook.session import partitions_for, run_concurrently, shuffle_partitions
 from musterbook.sources import INTERVAL_TABLES, PERSON, SCHEMAS, Landed, Records, open_records
 from musterbook.storage import BucketedFolder, Scratch, files
 
@@ -57,11 +57,13 @@ class Dossiers:
 
     ``bucketed_spans`` lie in the buckets of the facts, and nobody has very many there.
     ``loose_spans`` may lie anywhere, in any number. A part that is known to be empty is ``None``.
+    Dossiers that serve many dates come with the ``facilities``, so that each is labelled just once.
     """
 
     facts: DataFrame
     bucketed_spans: DataFrame | None
     loose_spans: DataFrame | None
+    facilities: DataFrame | None = None
 
     def with_spans(self, bucketed: _Step, loose: _Step) -> Dossiers:
         """The same facts, with each part of the spans passed through its own step."""
@@ -69,6 +71,7 @@ class Dossiers:
             self.facts,
             None if self.bucketed_spans is None else bucketed(self.bucketed_spans),
             None if self.loose_spans is None else loose(self.loose_spans),
+            self.facilities,
         )
 
 
@@ -89,15 +92,26 @@ def open_dossiers(
 
 
 def shared_dossiers(
-    spark: SparkSession, records: Records, scratch: Scratch, dates: Sequence[date]
+    spark: SparkSession,
+    records: Records,
+    scratch: Scratch,
+    dates: Sequence[date],
+    one_pass: bool = False,
 ) -> Dossiers:
     """Dossiers that the reports of all these dates can share without shuffling them again.
 
-    Unless the records come with stored ones, what these dates need is written to ``scratch``.
+    Unless the records come with stored ones, what these dates need is written to ``scratch``. If
+    all reports come from ``one_pass``, the buckets go straight into it instead of into files.
     """
-    view = open_dossiers(spark, records, dates)
+    view = replace(open_dossiers(spark, records, dates), facilities=facilities(records))
     if view.bucketed_spans is not None:
         return view
+    if one_pass:
+        spans = scratch.table(view.loose_spans)
+        ordinary, crowded = _split_off_crowded(spans, scratch.table)
+        buckets = partitions_for(spans)
+        facts = person_facts(records, spans.where(F.col("kind") == STAY), buckets)
+        return Dossiers(facts, ordinary.repartition(buckets, PERSON), crowded, view.facilities)
     write = partial(scratch.sorted_table, key=PERSON, buckets=_default_buckets(spark))
 
     def write_spans() -> tuple[DataFrame, DataFrame | None]:
@@ -105,7 +119,7 @@ def shared_dossiers(
         return write(ordinary), crowded
 
     facts, spans = _side_by_side(spark, lambda: write(view.facts), write_spans)
-    return Dossiers(facts, *spans)
+    return Dossiers(facts, *spans, view.facilities)
 
 
 def store_dossiers(spark: SparkSession, root: str, buckets: int | None = None) -> None:
@@ -161,12 +175,14 @@ def outdated_dossier_folders(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{_FOLDER}/data/{name}" for name in sorted(names)]
 
 
-def person_facts(records: Records, needed: DataFrame | None = None) -> DataFrame:
+def person_facts(
+    records: Records, needed: DataFrame | None = None, buckets: int | None = None
+) -> DataFrame:
     """One row for each person who has the person record and birth record that a report requires.
 
     One shuffle gathers what would take five joins. ``codes`` has the distinct pairs of race and
     sex, and ``filings`` one entry per day, so codes and calendar bound their size. People who
-    aren't among those ``needed`` may be left out.
+    aren't among those ``needed`` may be left out. ``buckets`` fixes that shuffle's partitions.
     """
     birth = F.struct(~F.col("preferred").eqNullSafe(True), "name_id", "dob")
     parts = [
@@ -180,6 +196,8 @@ def person_facts(records: Records, needed: DataFrame | None = None) -> DataFrame
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     if needed is not None:
         rows = roughly_restrict(rows, needed, [PERSON], _FILTER_SLOTS)
+    if buckets is not None:
+        rows = rows.repartition(buckets, PERSON)
     return (
         rows.groupBy(PERSON)
         .agg(
@@ -225,10 +243,14 @@ def person_history(records: Records) -> DataFrame:
 
 
 def _set_apart(scratch: Scratch, spans: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``_split_off_crowded`` for spans that are computed only once."""
+    return _split_off_crowded(scratch.table(spans), scratch.table)
+
+
+def _split_off_crowded(spans: DataFrame, keep: _Step) -> tuple[DataFrame, DataFrame | None]:
     """The spans of ordinary people, and those of people with too many, if there are any."""
-    spans = scratch.table(spans)
     counts = count_per_key(spans, [PERSON], "spans")
-    crowded = scratch.table(counts.where(F.col("spans") > MAX_SPANS_TOGETHER))
+    crowded = keep(counts.where(F.col("spans") > MAX_SPANS_TOGETHER))
     if crowded.isEmpty():
         return spans, None
     return spans.join(crowded, PERSON, "left_anti"), spans.join(crowded, PERSON, "left_semi")

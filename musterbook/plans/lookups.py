@@ -14,19 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions import date_literal
-from musterbook.operators import (
-    AS_OF,
-    START,
-    STOP,
-    active_between,
-    close_intervals,
-    join_within,
-    repeat_rows,
-)
+from musterbook.operators import AS_OF, START, STOP, join_within, repeat_rows
 from musterbook.plans.codes import STANDARD_LABELS, Labels
 from musterbook.plans.dossiers import open_dossiers
 from musterbook.plans.movements import is_ongoing, spells
-from musterbook.plans.report import counted_report
+from musterbook.plans.report import counted_report, spans_between
 from musterbook.sources import PERSON, Source, open_records
 from musterbook.storage import materialize
 
@@ -56,10 +48,11 @@ def report_for_people(
     wanted = materialize(requests.select(AS_OF, F.col(PERSON).cast("long")).dropna().distinct())
     period = [day or records.today for day in wanted.agg(F.min(AS_OF), F.max(AS_OF)).first()]
     dossiers = open_dossiers(spark, records, period, wanted).with_spans(
-        bucketed=partial(_by_person, wanted, *period, records.today),
+        bucketed=partial(spans_between, *period, records.today),
         loose=partial(_by_person_and_block, wanted, *period, records.today),
     )
-    return repeat_rows(counted_report(dossiers, fan_out, labels), "copies")
+    counted = counted_report(dossiers, lambda people: people.join(wanted, PERSON), fan_out, labels)
+    return repeat_rows(counted, "copies")
 
 
 def discharge_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,25 +67,15 @@ def discharge_report(spark: SparkSession, source: Source) -> DataFrame:
     return report_for_people(spark, records, ended.select(PERSON, F.date_sub(STOP, 1).alias(AS_OF)))
 
 
-def _by_person(
-    wanted: DataFrame, first: date, last: date, today: date, spans: DataFrame
-) -> DataFrame:
-    """The spans in force for each request, where nobody has too many spans for one task."""
-    possible = spans.where(active_between(START, "end", first, last, today))
-    in_force = (F.col(START) <= F.col(AS_OF)) & (F.col(AS_OF) < F.col("end"))
-    return close_intervals(possible, "end", today).join(wanted, PERSON).where(in_force)
-
-
 def _by_person_and_block(
     wanted: DataFrame, first: date, last: date, today: date, spans: DataFrame
 ) -> DataFrame:
-    """The same for any number of spans. They are cut to the period, so a far end adds no blocks."""
-    possible = spans.where(active_between(START, "end", first, last, today))
+    """The spans in force for each request, cut to the period so that a far end adds no blocks."""
     within = {
         "recorded_start": F.col(START),
         START: F.greatest(START, date_literal(first)),
         STOP: F.least("end", F.date_add(date_literal(last), 1)),
     }
-    cut = close_intervals(possible, "end", today).withColumns(within)
+    cut = spans_between(first, last, today, spans).withColumns(within)
     in_force = join_within(wanted, cut.where(F.col(START) < F.col(STOP)), [PERSON], AS_OF)
     return in_force.drop(START, STOP).withColumnRenamed("recorded_start", START)

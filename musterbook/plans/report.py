@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -12,7 +12,15 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from musterbook.dates import DateLike
 from musterbook.functions import flag_label
-from musterbook.operators import AS_OF, active_on, join_salted, repeat_rows
+from musterbook.operators import (
+    AS_OF,
+    active_between,
+    active_on,
+    close_intervals,
+    for_each_date,
+    join_salted,
+    repeat_rows,
+)
 from musterbook.plans.codes import STANDARD_LABELS, Labels
 from musterbook.plans.dossiers import (
     BED,
@@ -51,12 +59,25 @@ REPORT_SCHEMA = (
     .add("employed", StringType())
 )
 
+# At most this many facility names are labelled ahead; any others are labelled row by row.
+MAX_READY_LABELS = 500
+
+# Each kind of span, with the name of its list and what the report takes from it.
+_LISTS = {
+    STAY: ("stays", f"struct(text AS {FACILITY_COLUMN}, start AS assgn_dt)"),
+    STATUS: ("statuses", "struct(text AS lgl_stat_cd)"),
+    SEGREGATION: ("segregation", "struct(text AS ad_seg, since)"),
+    LEVEL: ("levels", "struct(text AS custody_level)"),
+    BED: ("beds", "struct(text AS bed_assign, copies AS bed_copies)"),
+    JOB: ("jobs", "true"),
+}
+
 # Walks through a person's arrivals and days of filings in order. A filing counts once for each stay
 # that had begun by its date, up to a limit.
 _WRITEUPS = """aggregate(
     sort_array(concat(
         transform(stays, stay -> struct(stay.assgn_dt AS filing_dt, 0L AS filings)),
-        filter(filings, filed -> filed.filing_dt <= as_of)
+        filings
     )),
     struct(0 AS begun, 0L AS total, 0L AS monthly),
     (so_far, day) -> struct(
@@ -121,11 +142,23 @@ def report_on(
 ) -> DataFrame:
     """The ``counted_report`` for each of the dates, from one pass over the dossiers."""
     in_force = partial(active_on, start="start", end="end", dates=dates, today=today)
-    return counted_report(dossiers.with_spans(in_force, in_force), fan_out, labels)
+    narrowed = dossiers.with_spans(partial(spans_between, min(dates), max(dates), today), in_force)
+    return counted_report(narrowed, partial(for_each_date, dates=dates), fan_out, labels)
+
 
+def spans_between(first: date, last: date, today: date, spans: DataFrame) -> DataFrame:
+    """The spans that may be in force from ``first`` through ``last``; open ones end ``today``."""
+    possible = spans.where(active_between("start", "end", first, last, today))
+    return close_intervals(possible, "end", today)
 
-def counted_report(dossiers: Dossiers, fan_out: bool, labels: Labels) -> DataFrame:
-    """The report from dossiers that list each span once per ``as_of`` on which it is in force.
+
+def counted_report(
+    dossiers: Dossiers, dated: Callable[[DataFrame], DataFrame], fan_out: bool, labels: Labels
+) -> DataFrame:
+    """The report for the dates that ``dated`` adds, as ``as_of``, to a table of people.
+
+    Bucketed spans must have an end; they are gathered once per person, whatever the number of
+    dates. Loose spans must be listed once per ``as_of`` on which they are in force.
 
     Equal rows are one row with a number of ``copies``. Codes and the calendar bound all that is
     gathered for one person, except their beds. Where nothing else bounds these, they stay rows of
@@ -133,7 +166,8 @@ def counted_report(dossiers: Dossiers, fan_out: bool, labels: Labels) -> DataFra
     """
     parts = []
     if dossiers.bucketed_spans is not None:
-        people = _combinations(dossiers.bucketed_spans, dossiers.facts, fan_out)
+        histories = _histories(dossiers.bucketed_spans).join(dossiers.facts, PERSON)
+        people = _combinations(_held_by_history(dated(histories)), fan_out)
         parts.append(people.select("*", F.inline_outer("beds")))
     if dossiers.loose_spans is not None:
         active = dossiers.loose_spans
@@ -142,11 +176,11 @@ def counted_report(dossiers: Dossiers, fan_out: bool, labels: Labels) -> DataFra
             .groupBy(*PERSON_ON_DATE, F.col("text").alias("bed_assign"))
             .agg(F.sum("copies").alias("bed_copies"))
         )
-        people = _combinations(active, dossiers.facts, fan_out)
+        people = _combinations(_held(active).join(dossiers.facts, PERSON), fan_out)
         parts.append(join_salted(people, beds, PERSON_ON_DATE, "left"))
     finished = with_labels(reduce(DataFrame.unionByName, parts), labels).withColumns(
         {
-            FACILITY_COLUMN: labels.facility(F.col(FACILITY_COLUMN)),
+            FACILITY_COLUMN: _facility_label(dossiers.facilities, labels),
             "ad_seg": F.coalesce("ad_seg", F.lit("")),
             "furlough_date": F.when(F.col("last_furlough") > F.col(AS_OF), F.col("last_furlough")),
             "employed": flag_label(F.col("employed")),
@@ -156,42 +190,83 @@ def counted_report(dossiers: Dossiers, fan_out: bool, labels: Labels) -> DataFra
     return finished.select(AS_OF, *REPORT_SCHEMA.names, "copies")
 
 
-def _combinations(active: DataFrame, facts: DataFrame, fan_out: bool) -> DataFrame:
+def _facility_label(facilities: DataFrame | None, labels: Labels) -> Column:
+    """Trimming, matching and capitalising a name costs far more than looking its label up."""
+    name = F.col(FACILITY_COLUMN)
+    label = labels.facility(name)
+    if facilities is None:
+        return label
+    ready = dict(facilities.where(name.isNotNull()).select(name, label).take(MAX_READY_LABELS))
+    if not ready:
+        return label
+    by_name = F.map_from_arrays(F.lit(list(ready)), F.lit(list(ready.values())))
+    return F.coalesce(F.try_element_at(by_name, name), label)
+
+
+def _combinations(held: DataFrame, fan_out: bool) -> DataFrame:
     """Each held person once per combination of their records, beds aside."""
     latest_types = "filter(segregation, type -> type.since <=> latest_since)"
+    since_arrival = "filter(filings, filed -> filed.filing_dt <= as_of AND filed.filing_dt >= came)"
+    walked = _WRITEUPS.format(limit="size(stays)" if fan_out else 1)
     optional = ("statuses", "segregation", "levels")
     per_stay = " * ".join(["n_beds * size(codes)", *(f"greatest(size({n}), 1)" for n in optional)])
     people = (
-        _held(active)
-        .join(facts, PERSON)
-        .withColumn("segregation", F.expr(latest_types))
+        held.withColumn("segregation", F.expr(latest_types))
+        .withColumn("came", F.array_min("stays.assgn_dt"))
+        .withColumn("filings", F.expr(since_arrival))
         .selectExpr(
             "*",
             f"{per_stay if fan_out else 1} AS weight",
-            f"{_WRITEUPS.format(limit='size(stays)' if fan_out else 1)} AS counted",
+            f"if(size(filings) > 0, {walked}, NULL) AS counted",
         )
     )
     return people.selectExpr(
         "*",
-        "weight * counted.total AS writeups",
-        "weight * counted.monthly AS writeups_month",
+        "weight * coalesce(counted.total, 0) AS writeups",
+        "weight * coalesce(counted.monthly, 0) AS writeups_month",
         f"{'weight * size(stays)' if fan_out else 1} AS copies",
     ).select("*", F.inline("stays"), F.inline("codes"), *map(F.inline_outer, optional))
 
 
+def _histories(spans: DataFrame) -> DataFrame:
+    """One row per person with a stay, with a list of their spans of each kind."""
+    lists = [
+        f"collect_list(if(kind = '{kind}', struct(start, end, {value} AS value), NULL)) AS {name}"
+        for kind, (name, value) in _LISTS.items()
+    ]
+    return spans.groupBy(PERSON).agg(*map(F.expr, lists)).where("size(stays) > 0")
+
+
+def _held_by_history(histories: DataFrame) -> DataFrame:
+    """The rows of ``_held``, from ``_histories`` that have an ``as_of`` each."""
+    in_force = "span -> span.start <= as_of AND as_of < span.end"
+    current = {
+        name: F.expr(f"array_distinct(filter({name}, {in_force}).value)")
+        for name in ("stays", "statuses", "segregation", "levels")
+    }
+    current["beds"] = F.expr(f"filter(beds, {in_force}).value")
+    summaries = {
+        "latest_since": F.array_max("segregation.since"),
+        "n_beds": F.expr("greatest(aggregate(beds, 0L, (n, bed) -> n + bed.bed_copies), 1)"),
+        "employed": F.expr(f"exists(jobs, {in_force})"),
+    }
+    held = histories.where(f"exists(stays, {in_force})")
+    return held.withColumns(current).withColumns(summaries).drop("jobs")
+
+
 def _held(active: DataFrame) -> DataFrame:
     """One row per date and person held, with their distinct spans of each kind."""
 
-    def of_kind(kind: str, value: str) -> Column:
-        return F.expr(f"if(kind = '{kind}', {value}, NULL)")
+    def of_kind(kind: str, value: str | None = None) -> Column:
+        return F.expr(f"if(kind = '{kind}', {value or _LISTS[kind][1]}, NULL)")
 
     gathered = {
-        "stays": F.collect_set(of_kind(STAY, f"(text AS {FACILITY_COLUMN}, start AS assgn_dt)")),
-        "statuses": F.collect_set(of_kind(STATUS, "struct(text AS lgl_stat_cd)")),
-        "segregation": F.collect_set(of_kind(SEGREGATION, "(text AS ad_seg, since)")),
+        "stays": F.collect_set(of_kind(STAY)),
+        "statuses": F.collect_set(of_kind(STATUS)),
+        "segregation": F.collect_set(of_kind(SEGREGATION)),
         "latest_since": F.max("since"),
-        "levels": F.collect_set(of_kind(LEVEL, "struct(text AS custody_level)")),
-        "beds": F.collect_list(of_kind(BED, "(text AS bed_assign, copies AS bed_copies)")),
+        "levels": F.collect_set(of_kind(LEVEL)),
+        "beds": F.collect_list(of_kind(BED)),
         "n_beds": F.coalesce(F.sum(of_kind(BED, "copies")), F.lit(1)),
         "employed": F.bool_or(F.col("kind") == JOB),
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -52,6 +53,18 @@ def test_only_outputs_that_differ_are_restated(spark, exports, tmp_path):
         jobs.report_backfill(spark, now, str(tmp_path), *MARCH, file_format="csv")
 
 
+def test_an_audit_gathers_each_person_once_for_all_months(spark, tmp_path, monkeypatch, capsys):
+    frame_type = type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda df: df.explain() or writer(df)))
+    audit = jobs.audit_exports(spark, records_of(spark, TABLES), str(tmp_path))
+    plans = capsys.readouterr().out
+    gathered_by = re.findall(r"ObjectHashAggregate\(keys=\[(.*?)\]", plans)
+    assert gathered_by and not any("as_of" in keys for keys in gathered_by)
+    assert "Bucketed: true" not in plans
+    assert rows_of(audit.where("as_of = '2022-03-31'"), "rows_now") == [(1,), (4,), (5,)]
+
+
 def test_a_half_written_month_is_missing(spark, tmp_path):
     records = records_of(spark, TABLES)
     with stopping_at("write_text", "March-2022", call=2):
