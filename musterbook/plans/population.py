@@ -35,6 +35,7 @@ from musterbook.plans.attributes import jobs_on, parole_dates, release_dates, se
 from musterbook.plans.codes import LEGAL_STATUS, STANDARD_LABELS
 from musterbook.plans.history import LOCATION, facilities, of_people, person_spans, stay_spans
 from musterbook.plans.rosters import only_reportable, residents_on
+from musterbook.session import partitions_for
 from musterbook.sources import HISTORY_START, PERSON, Records, Source, open_records
 
 STATUS_COLUMNS = {
@@ -251,8 +252,11 @@ def _by_legal_status(records: Records, spans: DataFrame, place: str) -> DataFram
 
     Both sides are cut into years and merged within them. That bounds each side of the join by the
     days of a year, spreads a busy person over tasks, and leaves both sides partitioned for it.
+    Each side is shuffled once, before its rows are multiplied or hashed, and a longer history makes
+    more tasks instead of larger ones.
     """
-    statuses = _status_timelines(records).toDF(
+    partitions = partitions_for(records["ofndr_loc_hist"], records["ofndr_lgl_stat"])
+    statuses = _status_timelines(records, partitions).toDF(
         "holder", "status_year", "status_start", "status_stop", "labels"
     )
     overlap = [
@@ -261,9 +265,9 @@ def _by_legal_status(records: Records, spans: DataFrame, place: str) -> DataFram
         F.col(START) < F.col("status_stop"),
         F.col("status_start") < F.col(STOP),
     ]
-    yearly = split_by_period(spans, "year", "year")
+    yearly = split_by_period(spans, "year", "year").repartition(partitions, PERSON, "year")
     return (
-        merge_spans(yearly, [PERSON, "year", place], partition_by=[PERSON, "year"])
+        merge_spans(yearly, [PERSON, "year", place])
         .join(statuses, overlap, "left")
         .select(
             PERSON,
@@ -277,9 +281,10 @@ def _by_legal_status(records: Records, spans: DataFrame, place: str) -> DataFram
     )
 
 
-def _status_timelines(records: Records) -> DataFrame:
+def _status_timelines(records: Records, partitions: int) -> DataFrame:
     """Each year in which a person has a status, cut into spans with the labels in force."""
     statuses = split_by_period(person_spans(records, "ofndr_lgl_stat"), "year", "year")
+    statuses = statuses.repartition(partitions, PERSON, "year")
     recorded = F.struct(START, STOP, LEGAL_STATUS.label(F.col("lgl_stat_cd")).alias("label"))
     whole_year = F.struct(
         F.col("year").alias(START), F.add_months("year", 12).alias(STOP), F.lit(None).alias("label")

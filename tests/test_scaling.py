@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook import operators, plans
+from musterbook import operators, plans, session
 from musterbook.operators import crowds
 from musterbook.sources import open_records
 from tests.extracts import write_extract
@@ -120,6 +120,24 @@ def test_no_shuffle_brings_all_rows_of_a_person_together(plan_of, name):
     assert not any(re.fullmatch(r"ofndr_num#\w+", keys) for keys in shuffle_keys)
 
 
+@pytest.mark.parametrize("people", [100, 300])
+def test_bed_days_take_more_tasks_as_the_history_grows(
+    spark, tmp_path, monkeypatch, capsys, people
+):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    tables = {
+        "body_loc_cd": [(1, "JAIL", "C")],
+        "ofndr_loc_hist": [(n, 1, "2020-12-20", "2021-02-10") for n in range(people)],
+        "ofndr_lgl_stat": [(n, "CX"[n % 2], "2021-01-15", None) for n in range(people)],
+    }
+    extract = write_extract(tmp_path, tables)
+    bed_days = plans.bed_days_by_legal_status(spark, extract)
+    bed_days.explain()
+    by_person = re.findall(r"hashpartitioning\(ofndr_num.*, (\d+)\)", capsys.readouterr().out)
+    assert by_person == [str(people // 10)] * 2
+    assert rows_of(bed_days) == defined_rows(extract, "bed_days_by_legal_status")
+
+
 def test_a_person_with_a_third_of_the_rows_is_spread_over_tasks(spark, sample_extract, tmp_path):
     records = open_records(spark, sample_extract)
     tables = {"body_loc_cd": rows_of(records["body_loc_cd"])}
