@@ -31,7 +31,7 @@ from musterbook.plans.history import LOCATION, daily_filings, facilities, of_peo
 from musterbook.plans.rosters import birth_date_candidates
 from musterbook.session import partitions_for, run_concurrently, shuffle_partitions
 from musterbook.sources import INTERVAL_TABLES, PERSON, SCHEMAS, Landed, Records, open_records
-from musterbook.storage import BucketedFolder, Scratch, files
+from musterbook.storage import BucketedFolder, Scratch, files, materialize
 
 # The kinds of spans, under the names of their source tables.
 STAY, STATUS, SEGREGATION = "ofndr_loc_hist", "ofndr_lgl_stat", "ad_seg"
@@ -81,14 +81,20 @@ def open_dossiers(
     """The stored dossiers of landed records if they are current, or else a view for these dates.
 
     The view spares itself the facts of most people who aren't ``needed``. By default, these are
-    the people without a location on any of the dates.
+    the people without a location on any of the dates. Named people are to be looked up on dates of
+    their own, so for them the view is dealt out by person, like stored dossiers.
     """
     if records.landed_in and (stored := stored_dossiers(spark, records.landed_in)):
         return stored
     period = min(dates), max(dates), records.today
     located = records[STAY].where(active_between(*INTERVAL_TABLES[STAY][1:], *period))
     spans = person_history(records).where(active_between("start", "end", *period))
-    return Dossiers(person_facts(records, located if needed is None else needed), None, spans)
+    if needed is None:
+        return Dossiers(person_facts(records, located), None, spans)
+    buckets = partitions_for(*(records[kind] for kind in INTERVAL_TABLES))
+    ordinary, crowded = _split_off_crowded(spans, materialize)
+    facts = person_facts(records, needed, buckets)
+    return Dossiers(facts, ordinary.repartition(buckets, PERSON), crowded, facilities(records))
 
 
 def shared_dossiers(

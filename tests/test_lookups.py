@@ -60,6 +60,28 @@ def test_landed_dossiers_stay_in_their_buckets_unless_a_person_is_crowded(
     assert "Union" in plan_of_lookup(landed)
 
 
+def test_an_extract_is_looked_up_with_one_shuffle_of_its_spans(spark, messy_extract, asked, capsys):
+    with settings(spark, {**LIKE_A_CLUSTER, "spark.sql.maxMetadataStringLength": "1000"}):
+        found = report_for_people(
+            spark, messy_extract, frame(spark, REQUEST, asked[0]), fan_out=True
+        )
+        found.explain()
+        assert rows_of(found) == asked[1]
+    plan = capsys.readouterr().out
+    assert plan.count("dio_ofndr_bed.parquet") == 1
+    assert "_block" not in plan and "_salt" not in plan
+
+
+def test_crowded_people_of_an_extract_get_the_same_rows(
+    spark, messy_extract, asked, monkeypatch, capsys
+):
+    monkeypatch.setattr(dossiers, "MAX_SPANS_TOGETHER", 20)
+    found = report_for_people(spark, messy_extract, frame(spark, REQUEST, asked[0]), fan_out=True)
+    found.explain()
+    assert "_block" in capsys.readouterr().out
+    assert rows_of(found) == asked[1]
+
+
 def test_a_transfer_day_belongs_to_the_new_facility(spark):
     days = ["2020-12-31", "2022-03-30", "2022-03-31", "2022-04-15"]
     requests = frame(spark, REQUEST, [(person, as_of) for person in (2, 4, 99) for as_of in days])
