@@ -17,6 +17,7 @@ from musterbook.functions import latest_first
 from musterbook.models.classifier import area_under_roc, fit_and_score, level_of
 from musterbook.operators import AS_OF, active_on, filter_dates, first_per_key
 from musterbook.plans.history import LOCATION, daily_filings, stays
+from musterbook.session import partitions_for
 from musterbook.sources import HISTORY_START, PERSON, Records, Source, open_records
 from musterbook.storage import materialize
 
@@ -47,9 +48,16 @@ def writeup_model(spark: SparkSession, source: Source, cutoff: DateLike | None =
 
 
 def held_cases(records: Records, days: Sequence[date]) -> DataFrame:
-    """One row per date and person held, with ``written_up`` and the ``FEATURES`` of that date."""
+    """One row per date and person held, with ``written_up`` and the ``FEATURES`` of that date.
+
+    Rows are dealt out before they are sorted or grouped, to as many tasks as the history needs.
+    """
+    partitions = partitions_for(records["ofndr_loc_hist"], records["dcpln_case"])
     current = active_on(stays(records), "assgn_dt", "end_dt", days, records.today).drop("end_dt")
+    # A single date is a constant, which Spark drops from grouping keys but not from a repartition.
+    current = current.repartition(partitions, *([AS_OF, PERSON] if len(days) > 1 else [PERSON]))
     held = first_per_key(current, [AS_OF, PERSON], [latest_first("assgn_dt"), LOCATION])
+    filed = daily_filings(records["dcpln_case"].repartition(partitions, PERSON, "filing_dt"))
     days_ago = F.datediff(AS_OF, "filing_dt")
     periods = {
         "recent_filings": days_ago.between(0, 89),
@@ -57,7 +65,8 @@ def held_cases(records: Records, days: Sequence[date]) -> DataFrame:
         "older_filings": days_ago >= 365,
     }
     return (
-        held.join(daily_filings(records["dcpln_case"]), PERSON, "left")
+        held.repartition(partitions, PERSON)
+        .join(filed.repartition(partitions, PERSON), PERSON, "left")
         .groupBy(*held.columns)
         .agg(
             (F.count_if(days_ago.between(-HORIZON.days, -1)) > 0).alias("written_up"),

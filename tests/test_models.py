@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook import models
+from musterbook import models, session
 from musterbook.dates import ONE_DAY
 from musterbook.models.classifier import area_under_roc, fit_and_score
+from musterbook.models.writeups import held_cases
 from musterbook.sources import declared_schema, open_records
-from tests.support import day, defined_rows, frame, rows_of
+from tests.support import LIKE_A_CLUSTER, day, defined_rows, frame, records_of, rows_of, settings
 
 
 @pytest.fixture(params=["sample_extract", "messy_extract"])
@@ -125,6 +127,24 @@ def test_writeups_are_predicted_from_what_is_known_on_the_cutoff(spark, sample_e
     assert [row[2] for row in blind] == pytest.approx([row[2] for row in rows], abs=1e-9)
 
 
+@pytest.mark.parametrize("people", [100, 300])
+def test_cases_take_more_tasks_as_the_history_grows(spark, monkeypatch, capsys, people):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 40)
+    stays = [(1, "2021-01-01"), (2, "2021-12-20")]
+    tables = {
+        "body_loc_cd": [(1, "JAIL", "C"), (2, "PRISON", "C")],
+        "ofndr_loc_hist": [(n, *stay) for n in range(people) for stay in stays],
+        "dcpln_case": [(n, filed) for n in range(people) for filed in ("2021-12-01", "2022-02-01")],
+    }
+    with settings(spark, LIKE_A_CLUSTER):
+        cases = held_cases(records_of(spark, tables), [day("2021-12-31")])
+        cases.explain()
+        found = rows_of(cases, "ofndr_num", "body_loc_cd", "recent_filings", "written_up")
+    by_person = re.findall(r"hashpartitioning\(.*ofndr_num.*, (\d+)\)", capsys.readouterr().out)
+    assert set(by_person) == {str(people // 10)}
+    assert found == [(n, 2, 0, True) for n in range(people)]
+
+
 @pytest.mark.parametrize("name", models.__all__)
 def test_empty_tables_give_no_rows(spark, empty_extract, name):
     assert getattr(models, name)(spark, empty_extract).isEmpty()
