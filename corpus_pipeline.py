@@ -3,6 +3,9 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return documents, with the columns that they were given, whatever their names. Each
 reads whole texts of any length, and gives no rows for no rows.
+
+Each stage first releases the memory that earlier work has freed, so that this doesn't add up when
+they run in one application, whether through ``run`` or one by one.
 """
 
 from __future__ import annotations
@@ -17,22 +20,26 @@ from musterbook.llm import (
     remove_repeats,
 )
 from musterbook.llm.queries import PASSAGE_WORDS, packed_pieces, read_corpus_table
+from musterbook.session import release_freed_memory
 from musterbook.storage import Scratch, materialize, shuffles_released
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules or the classifier reject, which includes null and empty texts."""
+    release_freed_memory(spark)
     model = fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(model.assess("text")["kept"])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that fit none of the languages in ``lang``; a null ``lang`` is no reason to."""
+    release_freed_memory(spark)
     return docs.where(~fit_language_identifier(docs).identify("text")["rejected"])
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once."""
+    release_freed_memory(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     If the documents have a column ``n_chars``, it is counted again.
     """
+    release_freed_memory(spark)
     cut = remove_repeats(docs, min_words=PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cut
@@ -50,6 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a sequence. A null or empty text is just its end-of-document id."""
+    release_freed_memory(spark)
     return packed_pieces(docs)
 
 

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import ctypes
+import logging
 import math
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+LOGGER = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -40,6 +47,10 @@ MAX_CONCURRENT_ACTIONS = 8
 # A task can sort and group this many narrow rows in memory, even after multiplying them a bit.
 ROWS_PER_TASK = 300_000
 
+# What ``jcmd System.trim_native_heap`` runs, by its names in the JVM's management interface.
+_DIAGNOSTIC_COMMANDS = "com.sun.management:type=DiagnosticCommand"
+_TRIM_COMMAND = "systemTrimNativeHeap"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -79,6 +90,33 @@ def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def release_freed_memory(spark: SparkSession) -> None:
+    """Give the system back the memory that this process and the session's JVM have freed.
+
+    Fitting a model and compiling the code of many queries take native memory for a moment. The C
+    allocator keeps it afterwards, in many separate pools, so it adds up over a long job and counts
+    against a container's limit. Nothing in use is touched, and executors aren't affected. A JVM
+    or C library that has no way to do this keeps its memory.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(ctypes.c_size_t(0))
+    try:
+        _run_diagnostic_command(spark, _TRIM_COMMAND)
+    except Py4JJavaError:
+        LOGGER.info("the JVM can't run %s, so it keeps its freed memory", _TRIM_COMMAND)
+
+
+def _run_diagnostic_command(spark: SparkSession, command: str) -> None:
+    """Call ``MBeanServer.invoke`` by its interface; Py4J can't see into the class behind that."""
+    jvm = spark._jvm
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, invoke.getParameterCount())
+    arguments[0], arguments[1] = jvm.javax.management.ObjectName(_DIAGNOSTIC_COMMANDS), command
+    invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

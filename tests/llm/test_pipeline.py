@@ -48,6 +48,14 @@ def test_a_run_packs_what_is_left(spark, tmp_path, rows, expected):
     assert rows_of(pieces.where("start = 0"), "doc_id") == expected
 
 
+def test_a_run_reads_a_store_that_only_spark_reaches(spark, tmp_path):
+    corpus(spark, tmp_path, [*CLEAN[:2], *UNUSABLE])
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.made-up-corpus.link./tables", tmp_path.as_uri())
+    pieces = corpus_pipeline.run(spark, "viewfs://made-up-corpus/tables")
+    assert rows_of(pieces.where("start = 0"), "doc_id") == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_directly(spark, tmp_path, name, stage):
     corpus(spark, tmp_path, [])
