@@ -14,7 +14,7 @@ from musterbook.dates import DateLike, month_end, month_ends, month_folder, to_d
 from musterbook.functions import date_literal
 from musterbook.operators import AS_OF, repeat_rows
 from musterbook.plans.codes import STANDARD_LABELS, Labels
-from musterbook.plans.dossiers import Dossiers, open_dossiers, shared_dossiers
+from musterbook.plans.dossiers import Dossiers, open_dossiers, shared_dossiers, staged_dossiers
 from musterbook.plans.report import FACILITY_COLUMN, REPORT_SCHEMA, report_on, report_settings
 from musterbook.session import run_concurrently
 from musterbook.sources import PERSON, Records, Source, open_records
@@ -48,8 +48,10 @@ def export_report(
     records = open_records(spark, source)
     day = records.report_date(as_of)
     root = root or fresh_folder(spark, "reports")
-    report = report_on(open_dossiers(spark, records, [day]), [day], records.today, fan_out, labels)
-    write_date(report, root, day, file_format, report_settings(records, fan_out, labels))
+    with Scratch(spark) as scratch:
+        dossiers = staged_dossiers(spark, records, scratch, day)
+        report = report_on(dossiers, [day], records.today, fan_out, labels)
+        write_date(report, root, day, file_format, report_settings(records, fan_out, labels))
     log.info("exported the report of %s to %s", day, root)
     return (
         read_date(spark, root, day, file_format)

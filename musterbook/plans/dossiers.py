@@ -97,6 +97,27 @@ def open_dossiers(
     return Dossiers(facts, ordinary.repartition(buckets, PERSON), crowded, facilities(records))
 
 
+def staged_dossiers(spark: SparkSession, records: Records, scratch: Scratch, day: date) -> Dossiers:
+    """Dossiers for the report of one date, whose spans are built from the histories only once.
+
+    A report uses its spans several times: to tell who is held, to gather them per person, and to
+    size and join the beds. Unless the records come with stored dossiers, the spans in force are
+    written to ``scratch``. Their stays then thin out the facts before these are joined or counted.
+    """
+    view = open_dossiers(spark, records, [day])
+    if view.bucketed_spans is not None:
+        return view
+    spans = scratch.table(view.loose_spans)
+    held = spans.where(F.col("kind") == STAY)
+
+    def of_held(table: str, rows: DataFrame) -> DataFrame:
+        if PERSON not in SCHEMAS[table]:
+            return rows
+        return roughly_restrict(rows, held, [PERSON], _FILTER_SLOTS)
+
+    return Dossiers(person_facts(records.transform(of_held)), None, spans)
+
+
 def shared_dossiers(
     spark: SparkSession,
     records: Records,

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.definitions import Definitions
@@ -85,6 +86,23 @@ def records_of(spark: SparkSession, tables: Tables, today: str = EXTRACT_DATE) -
     return Records(lambda name: frame(spark, declared_schema(name), tables.get(name, [])), today)
 
 
+def counting_reads(
+    spark: SparkSession, records: Records, *tables: str
+) -> tuple[Records, dict[str, Accumulator]]:
+    """The same records, and for each of these tables a count of the rows that are read from it."""
+    counts = {table: spark.sparkContext.accumulator(0) for table in tables}
+
+    def counted(table: str, rows: DataFrame) -> DataFrame:
+        def tally(batches: Iterable) -> Iterator:
+            for batch in batches:
+                counts[table].add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(tally, rows.schema) if table in counts else rows
+
+    return records.transform(counted), counts
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

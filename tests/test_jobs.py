@@ -11,7 +11,7 @@ from musterbook import Labels, Landed, jobs, plans
 from musterbook.sources import SCHEMAS, declared_schema, read_table
 from musterbook.storage import RowCountMismatch, StoredTable
 from tests.seven_people import TABLES
-from tests.support import day, defined_rows, frame, records_of, rows_of, stopping_at
+from tests.support import counting_reads, day, defined_rows, frame, records_of, rows_of, stopping_at
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -33,6 +33,20 @@ def test_a_rerun_of_an_export_takes_in_late_entries(spark, tmp_path):
     ]
 
 
+def test_an_export_reads_the_histories_of_stays_and_beds_once(spark, tmp_path):
+    histories = ("ofndr_loc_hist", "dio_ofndr_bed")
+    records, read = counting_reads(spark, records_of(spark, TABLES), *histories)
+    assert jobs.export_report(spark, records, str(tmp_path)).count() == 10
+    assert [read[table].value for table in histories] == [len(TABLES[table]) for table in histories]
+
+
+@pytest.mark.parametrize("extract", ["messy_extract", "empty_extract"])
+def test_an_export_copes_with_nulls_repeats_and_empty_tables(spark, request, tmp_path, extract):
+    source = request.getfixturevalue(extract)
+    exported = jobs.export_report(spark, source, str(tmp_path))
+    assert rows_of(exported) == defined_rows(source, "export_report")
+
+
 def test_a_backfill_keeps_complete_months_and_replaces_a_half_written_one(
     spark, messy_extract, tmp_path
 ):
