Read each batch from the feeds once in stream_writeups_in_stay

Symptom: Each batch read both feeds five times, copied its people's whole log to scratch and scanned that copy three times; the records to recount were worked out more than once.
Evidence: On the large input (4.0M feed rows), stream_writeups_in_stay read 69.1M rows in 70 scans and 109 stages, shuffled 631 MB and took 173 s of executor CPU; peak task memory was 214 MB.
Fix: Write down only what is used several times: the batch, its people's filings and the records to recount. Earlier stays go straight from the log's buckets into their one join.
Effect: at 1 GB of input CPU 1185 -> 935 s, shuffle 6.71 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.61 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 520 MB; at 6 GB of input CPU 4852 -> 3370 s, shuffle 40.22 -> 28.53 GB, spill 0.00 -> 0.00 GB, read 21.82 -> 15.04 GB, longest task 43 -> 9 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1221 -> 902 s, shuffle 5.84 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.46 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 1208 -> 605 MB.

@@ -105,6 +105,15 @@ class StoredTable:
         rows = self._newest_versions(self._folders, self._selection(among))
         return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
 
+    def read_buckets(self, among: DataFrame) -> DataFrame:
+        """All current rows in the buckets of ``among``, for a join that does its own choosing."""
+        if not (self.buckets and self._folders):
+            return self.read()
+        touched = among.select(self._bucket()).distinct().collect()
+        in_reach = F.col(_BUCKET).isin([bucket for (bucket,) in touched])
+        rows = self._newest_versions(self._folders, lambda stored: stored.where(in_reach))
+        return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
+
     def overwrite(
         self, rows: DataFrame, progress: Progress = None, expected_rows: int | None = None
     ) -> None:

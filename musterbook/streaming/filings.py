@@ -20,11 +20,12 @@ from musterbook.operators import (
     count_events_within,
     join_summary,
     mark_runs,
+    restrict_to,
     summarize_runs,
 )
 from musterbook.plans.history import of_people
 from musterbook.sources import PERSON
-from musterbook.storage import Buckets, Scratch, StoredTable
+from musterbook.storage import Buckets, Scratch, StoredTable, materialize
 from musterbook.streaming.feeds import keep_current
 
 # Filings belong to one run if neighbours are at most this many days apart.
@@ -112,13 +113,19 @@ def track_writeups_in_stay(
         spans = rows.where(bounds[START] < bounds[STOP])
         return join_summary(spans, extent, [PERSON]).where(reaches).select(*record)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not log.has_reached(batch_id):
-            log.append(batch, batch_id)
+    def apply(arrived: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            received = scratch.table(log.read(among=batch.select(PERSON).distinct()))
-            affected = around(received, batch).union(around(batch, received))
-            table.upsert(_with_writeups(affected.distinct(), received, date.max), batch_id)
+            # Spark would read both feeds whole for each use; a table gives just what each needs.
+            batch = scratch.table(arrived)
+            # The log as it is now, which holds this batch only after a stop.
+            earlier = log.read_buckets(batch)
+            filed = restrict_to(_filings_of(earlier), batch, [PERSON])
+            if not log.has_reached(batch_id):
+                log.append(batch, batch_id)
+                filed = filed.union(_filings_of(batch))
+            filed = scratch.table(filed)
+            affected = scratch.table(around(earlier, batch).union(around(batch, filed)).distinct())
+            table.upsert(_with_writeups(affected, filed, date.max), batch_id)
 
     return keep_current(both, table, apply, every)
 
@@ -130,11 +137,16 @@ def read_writeups_in_stay(spark: SparkSession, path: str, today: DateLike) -> Da
     """
     rows = StoredTable(spark, path).read()
     overcounted = F.isnull("end_dt") & (F.col("last_filing_dt") >= date_literal(to_date(today)))
-    records = rows.where(overcounted).drop("writeups", "last_filing_dt")
+    records = materialize(rows.where(overcounted).drop("writeups", "last_filing_dt"))
     filings = StoredTable(spark, f"{path}/received").read(among=records.select(PERSON).distinct())
     return rows.where(~overcounted).union(_with_writeups(records, filings, to_date(today)))
 
 
+def _filings_of(received: DataFrame) -> DataFrame:
+    """The dated filings among rows of both feeds."""
+    return received.where(F.col("filing_dt").isNotNull()).select(PERSON, "filing_dt")
+
+
 def _bounds(open_until: date) -> dict[str, Column]:
     return {START: F.col("assgn_dt"), STOP: F.coalesce("end_dt", date_literal(open_until))}
 

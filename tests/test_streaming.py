@@ -197,6 +197,25 @@ def test_stays_and_filings_meet_whichever_comes_first(spark, locations, filings,
     assert a_day_later[-1] == (*late, 3, day("2022-04-15"))
 
 
+def test_stays_and_filings_are_read_once_however_odd_they_are(spark, locations, filings, path):
+    stay, uncoded = (1, 1, march(1), march(9)), (2, None, march(1), None)
+    unusable = [(None, 1, march(1)), (1, 1, None), (1, 1, march(9), march(1))]
+    for stays, filed in [
+        ([stay, stay, *unusable], [(2, march(2)), (2, march(2)), (None, march(2)), (1, None)]),
+        ([], [(1, march(3)), (1, march(3))]),
+        ([uncoded, uncoded], []),
+    ]:
+        locations.deliver(*stays)
+        filings.deliver(*filed)
+        query = streaming.track_writeups_in_stay(locations.stream, filings.stream, path)
+        query.awaitTermination()
+        assert sum(batch.numInputRows for batch in query.recentProgress) <= len(stays) + len(filed)
+    assert rows_of(streaming.read_writeups_in_stay(spark, path, "2022-04-15")) == [
+        (*stay, 2, march(3)),
+        (*uncoded, 2, march(2)),
+    ]
+
+
 def test_a_job_refuses_a_table_that_another_checkpoint_has_filled(spark, filings, path):
     filings.deliver((1, march(1)))
     streaming.track_filing_runs(filings.stream, path).awaitTermination()
