@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +43,14 @@ def land(
     root = root or fresh_folder(spark, "landed")
     taken_on = records.today.isoformat()
     tables = {name: records[name] for name in SCHEMAS}
+    copies = {name: StoredTable(spark, f"{root}/{name}", tables[name].schema) for name in SCHEMAS}
+    pending = [name for name in SCHEMAS if not (resume and copies[name].progress == taken_on)]
+    sizes = _row_counts({name: tables[name] for name in pending})
 
     def store(name: str) -> None:
-        rows = tables[name]
-        copy = StoredTable(spark, f"{root}/{name}", rows.schema)
-        if not (resume and copy.progress == taken_on):
-            copy.overwrite(_laid_out(rows, name), taken_on, expected_rows=rows.count())
+        copies[name].overwrite(_laid_out(tables[name], name), taken_on, expected_rows=sizes[name])
 
-    run_concurrently(spark, store, tables)
+    run_concurrently(spark, store, pending)
     store_dossiers(spark, root, buckets)
     log.info("landed %d source tables in %s", len(tables), root)
     return Landed(root, records.today)
@@ -102,6 +103,15 @@ def profile_source(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table, from one query for all of them."""
+    if not tables:
+        return {}
+    tagged = (rows.select(F.lit(n).alias("position")) for n, rows in enumerate(tables.values()))
+    counts = dict(count_per_key(reduce(DataFrame.union, tagged), ["position"], "rows").collect())
+    return {name: counts.get(position, 0) for position, name in enumerate(tables)}
+
+
 def _laid_out(rows: DataFrame, table: str) -> DataFrame:
     """Order each file of an interval table by end, so that a snapshot skips the ended rows."""
     if table not in INTERVAL_TABLES:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from musterbook import Labels, Landed, jobs, plans
-from musterbook.sources import SCHEMAS, declared_schema, read_table
+from musterbook.sources import SCHEMAS, declared_schema, open_records, read_table
 from musterbook.storage import RowCountMismatch, StoredTable
 from tests.seven_people import TABLES
 from tests.support import counting_reads, day, defined_rows, frame, records_of, rows_of, stopping_at
@@ -90,6 +90,32 @@ def test_landing_resumes_and_its_copies_serve_as_a_source(spark, messy_extract,
     assert rows_of(plans.current_jobs(spark, landed)) == defined_rows(messy_extract, "current_jobs")
 
 
+def test_landing_counts_all_source_tables_in_one_query(spark, messy_extract, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs.landing, "store_dossiers", lambda *_: None)
+    records, context = open_records(spark, messy_extract), spark.sparkContext
+    assert all(records[table].columns for table in SCHEMAS)
+    context.setLocalProperty("spark.jobGroup.id", "landing")
+    try:
+        jobs.land(spark, records, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # A write takes one job and a count two: one count for each copy, and one for all sources.
+    assert len(context.statusTracker().getJobIdsForGroup("landing")) <= 3 * len(SCHEMAS) + 2
+
+
+def test_landing_accounts_for_null_and_repeated_rows_and_empty_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs.landing, "store_dossiers", lambda *_: None)
+    filings = [(None, None), (1, day("2022-03-01")), (1, day("2022-03-01"))]
+    records = records_of(spark, {"dcpln_case": filings})
+    with monkeypatch.context() as patch, pytest.raises(RowCountMismatch, match="wrote 2 of 3 rows"):
+        patch.setattr(jobs.landing, "_laid_out", lambda rows, _: rows.distinct())
+        jobs.land(spark, records, str(tmp_path))
+    for _ in range(2):
+        jobs.land(spark, records, str(tmp_path), resume=True)
+    assert stored(spark, tmp_path / "dcpln_case") == filings
+    assert stored(spark, tmp_path / "ofndr") == []
+
+
 def test_bad_lines_are_set_aside_with_their_text(spark, tmp_path):
     # The faulty lines are made up for the test.
     statuses = {
